@@ -8,15 +8,8 @@ from riskmart.operators import evaluation
 from riskmart.operators.splits import split_by_time
 from riskmart.periods import ModelCalendar
 from riskmart.plans import gold, inference
-from riskmart.queries.inputs import FIRST_MONTH, LAST_MONTH, RUN_DATE, SCORECARD, Day, archive, silver_tables
+from riskmart.queries.inputs import FIRST_MONTH, LAST_MONTH, RUN_DATE, SCORECARD, Day, archive, scratch_bank, silver_tables
 from riskmart.sources.extracts import read_parquet
-from riskmart.sources.mart import Mart
-from riskmart.sources.model_bank import ModelBank
-
-
-def scratch_bank(spark: SparkSession, data_dir: str) -> ModelBank:
-    """A model bank in a new mart that knows the delivered scorecards."""
-    return ModelBank(Mart.scratch(spark), read_parquet(spark, data_dir, "model_bank"))
 
 
 def batch_inference(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = SCORECARD) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart import catalog
-from riskmart.queries.inputs import SCORECARD, silver_rows
-from riskmart.queries.scores import scratch_bank
+from riskmart.queries.inputs import SCORECARD, scratch_bank, silver_rows
 from riskmart.sources.extracts import read_parquet
 from riskmart.sources.mart import Mart
 from riskmart.streaming import scores, stores

@@ -1,10 +1,9 @@
 import pytest
 
 from riskmart.sources.mart import Mart
+from tests import awkward
 from tests.support import local_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,3 +13,18 @@ def spark():
 @pytest.fixture
 def mart(spark, tmp_path):
     return Mart(spark, str(tmp_path / "mart"))
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_all(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep shuffles at full width, so that small inputs are spread over several tasks like large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

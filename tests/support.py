@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -81,3 +82,11 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differing = {name: pair for name, *pair in zip(actual.column_names, found, wanted) if not _same(*pair)}
         assert not differing, f"{differing} in {found[:3]}"
+
+
+def pairwise_auc(scores, labels) -> float | None:
+    """The AUC by comparing every default with every good loan."""
+    scores, is_bad = np.asarray(scores), np.asarray(labels, dtype=bool)
+    if is_bad.all() or not is_bad.any():
+        return None
+    return float((np.sign(scores[is_bad, None] - scores[None, ~is_bad]).mean() + 1) / 2)
