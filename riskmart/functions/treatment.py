@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-
-def double_literal(number: float) -> str:
-    """SQL text that gives back exactly this double."""
-    return f"double('{float(number)!r}')"
+from riskmart.functions.literals import double_literal
 
 
 @dataclass(frozen=True)

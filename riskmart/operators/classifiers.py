@@ -8,7 +8,16 @@ from dataclasses import dataclass
 from itertools import product
 from typing import Any
 
-from pyspark.ml.classification import Classifier, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    ClassificationModel,
+    Classifier,
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.sql import SparkSession
 
 Settings = Mapping[str, Any]
 
@@ -17,6 +26,7 @@ SEED = 88
 FULL_DEPTH = 30
 # A tree has at most this many leaves, so that a forest stays loadable however many rows it saw.
 MOST_LEAVES = 20_000
+_TREE_COUNT = {"gbt": "maxIter", "rf": "numTrees"}
 
 
 def boosted_trees(settings: Settings, n_rows: int) -> Classifier:
@@ -24,7 +34,9 @@ def boosted_trees(settings: Settings, n_rows: int) -> Classifier:
 
 
 def random_forest(settings: Settings, n_rows: int) -> Classifier:
-    return RandomForestClassifier(minWeightFractionPerNode=1 / MOST_LEAVES, seed=SEED, **settings)
+    # Without cached node ids, Spark sends the whole forest grown so far to the executors at every level.
+    forest = RandomForestClassifier(minWeightFractionPerNode=1 / MOST_LEAVES, cacheNodeIds=True, seed=SEED)
+    return forest.setParams(**settings)
 
 
 def logistic_regression(settings: Settings, n_rows: int) -> Classifier:
@@ -34,21 +46,50 @@ def logistic_regression(settings: Settings, n_rows: int) -> Classifier:
     return LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=settings.get("tol", 1e-6))
 
 
+def first_trees(ensemble: GBTClassificationModel | RandomForestClassificationModel, count: int) -> ClassificationModel:
+    """The model that an ensemble's first trees form. PySpark reaches its constructor only through the JVM."""
+    jvm, whole = SparkSession.active()._jvm, ensemble._java_obj
+    construct = getattr(jvm, f"org.apache.spark.ml.classification.{type(ensemble).__name__}")
+    head = getattr(jvm, "java.util.Arrays").copyOf
+    trees = head(whole.trees(), count)
+    if isinstance(ensemble, GBTClassificationModel):
+        return GBTClassificationModel(construct(ensemble.uid, trees, head(whole.treeWeights(), count)))
+    return RandomForestClassificationModel(construct(ensemble.uid, trees, ensemble.numFeatures, ensemble.numClasses))
+
+
 @dataclass(frozen=True)
 class Search:
-    """A model family with a space of settings, of which ``draws`` (by default all) are cross-validated."""
+    """A model family with a space of settings, of which ``draws`` (by default all) are fitted on each fold.
+
+    An ensemble contains every smaller one with otherwise equal settings. With ``sizes`` above 1,
+    each draw therefore gives that many candidates, at evenly spaced numbers of trees, for one fit.
+    """
 
     family: str
     build: Callable[[Settings, int], Classifier]
     space: Mapping[str, Sequence]
     folds: int
     draws: int | None = None
+    sizes: int = 1
     seed: int = 42
 
-    def candidates(self) -> list[Settings]:
+    def drawn(self) -> list[Settings]:
+        """The settings that are fitted."""
         grid = [dict(zip(self.space, values)) for values in product(*self.space.values())]
         return grid if self.draws is None else random.Random(self.seed).sample(grid, min(self.draws, len(grid)))
 
+    def candidates(self) -> list[Settings]:
+        """The settings that are evaluated: each drawn one, followed by its smaller sizes."""
+        return [candidate for settings in self.drawn() for candidate in (settings, *self._smaller(settings))]
+
+    def models_within(self, settings: Settings, model: ClassificationModel) -> list[ClassificationModel]:
+        """From the fit of drawn settings: the model of each of their candidates, in the same order."""
+        return [model, *(first_trees(model, smaller[_TREE_COUNT[self.family]]) for smaller in self._smaller(settings))]
+
+    def _smaller(self, settings: Settings) -> list[Settings]:
+        count = _TREE_COUNT.get(self.family)
+        return [{**settings, count: settings[count] * part // self.sizes} for part in range(self.sizes - 1, 0, -1)]
+
 
 PENALTIES = {"C": (0.01, 0.1, 1.0, 10.0, 100.0)}
 
@@ -81,7 +122,7 @@ FOREST = Search(
 )
 MONTHLY_SEARCHES = (BOOSTED, LOGISTIC, FOREST)
 
-# The thorough searches of model development.
+# The thorough searches of model development. Those of the ensembles have 50 candidates each.
 WIDE_BOOSTED = Search(
     "gbt",
     boosted_trees,
@@ -94,7 +135,8 @@ WIDE_BOOSTED = Search(
         "minInstancesPerNode": (1, 3, 5),
     },
     folds=5,
-    draws=50,
+    draws=10,
+    sizes=5,
 )
 WIDE_LOGISTIC = Search("logreg", logistic_regression, PENALTIES, folds=5)
 WIDE_FOREST = Search(
@@ -108,5 +150,6 @@ WIDE_FOREST = Search(
         "bootstrap": (True, False),
     },
     folds=5,
-    draws=50,
+    draws=10,
+    sizes=5,
 )

@@ -1,69 +1,74 @@
 """Web activity averaged over the time before a loan or an application.
 
-Click rows are first reduced to sums per customer and month. A customer who holds most of the
-clickstream thus reaches each join as one row per month, like any other. Sums of integers are
-exact, so the averages do not depend on the order of rows or on how a stream is cut.
+Each customer's loan or application months are one short list, so a click row meets one partner
+however many loans there are. The clickstream is shuffled at most once, with its busiest accounts
+salted, and is reduced to sums right after the join. Sums of integers are exact, so the averages do
+not depend on the order of rows or on how a stream is cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.catalog import CLICK_MEASURES
+from riskmart.operators.joins import join_salted
 
-TOTALS = ("n_click_rows", *(f"{total}_{measure}" for measure in CLICK_MEASURES for total in ("sum", "n")))
+# What a click row adds to each total, as SQL. A row counts `weight` times.
+_CONTRIBUTIONS = {
+    "n_click_rows": "weight",
+    **{f"sum_{measure}": f"{measure} * weight" for measure in CLICK_MEASURES},
+    **{f"n_{measure}": f"IF({measure} IS NULL, 0, weight)" for measure in CLICK_MEASURES},
+}
+TOTALS = tuple(_CONTRIBUTIONS)
+# The mean of each measure from its totals, as SQL; null without values.
+MEANS = tuple(f"try_divide(sum_{measure}, n_{measure}) AS avg_{measure}" for measure in CLICK_MEASURES)
 
 
-def click_means() -> list[Column]:
-    """The mean of each measure from its totals; null without values."""
-    return [F.expr(f"try_divide(sum_{measure}, n_{measure}) AS avg_{measure}") for measure in CLICK_MEASURES]
+def _months_per_customer(events: DataFrame) -> DataFrame:
+    """Each customer's distinct ``months``; the calendar bounds their number."""
+    return events.groupBy("customer_id").agg(F.collect_set("snapshot_date").alias("months"))
 
 
-def monthly_totals(clicks: DataFrame) -> DataFrame:
-    """Per customer and month: the number of rows, and the sum and count of each measure."""
-    totals = [
-        F.expr(total)
-        for measure in CLICK_MEASURES
-        for total in (f"sum({measure}) AS sum_{measure}", f"count({measure}) AS n_{measure}")
-    ]
-    known = clicks.where(F.isnotnull("customer_id"))
-    return known.groupBy("customer_id", "snapshot_date").agg(F.count("*").alias("n_click_rows"), *totals)
+def loan_months(ledger: DataFrame) -> DataFrame:
+    """The ``months`` in which each customer's loans were paid out."""
+    return _months_per_customer(ledger.where(F.col("mob") == 0))
 
 
-def loan_months(ledger: DataFrame) -> DataFrame:
-    """The months in which each customer's loans were paid out; the calendar bounds their number."""
-    payouts = ledger.where(F.col("mob") == 0)
-    return payouts.groupBy("customer_id").agg(F.collect_set("snapshot_date").alias("loan_months"))
+def _with_later_months(clicks: DataFrame, months: DataFrame) -> DataFrame:
+    """The click rows that precede one of their customer's ``months``, with all that they precede as ``later``."""
+    day = F.col("snapshot_date")
+    joined = join_salted(clicks.where(F.isnotnull("customer_id")), months, "customer_id")
+    return joined.where(day < F.array_max("months")).withColumn("later", F.filter("months", lambda month: month > day))
+
+
+def _totals(weighted: DataFrame, *keys: str) -> DataFrame:
+    return weighted.groupBy(*keys).agg(*(F.expr(f"sum({part}) AS {total}") for total, part in _CONTRIBUTIONS.items()))
 
 
 def preloan_totals(clicks: DataFrame, loans: DataFrame) -> DataFrame:
     """Totals per customer in which a click row counts once for each of the :func:`loan_months` after it."""
-    later_loans = F.size(F.filter("loan_months", lambda month: month > F.col("snapshot_date")))
-    weighted = (
-        monthly_totals(clicks)
-        .join(loans, "customer_id")
-        .where(F.col("snapshot_date") < F.array_max("loan_months"))
-        .withColumn("weight", later_loans)
-    )
-    return weighted.groupBy("customer_id").agg(*(F.expr(f"sum({total} * weight) AS {total}") for total in TOTALS))
+    weighted = _with_later_months(clicks, loans).withColumn("weight", F.size("later").cast("bigint"))
+    return _totals(weighted, "customer_id")
 
 
 def preloan_features(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each borrower's mean web measures over the months before their loans began."""
-    return preloan_totals(clicks, loan_months(ledger)).select("customer_id", *click_means())
+    return preloan_totals(clicks, loan_months(ledger)).selectExpr("customer_id", *MEANS)
 
 
 def point_in_time_features(clicks: DataFrame, applications: DataFrame) -> DataFrame:
-    """Mean web measures as known before each application month, so that no later activity leaks in."""
-    months = applications.select("customer_id", "snapshot_date").distinct().withColumn("is_application", F.lit(True))
-    timeline = months.unionByName(monthly_totals(clicks), allowMissingColumns=True)
-    # An application sorts ahead of its own month's activity. A window holds at most two rows per month.
-    so_far = (
-        Window.partitionBy("customer_id")
-        .orderBy("snapshot_date", F.asc_nulls_last("is_application"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Mean web measures as known before each application month, so that no later activity leaks in.
+
+    A click row is added to the next application only. A running sum over each customer's
+    application months then carries it on to the later ones.
+    """
+    keys = ["customer_id", "snapshot_date"]
+    months = _months_per_customer(applications)
+    assigned = _with_later_months(clicks, months).withColumns({"snapshot_date": F.array_min("later"), "weight": F.lit(1)})
+    timeline = months.select("customer_id", F.explode("months").alias("snapshot_date"))
+    so_far = "PARTITION BY customer_id ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING"
+    known = timeline.join(_totals(assigned, *keys), keys, "left").selectExpr(
+        *keys, *(f"sum({total}) OVER ({so_far}) AS {total}" for total in TOTALS)
     )
-    known = timeline.withColumns({total: F.sum(total).over(so_far) for total in TOTALS}).where("is_application")
-    n_click_rows = F.coalesce("n_click_rows", F.lit(0)).alias("n_click_rows")
-    return known.select("customer_id", "snapshot_date", n_click_rows, *click_means())
+    return known.selectExpr(*keys, "coalesce(n_click_rows, 0) AS n_click_rows", *MEANS)

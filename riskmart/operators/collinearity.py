@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from riskmart import catalog
 from riskmart.functions.treatment import Treatment
-from riskmart.operators.frames import melt, small_table
-from riskmart.operators.quantiles import most_frequent, quantile, ranked_values
+from riskmart.operators.cells import melt, name_slots
+from riskmart.operators.frames import small_table
+from riskmart.operators.quantiles import medians, modes
+from riskmart.operators.statistics import extent
+from riskmart.session import together
 
 HIGH_CORRELATION = 0.8
 HIGH_INFLATION = 10.0
@@ -59,9 +62,7 @@ class Correlations:
 
     def _coefficients(self) -> dict[tuple[str, str], float]:
         cleaned = np.where(np.abs(self.matrix) < 1e-12, 0.0, self.matrix)
-        return {
-            (self.varying[a], self.varying[b]): float(cleaned[a, b]) for a, b in combinations(range(len(self.varying)), 2)
-        }
+        return dict(zip(combinations(self.varying, 2), cleaned[np.triu_indices_from(cleaned, 1)].tolist()))
 
     def _factors(self, features: Sequence[str]) -> dict[str, float]:
         positions = [self.varying.index(feature) for feature in features]
@@ -70,8 +71,8 @@ class Correlations:
     def pairs(self, high: float = HIGH_CORRELATION) -> DataFrame:
         """Every pair of features with its ``r``; the high ones are numbered from the strongest."""
         r = self._coefficients()
-        strongest = sorted((pair for pair in r if abs(r[pair]) >= high), key=lambda pair: (-round(abs(r[pair]), 9), pair))
-        ordinals = {pair: ordinal for ordinal, pair in enumerate(strongest, 1)}
+        strongest = sorted((-round(abs(value), 9), pair) for pair, value in r.items() if abs(value) >= high)
+        ordinals = {pair: ordinal for ordinal, (_, pair) in enumerate(strongest, 1)}
         rows = [(*pair, r.get(pair), pair in ordinals, ordinals.get(pair)) for pair in combinations(self.features, 2)]
         return small_table(self.spark, rows, "feature_a string, feature_b string, r double, high boolean, ordinal int")
 
@@ -79,7 +80,8 @@ class Correlations:
         """Each feature's variance inflation factor: ``constant``, ``infinite``, ``high`` or ``ok``."""
         rows = [(feature, None, "constant") for feature in self.features if feature not in self.varying]
         for feature, factor in self._factors(self.varying).items():
-            rows.append((feature, _finite(factor), "infinite" if math.isinf(factor) else "high" if factor >= high else "ok"))
+            status = "infinite" if math.isinf(factor) else "high" if factor >= high else "ok"
+            rows.append((feature, _finite(factor), status))
         return small_table(self.spark, rows, "feature string, vif double, status string")
 
     def elimination(self, high: float = HIGH_INFLATION) -> DataFrame:
@@ -120,16 +122,28 @@ def correlate(
     rows: DataFrame, features: Sequence[str] = catalog.FEATURES, discrete: Sequence[str] = catalog.DISCRETE
 ) -> Correlations:
     """Correlate all features, nulls filled with the median, or the most frequent value if ``discrete``."""
-    fill = F.when(F.col("feature").isin(list(discrete)), most_frequent()).otherwise(quantile(0.5))
-    columns = ranked_values(melt(rows, features), ["feature"]).groupBy("feature").agg(
-        fill.alias("fill"), (F.max("value") - F.min("value")).alias("span"), F.sum(F.expr("n + n_null")).alias("n_rows")
+    spark = rows.sparkSession
+    extents = melt(rows, features).groupBy("slot").agg(F.count("*").alias("n_rows"), *extent())
+    columns = sorted(name_slots(extents, features).collect())
+    varying = [column for column in columns if column.min_value != column.max_value]
+    incomplete = [column.feature for column in varying if column.n_values < column.n_rows]
+    median_of, mode_of = together(
+        spark,
+        lambda: medians(rows, [name for name in incomplete if name not in discrete]),
+        lambda: modes(rows, [name for name in incomplete if name in discrete]),
     )
-    described = sorted(columns.collect())
+    fill_of = median_of | mode_of
     # Brought to a common scale first, so that neither units nor offsets cost precision.
-    scaled = [Treatment(row.feature, row.fill, center=row.fill, spread=row.span) for row in described if row.span]
-    matrix = np.empty((0, 0))
-    if scaled:
-        vectors = rows.select(array_to_vector(F.expr(f"array({', '.join(each.sql() for each in scaled)})")).alias("vector"))
-        matrix = np.clip(Correlation.corr(vectors, "vector").first()[0].toArray(), -1.0, 1.0)
-    varying = tuple(each.feature for each in scaled)
-    return Correlations(rows.sparkSession, tuple(sorted(features)), varying, matrix, described[0].n_rows if described else 0)
+    scaled = [
+        Treatment(name, fill_of.get(name), center=low, spread=high - low) for name, _, _, low, high in varying
+    ]
+    names = tuple(column.feature for column in varying)
+    return Correlations(spark, tuple(sorted(features)), names, _pearson(rows, scaled), columns[0].n_rows if columns else 0)
+
+
+def _pearson(rows: DataFrame, treatments: Sequence[Treatment]) -> np.ndarray:
+    if not treatments:
+        return np.empty((0, 0))
+    values = F.expr(f"array({', '.join(treatment.sql() for treatment in treatments)})")
+    (matrix,) = Correlation.corr(rows.select(array_to_vector(values).alias("vector")), "vector").first()
+    return np.clip(matrix.toArray(), -1.0, 1.0)

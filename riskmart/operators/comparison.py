@@ -9,14 +9,18 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from riskmart import catalog
 from riskmart.operators import drift, statistics
+from riskmart.operators.cells import melt, name_slots, slot_among
 from riskmart.operators.drift import CURRENT, REFERENCE
-from riskmart.operators.frames import melt, pin, small_table
+from riskmart.operators.frames import pin, small_table
+from riskmart.operators.quantiles import exact_quantiles
+from riskmart.session import side_by_side
 
-_SET_COLUMN = ("dataset", "column_name")
+SUMMARY_QUANTILES = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
+_SET_COLUMN = ["is_current", "slot"]
 
 
 class Pair(NamedTuple):
@@ -46,6 +50,10 @@ def _measured_once(measure: Callable[[Comparison], Any]) -> property:
     return property(cached)
 
 
+def _types(rows: DataFrame, columns: Sequence[str]) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in rows.schema if field.name in columns}
+
+
 class Comparison:
     """Statistics of two sets over the monitored columns that both hold as numbers.
 
@@ -62,47 +70,67 @@ class Comparison:
     ):
         self.spark = reference.sparkSession
         self.sets = Pair(reference, current)
-        self.types = self.sets.map(lambda rows: {field.name: field.dataType for field in rows.schema if field.name in monitored})
-        self.columns = [name for name in monitored if all(isinstance(held.get(name), NumericType) for held in self.types)]
+        self.types = self.sets.map(lambda rows: _types(rows, monitored))
+        self.columns = [
+            name for name in monitored if all(isinstance(types.get(name), NumericType) for types in self.types)
+        ]
         self.categorical = [name for name in self.columns if name in categorical]
         self._rows = drift.both_sets(*self.sets.map(lambda rows: rows.selectExpr("snapshot_date", *self.columns)))
-        self._values = melt(self._rows, self.columns, ["dataset"], "column_name")
+        self._cells = melt(self._rows, self.columns, ["is_current"])
+        self._is_categorical = slot_among(self.columns, self.categorical)
         self._measures: dict[Callable, Any] = {}
         self._locks: dict[Callable, Lock] = {}
 
-    def _per_set(self, measured: DataFrame, name: str, absent: Any = 0) -> Pair:
-        found = {row.dataset: row[name] for row in measured.collect()}
-        return Pair(found.get(REFERENCE, absent), found.get(CURRENT, absent))
+    def prepare(self, *measures: str) -> None:
+        """Take the named measures side by side, instead of one after the other as they are read."""
+        side_by_side(self.spark, lambda measure: getattr(self, measure), measures)
+
+    def _named(self, summary: DataFrame) -> DataFrame:
+        return name_slots(summary, self.columns, "column_name")
 
-    def _per_column(self, measured: DataFrame, name: str | None = None) -> dict[str, Pair]:
-        found = {(row.dataset, row.column_name): row[name] if name else row for row in measured.collect()}
-        return {column: Pair(found.get((REFERENCE, column)), found.get((CURRENT, column))) for column in self.columns}
+    def _per_set(self, summary: DataFrame, name: str, absent: Any = 0) -> Pair:
+        found = {row.is_current: row[name] for row in summary.collect()}
+        return Pair(found.get(False, absent), found.get(True, absent))
+
+    def _per_column(self, summary: DataFrame, name: str | None = None, absent: Any = None) -> dict[str, Pair]:
+        found = {(row.is_current, row.slot): row[name] if name else row for row in summary.collect()}
+        return {
+            column: Pair(found.get((False, slot), absent), found.get((True, slot), absent))
+            for slot, column in enumerate(self.columns)
+        }
+
+    def _sum_over_columns(self, measure: Callable[[Row], int]) -> Pair:
+        return Pair(*(sum(measure(row) for row in rows if row) for rows in zip(*self.moments.values())))
 
     @_measured_once
     def _moments(self) -> DataFrame:
-        return pin(statistics.column_moments(self._values, _SET_COLUMN))
+        return pin(statistics.column_moments(self._cells, _SET_COLUMN))
 
     @_measured_once
     def _ranges(self) -> DataFrame:
-        ranges = drift.shared_ranges(self._moments, ["column_name"]).where("in_both_sets")
-        return pin(drift.by_value(ranges, self.categorical))
+        return pin(drift.shared_ranges(self._moments, ["slot"], self._is_categorical).where("in_both_sets"))
 
     @_measured_once
     def _bins(self) -> DataFrame:
-        return pin(drift.histogram(self._values, self._ranges, ["column_name"]))
+        return pin(drift.histogram(self._cells, self._ranges, ["slot"]))
+
+    @_measured_once
+    def _frequencies(self) -> DataFrame:
+        return pin(statistics.value_frequencies(self._cells, _SET_COLUMN))
+
+    @_measured_once
+    def _quantiles(self) -> DataFrame:
+        return pin(exact_quantiles(self._cells, _SET_COLUMN, SUMMARY_QUANTILES))
 
     @_measured_once
     def _completeness(self) -> DataFrame:
-        return pin(statistics.row_completeness(self._rows, self.columns, "dataset"))
+        return pin(statistics.row_completeness(self._rows, self.columns, "is_current"))
 
     @_measured_once
     def moments(self) -> dict[str, Pair]:
         """Each column's rows of :func:`riskmart.operators.statistics.column_moments`; ``None`` for an empty set."""
         return self._per_column(self._moments)
 
-    def _sum_over_columns(self, measure: Callable[[Row], int]) -> Pair:
-        return Pair(*(sum(measure(row) for row in rows if row) for rows in zip(*self.moments.values())))
-
     @property
     def n_rows(self) -> Pair:
         return self.moments[self.columns[0]].map(lambda row: row.n_values + row.n_missing if row else 0)
@@ -128,37 +156,37 @@ class Comparison:
     def n_rows_with_missing(self) -> Pair:
         return self._per_set(self._completeness, "n_rows_with_missing")
 
+    @property
+    def n_most_common(self) -> dict[str, Pair]:
+        """Per column: the rows that hold its most frequent non-null value."""
+        return self._per_column(self._frequencies, "n_most_common", absent=0)
+
     @_measured_once
     def n_duplicate_rows(self) -> Pair:
-        return self._per_set(statistics.duplicate_row_counts(self._rows, self.columns, "dataset"), "n_duplicate_rows")
+        counts = statistics.duplicate_row_counts(self._rows, self.columns, "is_current")
+        return self._per_set(counts, "n_duplicate_rows")
 
     @_measured_once
     def n_duplicate_columns(self) -> Pair:
-        pairs = statistics.duplicate_columns(self._rows, self.columns, "dataset")
-        return self._per_set(pairs.groupBy("dataset").count(), "count")
-
-    @_measured_once
-    def n_most_common(self) -> dict[str, Pair]:
-        return self._per_column(statistics.most_common_counts(self._values, _SET_COLUMN), "n_most_common")
+        pairs = statistics.duplicate_columns(self._rows, self.columns, "is_current")
+        return self._per_set(pairs.groupBy("is_current").count(), "count")
 
     @_measured_once
     def label_correlations(self) -> dict[str, Pair]:
-        values = melt(self._rows, self.columns, ["dataset", "label"], "column_name")
-        return self._per_column(statistics.label_correlations(values, _SET_COLUMN), "correlation")
+        cells = melt(self._rows, self.columns, ["is_current", "label"])
+        return self._per_column(statistics.label_correlations(cells, _SET_COLUMN), "correlation")
 
     @_measured_once
     def n_unexpected(self) -> dict[str, int]:
         """Per column: current values outside the reference range or, if categorical, absent from the reference."""
-        counts = dict.fromkeys(self.columns, 0)
-        for row in self._bins.collect():
-            unlisted = 0 if row.n_reference else row.n_current
-            counts[row.column_name] += unlisted if row.column_name in self.categorical else row.n_outside
-        return counts
+        unlisted = F.when(F.col("n_reference") == 0, F.col("n_current")).otherwise(0)
+        unexpected = F.when(self._is_categorical, unlisted).otherwise(F.col("n_outside"))
+        return dict(self._named(self._bins.groupBy("slot").agg(F.sum(unexpected))).collect())
 
     @_measured_once
     def column_drift(self) -> DataFrame:
         """Each column's stability index, with the share of columns that have drifted."""
-        columns = pin(drift.stability(self._bins, ["column_name"], drift.COLUMN_DRIFT))
+        columns = pin(self._named(drift.stability(self._bins, ["slot"], drift.COLUMN_DRIFT)))
         n_drifted = sum(row.drifted for row in columns.collect())
         return columns.withColumn("drifted_share", F.lit(n_drifted / len(self.columns)))
 
@@ -167,21 +195,30 @@ class Comparison:
         return pin(drift.label_drift(*self.sets))
 
     def column_summaries(self) -> DataFrame:
-        return statistics.column_summaries(self._values, _SET_COLUMN)
+        """Counts, moments and exact quantiles of each column in each set."""
+        self.prepare("_moments", "_frequencies", "_quantiles")
+        joined = self._moments.join(self._frequencies, _SET_COLUMN, "left").join(self._quantiles, _SET_COLUMN, "left")
+        counts = ("n_values", "n_missing", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"))
+        return drift.name_sets(self._named(joined)).select(
+            "dataset", "column_name", *counts, "mean", "std", "min_value", *SUMMARY_QUANTILES, "max_value"
+        )
 
     def missing_values(self) -> DataFrame:
-        """Each column's nulls in both sets, as a count and as a share."""
-        share = F.col("n_missing") / (F.col("n_missing") + F.col("n_values"))
-        return self._moments.select(*_SET_COLUMN, "n_missing", share.alias("missing_share"))
+        """Each column's nulls in each set, as a count and as a share."""
+        share = (F.col("n_missing") / (F.col("n_missing") + F.col("n_values"))).alias("missing_share")
+        return drift.name_sets(self._named(self._moments.select(*_SET_COLUMN, "n_missing", share)))
 
     def column_distributions(self) -> DataFrame:
         """Each column's histogram in both sets. A bin of a categorical column starts and ends at its value."""
-        binned = drift.distribution(self._bins, self._ranges.where(F.isnotnull("n_bins")), ["column_name"]).drop("bin")
-        listed = self._bins.where(F.col("column_name").isin(self.categorical) & F.isnotnull("bin"))
-        return binned.unionByName(listed.selectExpr("column_name", "bin AS bin_low", "bin AS bin_high", "n_reference", "n_current"))
+        binned = drift.distribution(self._bins, self._ranges.where(~self._is_categorical), ["slot"]).drop("bin")
+        listed = self._bins.where(self._is_categorical & F.isnotnull("bin")).selectExpr(
+            "slot", "bin AS bin_low", "bin AS bin_high", "n_reference", "n_current"
+        )
+        return self._named(binned.unionByName(listed))
 
     def dataset_summary(self) -> DataFrame:
         """Both sets as wholes: size, missing values, constant columns, duplicates and dates."""
+        self.prepare("moments", "n_rows_with_missing", "n_duplicate_rows")
         measures = {
             "dataset string": (REFERENCE, CURRENT),
             "n_rows bigint": self.n_rows,

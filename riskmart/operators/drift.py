@@ -1,20 +1,23 @@
 """Population stability between a reference and a current set.
 
-Functions take ``values`` in long form with a ``dataset`` column. They scan it twice, for the
-ranges and for the bins, and shuffle only counts.
+Functions take the ``cells`` of both sets, told apart by ``is_current``. They scan them twice, for
+the ranges and for the bins, and shuffle only counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart import catalog
-from riskmart.operators.frames import broadcast_if_small, melt, pin, small_table, stack_named
-from riskmart.operators.statistics import column_moments, column_summaries
+from riskmart.operators.cells import melt, name_slots, slot_among
+from riskmart.operators.frames import broadcast_if_small, pin, small_table
+from riskmart.operators.quantiles import exact_quantiles
+from riskmart.operators.statistics import column_moments, extent
 from riskmart.periods import ModelCalendar, Period
+from riskmart.session import together
 
 REFERENCE, CURRENT = "reference", "current"
 CATEGORICAL = (*catalog.KEPT_FLAGS, "label")
@@ -28,57 +31,78 @@ EMPTY_SHARE = 0.0001
 
 
 def both_sets(reference: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows of both sets, told apart by ``dataset``."""
-    return stack_named({REFERENCE: reference, CURRENT: current})
+    """The rows of both sets, told apart by ``is_current``."""
+    return reference.withColumn("is_current", F.lit(False)).unionByName(current.withColumn("is_current", F.lit(True)))
 
 
-def _in(dataset: str) -> Column:
-    return F.col("dataset") == dataset
+def name_sets(summary: DataFrame) -> DataFrame:
+    """Replace ``is_current`` by the name of the ``dataset``."""
+    name = F.when(F.col("is_current"), CURRENT).otherwise(REFERENCE)
+    return summary.withColumn("is_current", name).withColumnRenamed("is_current", "dataset")
+
+
+def _share(n: Column, total: Column) -> Column:
+    return F.when(total > 0, F.when(n > 0, n / total).otherwise(EMPTY_SHARE))
 
 
 def stability_term(n_reference: Column, total_reference: Column, n_current: Column, total_current: Column) -> Column:
     """One bin's part of the population stability index; null if either set has no values."""
-    p, q = (
-        F.when(total > 0, F.when(n > 0, n / total).otherwise(EMPTY_SHARE))
-        for n, total in ((n_reference, total_reference), (n_current, total_current))
-    )
+    p, q = _share(n_reference, total_reference), _share(n_current, total_current)
     return (p - q) * F.ln(p / q)
 
 
-def shared_ranges(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From :func:`column_moments` of both sets: each group's sizes, extremes and number of bins."""
+def _sums_per_set(amount: str, prefix: str) -> list[Column]:
+    """Aggregates: ``amount`` summed as ``<prefix>_reference`` and as ``<prefix>_current``."""
+    return [
+        F.expr(f"sum(IF(is_current, 0, {amount})) AS {prefix}_reference"),
+        F.expr(f"sum(IF(is_current, {amount}, 0)) AS {prefix}_current"),
+    ]
+
+
+def shared_ranges(extents: DataFrame, keys: Sequence[str], by_value: Column | None = None) -> DataFrame:
+    """From both sets' :func:`~riskmart.operators.statistics.extent`: each group's sizes, extremes and bins.
+
+    Groups that meet ``by_value`` get one bin per value, which a null ``n_bins`` stands for.
+    """
     n_values = F.sum("n_values")
     # Sturges' rule, ceiling(log2(n)) + 1, by counting bits: a floating logarithm errs at powers of two.
     n_bins = F.when(n_values > 1, F.length(F.bin(n_values - 1)) + 1).otherwise(1)
-    return moments.groupBy(*keys).agg(
-        *(F.sum(F.when(_in(name), F.col("n_values")).otherwise(0)).alias(f"total_{name}") for name in (REFERENCE, CURRENT)),
-        (F.bool_or(_in(REFERENCE)) & F.bool_or(_in(CURRENT))).alias("in_both_sets"),
+    return extents.groupBy(*keys).agg(
+        *_sums_per_set("n_values", "total"),
+        F.expr("min(is_current) < max(is_current) AS in_both_sets"),
         F.min("min_value").alias("low"),
         F.max("max_value").alias("high"),
-        F.min(F.when(_in(REFERENCE), F.col("min_value"))).alias("reference_low"),
-        F.max(F.when(_in(REFERENCE), F.col("max_value"))).alias("reference_high"),
-        n_bins.alias("n_bins"),
+        F.expr("min(min_value) FILTER (WHERE NOT is_current) AS reference_low"),
+        F.expr("max(max_value) FILTER (WHERE NOT is_current) AS reference_high"),
+        (n_bins if by_value is None else F.when(~by_value, n_bins)).alias("n_bins"),
     )
 
 
-def by_value(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give the named columns one bin per value instead of bins of equal width."""
-    return ranges.withColumn("n_bins", F.when(~F.col("column_name").isin(list(columns)), F.col("n_bins")))
+def _bin() -> Column:
+    """The bin of a cell that is joined to its group's range; null for a null value."""
+    value, low, n_bins = F.col("value"), F.col("low"), F.col("n_bins")
+    offset = F.coalesce(F.floor(F.try_divide(n_bins * (value - low), F.col("high") - low)), F.lit(0))
+    return F.when(n_bins.isNull() | value.isNull(), value).otherwise(F.least(offset, n_bins - 1)).alias("bin")
+
+
+def _set_totals() -> list[Column]:
+    return [F.max(total).alias(total) for total in ("total_reference", "total_current")]
 
 
-def histogram(values: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Both sets' counts per group and ``bin``, and ``n_outside``: current values beyond the reference range.
+def histogram(cells: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both sets' counts per group and ``bin``, and ``n_outside``: values beyond the reference range.
 
     Null values form a null bin with counts of 0, so that a group without values still has a row.
     """
-    value, low, n_bins = F.col("value"), F.col("low"), F.col("n_bins")
-    offset = F.coalesce(F.floor(F.try_divide(n_bins * (value - low), F.col("high") - low)), F.lit(0))
-    bin_of = F.when(n_bins.isNull() | value.isNull(), value).otherwise(F.least(offset, n_bins - 1))
-    inside = F.coalesce(value.between(F.col("reference_low"), F.col("reference_high")), F.lit(False))
-    return values.join(broadcast_if_small(ranges), list(keys)).groupBy(*keys, bin_of.alias("bin")).agg(
-        *(F.count(F.when(_in(name), value)).alias(f"n_{name}") for name in (REFERENCE, CURRENT)),
-        F.count(F.when(_in(CURRENT) & ~inside, value)).alias("n_outside"),
-        *(F.max(total).alias(total) for total in ("total_reference", "total_current")),
+    inside = F.coalesce(F.col("value").between(F.col("reference_low"), F.col("reference_high")), F.lit(False))
+    return (
+        cells.join(broadcast_if_small(ranges), list(keys))
+        .groupBy(*keys, _bin())
+        .agg(
+            *_sums_per_set("int(value IS NOT NULL)", "n"),
+            F.count(F.when(~inside, F.col("value"))).alias("n_outside"),
+            *_set_totals(),
+        )
     )
 
 
@@ -112,68 +136,93 @@ def drift_history(
     columns: Sequence[str] = catalog.MONITORED,
     categorical: Sequence[str] = CATEGORICAL,
 ) -> DataFrame:
-    """Every column's drift in each calendar's current month against its train window, in two scans for all."""
+    """Every column's drift in each calendar's current month against its train window, in two scans for all.
+
+    A month belongs to many runs, but these often bin a column alike. A cell is counted once per
+    distinct ``grid`` of bins, and the runs are then put together from the monthly counts.
+    """
     memberships = [
-        (calendar.model_date, dataset, month)
+        (calendar.model_date, is_current, month)
         for calendar in calendars
-        for dataset, period in ((REFERENCE, calendar.train), (CURRENT, calendar.current))
+        for is_current, period in ((False, calendar.train), (True, calendar.current))
         for month in period.months()
     ]
-    runs = F.broadcast(small_table(rows.sparkSession, memberships, "run_date date, dataset string, snapshot_date date"))
+    runs = F.broadcast(small_table(rows.sparkSession, memberships, "run_date date, is_current boolean, snapshot_date date"))
     months = [month for _, _, month in memberships]
-    values = melt(Period(min(months), max(months)).of(rows), columns, ["snapshot_date"], "column_name")
-    keys = ["run_date", "column_name"]
-    monthly = column_moments(values, ["snapshot_date", "column_name"])
-    ranges = by_value(shared_ranges(monthly.join(runs, "snapshot_date"), keys), categorical).where("in_both_sets")
-    bins = histogram(values.join(runs, "snapshot_date"), ranges, keys)
-    return stability(bins, keys, COLUMN_DRIFT).select(*keys, "psi", "drifted")
+    cells = melt(Period(min(months), max(months)).of(rows), columns, ["snapshot_date"])
+    per_month, per_run = ["snapshot_date", "slot"], ["run_date", "slot"]
+
+    extents = cells.groupBy(*per_month).agg(*extent()).join(runs, "snapshot_date")
+    ranges = shared_ranges(extents, per_run, slot_among(columns, categorical)).where("in_both_sets")
+    first_run_with_these_bins = F.min("run_date").over(Window.partitionBy("slot", "low", "high", "n_bins"))
+    uses = pin(ranges.withColumn("grid", first_run_with_these_bins).join(runs, "run_date"))
+
+    grids = uses.select(*per_month, "grid", "low", "high", "n_bins").distinct()
+    counts = (
+        cells.join(broadcast_if_small(grids), per_month)
+        .groupBy(*per_month, "grid", _bin())
+        .agg(F.count("value").alias("n"))
+    )
+    bins = counts.join(uses, [*per_month, "grid"]).groupBy(*per_run, "bin").agg(*_sums_per_set("n", "n"), *_set_totals())
+    return name_slots(stability(bins, per_run, COLUMN_DRIFT).select(*per_run, "psi", "drifted"), columns, "column_name")
 
 
 def label_drift(reference: DataFrame, current: DataFrame, threshold: float = LABEL_DRIFT) -> DataFrame:
     """Both sets' label counts and quartiles with their stability index; no rows if a set is empty."""
-    counts = both_sets(reference.select("label"), current.select("label")).agg(
-        *(
-            F.count_if(_in(dataset) & (F.col("label") == label)).alias(f"{dataset}_{label}")
-            for dataset in (REFERENCE, CURRENT)
-            for label in (0, 1)
-        )
+    counts = (
+        both_sets(reference.select("label"), current.select("label"))
+        .where("label IN (0, 1)")
+        .groupBy("is_current")
+        .agg(F.expr("count_if(label = 0) AS n_good"), F.expr("count_if(label = 1) AS n_bad"), F.count("*").alias("n"))
     )
-    good, bad = ({dataset: F.col(f"{dataset}_{label}") for dataset in (REFERENCE, CURRENT)} for label in (0, 1))
-    size = {dataset: good[dataset] + bad[dataset] for dataset in good}
-    good_term, bad_term = (stability_term(n[REFERENCE], size[REFERENCE], n[CURRENT], size[CURRENT]) for n in (good, bad))
+    # Two rows at most, the reference first.
+    pair = counts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sets")).where("size(sets) = 2")
+    before, after = F.col("sets")[0], F.col("sets")[1]
+    psi = sum(stability_term(before[count], before["n"], after[count], after["n"]) for count in ("n_good", "n_bad"))
 
-    def described(dataset: str) -> Column:
+    def quartile(level: float) -> Column:
         # Sorted labels step from 0 to 1 just after the last good loan.
-        quartiles = (
-            F.least(F.greatest((size[dataset] - 1) * level - (good[dataset] - 1), F.lit(0.0)), F.lit(1.0)).alias(name)
-            for name, level in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
-        )
-        rate = (bad[dataset] / size[dataset]).alias("default_rate")
-        return F.struct(F.lit(dataset).alias("dataset"), good[dataset].alias("n_good"), bad[dataset].alias("n_bad"), rate, *quartiles)
-
-    report = counts.where((size[REFERENCE] > 0) & (size[CURRENT] > 0)).select(
-        F.inline(F.array(described(REFERENCE), described(CURRENT))), (good_term + bad_term).alias("psi")
+        return F.least(F.greatest((F.col("n") - 1) * level - (F.col("n_good") - 1), F.lit(0.0)), F.lit(1.0))
+
+    return name_sets(pair.select(F.inline("sets"), psi.alias("psi"))).select(
+        "dataset",
+        "n_good",
+        "n_bad",
+        (F.col("n_bad") / F.col("n")).alias("default_rate"),
+        quartile(0.25).alias("q25"),
+        quartile(0.5).alias("q50"),
+        quartile(0.75).alias("q75"),
+        "psi",
+        (F.col("psi") >= threshold).alias("drifted"),
     )
-    return report.withColumn("drifted", F.col("psi") >= threshold)
 
 
-def _score_values(reference: DataFrame, current: DataFrame) -> DataFrame:
+def _score_cells(reference: DataFrame, current: DataFrame) -> DataFrame:
     return both_sets(reference, current).withColumnRenamed("model_predictions", "value")
 
 
 def score_drift(reference: DataFrame, current: DataFrame, threshold: float = SCORE_DRIFT) -> DataFrame:
     """For each model with scores in both sets: their summaries, and their stability index."""
-    values, model, keys = _score_values(reference, current), ["model_name"], ["model_name", "dataset"]
-    summaries = pin(column_summaries(values, keys))
-    bins = histogram(values, shared_ranges(summaries, model).where("in_both_sets"), model)
-    customers = values.groupBy(*keys).agg(F.count_distinct("customer_id").alias("n_customers"))
-    return summaries.join(customers, keys).join(stability(bins, model, threshold), model).select(
-        *keys, F.col("n_values").alias("n_rows"), "n_customers", "mean", "std", "q05", "q95", "psi", "drifted"
+    cells, model, keys = _score_cells(reference, current), ["model_name"], ["model_name", "is_current"]
+
+    def moments_and_stability() -> DataFrame:
+        moments = pin(column_moments(cells, keys))
+        bins = histogram(cells, shared_ranges(moments, model).where("in_both_sets"), model)
+        return moments.join(pin(stability(bins, model, threshold)), model)
+
+    measured, tails = together(
+        cells.sparkSession, moments_and_stability, lambda: exact_quantiles(cells, keys, {"q05": 0.05, "q95": 0.95})
+    )
+    customers = cells.groupBy(*keys).agg(F.count_distinct("customer_id").alias("n_customers"))
+    # Spark drops an outer join to an aggregate whose columns the caller does not read.
+    report = name_sets(measured.join(tails, keys, "left").join(customers, keys, "left"))
+    return report.withColumnRenamed("n_values", "n_rows").select(
+        "model_name", "dataset", "n_rows", "n_customers", "mean", "std", "q05", "q95", "psi", "drifted"
     )
 
 
 def score_distribution(reference: DataFrame, current: DataFrame) -> DataFrame:
     """Each model's score histogram in both sets, on bins that they share."""
-    values, model = _score_values(reference, current), ["model_name"]
-    ranges = pin(shared_ranges(column_moments(values, [*model, "dataset"]), model))
-    return distribution(histogram(values, ranges, model), ranges, model)
+    cells, model = _score_cells(reference, current), ["model_name"]
+    ranges = pin(shared_ranges(cells.groupBy(*model, "is_current").agg(*extent()), model))
+    return distribution(histogram(cells, ranges, model), ranges, model)

@@ -1,4 +1,4 @@
-"""Reshaping and joining helpers that the other operators share."""
+"""Small tables, and stacking and bucketing of frames: helpers that the other operators share."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,33 +53,6 @@ def stack_named(frames: Mapping[str, DataFrame], name: str = "dataset") -> DataF
     return stack(rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items())
 
 
-def as_doubles(columns: Iterable[str]) -> Column:
-    """The columns as one array of doubles, which holds every int and float exactly."""
-    return F.expr(f"array({', '.join(f'double(`{column}`)' for column in columns)})")
-
-
-def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "feature") -> DataFrame:
-    """One row per cell: the ``keep`` columns, the column's ``name`` and its ``value`` as a double.
-
-    Statistics of many columns then become one grouped aggregate with a handful of expressions.
-    Exploding an array generates far less code than ``unpivot``, which copies the plan per column.
-    """
-    cells = rows.select(*keep, F.posexplode(as_doubles(columns)).alias("_position", "value"))
-    names = F.expr(f"array({', '.join(map(repr, columns))})[_position]")
-    return cells.select(*keep, names.alias(name), "value")
-
-
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate over the same keys such that Spark can split a hot key.
-
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    and it would reuse the aggregate's own partitioning instead. A redundant hash key prevents
-    that, at the price of shuffling the already reduced side once more.
-    """
-    rows, aggregate = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, aggregate))
-    return rows.join(aggregate, [*keys, "_key_hash"], how).drop("_key_hash")
-
-
 def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     """Add the ``bucket`` that partitions tables keyed by customer. A table keeps its number of buckets."""
     return rows.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))

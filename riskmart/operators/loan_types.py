@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmart import catalog
 from riskmart.functions.cleaning import loan_items, loan_type_key
-from riskmart.operators.frames import melt
+from riskmart.operators.cells import melt, name_slots
 from riskmart.operators.silver import monthly_rows
 
 
@@ -35,8 +35,10 @@ def with_loan_columns(financials: DataFrame) -> DataFrame:
 
 def flag_census(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Per month and flag: how many rows hold 1, 0 and null."""
-    return melt(rows, flags, ["snapshot_date"], "column_name").groupBy("snapshot_date", "column_name").agg(
+    cells = melt(rows, flags, ["snapshot_date"])
+    counts = cells.groupBy("snapshot_date", "slot").agg(
         F.count_if(F.col("value") == 1).alias("n_ones"),
         F.count_if(F.col("value") == 0).alias("n_zeros"),
         F.count_if(F.isnull("value")).alias("n_nulls"),
     )
+    return name_slots(counts, flags, "column_name")

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.operators.frames import broadcast_if_small, melt, small_table
-from riskmart.operators.quantiles import quantile, ranked_values
+from riskmart.operators.cells import by_slot, melt, name_slots
+from riskmart.operators.frames import broadcast_if_small
+from riskmart.operators.quantiles import exact_quantiles, quantile, value_counts
 from riskmart.operators.ranking import running_totals
 from riskmart.operators.statistics import skewness, varies
 
@@ -32,23 +33,27 @@ def _outlier_counts(is_outlier: Column) -> list[Column]:
 
 def interquartile_screen(rows: DataFrame, features: Sequence[str], factor: float = 1.5) -> DataFrame:
     """Per feature with values: outliers beyond ``factor`` interquartile ranges, advice, and its shape."""
-    values = melt(rows, features)
-    first, third = quantile(0.25), quantile(0.75)
-    fences = ranked_values(values, ["feature"]).where(F.isnotnull("value")).groupBy("feature").agg(
-        (first - factor * (third - first)).alias("lower_bound"), (third + factor * (third - first)).alias("upper_bound")
+    cells = melt(rows, features)
+    reach = factor * (F.col("third") - F.col("first"))
+    fences = exact_quantiles(cells, ["slot"], {"first": 0.25, "third": 0.75}).select(
+        "slot", (F.col("first") - reach).alias("lower_bound"), (F.col("third") + reach).alias("upper_bound")
     )
     outside = ~F.col("value").between(F.col("lower_bound"), F.col("upper_bound"))
-    screened = values.join(broadcast_if_small(fences), "feature").groupBy("feature").agg(
-        *_outlier_counts(outside),
-        (100 * F.count_if(outside) / F.count("*")).alias("pct_of_rows"),
-        F.max("lower_bound").alias("lower_bound"),
-        F.max("upper_bound").alias("upper_bound"),
-        skewness().alias("skewness"),
-        F.when(varies(), F.kurtosis("value")).alias("kurtosis"),
+    screened = (
+        cells.join(broadcast_if_small(fences), "slot")
+        .groupBy("slot")
+        .agg(
+            *_outlier_counts(outside),
+            (100 * F.count_if(outside) / F.count("*")).alias("pct_of_rows"),
+            F.max("lower_bound").alias("lower_bound"),
+            F.max("upper_bound").alias("upper_bound"),
+            skewness().alias("skewness"),
+            F.when(varies(), F.kurtosis("value")).alias("kurtosis"),
+        )
     )
     share = F.col("outlier_pct")
     advice = F.when(share > 5, "cap_or_transform").when(share > 1, "investigate").otherwise("ok")
-    return screened.withColumns({"advice": advice, "high_outliers": share > 5})
+    return name_slots(screened, features).withColumns({"advice": advice, "high_outliers": share > 5})
 
 
 def standard_score_screen(rows: DataFrame, features: Sequence[str], limit: float = 3.0) -> DataFrame:
@@ -56,55 +61,61 @@ def standard_score_screen(rows: DataFrame, features: Sequence[str], limit: float
 
     The reported bounds use the sample standard deviation and do not decide what is an outlier.
     """
-    values = melt(rows, features).where(F.isnotnull("value"))
-    moments = values.groupBy("feature").agg(
+    cells = melt(rows, features).where(F.isnotnull("value"))
+    moments = cells.groupBy("slot").agg(
         F.avg("value").alias("mean"),
         F.when(varies(), F.stddev_pop("value")).alias("spread"),
         F.stddev_samp("value").alias("sample_spread"),
     )
     mean, reach = F.col("mean"), limit * F.col("sample_spread")
-    return values.join(broadcast_if_small(moments), "feature").groupBy("feature").agg(
-        *_outlier_counts(F.abs(F.col("value") - mean) > limit * F.col("spread")),
-        F.max(mean - reach).alias("lower_bound"),
-        F.max(mean + reach).alias("upper_bound"),
+    screened = (
+        cells.join(broadcast_if_small(moments), "slot")
+        .groupBy("slot")
+        .agg(
+            *_outlier_counts(F.abs(F.col("value") - mean) > limit * F.col("spread")),
+            F.max(mean - reach).alias("lower_bound"),
+            F.max(mean + reach).alias("upper_bound"),
+        )
     )
+    return name_slots(screened, features)
 
 
 def value_distribution(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every value of each count feature with its share, numbered in ascending order."""
-    counts = melt(rows, features).where(F.isnotnull("value")).groupBy("feature", "value").agg(F.count("*").alias("n"))
-    ranked = running_totals(counts.withColumn("one", F.lit(1)), ["feature"], "value", ["n", "one"])
+    counts = value_counts(melt(rows, features), ["slot"]).withColumn("distinct", F.lit(1))
     share = F.col("n") / F.col("n_total")
-    return ranked.select(
+    return name_slots(running_totals(counts, ["slot"], "value", ["n", "distinct"]), features).select(
         "feature",
         F.col("value").cast("int").alias("feature_value"),
         F.col("n").alias("n_rows"),
         share.alias("share"),
         (share < RARE_SHARE).alias("rare"),
-        (F.col("one_before") + 1).cast("int").alias("ordinal"),
+        (F.col("distinct_before") + 1).cast("int").alias("ordinal"),
     )
 
 
 def count_screen(
     rows: DataFrame, features: Sequence[str], limits: Mapping[str, int] = BUSINESS_LIMITS, robust_limit: float = 3.5
 ) -> DataFrame:
-    """Per count feature with values: rare values, implausible values, and outliers by the modified z-score."""
+    """Per count feature with values: rare values, implausible values, and outliers by the modified z-score.
+
+    The rows are scanned once; both medians are taken from the counts per value.
+    """
     value, n = F.col("value"), F.col("n")
-    ranked = ranked_values(melt(rows, features), ["feature"]).where(value.isNotNull())
-    medians = ranked.groupBy("feature").agg(quantile(0.5).alias("median"))
-    counts = ranked.join(broadcast_if_small(medians), "feature").withColumn("deviation", F.abs(value - F.col("median")))
+    ranked = running_totals(value_counts(melt(rows, features), ["slot"]), ["slot"], "value", ["n"])
+    medians = ranked.groupBy("slot").agg(quantile(0.5).alias("median"))
+    counts = ranked.join(broadcast_if_small(medians), "slot").withColumn("deviation", F.abs(value - F.col("median")))
 
-    deviations = counts.groupBy("feature", F.col("deviation").alias("value")).agg(F.sum(n).alias("n"))
-    spreads = running_totals(deviations, ["feature"], "value", ["n"]).groupBy("feature").agg(quantile(0.5).alias("mad"))
-    ceilings = small_table(rows.sparkSession, limits.items(), "feature string, ceiling int")
+    deviations = counts.select("slot", F.col("deviation").alias("value"), "n")
+    spreads = running_totals(deviations, ["slot"], "value", ["n"]).groupBy("slot").agg(quantile(0.5).alias("mad"))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, n).otherwise(0))
 
+    robust_score = F.try_divide(_MAD_TO_Z * F.col("deviation"), "mad")
     screened = (
-        counts.join(broadcast_if_small(spreads), "feature")
-        .join(F.broadcast(ceilings), "feature", "left")
-        .groupBy("feature")
+        counts.join(broadcast_if_small(spreads), "slot")
+        .groupBy("slot")
         .agg(
             F.count("*").alias("n_distinct"),
             F.min(value).cast("int").alias("min_value"),
@@ -112,8 +123,9 @@ def count_screen(
             F.max("median").alias("median"),
             F.max("mad").alias("mad"),
             F.count_if(n / F.col("n_total") < RARE_SHARE).alias("n_rare_values"),
-            rows_where(value > F.col("ceiling")).alias("n_business_outliers"),
-            rows_where(F.try_divide(_MAD_TO_Z * F.col("deviation"), "mad") > robust_limit).alias("n_statistical_outliers"),
+            rows_where(value > by_slot(map(limits.get, features))).alias("n_business_outliers"),
+            rows_where(robust_score > robust_limit).alias("n_statistical_outliers"),
         )
     )
-    return screened.withColumn("review", F.greatest("n_rare_values", "n_business_outliers", "n_statistical_outliers") > 0)
+    review = F.greatest("n_rare_values", "n_business_outliers", "n_statistical_outliers") > 0
+    return name_slots(screened, features).withColumn("review", review)

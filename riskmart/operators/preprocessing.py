@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from riskmart import catalog
 from riskmart.functions.treatment import Treatment
 from riskmart.operators import quantiles
-from riskmart.operators.frames import broadcast_if_small, melt, small_table
+from riskmart.operators.cells import by_slot, melt, name_slots
+from riskmart.operators.frames import small_table
 from riskmart.operators.statistics import skewness
+from riskmart.session import together
 from riskmart.sources.schemas import TREATMENTS
 
 
@@ -85,8 +87,21 @@ class Preprocessing:
     @classmethod
     def from_table(cls, parameters: DataFrame) -> Preprocessing:
         """The inverse of :meth:`to_table`."""
-        rows = sorted(parameters.select(*TREATMENTS.names).collect(), key=lambda row: catalog.NUMERIC.index(row.feature))
-        return cls(tuple(Treatment(row[0], *row[2:]) for row in rows), {row[0]: row[1] for row in rows})
+        rows = parameters.select(*TREATMENTS.names).collect()
+        rows.sort(key=lambda row: catalog.NUMERIC.index(row.feature))
+        treatments = tuple(Treatment(feature, *steps) for feature, _, *steps in rows)
+        return cls(treatments, {row.feature: row.treatment_group for row in rows})
+
+
+class Preprocessor(Estimator):
+    """:func:`fit_preprocessing` as a stage for Spark ML's own ``Pipeline`` and ``CrossValidator``."""
+
+    def __init__(self, groups: Mapping[str, str] = catalog.GROUP_OF, recipes: Mapping[str, Recipe] = RECIPES):
+        super().__init__()
+        self.groups, self.recipes = groups, recipes
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return fit_preprocessing(dataset, self.groups, self.recipes).pipeline()
 
 
 def fit_preprocessing(
@@ -94,46 +109,53 @@ def fit_preprocessing(
 ) -> Preprocessing:
     """Learn the treatment of every feature in ``groups``, a mapping of feature to recipe name.
 
-    All features are fitted together in two scans: one for fill values and caps, one for the moments
-    of the capped values, both as they are and logged.
+    All features are fitted together: first their fill values and caps, then in one scan the moments
+    of the capped values, both as they are and logged. A feature without values gets no parameters.
     """
-    features = [name for name in catalog.NUMERIC if name in groups]
-    recipe_of = {name: recipes[groups[name]] for name in features}
-    values = melt(train, features)
-    limits = {row.feature: row for row in _fills_and_caps(values, recipe_of).collect()}
-    capped = {name: _capping(limits[name], recipe_of[name]) for name in limits}
-    moments = {row.feature: row for row in _capped_moments(values, list(capped.values())).collect()}
-    treatments = (
-        _with_scaling(capped[name], moments[name], recipe_of[name]) if name in capped else Treatment(name)
-        for name in features
-    )
-    return Preprocessing(tuple(treatments), groups)
+    recipe_of = {name: recipes[groups[name]] for name in catalog.NUMERIC if name in groups}
+    capped = [_capping(row, recipe_of[row.feature]) for row in sorted(_fills_and_caps(train, recipe_of).collect())]
+    treatments = {name: Treatment(name) for name in recipe_of}
+    for moments in _capped_moments(train, capped).collect():
+        treatment = capped[moments.slot]
+        treatments[treatment.feature] = _with_scaling(treatment, moments, recipe_of[treatment.feature])
+    return Preprocessing(tuple(treatments.values()), groups)
+
 
+def _fills_and_caps(train: DataFrame, recipe_of: Mapping[str, Recipe]) -> DataFrame:
+    """Per feature with values: its fill value and, once nulls are filled, its recipe's two quantiles.
 
-def _fills_and_caps(values: DataFrame, recipe_of: Mapping[str, Recipe]) -> DataFrame:
-    settings = small_table(
-        values.sparkSession,
-        [(name, recipe.low, recipe.high, recipe.fill_most_frequent) for name, recipe in recipe_of.items()],
-        "feature string, low double, high double, by_frequency boolean",
+    Filling inserts a run of equal values into the sorted ones. A position of the filled values thus
+    holds the fill value or a known value, which is at that position or ``n_null`` before it.
+    """
+    features, recipes, n_null = list(recipe_of), list(recipe_of.values()), F.col("n_null")
+    last_filled = F.col("n_total") + n_null - 1
+    low = last_filled * by_slot(recipe.low for recipe in recipes)
+    high = last_filled * by_slot(recipe.high for recipe in recipes)
+    positions = [quantiles.position_of(0.5), low, low - n_null, high, high - n_null]
+    ranked, modes = together(
+        train.sparkSession,
+        lambda: quantiles.ranked_near(melt(train, features), ["slot"], positions),
+        lambda: quantiles.modes(train, [name for name in features if recipe_of[name].fill_most_frequent]),
     )
-    fill = F.when(F.bool_or("by_frequency"), quantiles.most_frequent()).otherwise(quantiles.quantile(0.5))
-    n_filled = F.col("n_null_total")
+    fill = F.coalesce(by_slot(map(modes.get, features)), quantiles.quantile(0.5))
 
     def filled_value_at(position: Column) -> Column:
-        # Filling inserts a run of equal values into the sorted ones, so the ranks need not be computed again.
-        return F.least(F.greatest(fill, quantiles.value_at(position - n_filled)), quantiles.value_at(position))
+        return F.least(F.greatest(fill, quantiles.value_at(position - n_null)), quantiles.value_at(position))
 
-    def filled_quantile(level: str) -> Column:
-        position = (F.col("n_total") + n_filled - 1) * F.col(level)
+    def filled_quantile(position: Column) -> Column:
         return quantiles.interpolate(position, filled_value_at(F.floor(position)), filled_value_at(F.ceil(position)))
 
-    ranked = quantiles.ranked_values(values, ["feature"]).where(F.isnotnull("value"))
-    return ranked.join(F.broadcast(settings), "feature").groupBy("feature").agg(
-        fill.alias("fill_value"),
-        filled_quantile("low").alias("low"),
-        filled_quantile("high").alias("high"),
-        F.min("value").alias("smallest"),
+    limits = (
+        ranked.withColumns({"low": low, "high": high})
+        .groupBy("slot")
+        .agg(
+            fill.alias("fill_value"),
+            filled_quantile(F.col("low")).alias("low"),
+            filled_quantile(F.col("high")).alias("high"),
+            F.min("value").alias("smallest"),
+        )
     )
+    return name_slots(limits, features)
 
 
 def _capping(limits: Row, recipe: Recipe) -> Treatment:
@@ -142,21 +164,24 @@ def _capping(limits: Row, recipe: Recipe) -> Treatment:
     return Treatment(limits.feature, limits.fill_value, cap_low, cap_high, 1 - min(0.0, max(limits.smallest, cap_low)))
 
 
-def _capped_moments(values: DataFrame, treatments: Sequence[Treatment]) -> DataFrame:
-    parameters = small_table(
-        values.sparkSession,
-        [astuple(treatment)[:5] for treatment in treatments],
-        "feature string, fill_value double, cap_low double, cap_high double, log_shift double",
-    )
-    capped = F.least(F.greatest(F.coalesce("value", "fill_value"), "cap_low"), "cap_high")
-    rows = values.join(F.broadcast(parameters), "feature").withColumn("value", capped)
-    return rows.withColumn("logged", F.ln(F.col("value") + F.col("log_shift"))).groupBy("feature").agg(
-        skewness().alias("skewness"),
-        F.min("value").alias("smallest"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("std"),
-        F.avg("logged").alias("logged_mean"),
-        F.stddev_pop("logged").alias("logged_std"),
+def _capped_moments(train: DataFrame, treatments: Sequence[Treatment]) -> DataFrame:
+    def parameter(name: str) -> Column:
+        return by_slot(getattr(treatment, name) for treatment in treatments)
+
+    filled = F.coalesce("value", parameter("fill_value"))
+    return (
+        melt(train, [treatment.feature for treatment in treatments])
+        .withColumn("value", F.least(F.greatest(filled, parameter("cap_low")), parameter("cap_high")))
+        .withColumn("logged", F.ln(F.col("value") + parameter("log_shift")))
+        .groupBy("slot")
+        .agg(
+            skewness().alias("skewness"),
+            F.min("value").alias("smallest"),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("std"),
+            F.avg("logged").alias("logged_mean"),
+            F.stddev_pop("logged").alias("logged_std"),
+        )
     )
 
 
@@ -168,33 +193,37 @@ def _with_scaling(treatment: Treatment, moments: Row, recipe: Recipe) -> Treatme
     return replace(treatment, log_shift=None, center=moments.mean, spread=moments.std)
 
 
-def fit_log_shifts(train: DataFrame, features: Sequence[str], threshold: float = 0.5) -> DataFrame:
-    """The skewed features, each with the ``log_shift`` that lifts its smallest train value to at least 1."""
-    shapes = melt(train, features).groupBy("feature").agg(
-        skewness().alias("skewness"), (1 - F.least(F.min("value"), F.lit(0.0))).alias("log_shift")
-    )
-    return shapes.where(F.abs("skewness") > threshold).drop("skewness")
+def fit_log_shifts(train: DataFrame, features: Sequence[str], threshold: float = 0.5) -> dict[str, float]:
+    """The skewed features, each with the shift that lifts its smallest train value to at least 1."""
+    shift = 1 - F.least(F.min("value"), F.lit(0.0))
+    shapes = melt(train, features).groupBy("slot").agg(shift, skewness().alias("skewness"))
+    skewed = shapes.where(F.abs("skewness") > threshold).drop("skewness")
+    return dict(sorted(name_slots(skewed, features).collect()))
 
 
-def log_and_restore(rows: DataFrame, features: Sequence[str], shifts: DataFrame) -> DataFrame:
+def log_and_restore(rows: DataFrame, shifts: Mapping[str, float]) -> DataFrame:
     """Each value of a skewed feature, logged with its fitted shift and turned back again."""
-    values = melt(rows, features, ["customer_id", "snapshot_date"]).join(broadcast_if_small(shifts), "feature")
-    transformed = F.ln(F.col("value") + F.col("log_shift"))
-    return values.select(
-        "customer_id", "snapshot_date", "feature", "log_shift",
+    features, shift = list(shifts), F.col("log_shift")
+    cells = melt(rows, features, ["customer_id", "snapshot_date"]).withColumn("log_shift", by_slot(shifts.values()))
+    transformed = F.ln(F.col("value") + shift)
+    return name_slots(cells, features).select(
+        "customer_id",
+        "snapshot_date",
+        "feature",
+        "log_shift",
         F.col("value").alias("raw_value"),
         transformed.alias("transformed"),
-        (F.exp(transformed) - F.col("log_shift")).alias("restored"),
+        (F.exp(transformed) - shift).alias("restored"),
     )
 
 
 def skewness_change(train: DataFrame, preprocessing: Preprocessing) -> DataFrame:
     """Each treated feature's skewness before and after preprocessing, with a verdict."""
     features = [treatment.feature for treatment in preprocessing.treatments]
-    before, after = (
-        melt(rows, features).groupBy("feature").agg(skewness().alias(name))
-        for name, rows in (("skew_before", train), ("skew_after", preprocessing.transform(train)))
-    )
+    slots = train.sparkSession.range(len(features), numPartitions=1).select(F.col("id").cast("int").alias("slot"))
+    before = melt(train, features).groupBy("slot").agg(skewness().alias("skew_before"))
+    after = melt(preprocessing.transform(train), features).groupBy("slot").agg(skewness().alias("skew_after"))
+
     gain, left = F.abs("skew_before") - F.abs("skew_after"), F.abs("skew_after")
     improvement = F.when(F.abs(gain) < 1e-9, 0.0).otherwise(gain)
     status = (
@@ -204,8 +233,7 @@ def skewness_change(train: DataFrame, preprocessing: Preprocessing) -> DataFrame
         .otherwise("worse")
     )
     remaining = F.when(left > 1, "high").when(left > 0.5, "moderate").otherwise("low")
-    names = small_table(train.sparkSession, [(name,) for name in features], "feature string")
-    return names.join(before, "feature", "left").join(after, "feature", "left").withColumns(
+    return name_slots(slots.join(before, "slot", "left").join(after, "slot", "left"), features).withColumns(
         {
             "improvement": improvement,
             "status": F.when(gain.isNotNull(), status),

@@ -1,35 +1,83 @@
 """Exact and approximate quantiles of many columns at once.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are
-counted, ranked across the cluster, and quantiles are read off the ranks by ordinary aggregates.
+Spark's ``percentile`` holds all distinct values of a group in one task's memory, and sorting would
+shuffle every cell. Here a first scan sketches each group, which tells between which two values a
+wanted rank must lie. A second scan counts the values in those narrow brackets one by one and all
+others in bulk. The counts are ranked across the cluster and ordinary aggregates read the exact
+quantiles off the ranks. About 0.3% of the cells are shuffled per quantile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.operators.frames import melt
+from riskmart.functions.literals import double_array
+from riskmart.operators.cells import melt, name_slots
+from riskmart.operators.frames import broadcast_if_small, pin
 from riskmart.operators.ranking import running_totals
 
 # The medians, quartiles and tail percentiles that imputation and capping use, in thousandths.
 CAP_PER_MILLES = (5, 10, 20, 250, 500, 750, 980, 990, 995)
+# The sketch cuts a group into this many steps of equal size, and errs by at most half a step.
+SKETCH_STEPS = 1000
 
 
-def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and ``value``: ``n`` counts a non-null value, ``n_null`` the null one."""
-    return values.groupBy(*keys, "value").agg(F.count("value").alias("n"), F.count_if(F.isnull("value")).alias("n_null"))
+def value_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group and non-null ``value``, with its count ``n``."""
+    return cells.where(F.isnotnull("value")).groupBy(*keys, "value").agg(F.count("*").alias("n"))
 
 
-def ranked_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`value_counts` with running totals, on which the aggregates below work when grouped by ``keys``."""
-    return running_totals(value_counts(values, keys), keys, "value", ["n", "n_null"])
+def _brackets(cells: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
+    """Per group: its ``n_null`` nulls, and for the i-th position two values ``low_i`` and ``high_i`` around it."""
+    levels = double_array(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
+    sketched = cells.groupBy(*keys).agg(
+        F.count("value").alias("n_total"),
+        F.count_if(F.isnull("value")).alias("n_null"),
+        F.percentile_approx("value", levels, 2 * SKETCH_STEPS).alias("marks"),
+    )
+    steps = F.array(*(F.floor(F.try_divide(position * SKETCH_STEPS, "n_total")) for position in positions))
+    # Each bracket reaches one whole step beyond the step that its position falls in.
+    edges = [
+        f"marks[int(least(greatest(steps[{number}] + {offset}, 0), {SKETCH_STEPS}))] AS {edge}_{number}"
+        for number in range(len(positions))
+        for edge, offset in (("low", -1), ("high", 2))
+    ]
+    return sketched.withColumn("steps", steps).selectExpr(*keys, "n_null", *edges)
+
+
+def ranked_near(cells: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
+    """Counts with running totals, on which :func:`value_at` is exact on both sides of each position.
+
+    A position counts from 0 through a group's ascending values. It may be fractional, and may
+    depend on the keys, on the number of values ``n_total`` and on the number of nulls ``n_null``.
+    """
+    # Pinned, since a sketch that is computed again may place its marks a little differently.
+    brackets = pin(_brackets(cells, keys, positions))
+    numbers = range(len(positions))
+    brackets_passed = " + ".join(f"int(value > high_{number})" for number in numbers)
+    in_a_bracket = " OR ".join(f"value >= low_{number} AND value <= high_{number}" for number in numbers)
+    stretches = (
+        cells.where(F.isnotnull("value"))
+        .join(broadcast_if_small(brackets), list(keys))
+        .groupBy(*keys, "n_null", F.expr(brackets_passed), F.expr(f"IF({in_a_bracket}, value, double('NaN'))"))
+        .agg(F.min("value").alias("first"), F.max("value").alias("last"), F.count("*").alias("size"))
+    )
+    # Of a stretch between two brackets, only the ends can be next to a position.
+    ends = "inline(array(named_struct('value', first, 'n', 1L), named_struct('value', last, 'n', size - 1)))"
+    counts = stretches.selectExpr(*keys, "n_null", ends).where("n > 0")
+    return running_totals(counts, keys, "value", ["n"])
+
+
+def position_of(level: float | Column) -> Column:
+    """Where a quantile lies among a group's ascending values, counted from 0."""
+    return (F.col("n_total") - 1) * level
 
 
 def value_at(position: Column) -> Column:
-    """Aggregate: the value at a position of the ascending values, counted from 0; null outside them."""
+    """Aggregate over ranked counts: the value at a whole position; null outside the group's values."""
     return F.max(F.when((F.col("n_before") <= position) & (position < F.col("n_total")), F.col("value")))
 
 
@@ -39,25 +87,38 @@ def interpolate(position: Column, below: Column, above: Column) -> Column:
 
 
 def quantile(level: float) -> Column:
-    """Aggregate: the exact, linearly interpolated quantile."""
-    position = (F.col("n_total") - 1) * level
+    """Aggregate over ranked counts: the linearly interpolated quantile."""
+    position = position_of(level)
     return interpolate(position, value_at(F.floor(position)), value_at(F.ceil(position)))
 
 
-def most_frequent() -> Column:
-    """Aggregate: the most frequent value, the smallest one on ties."""
-    return F.min_by("value", F.struct(-F.col("n"), "value"))
+def exact_quantiles(cells: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """One row per group with values, and one column per named level."""
+    ranked = ranked_near(cells, keys, [position_of(level) for level in levels.values()])
+    return ranked.groupBy(*keys).agg(*(quantile(level).alias(name) for name, level in levels.items()))
+
+
+def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The exact median of each column that has values."""
+    return dict(name_slots(exact_quantiles(melt(rows, columns), ["slot"], {"median": 0.5}), columns).collect())
+
+
+def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The most frequent value of each column that has values, the smallest one on ties."""
+    counts = value_counts(melt(rows, columns), ["slot"])
+    return dict(name_slots(counts.groupBy("slot").agg(F.expr("min_by(value, struct(-n, value))")), columns).collect())
 
 
 def approximate_quantiles(
-    rows: DataFrame, features: Sequence[str], per_milles: Sequence[int] = CAP_PER_MILLES, accuracy: int = 10_000
+    rows: DataFrame, features: Sequence[str], per_milles: Sequence[int] = CAP_PER_MILLES, accuracy: int = 4000
 ) -> DataFrame:
-    """Quantiles from one scan and no shuffle of values; the rank error is about ``1 / accuracy``."""
-    values = melt(rows, features).where(F.isnotnull("value"))
-    sketched = values.groupBy("feature").agg(
-        F.count("*").alias("n_values"),
-        F.percentile_approx("value", [per_mille / 1000 for per_mille in per_milles], accuracy).alias("estimates"),
+    """Quantiles from one scan and no shuffle of values; the rank error is at most ``1 / accuracy``."""
+    levels = double_array(per_mille / 1000 for per_mille in per_milles)
+    sketched = (
+        melt(rows, features)
+        .groupBy("slot")
+        .agg(F.count("value").alias("n_values"), F.percentile_approx("value", levels, accuracy).alias("estimates"))
     )
-    estimates = sketched.select("feature", "n_values", F.posexplode("estimates").alias("level", "estimate"))
-    per_mille = F.lit(list(per_milles))[F.col("level")]
-    return estimates.select("feature", per_mille.alias("per_mille"), "n_values", "estimate")
+    estimates = sketched.select("slot", "n_values", F.posexplode("estimates").alias("level", "estimate"))
+    per_mille = F.lit(list(per_milles))[F.col("level")].alias("per_mille")
+    return name_slots(estimates.select("slot", per_mille, "n_values", "estimate"), features)

@@ -1,9 +1,8 @@
-"""Running totals and random positions over any number of rows, without a task that sees a whole group."""
+"""Running totals and random positions over any number of rows, without a task that sees a large group whole."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +10,33 @@ from pyspark.sql import functions as F
 from riskmart.operators.frames import small_table
 from riskmart.session import materialize
 
+# Up to this many rows of counts, cutting them into ranges costs more than summing them in one go.
+ONE_RANGE_ROWS = 100_000
+
 
 def running_totals(counts: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_before`` and ``<amount>_total`` for each amount, per group of ``keys``.
 
-    ``counts`` has one row per group and value of ``order``, so ties are already merged. The rows
-    are cut into ranges of equal size. Each range is summed on its own, starting from an opening
-    row that carries the sum of the group's earlier ranges.
+    ``counts`` should be aggregated by group and ``order`` already, so that a value which most rows
+    share weighs no more here than any other.
+    """
+    counts = materialize(counts)
+    if counts.count() > ONE_RANGE_ROWS:
+        return _totals_by_range(counts, keys, order, amounts)
+    group = Window.partitionBy(*keys).orderBy(order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for amount in amounts:
+        totals[f"{amount}_before"] = F.sum(amount).over(so_far) - F.col(amount)
+        totals[f"{amount}_total"] = F.sum(amount).over(whole)
+    return counts.withColumns(totals)
+
+
+def _totals_by_range(counts: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """Cut the rows into ranges of equal size and sum each on its own.
+
+    A range starts from an opening row, which carries the sum of the group's earlier ranges.
     """
     # Range bounds are sampled; the checkpoint makes both readers below, and any retry, see the same ranges.
     ranged = materialize(counts.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
@@ -53,14 +72,16 @@ def random_positions(rows: DataFrame, seed: int, strata: Sequence[str] = ()) ->
     a sample of exact size in every stratum. The order is that of a hash of each row, so it does
     not depend on how the input is ordered or partitioned.
     """
-    drawn = rows.withColumns({"_draw": F.xxhash64(F.lit(seed), *rows.columns), "_source": F.spark_partition_id()})
+    drawn = rows.selectExpr("*", f"xxhash64({seed}, *) AS _draw", "spark_partition_id() AS _source")
     # Copies of one row share a draw. They are interchangeable, so their source may spread them over ranges.
     ordered = drawn.repartitionByRange(*strata, "_draw", "_source").sortWithinPartitions(*strata, "_draw")
-    numbered = materialize(
-        ordered.select(*rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id"))
-    )
-    ranges = sorted(numbered.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    starts = list(accumulate((size for _, _, size in ranges), initial=0))
-    shifts = [(number, start - first_id) for (number, first_id, _), start in zip(ranges, starts)]
+    ids = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.drop("_draw", "_source").withColumns(ids))
+
+    # Ids are consecutive within a range, so one shift per range closes the gaps between ranges.
+    shifts, n_rows = [], 0
+    for number, first_id, size in sorted(numbered.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
+        shifts.append((number, n_rows - first_id))
+        n_rows += size
     shifted = numbered.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift bigint")), "_range")
-    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias("position")), starts[-1]
+    return shifted.withColumn("position", F.col("_id") + F.col("_shift")).drop(*ids, "_shift"), n_rows

@@ -1,6 +1,6 @@
 """Descriptive statistics of many columns, by group.
 
-Functions that take ``values`` expect the long form that :func:`riskmart.operators.frames.melt` gives.
+Functions that take ``cells`` expect the long form of :mod:`riskmart.operators.cells`.
 """
 
 from __future__ import annotations
@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.operators.cells import as_doubles, melt, slot_name
 from riskmart.operators.frames import broadcast_if_small, pin
-from riskmart.operators.quantiles import quantile, ranked_values
-
-SUMMARY_QUANTILES = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
+from riskmart.operators.quantiles import value_counts
 
 
 def varies(value: Column | str = "value") -> Column:
@@ -26,39 +25,31 @@ def skewness(value: Column | str = "value") -> Column:
     return F.when(varies(value), F.skewness(value))
 
 
-def column_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts, mean, sample standard deviation and extremes. Only partial results are shuffled."""
-    n_values = F.count("value")
-    return values.groupBy(*keys).agg(
-        n_values.alias("n_values"),
-        (F.count("*") - n_values).alias("n_missing"),
-        F.when(varies(), F.avg("value")).otherwise(F.min("value")).alias("mean"),
-        F.when(varies(), F.stddev_samp("value")).when(n_values > 1, 0.0).alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+def extent() -> list[Column]:
+    """Aggregates: the number of values and their extremes."""
+    return [F.count("value").alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
 
 
-def column_summaries(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`column_moments` with the number of distinct values and exact quantiles."""
-    order_statistics = ranked_values(values, keys).groupBy(*keys).agg(
-        F.count("value").alias("n_distinct"), *(quantile(level).alias(name) for name, level in SUMMARY_QUANTILES.items())
-    )
-    return column_moments(values, keys).join(order_statistics, list(keys)).select(
-        *keys, "n_values", "n_missing", "n_distinct", "mean", "std", "min_value", *SUMMARY_QUANTILES, "max_value"
+def column_moments(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts, extremes, mean and sample standard deviation. Only partial results are shuffled."""
+    return cells.groupBy(*keys).agg(
+        *extent(),
+        (F.count("*") - F.count("value")).alias("n_missing"),
+        F.when(varies(), F.avg("value")).otherwise(F.min("value")).alias("mean"),
+        F.when(varies(), F.stddev_samp("value")).when(F.count("value") > 1, 0.0).alias("std"),
     )
 
 
-def most_common_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_most_common``: how many rows hold the most frequent non-null value, 0 without one."""
-    counts = values.groupBy(*keys, "value").agg(F.count("value").alias("n"))
-    return counts.groupBy(*keys).agg(F.max("n").alias("n_most_common"))
+def value_frequencies(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group with values: ``n_distinct`` of them, and ``n_most_common`` cells with the most frequent one."""
+    counts = value_counts(cells, keys)
+    return counts.groupBy(*keys).agg(F.count("*").alias("n_distinct"), F.max("n").alias("n_most_common"))
 
 
-def label_correlations(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def label_correlations(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pearson ``correlation`` of the non-null values with ``label``; null if either is constant there."""
     correlation = F.try_divide(F.covar_pop("value", "label"), F.stddev_pop("value") * F.stddev_pop("label"))
-    known = values.where(F.isnotnull("value"))
+    known = cells.where(F.isnotnull("value"))
     return known.groupBy(*keys).agg(F.when(varies("value") & varies("label"), correlation).alias("correlation"))
 
 
@@ -75,11 +66,14 @@ def missing_value_ranking(rows: DataFrame, features: Sequence[str]) -> DataFrame
     )
 
 
+def _has_null(columns: Sequence[str]) -> Column:
+    return F.expr(f"array_contains(array({', '.join(f'`{column}` IS NULL' for column in columns)}), true)")
+
+
 def row_completeness(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Per group: the rows with a null in any of ``columns``, and the range of dates."""
-    incomplete = F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
     return rows.groupBy(key).agg(
-        F.count_if(incomplete).alias("n_rows_with_missing"),
+        F.count_if(_has_null(columns)).alias("n_rows_with_missing"),
         F.min("snapshot_date").alias("first_date"),
         F.max("snapshot_date").alias("last_date"),
     )
@@ -94,24 +88,22 @@ def duplicate_row_counts(rows: DataFrame, columns: Sequence[str], key: str) -> D
 def duplicate_columns(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Per group: the pairs of columns that are both null or numerically equal in every row.
 
-    A first scan fingerprints each column; equal columns always share a fingerprint. A second
-    compares only the pairs that do, so a hash collision cannot give a false pair. Pairs are
-    formed among column names, whose number the schema bounds, never among rows.
+    A first scan fingerprints each column's values; equal columns always share a fingerprint. A
+    second compares the pairs that do row by row, so no false pair remains. Pairs are formed among
+    column names, whose number the schema bounds, never among rows.
     """
     columns = sorted(columns)
-    # Adding zero turns -0.0 into 0.0.
-    cells = rows.select(key, F.expr(f"array({', '.join(f'double(`{column}`) + 0D' for column in columns)})").alias("cells"))
-    hashed = cells.select(key, F.xxhash64("cells").alias("row_hash"), F.posexplode("cells").alias("position", "value"))
-    # A sum rather than an xor, under which repeated rows would cancel; 24 bits per row cannot overflow it.
-    prints = hashed.groupBy(key, "position").agg(F.sum(F.shiftright(F.xxhash64("row_hash", "value"), 40)).alias("print"))
-    alike = prints.groupBy(key, "print").agg(F.collect_list("position").alias("positions"))
+    # Adding zero turns -0.0 into 0.0. Sums of 16-bit hashes cannot overflow below 2 ** 48 rows.
+    fingerprint = F.expr("sum(shiftright(xxhash64(value + 0D), 48)) AS fingerprint")
+    prints = melt(rows, columns, [key]).groupBy(key, "slot").agg(fingerprint)
+    alike = prints.groupBy(key, "fingerprint").agg(F.collect_list("slot").alias("slots"))
     candidates = pin(
-        alike.select(key, "positions", F.explode("positions").alias("a"))
-        .select(key, "a", F.explode("positions").alias("b"))
-        .where(F.col("a") < F.col("b"))
+        alike.select(key, "slots", F.explode("slots").alias("a"))
+        .select(key, "a", F.explode("slots").alias("b"))
+        .where("a < b")
     )
-    refuted = cells.join(broadcast_if_small(candidates), key).where("NOT (cells[a] <=> cells[b])").select(key, "a", "b")
-    names = F.lit(columns)
-    return candidates.join(refuted.distinct(), [key, "a", "b"], "left_anti").select(
-        key, names[F.col("a")].alias("feature_a"), names[F.col("b")].alias("feature_b")
+    compared = rows.select(key, as_doubles(columns).alias("cells")).join(broadcast_if_small(candidates), key)
+    verdicts = compared.groupBy(key, "a", "b").agg(F.expr("bool_and(cells[a] <=> cells[b]) AS equal"))
+    return verdicts.where("equal").select(
+        key, slot_name(columns, "a").alias("feature_a"), slot_name(columns, "b").alias("feature_b")
     )

@@ -116,6 +116,7 @@ def data_drift(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[Verdi
 
 def data_quality(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[Verdict]:
     """Missing values, dominant values, constant columns and duplicates."""
+    sets.prepare("moments", "n_rows_with_missing", "n_most_common", "n_duplicate_rows", "n_duplicate_columns")
     if not sets.has_rows:
         return []
     return [
@@ -130,7 +131,10 @@ def data_quality(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[Ver
 
 def target_drift(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[Verdict]:
     """The label's distribution, its mean, and its correlation with each feature."""
-    if not sets.has_rows or "label" not in sets.columns:
+    if "label" not in sets.columns:
+        return []
+    sets.prepare("moments", "label_correlations", "label_drift")
+    if not sets.has_rows:
         return []
     correlations = [
         Verdict("target_correlation", column, *r, None in r or abs(r.current - r.reference) <= limits.correlation_change)
@@ -155,6 +159,7 @@ def prediction_drift(score_drift: DataFrame, model_name: str, limits: Limits = S
 
 def data_stability(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[Verdict]:
     """Ranges, categories, means, missing values and shape; a column whose presence or type differs fails too."""
+    sets.prepare("n_unexpected", "n_rows_with_missing")
     if not sets.has_rows:
         return []
     reference, current = sets.types

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 import statistics
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -24,10 +25,12 @@ from riskmart.operators.classifiers import SEED, Search, Settings
 from riskmart.operators.frames import small_table
 from riskmart.operators.preprocessing import Preprocessing, fit_preprocessing
 from riskmart.operators.ranking import random_positions
-from riskmart.session import materialize, side_by_side
+from riskmart.session import materialize, side_by_side, together
 
 # Fitting makes hundreds of light passes, for which smaller tasks would be mostly overhead.
 ROWS_PER_TASK = 50_000
+# A fit is a chain of short jobs with pauses in between, so it takes many fits to keep a cluster busy.
+FITS_AT_ONCE = 16
 
 
 class OneLabelError(ValueError):
@@ -87,10 +90,8 @@ def training_set(train: DataFrame, seed: int = SEED) -> TrainingSet:
     if not (n_good and n_bad):
         raise OneLabelError(f"the train rows hold {n_good} good and {n_bad} defaulted loans; both are needed")
     inputs = train.where(F.col("label").isin(0, 1)).selectExpr(*catalog.MODEL_INPUTS, "label")
-    preprocessing, (positioned, n_rows) = side_by_side(
-        train.sparkSession,
-        lambda step: step(),
-        [lambda: fit_preprocessing(inputs), lambda: random_positions(inputs, seed, strata=["label"])],
+    preprocessing, (positioned, n_rows) = together(
+        train.sparkSession, lambda: fit_preprocessing(inputs), lambda: random_positions(inputs, seed, strata=["label"])
     )
     # Column metadata would be shipped with every task of every pass.
     vectors = preprocessing.pipeline().transform(positioned).withMetadata("features", {})
@@ -114,16 +115,23 @@ class Trial:
 
 def cross_validate(training: TrainingSet, search: Search) -> list[Trial]:
     """Try all candidates on the same folds, several fits at a time; folds without both labels are skipped."""
-    candidates = search.candidates()
+    drawn = search.drawn()
     folds = [training.fold(fold, search.folds) for fold in range(search.folds)]
     usable = [(rest, held) for rest, held in folds if rest.has_both_labels and held.has_both_labels]
 
-    def held_out_auc(job: tuple[Settings, tuple[Sample, Sample]]) -> float | None:
-        settings, (rest, held) = job
-        return held.auc(rest.fit(search, settings))
-
-    aucs = iter(side_by_side(training.rows.sparkSession, held_out_auc, product(candidates, usable)))
-    return [Trial(settings, *_mean_and_spread(next(aucs) for _ in usable)) for settings in candidates]
+    def held_out_aucs(fit: tuple[int, tuple[Sample, Sample]]) -> list[float | None]:
+        draw, (rest, held) = fit
+        return [held.auc(model) for model in search.models_within(drawn[draw], rest.fit(search, drawn[draw]))]
+
+    fits = list(product(range(len(drawn)), usable))
+    aucs_of_candidate = defaultdict(list)
+    for (draw, _), aucs in zip(fits, side_by_side(training.rows.sparkSession, held_out_aucs, fits, FITS_AT_ONCE)):
+        for candidate, auc in enumerate(aucs, draw * search.sizes):
+            aucs_of_candidate[candidate].append(auc)
+    return [
+        Trial(settings, *_mean_and_spread(aucs_of_candidate[candidate]))
+        for candidate, settings in enumerate(search.candidates())
+    ]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -163,7 +171,7 @@ def learning_curve(training: TrainingSet, search: Search, settings: Settings, fo
         return used.n_rows, used.auc(model), training.every(folds, [fold]).auc(model)
 
     spark = training.rows.sparkSession
-    measured = iter(side_by_side(spark, measure, product(range(1, steps + 1), range(folds))))
+    measured = iter(side_by_side(spark, measure, product(range(1, steps + 1), range(folds)), FITS_AT_ONCE))
     curve = []
     for step in range(1, steps + 1):
         sizes, on_used, on_held = zip(*(next(measured) for _ in range(folds)))

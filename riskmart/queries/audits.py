@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart import catalog
 from riskmart.operators import audit, loan_types, portfolio
 from riskmart.periods import as_date
-from riskmart.queries.inputs import Day, silver_rows
-from riskmart.sources.extracts import read_extracts, read_parquet
+from riskmart.queries.inputs import Day, delivered, extracts, silver_rows
 
 # Loans that started before this day have reached their last installment by the end of the data.
 COMPLETED_BEFORE = "2024-01-01"
@@ -16,27 +15,27 @@ COMPLETED_BEFORE = "2024-01-01"
 
 def source_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, customers and dates of each extract, and its rows that no monthly load picks up."""
-    return audit.audit_extracts(read_extracts(spark, data_dir))
+    return audit.audit_extracts(extracts(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and conflicting keys in each extract."""
-    return audit.audit_repeats(read_extracts(spark, data_dir))
+    return audit.audit_repeats(extracts(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each numeric column and month the cleaning rules discard or repair."""
-    return audit.audit_cleaning(read_extracts(spark, data_dir, datasets=audit.CLEANING_RULES))
+    return audit.audit_cleaning(extracts(spark, data_dir, audit.CLEANING_RULES))
 
 
 def approx_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per extract, in each month and up to it."""
-    return audit.estimate_customers(read_extracts(spark, data_dir))
+    return audit.estimate_customers(extracts(spark, data_dir))
 
 
 def loan_type_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan types named in each month's credit files, marking those that have a flag."""
-    return loan_types.vocabulary(read_parquet(spark, data_dir, catalog.FINANCIALS))
+    return loan_types.vocabulary(delivered(spark, data_dir, catalog.FINANCIALS))
 
 
 def bad_rate_by_mob(spark: SparkSession, data_dir: str, started_before: Day = COMPLETED_BEFORE) -> DataFrame:

@@ -82,7 +82,7 @@ def log_skew_roundtrip(spark: SparkSession, data_dir: str, model_date: Day = RUN
     """Out-of-time values of the skewed features, logged as fitted on train rows and turned back."""
     calendar, rows = ModelCalendar.at(model_date), archive(spark, data_dir)
     shifts = preprocessing.fit_log_shifts(calendar.train.of(rows), catalog.CONTINUOUS)
-    return preprocessing.log_and_restore(calendar.oot.of(rows), catalog.CONTINUOUS, shifts)
+    return preprocessing.log_and_restore(calendar.oot.of(rows), shifts)
 
 
 def skewness_change(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:

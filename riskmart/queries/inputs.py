@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,11 @@ from riskmart import catalog
 from riskmart.functions.flags import active_flags
 from riskmart.operators.silver import CLEANERS
 from riskmart.periods import ModelCalendar
+from riskmart.session import tuned
 from riskmart.sources.extracts import read_parquet
 from riskmart.sources.mart import Mart
 from riskmart.sources.model_bank import ModelBank
+from riskmart.streaming.files import read_stream
 
 Day = date | str
 
@@ -25,9 +27,24 @@ SCORECARD = "scorecard_2024_06_01"
 MONITORED_MODEL = "legacy_boost"
 
 
+def delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One delivered table. Queries accept any session, so this is where it gets the planning settings."""
+    return read_parquet(tuned(spark), data_dir, name)
+
+
+def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`delivered`, as a stream."""
+    return read_stream(tuned(spark), data_dir, name)
+
+
+def extracts(spark: SparkSession, data_dir: str, datasets: Iterable[str] = catalog.EXTRACTS) -> dict[str, DataFrame]:
+    """The raw extracts by dataset."""
+    return {dataset: delivered(spark, data_dir, dataset) for dataset in datasets}
+
+
 def silver_rows(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """One extract, cleaned as it is read."""
-    return CLEANERS[dataset](read_parquet(spark, data_dir, dataset))
+    return CLEANERS[dataset](delivered(spark, data_dir, dataset))
 
 
 def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -36,7 +53,7 @@ def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature rows on which models are trained and monitored."""
-    return read_parquet(spark, data_dir, "feature_archive")
+    return delivered(spark, data_dir, "feature_archive")
 
 
 def train_rows(spark: SparkSession, data_dir: str, model_date: Day) -> DataFrame:
@@ -45,7 +62,7 @@ def train_rows(spark: SparkSession, data_dir: str, model_date: Day) -> DataFrame
 
 def scratch_bank(spark: SparkSession, data_dir: str) -> ModelBank:
     """A model bank in a new mart that knows the delivered scorecards."""
-    return ModelBank(Mart.scratch(spark), read_parquet(spark, data_dir, "model_bank"))
+    return ModelBank(Mart.scratch(spark), delivered(spark, data_dir, "model_bank"))
 
 
 def readable(rows: DataFrame, flags: Sequence[str] = catalog.FLAGS) -> DataFrame:

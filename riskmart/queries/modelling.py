@@ -11,8 +11,7 @@ from riskmart.operators.frames import small_table, stack_named
 from riskmart.operators.preprocessing import fit_preprocessing
 from riskmart.periods import ModelCalendar, month_range
 from riskmart.plans import monthly, training
-from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, RUN_DATE, Day, archive, readable, train_rows
-from riskmart.sources.extracts import read_extracts
+from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, RUN_DATE, Day, archive, extracts, readable, train_rows
 from riskmart.sources.mart import Mart
 from riskmart.sources.model_bank import ModelBank
 
@@ -133,9 +132,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_date: Day =
 
 def monthly_model_run(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
     """A whole month from the raw extracts to drift results; the boosted model's predictions."""
-    return monthly.model_run(Mart.scratch(spark), read_extracts(spark, data_dir), run_date)
+    return monthly.model_run(Mart.scratch(spark), extracts(spark, data_dir), run_date)
 
 
 def monthly_catchup_runs(spark: SparkSession, data_dir: str, first_run: Day = FIRST_RUN, last_run: Day = LAST_RUN) -> DataFrame:
     """A series of monthly runs from the raw extracts; each run's sizes, label drift and out-of-time AUC."""
-    return monthly.catch_up(Mart.scratch(spark), read_extracts(spark, data_dir), first_run, last_run)
+    return monthly.catch_up(Mart.scratch(spark), extracts(spark, data_dir), first_run, last_run)

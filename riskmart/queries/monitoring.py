@@ -9,8 +9,7 @@ from riskmart.operators import drift, suites
 from riskmart.operators.comparison import Comparison
 from riskmart.periods import ModelCalendar, as_date, month_range
 from riskmart.plans import monitoring
-from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, MONITORED_MODEL, RUN_DATE, Day, archive
-from riskmart.sources.extracts import read_parquet
+from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, MONITORED_MODEL, RUN_DATE, Day, archive, delivered
 from riskmart.sources.mart import Mart
 
 
@@ -24,7 +23,7 @@ def _comparison(spark: SparkSession, data_dir: str, run_date: Day) -> Comparison
 
 
 def _score_sets(spark: SparkSession, data_dir: str, run_date: Day) -> tuple[DataFrame, DataFrame]:
-    return monitoring.score_sets(read_parquet(spark, data_dir, "model_scores"), as_date(run_date))
+    return monitoring.score_sets(delivered(spark, data_dir, "model_scores"), as_date(run_date))
 
 
 def _drift_of_model(spark: SparkSession, data_dir: str, run_date: Day, model_name: str) -> DataFrame:
@@ -106,5 +105,5 @@ def performance_tests(spark: SparkSession, data_dir: str, run_date: Day = RUN_DA
 
 def monitoring_run(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = MONITORED_MODEL) -> DataFrame:
     """Store all reports and test results of a month; passed and failed tests per suite."""
-    sets, scores = _comparison(spark, data_dir, run_date), read_parquet(spark, data_dir, "model_scores")
+    sets, scores = _comparison(spark, data_dir, run_date), delivered(spark, data_dir, "model_scores")
     return monitoring.monitor(Mart.scratch(spark), run_date, sets, scores, model_name)

@@ -8,8 +8,17 @@ from riskmart.operators import evaluation
 from riskmart.operators.splits import split_by_time
 from riskmart.periods import ModelCalendar
 from riskmart.plans import gold, inference
-from riskmart.queries.inputs import FIRST_MONTH, LAST_MONTH, RUN_DATE, SCORECARD, Day, archive, scratch_bank, silver_tables
-from riskmart.sources.extracts import read_parquet
+from riskmart.queries.inputs import (
+    FIRST_MONTH,
+    LAST_MONTH,
+    RUN_DATE,
+    SCORECARD,
+    Day,
+    archive,
+    delivered,
+    scratch_bank,
+    silver_tables,
+)
 
 
 def batch_inference(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = SCORECARD) -> DataFrame:
@@ -36,7 +45,7 @@ def score_from_extracts(spark: SparkSession, data_dir: str, run_date: Day = RUN_
 
 
 def _labelled_scores(spark: SparkSession, data_dir: str, model_date: Day) -> DataFrame:
-    scores = split_by_time(read_parquet(spark, data_dir, "model_scores"), ModelCalendar.at(model_date))
+    scores = split_by_time(delivered(spark, data_dir, "model_scores"), ModelCalendar.at(model_date))
     return evaluation.attach_labels(scores, archive(spark, data_dir))
 
 
@@ -67,5 +76,5 @@ def top_percent_lift(spark: SparkSession, data_dir: str, model_date: Day = RUN_D
 
 def monthly_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ranking power and calibration, month by month."""
-    scores = read_parquet(spark, data_dir, "model_scores")
+    scores = delivered(spark, data_dir, "model_scores")
     return evaluation.monthly_performance(evaluation.attach_labels(scores, archive(spark, data_dir), "left"))

@@ -13,15 +13,14 @@ from riskmart.operators.silver import clean_ledger, monthly_rows
 from riskmart.periods import as_date
 from riskmart.plans import gold, loading
 from riskmart.plans.loan_columns import read_loan_columns, write_loan_columns
-from riskmart.queries.inputs import RUN_DATE, Day, readable, silver_rows, silver_tables
+from riskmart.queries.inputs import RUN_DATE, Day, delivered, extracts, readable, silver_rows, silver_tables
 from riskmart.session import scratch_folder
-from riskmart.sources.extracts import read_extracts, read_parquet
 from riskmart.sources.mart import Mart
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     mart = Mart.scratch(spark)
-    loading.store_silver(mart, read_extracts(spark, data_dir, datasets=[dataset]))
+    loading.store_silver(mart, extracts(spark, data_dir, [dataset]))
     return mart.silver(dataset).read()
 
 
@@ -58,13 +57,13 @@ def preloan_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean web measures as they were known before each application."""
-    applications = monthly_rows(read_parquet(spark, data_dir, catalog.ATTRIBUTES))
+    applications = monthly_rows(delivered(spark, data_dir, catalog.ATTRIBUTES))
     return clicks.point_in_time_features(silver_rows(spark, data_dir, catalog.CLICKSTREAM), applications)
 
 
 def valid_feature_months(spark: SparkSession, data_dir: str, run_date: Day = "2024-09-01") -> DataFrame:
     """The application months, each marked as valid or with the reason why it cannot be labelled."""
-    months = {dataset: monthly_rows(extract) for dataset, extract in read_extracts(spark, data_dir).items()}
+    months = {dataset: monthly_rows(extract) for dataset, extract in extracts(spark, data_dir).items()}
     return features.feature_month_status(months, as_date(run_date))
 
 
@@ -93,20 +92,20 @@ def combined_store(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE,
 def ledger_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the silver ledger after the re-delivered months have replaced the first delivery's."""
     mart = Mart.scratch(spark)
-    loading.store_silver(mart, read_extracts(spark, data_dir, datasets=[catalog.LEDGER]))
-    return loading.reload_ledger(mart, read_parquet(spark, data_dir, "ledger_resend"))
+    loading.store_silver(mart, extracts(spark, data_dir, [catalog.LEDGER]))
+    return loading.reload_ledger(mart, delivered(spark, data_dir, "ledger_resend"))
 
 
 def label_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored loan labels that a ledger re-delivery inserts, updates or deletes."""
     mart = Mart.scratch(spark)
-    mart.loan_labels.overwrite(labels.loan_labels(clean_ledger(read_parquet(spark, data_dir, catalog.LEDGER))))
-    return gold.refresh_labels(mart, read_parquet(spark, data_dir, "ledger_resend"))
+    mart.loan_labels.overwrite(labels.loan_labels(clean_ledger(delivered(spark, data_dir, catalog.LEDGER))))
+    return gold.refresh_labels(mart, delivered(spark, data_dir, "ledger_resend"))
 
 
 def monthly_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ones, zeros and nulls per month and loan-type column, after months with different columns are merged."""
     path = scratch_folder(spark)
-    write_loan_columns(read_parquet(spark, data_dir, catalog.FINANCIALS), path)
+    write_loan_columns(delivered(spark, data_dir, catalog.FINANCIALS), path)
     merged = read_loan_columns(spark, path)
     return flag_census(merged, merged.drop(*features.CUSTOMER_MONTH).columns)

@@ -6,31 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart import catalog
-from riskmart.queries.inputs import SCORECARD, scratch_bank, silver_rows
-from riskmart.sources.extracts import read_parquet
+from riskmart.queries.inputs import SCORECARD, arriving, delivered, scratch_bank, silver_rows
 from riskmart.sources.mart import Mart
 from riskmart.streaming import scores, stores
-from riskmart.streaming.files import read_stream
 
 
 def stream_ledger_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per loan and month, kept current as ledger rows arrive."""
     mart = Mart.scratch(spark)
-    stores.stream_labels(mart, read_stream(spark, data_dir, catalog.LEDGER)).awaitTermination()
+    stores.stream_labels(mart, arriving(spark, data_dir, catalog.LEDGER)).awaitTermination()
     return mart.loan_labels.read_or_empty()
 
 
 def stream_preloan_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borrower's pre-loan web averages, kept current as activity arrives."""
     mart, ledger = Mart.scratch(spark), silver_rows(spark, data_dir, catalog.LEDGER)
-    stores.stream_preloan_clicks(mart, read_stream(spark, data_dir, catalog.CLICKSTREAM), ledger).awaitTermination()
+    stores.stream_preloan_clicks(mart, arriving(spark, data_dir, catalog.CLICKSTREAM), ledger).awaitTermination()
     return mart.click_totals.read_or_empty().selectExpr("customer_id", "n_click_rows AS n_pairs", *catalog.CLICK_MEANS)
 
 
 def stream_application_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications assembled from attribute and financial records that arrive on two streams."""
     mart = Mart.scratch(spark)
-    records = (read_stream(spark, data_dir, dataset) for dataset in (catalog.ATTRIBUTES, catalog.FINANCIALS))
+    records = (arriving(spark, data_dir, dataset) for dataset in (catalog.ATTRIBUTES, catalog.FINANCIALS))
     stores.stream_applications(mart, *records).awaitTermination()
     return mart.applications.read_or_empty().drop("batch_id")
 
@@ -38,14 +36,14 @@ def stream_application_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, data_dir: str, model_name: str = SCORECARD) -> DataFrame:
     """A stored model's prediction for each feature row as it arrives."""
     bank = scratch_bank(spark, data_dir)
-    scores.stream_scores(bank.mart, read_stream(spark, data_dir, "feature_archive"), bank.load(model_name)).awaitTermination()
+    scores.stream_scores(bank.mart, arriving(spark, data_dir, "feature_archive"), bank.load(model_name)).awaitTermination()
     return bank.mart.streamed_scores(model_name).read_or_empty()
 
 
 def stream_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly score drift, kept current as predictions arrive."""
     mart, kind = Mart.scratch(spark), F.col("data_type")
-    current = read_stream(spark, data_dir, "model_scores").where(kind == "current")
-    reference = read_parquet(spark, data_dir, "model_scores").where(kind == "training")
+    current = arriving(spark, data_dir, "model_scores").where(kind == "current")
+    reference = delivered(spark, data_dir, "model_scores").where(kind == "training")
     scores.stream_score_drift(mart, current, reference).awaitTermination()
     return mart.score_drift.read_or_empty()

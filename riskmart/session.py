@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +14,36 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+# Settings that must be known when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the step after the join then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression slows the planning of wide tables severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that a running session accepts. They change how fast a job is, never what it returns.
+PLANNING_SETTINGS = {
+    # Split a hot join key even when the step after the join then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, and one fused stage over 85 columns easily is longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(name: str = "riskmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Master, memory and shuffle width are left to the deployment."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tuned(builder.getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, given each of the planning settings that it does not set itself."""
+    for name, value in PLANNING_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,3 +87,8 @@ def side_by_side(
             return [future.result() for future in started]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps :func:`side_by_side` and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)

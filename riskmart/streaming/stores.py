@@ -41,7 +41,7 @@ def stream_preloan_clicks(
 
     def add_up(totals: DataFrame) -> DataFrame:
         summed = totals.groupBy("customer_id", "bucket").agg(*(F.sum(total).alias(total) for total in clicks.TOTALS))
-        return summed.select("*", *clicks.click_means())
+        return summed.selectExpr("*", *clicks.MEANS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         mart.click_totals.merge(with_bucket(clicks.preloan_totals(clean_clickstream(batch), loans), buckets), add_up, batch_id)
