@@ -147,6 +147,12 @@ def _train(mart: Mart, given: Arguments) -> DataFrame:
     return training.train_models(mart, mart.combined_store.read(), given.run_date)
 
 
+@command("compare-models", "--mart", "--run-date")
+def _compare_models(mart: Mart, given: Arguments) -> DataFrame:
+    """Compare the registered models of a date and recommend one."""
+    return training.compare_registered(ModelBank(mart), given.run_date)
+
+
 @command("score", "--mart", "--run-date", *_MODEL)
 def _score(mart: Mart, given: Arguments) -> DataFrame:
     """Score a model's training period and the run date."""
@@ -156,7 +162,8 @@ def _score(mart: Mart, given: Arguments) -> DataFrame:
 @command("score-backfill", "--mart", "--run-date", *_MODEL, *_RANGE, "--redo")
 def _score_backfill(mart: Mart, given: Arguments) -> DataFrame:
     """Score every month whose labels have matured by the last month."""
-    return inference.backfill_scores(_bank(mart, given), _model_name(given), given.first_month, given.last_month, redo=given.redo)
+    bank, name = _bank(mart, given), _model_name(given)
+    return inference.backfill_scores(bank, name, given.first_month, given.last_month, redo=given.redo)
 
 
 @command("check-drift", "--mart", "--run-date")
@@ -169,7 +176,8 @@ def _check_drift(mart: Mart, given: Arguments) -> DataFrame:
 def _monitor(mart: Mart, given: Arguments) -> DataFrame:
     """Store all monitoring reports and run the six test suites."""
     name, sets = _model_name(given), monitoring.stored_sets(mart, given.run_date)
-    return monitoring.monitor(mart, given.run_date, sets, inference.stored_predictions(mart, name, given.run_date), name)
+    predictions = inference.stored_predictions(mart, name, given.run_date)
+    return monitoring.monitor(mart, given.run_date, sets, predictions, name)
 
 
 @command("run", *_DELIVERY, "--run-date", *_STORES)
@@ -195,10 +203,11 @@ def _stream(mart: Mart, given: Arguments) -> None:
         case "labels":
             running = store_streams.stream_labels(mart, arriving(catalog.LEDGER), _label(given), given.every)
         case "clicks":
-            ledger = mart.silver(catalog.LEDGER).read()
-            running = store_streams.stream_preloan_clicks(mart, arriving(catalog.CLICKSTREAM), ledger, every=given.every)
+            activity, ledger = arriving(catalog.CLICKSTREAM), mart.silver(catalog.LEDGER).read()
+            running = store_streams.stream_preloan_clicks(mart, activity, ledger, every=given.every)
         case "applications":
-            running = store_streams.stream_applications(mart, arriving(catalog.ATTRIBUTES), arriving(catalog.FINANCIALS), given.every)
+            attributes, financials = arriving(catalog.ATTRIBUTES), arriving(catalog.FINANCIALS)
+            running = store_streams.stream_applications(mart, attributes, financials, given.every)
         case "scores":
             model = _bank(mart, given).load(_model_name(given))
             running = score_streams.stream_scores(mart, arriving("feature_archive"), model, given.every)

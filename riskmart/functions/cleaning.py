@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from riskmart.functions.parsing import read_number
 
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 _LARGEST_INT = 2**31 - 1
 
@@ -77,7 +79,7 @@ def valid_ssn(ssn: Column) -> Column:
 
 def clean_occupation(occupation: Column) -> Column:
     """Lower-case words; null for the placeholder, which consists of underscores only."""
-    return F.when(~occupation.rlike(r"\A_+\z"), F.lower(F.trim(F.translate(occupation, "_", " "))))
+    return F.when(~occupation.rlike(r"\A_+\z"), F.lower(F.trim(F.replace(occupation, F.lit("_"), F.lit(" ")))))
 
 
 def history_months(text: Column) -> Column:
@@ -102,4 +104,4 @@ def loan_items(text: Column, whole_word_and: bool = False) -> Column:
 
 def loan_type_key(item: Column) -> Column:
     """A loan list item spelled like the suffix of its flag."""
-    return F.translate(item, " -", "__")
+    return F.replace(F.replace(item, F.lit(" "), F.lit("_")), F.lit("-"), F.lit("_"))

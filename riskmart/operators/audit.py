@@ -30,8 +30,11 @@ def audit_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per extract, even an empty one: size, customers, date range, and rows that no monthly load picks up."""
     day = F.col("day")
     is_first = F.dayofmonth(day) == 1
-    rows = stack_named({name: raw.select("customer_id", snapshot_day(raw).alias("day")) for name, raw in extracts.items()})
-    dates = rows.groupBy("dataset", "day").count().groupBy("dataset").agg(
+    rows = stack_named(
+        {name: raw.select("customer_id", snapshot_day(raw).alias("day")) for name, raw in extracts.items()}
+    )
+    per_day, per_customer = rows.groupBy("dataset", "day").count(), rows.groupBy("dataset", "customer_id").count()
+    dates = per_day.groupBy("dataset").agg(
         F.sum("count").alias("n_rows"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
@@ -39,19 +42,17 @@ def audit_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
         _total("count", day.isNull()).alias("n_undated"),
         _total("count", ~is_first).alias("n_mid_month"),
     )
-    customers = rows.groupBy("dataset", "customer_id").count().groupBy("dataset").agg(
+    customers = per_customer.groupBy("dataset").agg(
         F.count("customer_id").alias("n_customers"), _total("count", F.isnull("customer_id")).alias("n_null_customer")
     )
     shapes = [(name, len(raw.columns)) for name, raw in extracts.items()]
+    date_measures = dates.drop("dataset", "n_rows").columns
     return (
         small_table(rows.sparkSession, shapes, "dataset string, n_columns int")
         .join(dates, "dataset", "left")
         .join(customers, "dataset", "left")
         .fillna(0)
-        .select(
-            "dataset", "n_rows", "n_columns", "n_customers", "n_null_customer",
-            "first_date", "last_date", "n_months", "n_undated", "n_mid_month",
-        )
+        .select("dataset", "n_rows", "n_columns", "n_customers", "n_null_customer", *date_measures)
     )
 
 
@@ -60,9 +61,8 @@ def audit_repeats(extracts: Mapping[str, DataFrame]) -> DataFrame:
 
     def repeats(dataset: str, extract: DataFrame) -> DataFrame:
         first, second = NATURAL_KEYS[dataset]
-        keys = extract.groupBy(extract.columns).count().groupBy(first, second).agg(
-            F.sum("count").alias("n_rows"), F.count("*").alias("n_variants")
-        )
+        variants = extract.groupBy(extract.columns).count()
+        keys = variants.groupBy(first, second).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
         complete = F.isnotnull(first) & F.isnotnull(second)
         return keys.agg(
             _total("n_rows").alias("n_rows"),
@@ -109,7 +109,8 @@ def audit_bronze(bronze: Mapping[str, DataFrame]) -> DataFrame:
             f"{' + '.join(f'coalesce(length({name}), 0L)' for name in texts)} AS n_chars",
         )
 
-    return stack_named({dataset: measure(rows) for dataset, rows in bronze.items()}).groupBy("dataset", "snapshot_date").agg(
+    measured = stack_named({dataset: measure(rows) for dataset, rows in bronze.items()})
+    return measured.groupBy("dataset", "snapshot_date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("customer_id").alias("n_customers"),
         F.sum("n_values").alias("n_values"),
@@ -129,7 +130,9 @@ def audit_layers(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
         for (layer, dataset), table in tables.items()
     )
     counts = rows.groupBy("layer", "dataset").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("customer_id").alias("n_customers"), F.sum("label").alias("n_bad")
+        F.count("*").alias("n_rows"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.sum("label").alias("n_bad"),
     )
     names = [(*name, "label" in table.columns) for name, table in tables.items()]
     return (

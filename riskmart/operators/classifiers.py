@@ -6,18 +6,11 @@ import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import Any
-
-from pyspark.ml.classification import (
-    ClassificationModel,
-    Classifier,
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.sql import SparkSession
+from typing import Any, Literal
+
+from pyspark.ml.classification import ClassificationModel, Classifier, LogisticRegression
+
+from riskmart.operators.ensembles import BoostedTrees, Forest
 
 Settings = Mapping[str, Any]
 
@@ -26,16 +19,15 @@ SEED = 88
 FULL_DEPTH = 30
 # A tree has at most this many leaves, so that a forest stays loadable however many rows it saw.
 MOST_LEAVES = 20_000
-_TREE_COUNT = {"gbt": "maxIter", "rf": "numTrees"}
 
 
 def boosted_trees(settings: Settings, n_rows: int) -> Classifier:
-    return GBTClassifier(lossType="logistic", seed=SEED, **settings)
+    return BoostedTrees(lossType="logistic", seed=SEED, **settings)
 
 
 def random_forest(settings: Settings, n_rows: int) -> Classifier:
     # Without cached node ids, Spark sends the whole forest grown so far to the executors at every level.
-    forest = RandomForestClassifier(minWeightFractionPerNode=1 / MOST_LEAVES, cacheNodeIds=True, seed=SEED)
+    forest = Forest(minWeightFractionPerNode=1 / MOST_LEAVES, cacheNodeIds=True, seed=SEED)
     return forest.setParams(**settings)
 
 
@@ -46,15 +38,27 @@ def logistic_regression(settings: Settings, n_rows: int) -> Classifier:
     return LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=settings.get("tol", 1e-6))
 
 
-def first_trees(ensemble: GBTClassificationModel | RandomForestClassificationModel, count: int) -> ClassificationModel:
-    """The model that an ensemble's first trees form. PySpark reaches its constructor only through the JVM."""
-    jvm, whole = SparkSession.active()._jvm, ensemble._java_obj
-    construct = getattr(jvm, f"org.apache.spark.ml.classification.{type(ensemble).__name__}")
-    head = getattr(jvm, "java.util.Arrays").copyOf
-    trees = head(whole.trees(), count)
-    if isinstance(ensemble, GBTClassificationModel):
-        return GBTClassificationModel(construct(ensemble.uid, trees, head(whole.treeWeights(), count)))
-    return RandomForestClassificationModel(construct(ensemble.uid, trees, ensemble.numFeatures, ensemble.numClasses))
+@dataclass(frozen=True)
+class Family:
+    """A kind of classifier.
+
+    ``name`` starts the names of its stored models. ``build`` makes an estimator from settings and
+    the number of rows. Below ``fewest_rows_per_task``, a task of its fit is mostly overhead.
+    ``tree_count`` is the setting that holds the number of trees, if it has any.
+    """
+
+    name: str
+    build: Callable[[Settings, int], Classifier]
+    fewest_rows_per_task: int
+    tree_count: str | None = None
+
+    def n_trees(self, settings: Settings) -> int:
+        return settings[self.tree_count] if self.tree_count else 0
+
+
+BOOSTED_TREES = Family("gbt", boosted_trees, 12_000, tree_count="maxIter")
+LOGISTIC_REGRESSION = Family("logreg", logistic_regression, 25_000)
+RANDOM_FOREST = Family("rf", random_forest, 2_500, tree_count="numTrees")
 
 
 @dataclass(frozen=True)
@@ -63,40 +67,49 @@ class Search:
 
     An ensemble contains every smaller one with otherwise equal settings. With ``sizes`` above 1,
     each draw therefore gives that many candidates, at evenly spaced numbers of trees, for one fit.
+    Candidates are compared by the AUC of their ``probability``, or of their 0/1 ``prediction``.
     """
 
-    family: str
-    build: Callable[[Settings, int], Classifier]
+    family: Family
     space: Mapping[str, Sequence]
     folds: int
     draws: int | None = None
     sizes: int = 1
     seed: int = 42
+    ranked_by: Literal["probability", "prediction"] = "probability"
 
     def drawn(self) -> list[Settings]:
         """The settings that are fitted."""
         grid = [dict(zip(self.space, values)) for values in product(*self.space.values())]
-        return grid if self.draws is None else random.Random(self.seed).sample(grid, min(self.draws, len(grid)))
+        if self.draws is None:
+            return grid
+        distinct = {}
+        for settings in random.Random(self.seed).sample(grid, len(grid)):
+            # Draws that differ in size alone would share some of their candidates.
+            shape = {**settings, self.family.tree_count: None} if self.sizes > 1 else settings
+            distinct.setdefault(tuple(shape.values()), settings)
+        return list(distinct.values())[: self.draws]
 
     def candidates(self) -> list[Settings]:
         """The settings that are evaluated: each drawn one, followed by its smaller sizes."""
-        return [candidate for settings in self.drawn() for candidate in (settings, *self._smaller(settings))]
+        candidates = []
+        for settings in self.drawn():
+            candidates += [settings, *({**settings, self.family.tree_count: n} for n in self._fewer_trees(settings))]
+        return candidates
 
     def models_within(self, settings: Settings, model: ClassificationModel) -> list[ClassificationModel]:
         """From the fit of drawn settings: the model of each of their candidates, in the same order."""
-        return [model, *(first_trees(model, smaller[_TREE_COUNT[self.family]]) for smaller in self._smaller(settings))]
+        return [model, *(model.first_trees(n) for n in self._fewer_trees(settings))]
 
-    def _smaller(self, settings: Settings) -> list[Settings]:
-        count = _TREE_COUNT.get(self.family)
-        return [{**settings, count: settings[count] * part // self.sizes} for part in range(self.sizes - 1, 0, -1)]
+    def _fewer_trees(self, settings: Settings) -> list[int]:
+        return [self.family.n_trees(settings) * part // self.sizes for part in range(self.sizes - 1, 0, -1)]
 
 
 PENALTIES = {"C": (0.01, 0.1, 1.0, 10.0, 100.0)}
 
 # The quick searches of the monthly run.
 BOOSTED = Search(
-    "gbt",
-    boosted_trees,
+    BOOSTED_TREES,
     {
         "maxIter": (50, 100),
         "maxDepth": (3, 4),
@@ -107,10 +120,9 @@ BOOSTED = Search(
     folds=2,
     draws=2,
 )
-LOGISTIC = Search("logreg", logistic_regression, PENALTIES, folds=3)
+LOGISTIC = Search(LOGISTIC_REGRESSION, PENALTIES, folds=3)
 FOREST = Search(
-    "rf",
-    random_forest,
+    RANDOM_FOREST,
     {
         "numTrees": (100, 200),
         "maxDepth": (10, 20),
@@ -124,8 +136,7 @@ MONTHLY_SEARCHES = (BOOSTED, LOGISTIC, FOREST)
 
 # The thorough searches of model development. Those of the ensembles have 50 candidates each.
 WIDE_BOOSTED = Search(
-    "gbt",
-    boosted_trees,
+    BOOSTED_TREES,
     {
         "maxIter": (50, 100, 200),
         "maxDepth": (3, 4, 5, 6),
@@ -138,10 +149,9 @@ WIDE_BOOSTED = Search(
     draws=10,
     sizes=5,
 )
-WIDE_LOGISTIC = Search("logreg", logistic_regression, PENALTIES, folds=5)
+WIDE_LOGISTIC = Search(LOGISTIC_REGRESSION, PENALTIES, folds=5)
 WIDE_FOREST = Search(
-    "rf",
-    random_forest,
+    RANDOM_FOREST,
     {
         "numTrees": (100, 200, 300),
         "maxDepth": (5, 10, 20, FULL_DEPTH),
@@ -150,6 +160,6 @@ WIDE_FOREST = Search(
         "bootstrap": (True, False),
     },
     folds=5,
-    draws=10,
-    sizes=5,
+    draws=25,
+    sizes=2,
 )

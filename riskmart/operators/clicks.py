@@ -65,7 +65,8 @@ def point_in_time_features(clicks: DataFrame, applications: DataFrame) -> DataFr
     """
     keys = ["customer_id", "snapshot_date"]
     months = _months_per_customer(applications)
-    assigned = _with_later_months(clicks, months).withColumns({"snapshot_date": F.array_min("later"), "weight": F.lit(1)})
+    to_next_application = {"snapshot_date": F.array_min("later"), "weight": F.lit(1)}
+    assigned = _with_later_months(clicks, months).withColumns(to_next_application)
     timeline = months.select("customer_id", F.explode("months").alias("snapshot_date"))
     so_far = "PARTITION BY customer_id ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING"
     known = timeline.join(_totals(assigned, *keys), keys, "left").selectExpr(

@@ -134,11 +134,9 @@ def correlate(
     )
     fill_of = median_of | mode_of
     # Brought to a common scale first, so that neither units nor offsets cost precision.
-    scaled = [
-        Treatment(name, fill_of.get(name), center=low, spread=high - low) for name, _, _, low, high in varying
-    ]
-    names = tuple(column.feature for column in varying)
-    return Correlations(spark, tuple(sorted(features)), names, _pearson(rows, scaled), columns[0].n_rows if columns else 0)
+    scaled = [Treatment(name, fill_of.get(name), center=low, spread=high - low) for name, _, _, low, high in varying]
+    names, n_rows = tuple(column.feature for column in varying), columns[0].n_rows if columns else 0
+    return Correlations(spark, tuple(sorted(features)), names, _pearson(rows, scaled), n_rows)
 
 
 def _pearson(rows: DataFrame, treatments: Sequence[Treatment]) -> np.ndarray:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import wraps
-from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -17,7 +16,7 @@ from riskmart.operators.cells import melt, name_slots, slot_among
 from riskmart.operators.drift import CURRENT, REFERENCE
 from riskmart.operators.frames import pin, small_table
 from riskmart.operators.quantiles import exact_quantiles
-from riskmart.session import side_by_side
+from riskmart.session import once, side_by_side
 
 SUMMARY_QUANTILES = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
 _SET_COLUMN = ["is_current", "slot"]
@@ -42,10 +41,7 @@ def _measured_once(measure: Callable[[Comparison], Any]) -> property:
 
     @wraps(measure)
     def cached(self: Comparison):
-        with self._locks.setdefault(measure, Lock()):
-            if measure not in self._measures:
-                self._measures[measure] = measure(self)
-            return self._measures[measure]
+        return self._measures.setdefault(measure, once(lambda: measure(self)))()
 
     return property(cached)
 
@@ -78,8 +74,7 @@ class Comparison:
         self._rows = drift.both_sets(*self.sets.map(lambda rows: rows.selectExpr("snapshot_date", *self.columns)))
         self._cells = melt(self._rows, self.columns, ["is_current"])
         self._is_categorical = slot_among(self.columns, self.categorical)
-        self._measures: dict[Callable, Any] = {}
-        self._locks: dict[Callable, Lock] = {}
+        self._measures: dict[Callable, Callable] = {}
 
     def prepare(self, *measures: str) -> None:
         """Take the named measures side by side, instead of one after the other as they are read."""

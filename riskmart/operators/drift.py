@@ -147,7 +147,8 @@ def drift_history(
         for is_current, period in ((False, calendar.train), (True, calendar.current))
         for month in period.months()
     ]
-    runs = F.broadcast(small_table(rows.sparkSession, memberships, "run_date date, is_current boolean, snapshot_date date"))
+    schema = "run_date date, is_current boolean, snapshot_date date"
+    runs = F.broadcast(small_table(rows.sparkSession, memberships, schema))
     months = [month for _, _, month in memberships]
     cells = melt(Period(min(months), max(months)).of(rows), columns, ["snapshot_date"])
     per_month, per_run = ["snapshot_date", "slot"], ["run_date", "slot"]
@@ -163,7 +164,8 @@ def drift_history(
         .groupBy(*per_month, "grid", _bin())
         .agg(F.count("value").alias("n"))
     )
-    bins = counts.join(uses, [*per_month, "grid"]).groupBy(*per_run, "bin").agg(*_sums_per_set("n", "n"), *_set_totals())
+    counts_per_run = counts.join(uses, [*per_month, "grid"])
+    bins = counts_per_run.groupBy(*per_run, "bin").agg(*_sums_per_set("n", "n"), *_set_totals())
     return name_slots(stability(bins, per_run, COLUMN_DRIFT).select(*per_run, "psi", "drifted"), columns, "column_name")
 
 

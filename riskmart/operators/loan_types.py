@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart import catalog
@@ -15,10 +15,14 @@ from riskmart.operators.silver import monthly_rows
 
 def vocabulary(financials: DataFrame) -> DataFrame:
     """Per month and loan type: the rows and mentions it has, and whether it has a flag."""
-    lists = monthly_rows(financials).select("snapshot_date", loan_items(F.col("type_of_loan")).alias("items"))
-    # In a sorted list, a row's first mention of a type is the one that differs from its predecessor.
-    mentions = F.expr("transform(items, (item, at) -> struct(item AS loan_type, NOT (item <=> get(items, at - 1)) AS first))")
-    items = lists.withColumn("items", F.sort_array("items")).select("snapshot_date", F.inline(mentions))
+    sorted_items = F.sort_array(loan_items(F.col("type_of_loan")))
+    lists = monthly_rows(financials).select("snapshot_date", sorted_items.alias("items"))
+
+    def mention(item: Column, at: Column) -> Column:
+        # In a sorted list, a row's first mention of a type is the one that differs from its predecessor.
+        return F.struct(item.alias("loan_type"), (~item.eqNullSafe(F.get("items", at - 1))).alias("first"))
+
+    items = lists.select("snapshot_date", F.inline(F.transform("items", mention)))
     counts = items.groupBy("snapshot_date", "loan_type").agg(
         F.count_if("first").alias("n_rows"), F.count("*").alias("n_mentions")
     )
@@ -27,10 +31,12 @@ def vocabulary(financials: DataFrame) -> DataFrame:
 
 def with_loan_columns(financials: DataFrame) -> DataFrame:
     """Customer and month, with ``loan_columns``: the names of the columns that the row's loan list sets."""
-    names = F.transform(
-        loan_items(F.col("type_of_loan")), lambda item: F.concat(F.lit("loan_"), F.regexp_replace(item, "[^a-z0-9]", "_"))
-    )
-    return monthly_rows(financials).select("customer_id", "snapshot_date", F.array_distinct(names).alias("loan_columns"))
+
+    def column_name(item: Column) -> Column:
+        return F.concat(F.lit("loan_"), F.regexp_replace(item, "[^a-z0-9]", "_"))
+
+    names = F.array_distinct(F.transform(loan_items(F.col("type_of_loan")), column_name))
+    return monthly_rows(financials).select("customer_id", "snapshot_date", names.alias("loan_columns"))
 
 
 def flag_census(rows: DataFrame, flags: Sequence[str]) -> DataFrame:

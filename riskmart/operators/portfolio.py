@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.operators.frames import small_table
 from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition
 
 MATURITY_MOB = 10
-CANDIDATE_DEFINITIONS = tuple(LabelDefinition(days, months) for months in range(1, MATURITY_MOB) for days in (30, 60, 90))
+MATURITY_LABEL = LabelDefinition(30, MATURITY_MOB)
+CANDIDATE_DEFINITIONS = tuple(LabelDefinition(days, mob) for mob in range(1, MATURITY_MOB) for days in (30, 60, 90))
 
 
 def bad_rate_curve(ledger: DataFrame, started_before: date, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
@@ -26,10 +27,9 @@ def loans_at_maturity(
     ledger: DataFrame, started_before: date, definition: LabelDefinition = STANDARD_LABEL, mob: int = MATURITY_MOB
 ) -> DataFrame:
     """The ledger rows of completed loans at their last installment, each with its default flag."""
-    return ledger.where((F.col("mob") == mob) & (F.col("loan_start_date") < started_before)).select(
-        "loan_id", "customer_id", "loan_start_date", "snapshot_date", "overdue_amt", "dpd",
-        definition.is_bad().alias("dpd_flag"),
-    )
+    matured = ledger.where((F.col("mob") == mob) & (F.col("loan_start_date") < started_before))
+    flag = definition.is_bad().alias("dpd_flag")
+    return matured.select("loan_id", "customer_id", "loan_start_date", "snapshot_date", "overdue_amt", "dpd", flag)
 
 
 def vintage_curves(ledger: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
@@ -54,7 +54,7 @@ def vintage_curves(ledger: DataFrame, definition: LabelDefinition = STANDARD_LAB
 def compare_definitions(
     ledger: DataFrame,
     definitions: Sequence[LabelDefinition] = CANDIDATE_DEFINITIONS,
-    truth: LabelDefinition = LabelDefinition(30, MATURITY_MOB),
+    truth: LabelDefinition = MATURITY_LABEL,
 ) -> DataFrame:
     """For each candidate definition: its bad rate, and how many loans that are bad by ``truth`` it catches."""
     mobs = sorted({truth.mob_cutoff, *(definition.mob_cutoff for definition in definitions)})
@@ -77,7 +77,7 @@ def compare_definitions(
         "mob_cutoff int, dpd_cutoff int, label_def string",
     )
 
-    def loans_where(condition: str):
+    def loans_where(condition: str) -> Column:
         return F.expr(f"coalesce(sum(IF({condition}, count, 0)), 0)")
 
     return (

@@ -55,13 +55,13 @@ def ranked_near(cells: DataFrame, keys: Sequence[str], positions: Sequence[Colum
     depend on the keys, on the number of values ``n_total`` and on the number of nulls ``n_null``.
     """
     # Pinned, since a sketch that is computed again may place its marks a little differently.
-    brackets = pin(_brackets(cells, keys, positions))
+    brackets = pin(_brackets(cells, keys, positions).withColumnsRenamed({key: f"_{key}" for key in keys}))
     numbers = range(len(positions))
     brackets_passed = " + ".join(f"int(value > high_{number})" for number in numbers)
     in_a_bracket = " OR ".join(f"value >= low_{number} AND value <= high_{number}" for number in numbers)
     stretches = (
         cells.where(F.isnotnull("value"))
-        .join(broadcast_if_small(brackets), list(keys))
+        .join(broadcast_if_small(brackets), [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
         .groupBy(*keys, "n_null", F.expr(brackets_passed), F.expr(f"IF({in_a_bracket}, value, double('NaN'))"))
         .agg(F.min("value").alias("first"), F.max("value").alias("last"), F.count("*").alias("size"))
     )

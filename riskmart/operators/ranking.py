@@ -62,7 +62,7 @@ def _totals_by_range(counts: DataFrame, keys: Sequence[str], order: str, amounts
         totals[f"{amount}_before"] = F.sum(amount).over(so_far) - F.col(amount)
         totals[f"{amount}_total"] = F.max(f"{amount}_total").over(so_far)
     rows = ranged.withColumn("_opening", F.lit(False)).unionByName(openings, allowMissingColumns=True)
-    return rows.withColumns(totals).where(~F.col("_opening")).drop("_opening", "_range")
+    return rows.withColumns(totals).where(~F.col("_opening")).select(*counts.columns, *totals)
 
 
 def random_positions(rows: DataFrame, seed: int, strata: Sequence[str] = ()) -> tuple[DataFrame, int]:

@@ -77,7 +77,8 @@ def clean_attributes(attributes: DataFrame) -> DataFrame:
         for title in catalog.OCCUPATIONS
     }
     flags["occupation_unknown"] = indicator(occupation.isNull())
-    return monthly_rows(attributes).withColumns(cleaned).withColumns(flags).selectExpr(*SILVER[catalog.ATTRIBUTES].names)
+    rows = monthly_rows(attributes).withColumns(cleaned).withColumns(flags)
+    return rows.selectExpr(*SILVER[catalog.ATTRIBUTES].names)
 
 
 def clean_financials(
@@ -100,8 +101,9 @@ def clean_financials(
         "payment_of_min_amount_none": indicator(F.isnull("payment_of_min_amount")),
         **one_hot("payment_behaviour", catalog.PAYMENT_BEHAVIOURS),
         "payment_behaviour_none": 1 - known_behaviour if flag_unknown_behaviour else F.lit(0),
-        **{catalog.flag_name("loan", kind): indicator(F.array_contains("loan_types", kind)) for kind in catalog.LOAN_TYPES},
     }
+    for kind in catalog.LOAN_TYPES:
+        cleaned[catalog.flag_name("loan", kind)] = indicator(F.array_contains("loan_types", kind))
     rows = monthly_rows(financials).withColumn("loan_types", loan_types)
     return rows.withColumns(cleaned).selectExpr(*SILVER[catalog.FINANCIALS].names)
 

@@ -37,10 +37,11 @@ def window_sizes(rows: DataFrame, calendars: Sequence[ModelCalendar]) -> DataFra
         for calendar in calendars
         for split, period in calendar.windows().items()
     ]
-    days = rows.groupBy("snapshot_date").agg(F.count("*").alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_bad"))
+    days = rows.groupBy("snapshot_date").agg(F.count("*").alias("n_rows"), F.expr("count_if(label = 1) AS n_bad"))
     grid = small_table(rows.sparkSession, windows, "model_date date, split string, start_date date, end_date date")
     months = F.explode(F.sequence(F.trunc("start_date", "month"), "end_date", F.expr("INTERVAL 1 MONTH")))
-    inside = (F.trunc("snapshot_date", "month") == F.col("month")) & F.expr("snapshot_date BETWEEN start_date AND end_date")
+    # Matching on the month as well keeps this an equi-join.
+    inside = F.expr("trunc(snapshot_date, 'month') = month AND snapshot_date BETWEEN start_date AND end_date")
     sizes = (
         grid.withColumn("month", months)
         .join(days, inside, "left")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ STANDARD_LIMITS = Limits()
 
 
 class Verdict(NamedTuple):
+    """The outcome of one test on one column, or on the whole set."""
+
     test: str
     column_name: str
     reference_value: float | None
@@ -46,11 +49,13 @@ class Verdict(NamedTuple):
 
 
 def verdict_table(spark: SparkSession, verdicts: Iterable[Verdict]) -> DataFrame:
+    """The verdicts as rows, with counts widened to doubles like all other measures."""
     rows = [
         (test, column, *(None if value is None else float(value) for value in values), passed)
         for test, column, *values, passed in verdicts
     ]
-    return small_table(spark, rows, "test string, column_name string, reference_value double, current_value double, passed boolean")
+    schema = "test string, column_name string, reference_value double, current_value double, passed boolean"
+    return small_table(spark, rows, schema)
 
 
 def _near(test: str, column: str, values: Pair, limits: Limits) -> Verdict:
@@ -105,11 +110,19 @@ def _label_mean_test(sets: Comparison, limits: Limits) -> Verdict:
     return _near("label_mean", "label", sets.moments["label"].map(lambda moments: moments.mean), limits)
 
 
+def _correlation_tests(sets: Comparison, limits: Limits) -> Iterator[Verdict]:
+    for column, r in sets.label_correlations.items():
+        if column != "label":
+            steady = None in r or abs(r.current - r.reference) <= limits.correlation_change
+            yield Verdict("target_correlation", column, *r, steady)
+
+
 def data_drift(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[Verdict]:
     """Drift of each column, the share of drifted columns, and the shape of the table."""
     if not sets.has_rows:
         return []
-    columns = [_below("column_drift", row.column_name, row.psi, limits.column_psi) for row in sets.column_drift.collect()]
+    indexes = sets.column_drift.select("column_name", "psi").collect()
+    columns = [_below("column_drift", column, psi, limits.column_psi) for column, psi in indexes]
     share = sum(not verdict.passed for verdict in columns) / len(columns)
     return [*columns, _below("drifted_share", WHOLE_SET, share, limits.drifted_share), *_shape_tests(sets, limits)]
 
@@ -136,13 +149,11 @@ def target_drift(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[Ver
     sets.prepare("moments", "label_correlations", "label_drift")
     if not sets.has_rows:
         return []
-    correlations = [
-        Verdict("target_correlation", column, *r, None in r or abs(r.current - r.reference) <= limits.correlation_change)
-        for column, r in sets.label_correlations.items()
-        if column != "label"
+    return [
+        _below("label_drift", "label", sets.label_drift.first().psi, limits.label_psi),
+        _label_mean_test(sets, limits),
+        *_correlation_tests(sets, limits),
     ]
-    psi = sets.label_drift.first().psi
-    return [_below("label_drift", "label", psi, limits.label_psi), _label_mean_test(sets, limits), *correlations]
 
 
 def prediction_drift(score_drift: DataFrame, model_name: str, limits: Limits = STANDARD_LIMITS) -> list[Verdict]:
@@ -150,10 +161,11 @@ def prediction_drift(score_drift: DataFrame, model_name: str, limits: Limits = S
     found = {row.dataset: row for row in score_drift.where(F.col("model_name") == model_name).collect()}
     if not found:
         return []
-    column, measures = "model_predictions", {"mean": "mean", "std": "std", "quantile_05": "q05", "quantile_95": "q95"}
+    column, scores = "model_predictions", Pair(found[REFERENCE], found[CURRENT])
+    measures = {"mean": "mean", "std": "std", "quantile_05": "q05", "quantile_95": "q95"}
     return [
-        _below("prediction_drift", column, found[CURRENT].psi, limits.score_psi),
-        *(_near(test, column, Pair(found[REFERENCE][name], found[CURRENT][name]), limits) for test, name in measures.items()),
+        _below("prediction_drift", column, scores.current.psi, limits.score_psi),
+        *(_near(test, column, scores.map(itemgetter(measure)), limits) for test, measure in measures.items()),
     ]
 
 
@@ -173,16 +185,19 @@ def data_stability(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[V
     ]
 
 
-def performance(sets: Comparison, score_drift: DataFrame, model_name: str, limits: Limits = STANDARD_LIMITS) -> list[Verdict]:
+def performance(
+    sets: Comparison, score_drift: DataFrame, model_name: str, limits: Limits = STANDARD_LIMITS
+) -> list[Verdict]:
     """Model health: the values of its inputs, the drift of its scores and, if known, the default rate."""
     if not sets.has_rows:
         return []
     features = [column for column in sets.columns if column != "label"]
+    score_tests = prediction_drift(score_drift, model_name, limits)
     return [
         *_value_tests(sets, features, limits),
         *_missing_value_tests(sets, features, limits),
         *([_label_mean_test(sets, limits)] if "label" in sets.columns else []),
-        *(verdict for verdict in prediction_drift(score_drift, model_name, limits) if verdict.test == "prediction_drift"),
+        *(verdict for verdict in score_tests if verdict.test == "prediction_drift"),
     ]
 
 

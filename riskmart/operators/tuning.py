@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import json
 import math
-import statistics
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
+from statistics import fmean, pstdev
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ClassificationModel
@@ -27,8 +27,9 @@ from riskmart.operators.preprocessing import Preprocessing, fit_preprocessing
 from riskmart.operators.ranking import random_positions
 from riskmart.session import materialize, side_by_side, together
 
-# Fitting makes hundreds of light passes, for which smaller tasks would be mostly overhead.
-ROWS_PER_TASK = 50_000
+# A task of a fit holds at most this many rows. Small sets are still cut into a few tasks.
+MOST_ROWS_PER_TASK = 50_000
+FEWEST_TASKS = 8
 # A fit is a chain of short jobs with pauses in between, so it takes many fits to keep a cluster busy.
 FITS_AT_ONCE = 16
 
@@ -53,14 +54,18 @@ class Sample:
     def has_both_labels(self) -> bool:
         return self.n_good > 0 and self.n_bad > 0
 
+    def _rows_for(self, search: Search) -> DataFrame:
+        return self.rows.coalesce(math.ceil(self.n_rows / search.family.fewest_rows_per_task))
+
     def fit(self, search: Search, settings: Settings) -> ClassificationModel:
-        return search.build(settings, self.n_rows).fit(self.rows)
+        return search.family.build(settings, self.n_rows).fit(self._rows_for(search))
 
-    def auc(self, model: ClassificationModel) -> float | None:
+    def auc(self, search: Search, model: ClassificationModel) -> float | None:
         """The model's exact AUC on these rows; ``None`` without both labels."""
         if not self.has_both_labels:
             return None
-        return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(model.transform(self.rows))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=search.ranked_by, numBins=0)
+        return evaluator.evaluate(model.transform(self._rows_for(search)))
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,11 @@ class TrainingSet(Sample):
     def every(self, modulus: int, remainders: Iterable[int]) -> Sample:
         """The rows whose number leaves one of the remainders: a stratified random sample of known size."""
         remainders = list(remainders)
-        n_good, n_rows = (sum(len(range(at, end, modulus)) for at in remainders) for end in (self.n_good, self.n_rows))
+
+        def taken_before(end: int) -> int:
+            return sum(len(range(remainder, end, modulus)) for remainder in remainders)
+
+        n_good, n_rows = taken_before(self.n_good), taken_before(self.n_rows)
         return Sample(self.rows.where((F.col("position") % modulus).isin(remainders)), n_good, n_rows - n_good)
 
     def fold(self, fold: int, folds: int) -> tuple[Sample, Sample]:
@@ -86,22 +95,25 @@ def training_set(train: DataFrame, seed: int = SEED) -> TrainingSet:
     Layout and order follow from the rows' content, so seeded fits are repeatable however the
     input is stored. Raises :class:`OneLabelError` if a label is absent.
     """
-    n_good, n_bad = train.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    inputs = train.where("label IN (0, 1)").selectExpr(*catalog.MODEL_INPUTS, "label")
+    (n_good, n_bad), preprocessing, (positioned, n_rows) = together(
+        train.sparkSession,
+        inputs.selectExpr("count_if(label = 0)", "count_if(label = 1)").first,
+        lambda: fit_preprocessing(inputs),
+        lambda: random_positions(inputs, seed, strata=["label"]),
+    )
     if not (n_good and n_bad):
         raise OneLabelError(f"the train rows hold {n_good} good and {n_bad} defaulted loans; both are needed")
-    inputs = train.where(F.col("label").isin(0, 1)).selectExpr(*catalog.MODEL_INPUTS, "label")
-    preprocessing, (positioned, n_rows) = together(
-        train.sparkSession, lambda: fit_preprocessing(inputs), lambda: random_positions(inputs, seed, strata=["label"])
-    )
     # Column metadata would be shipped with every task of every pass.
-    vectors = preprocessing.pipeline().transform(positioned).withMetadata("features", {})
-    laid_out = vectors.select("position", "features", "label").repartition(math.ceil(n_rows / ROWS_PER_TASK), "position")
-    return TrainingSet(materialize(laid_out.sortWithinPartitions("position")), n_good, n_bad, preprocessing)
+    vectors = preprocessing.pipeline().transform(positioned).select("position", "features", "label")
+    tasks = max(FEWEST_TASKS, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    laid_out = vectors.withMetadata("features", {}).repartition(tasks, "position").sortWithinPartitions("position")
+    return TrainingSet(materialize(laid_out), n_good, n_bad, preprocessing)
 
 
 def _mean_and_spread(aucs: Iterable[float | None]) -> tuple[float | None, float | None]:
     known = [auc for auc in aucs if auc is not None]
-    return (statistics.fmean(known), statistics.pstdev(known)) if known else (None, None)
+    return (fmean(known), pstdev(known)) if known else (None, None)
 
 
 @dataclass(frozen=True)
@@ -121,9 +133,11 @@ def cross_validate(training: TrainingSet, search: Search) -> list[Trial]:
 
     def held_out_aucs(fit: tuple[int, tuple[Sample, Sample]]) -> list[float | None]:
         draw, (rest, held) = fit
-        return [held.auc(model) for model in search.models_within(drawn[draw], rest.fit(search, drawn[draw]))]
+        models = search.models_within(drawn[draw], rest.fit(search, drawn[draw]))
+        return [held.auc(search, model) for model in models]
 
-    fits = list(product(range(len(drawn)), usable))
+    # The longest fits start first, so that none is left running alone at the end.
+    fits = sorted(product(range(len(drawn)), usable), key=lambda fit: -search.family.n_trees(drawn[fit[0]]))
     aucs_of_candidate = defaultdict(list)
     for (draw, _), aucs in zip(fits, side_by_side(training.rows.sparkSession, held_out_aucs, fits, FITS_AT_ONCE)):
         for candidate, auc in enumerate(aucs, draw * search.sizes):
@@ -157,25 +171,28 @@ def search_report(training: TrainingSet, search: Search) -> DataFrame:
     return small_table(training.rows.sparkSession, rows, schema)
 
 
-def learning_curve(training: TrainingSet, search: Search, settings: Settings, folds: int = 5, steps: int = 10) -> DataFrame:
+def learning_curve(
+    training: TrainingSet, search: Search, settings: Settings, folds: int = 5, steps: int = 10
+) -> DataFrame:
     """AUC on the rows used and on held-out rows as the share of train rows grows, with a diagnosis."""
 
-    def measure(job: tuple[int, int]) -> tuple[int, float | None, float | None]:
-        step, fold = job
+    def measure(fit: tuple[int, int]) -> tuple[int, float | None, float | None]:
+        step, fold = fit
         # Of every `steps` turns through the folds, `step` evenly spaced ones are used.
         turns = [turn for turn in range(steps) if (turn + 1) * step // steps > turn * step // steps]
         used = training.every(folds * steps, (turn * folds + at for turn in turns for at in range(folds) if at != fold))
         if not used.has_both_labels:
             return used.n_rows, None, None
         model = used.fit(search, settings)
-        return used.n_rows, used.auc(model), training.every(folds, [fold]).auc(model)
+        return used.n_rows, used.auc(search, model), training.every(folds, [fold]).auc(search, model)
 
     spark = training.rows.sparkSession
-    measured = iter(side_by_side(spark, measure, product(range(1, steps + 1), range(folds)), FITS_AT_ONCE))
+    fits = list(product(range(1, steps + 1), range(folds)))
+    measured = dict(zip(fits, side_by_side(spark, measure, fits, FITS_AT_ONCE)))
     curve = []
     for step in range(1, steps + 1):
-        sizes, on_used, on_held = zip(*(next(measured) for _ in range(folds)))
-        curve.append((100 * step // steps, statistics.fmean(sizes), *_mean_and_spread(on_used), *_mean_and_spread(on_held)))
+        sizes, on_used, on_held = zip(*(measured[step, fold] for fold in range(folds)))
+        curve.append((100 * step // steps, fmean(sizes), *_mean_and_spread(on_used), *_mean_and_spread(on_held)))
     _, _, train_auc, _, valid_auc, _ = curve[-1]
     schema = (
         "train_pct int, mean_rows_used double, train_auc double, train_std double, "

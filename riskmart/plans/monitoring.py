@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from riskmart.operators.comparison import Comparison
 from riskmart.operators.frames import pin, small_table, stack_named
 from riskmart.operators.suites import STANDARD_LIMITS, Limits
 from riskmart.periods import ModelCalendar, as_date
-from riskmart.session import side_by_side
+from riskmart.session import once, side_by_side
 from riskmart.sources.mart import Mart
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,12 @@ def stored_sets(mart: Mart, run_date: date | str) -> Comparison:
 
 def score_sets(predictions: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The training predictions, and the current ones of the run date."""
-    kind = F.col("data_type")
-    return predictions.where(kind == "training"), predictions.where((kind == "current") & (F.col("snapshot_date") == run_date))
+    current = predictions.where("data_type = 'current'").where(F.col("snapshot_date") == run_date)
+    return predictions.where("data_type = 'training'"), current
+
+
+def _store(mart: Mart, run_date: date, reports: Mapping[str, Callable[[], DataFrame]], name: str) -> DataFrame:
+    return mart.store_report(name, run_date, reports[name]())
 
 
 def check_drift(mart: Mart, run_date: date | str, sets: Comparison) -> DataFrame:
@@ -41,14 +45,14 @@ def check_drift(mart: Mart, run_date: date | str, sets: Comparison) -> DataFrame
     If a set is missing or empty, the run is recorded as skipped and has no rows.
     """
     run_date = as_date(run_date)
-    outcome = ("finished", None) if sets.has_rows else ("skipped", "the reference or the current set has no rows")
     reports = {
         "column_drift": lambda: sets.column_drift,
         "label_drift": lambda: sets.label_drift,
         "dataset_summary": sets.dataset_summary,
         "missing_values": sets.missing_values,
     }
-    column_drift, *_ = side_by_side(mart.spark, lambda name: mart.store_report(name, run_date, reports[name]()), reports)
+    column_drift, *_ = side_by_side(mart.spark, partial(_store, mart, run_date, reports), reports)
+    outcome = ("finished", None) if sets.has_rows else ("skipped", "the reference or the current set has no rows")
     mart.store_report("drift_checks", run_date, small_table(mart.spark, [("drift_check", *outcome)], _OUTCOMES))
     log.info("the drift check of %s is %s", run_date, outcome[0])
     return column_drift
@@ -72,7 +76,7 @@ def _attempt_all(mart: Mart, steps: Mapping[str, Callable[[], object]]) -> tuple
             log.exception("the monitoring step %s failed", name)
             return error
 
-    results = dict(zip(steps, side_by_side(mart.spark, attempt, steps)))
+    results = dict(zip(steps, side_by_side(mart.spark, attempt, steps, at_once=len(steps))))
     errors = {name: result for name, result in results.items() if isinstance(result, Exception)}
     outcomes = [(name, "failed", str(errors[name])) if name in errors else (name, "finished", None) for name in steps]
     return {name: result for name, result in results.items() if name not in errors}, outcomes
@@ -92,12 +96,13 @@ def monitor(
     """
     run_date = as_date(run_date)
     scores = score_sets(predictions, run_date)
-    score_drift = cache(lambda: pin(drift.score_drift(*scores)))
+    score_drift = once(lambda: pin(drift.score_drift(*scores)))
     reports = {
         "prediction_drift": score_drift,
         "prediction_distribution": lambda: drift.score_distribution(*scores),
         "column_drift": lambda: sets.column_drift,
         "column_summaries": sets.column_summaries,
+        "column_distributions": sets.column_distributions,
         "label_drift": lambda: sets.label_drift,
         "dataset_summary": sets.dataset_summary,
         "missing_values": sets.missing_values,
@@ -110,10 +115,8 @@ def monitor(
         "data_stability_tests": lambda: suites.data_stability(sets, limits),
         "performance_tests": lambda: suites.performance(sets, score_drift(), model_name, limits),
     }
-    _, report_outcomes = _attempt_all(
-        mart, {name: lambda name=name: mart.store_report(name, run_date, reports[name]()) for name in reports}
-    )
-    verdicts, test_outcomes = _attempt_all(mart, tests)
-    results = stack_named({suite: suites.verdict_table(mart.spark, verdicts.get(suite, ())) for suite in tests}, "suite")
-    mart.store_report("monitoring_steps", run_date, small_table(mart.spark, report_outcomes + test_outcomes, _OUTCOMES))
-    return suites.summarize(mart.store_report("test_results", run_date, results))
+    stores = {name: partial(_store, mart, run_date, reports, name) for name in reports}
+    results, outcomes = _attempt_all(mart, stores | tests)
+    mart.store_report("monitoring_steps", run_date, small_table(mart.spark, outcomes, _OUTCOMES))
+    verdicts = {suite: suites.verdict_table(mart.spark, results.get(suite, ())) for suite in tests}
+    return suites.summarize(mart.store_report("test_results", run_date, stack_named(verdicts, "suite")))

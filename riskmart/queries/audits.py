@@ -1,13 +1,13 @@
-"""Audits of the raw extracts, and delinquency reports on the ledger."""
+"""Audits of the raw extracts and of the joins between them, and delinquency reports on the ledger."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart import catalog
-from riskmart.operators import audit, loan_types, portfolio
+from riskmart.operators import audit, loan_types, portfolio, store_audit
 from riskmart.periods import as_date
-from riskmart.queries.inputs import Day, delivered, extracts, silver_rows
+from riskmart.queries.inputs import Day, delivered, extracts, silver_rows, silver_tables
 
 # Loans that started before this day have reached their last installment by the end of the data.
 COMPLETED_BEFORE = "2024-01-01"
@@ -38,6 +38,16 @@ def loan_type_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_types.vocabulary(delivered(spark, data_dir, catalog.FINANCIALS))
 
 
+def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's applications find a credit file and a label, and so can become training rows."""
+    return store_audit.application_funnel(silver_tables(spark, data_dir))
+
+
+def click_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's applications get web averages that include activity from their future."""
+    return store_audit.click_leakage(silver_tables(spark, data_dir))
+
+
 def bad_rate_by_mob(spark: SparkSession, data_dir: str, started_before: Day = COMPLETED_BEFORE) -> DataFrame:
     """The share of ledger rows 30 or more days past due at each month on book."""
     return portfolio.bad_rate_curve(silver_rows(spark, data_dir, catalog.LEDGER), as_date(started_before))

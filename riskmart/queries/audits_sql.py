@@ -2,7 +2,7 @@
 
 from riskmart import catalog
 from riskmart.queries.inputs_sql import (
-    CLEANED_AGE, CLEANED_NUMBERS, IS_BAD, LEDGER, LOAN_ITEMS, day, each, monthly, query, real, whole,
+    CLEANED_AGE, CLEANED_NUMBERS, CLICKS, IS_BAD, LEDGER, LOAN_ITEMS, day, each, monthly, query, real, whole,
 )
 
 _UNION = " UNION ALL "
@@ -10,7 +10,8 @@ _UNION = " UNION ALL "
 SOURCE_ROW_AUDIT = each(
     f"""SELECT '@' AS dataset, count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE @))::INTEGER AS n_columns,
         count(DISTINCT customer_id) AS n_customers, count(*) - count(customer_id) AS n_null_customer,
-        min(dated) AS first_date, max(dated) AS last_date, (count(DISTINCT dated) FILTER (day(dated) = 1))::INTEGER AS n_months,
+        min(dated) AS first_date, max(dated) AS last_date,
+        (count(DISTINCT dated) FILTER (day(dated) = 1))::INTEGER AS n_months,
         count(*) - count(dated) AS n_undated, count(*) FILTER (day(dated) <> 1) AS n_mid_month
     FROM (SELECT customer_id, {day('snapshot_date::VARCHAR')} AS dated FROM @)""",
     catalog.EXTRACTS,
@@ -22,7 +23,8 @@ def _repeats(table: str) -> str:
     first, second = ("loan_id", "installment_num") if table == catalog.LEDGER else ("customer_id", "snapshot_date")
     return f"""
         SELECT '{table}' AS dataset, (SELECT count(*) FROM {table}) AS n_rows,
-            (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_duplicate_rows,
+            (SELECT count(*) FROM {table}) - (SELECT count(*)
+                FROM (SELECT DISTINCT * FROM {table})) AS n_duplicate_rows,
             count(*) FILTER (n > 1) AS n_repeated_keys, count(*) FILTER (variants > 1) AS n_conflicting_keys,
             coalesce(max(n), 0) AS max_rows_per_key
         FROM (SELECT count(*) AS n, count(DISTINCT whole_row) AS variants FROM {table} whole_row
@@ -37,7 +39,8 @@ def _cleaning(table: str, column: str, cleaned: str) -> str:
     return f"""
         SELECT '{column}' AS column_name, snapshot_date, count(*) AS n_rows, count(*) - count(raw) AS n_missing,
             count(raw) - count(cleaned) AS n_discarded,
-            count(cleaned) FILTER (cleaned IS DISTINCT FROM direct) AS n_repaired, count(*) FILTER (cleaned = direct) AS n_kept
+            count(cleaned) FILTER (cleaned IS DISTINCT FROM direct) AS n_repaired,
+            count(*) FILTER (cleaned = direct) AS n_kept
         FROM (SELECT snapshot_date, {column} AS raw, {cleaned} AS cleaned, {direct} AS direct FROM {monthly(table)})
         GROUP BY snapshot_date"""
 
@@ -56,6 +59,33 @@ LOAN_TYPE_VOCABULARY = f"""
         FROM (SELECT row_number() OVER () AS row_id, * FROM {monthly('customer_financials')}))
     GROUP BY snapshot_date, loan_type"""
 
+_APPLICATIONS = f"applications AS (SELECT DISTINCT customer_id, snapshot_date FROM {monthly('customer_attributes')})"
+APPLICATION_FUNNEL = query(
+    LEDGER,
+    _APPLICATIONS,
+    f"""matched AS (
+        SELECT snapshot_date,
+            EXISTS (SELECT 1 FROM {monthly('customer_financials')} f
+                WHERE f.customer_id = a.customer_id AND f.snapshot_date = a.snapshot_date) AS filed,
+            EXISTS (SELECT 1 FROM ledger l WHERE l.customer_id = a.customer_id AND mob = 6
+                AND l.snapshot_date = a.snapshot_date + INTERVAL 6 MONTH) AS labelled
+        FROM applications a)""",
+    """SELECT snapshot_date, count(*) AS n_applications, count(*) FILTER (filed) AS n_with_credit_file,
+        count(*) FILTER (filed AND labelled) AS n_labelled, n_labelled / n_applications AS labelled_share
+    FROM matched GROUP BY snapshot_date""",
+)
+CLICK_LEAKAGE_AUDIT = query(
+    LEDGER,
+    CLICKS,
+    _APPLICATIONS,
+    """averaged AS (
+        SELECT customer_id, max(c.snapshot_date) AS latest FROM clicks c JOIN ledger l USING (customer_id)
+        WHERE mob = 0 AND c.snapshot_date < l.snapshot_date GROUP BY customer_id)""",
+    """SELECT snapshot_date, count(*) AS n_applications, count(latest) AS n_with_activity,
+        count(*) FILTER (latest >= snapshot_date) AS n_leaking, n_leaking / n_applications AS leaking_share
+    FROM applications LEFT JOIN averaged USING (customer_id) GROUP BY snapshot_date""",
+)
+
 _COMPLETED = "loan_start_date < DATE '2024-01-01'"
 BAD_RATE_BY_MOB = query(
     LEDGER,
@@ -69,7 +99,9 @@ MATURED_BAD_LOANS = query(
 )
 VINTAGE_BAD_RATES = query(
     LEDGER,
-    "dated AS (SELECT *, date_trunc('month', loan_start_date)::DATE AS vintage FROM ledger WHERE loan_start_date IS NOT NULL)",
+    """dated AS (
+        SELECT *, date_trunc('month', loan_start_date)::DATE AS vintage
+        FROM ledger WHERE loan_start_date IS NOT NULL)""",
     """SELECT vintage, mob, count(DISTINCT loan_id) AS n_loans, count(DISTINCT loan_id) FILTER (dpd >= 30) AS n_bad,
         count(DISTINCT loan_id) FILTER (first_bad <= mob) AS n_ever_bad, n_bad / n_loans AS bad_rate,
         n_ever_bad / n_loans AS ever_bad_rate
@@ -80,7 +112,8 @@ VINTAGE_BAD_RATES = query(
 LABEL_DEFINITION_GRID = query(
     LEDGER,
     "grid AS (SELECT months::INTEGER AS mob_cutoff, unnest([30, 60, 90]) AS dpd_cutoff FROM range(1, 10) r(months))",
-    "states AS (SELECT *, loan_id IN (SELECT loan_id FROM ledger WHERE mob = 10 AND dpd >= 30) AS mature_bad FROM ledger)",
+    """states AS (
+        SELECT *, loan_id IN (SELECT loan_id FROM ledger WHERE mob = 10 AND dpd >= 30) AS mature_bad FROM ledger)""",
     """SELECT mob_cutoff, dpd_cutoff, dpd_cutoff || 'dpd_' || mob_cutoff || 'mob' AS label_def,
         count(DISTINCT loan_id) AS n_loans, count(DISTINCT loan_id) FILTER (dpd >= dpd_cutoff) AS n_bad,
         n_bad / nullif(n_loans, 0) AS bad_rate, count(DISTINCT loan_id) FILTER (mature_bad) AS n_mature_bad,

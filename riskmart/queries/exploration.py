@@ -11,6 +11,9 @@ from riskmart.operators.quantiles import approximate_quantiles
 from riskmart.periods import ModelCalendar
 from riskmart.queries.inputs import RUN_DATE, Day, archive, train_rows
 
+_OUTLIER_COUNTS = ("feature", "n_values", "n_outliers", "outlier_pct")
+_OUTLIER_BOUNDS = ("lower_bound", "upper_bound", "min_outlier", "max_outlier")
+
 
 def missing_value_counts(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
     """The features ranked by their missing values."""
@@ -24,10 +27,8 @@ def duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
     """Each numeric feature's outliers by the interquartile rule, with advice on their treatment."""
-    return outliers.interquartile_screen(train_rows(spark, data_dir, model_date), catalog.NUMERIC).select(
-        "feature", "n_values", "n_outliers", "outlier_pct", "pct_of_rows",
-        "lower_bound", "upper_bound", "min_outlier", "max_outlier", "advice",
-    )
+    screened = outliers.interquartile_screen(train_rows(spark, data_dir, model_date), catalog.NUMERIC)
+    return screened.select(*_OUTLIER_COUNTS, "pct_of_rows", *_OUTLIER_BOUNDS, "advice")
 
 
 def click_feature_shape(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
@@ -38,9 +39,8 @@ def click_feature_shape(spark: SparkSession, data_dir: str, model_date: Day = RU
 
 def zscore_outliers(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
     """Each continuous feature's values that lie more than three standard deviations from its mean."""
-    return outliers.standard_score_screen(train_rows(spark, data_dir, model_date), catalog.CONTINUOUS).select(
-        "feature", "n_values", "n_outliers", "outlier_pct", "lower_bound", "upper_bound", "min_outlier", "max_outlier"
-    )
+    screened = outliers.standard_score_screen(train_rows(spark, data_dir, model_date), catalog.CONTINUOUS)
+    return screened.select(*_OUTLIER_COUNTS, *_OUTLIER_BOUNDS)
 
 
 def discrete_outliers(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the queries of :mod:`riskmart.queries.exploration` return, in DuckDB SQL."""
 
 from riskmart import catalog
-from riskmart.queries.inputs_sql import IS_OOT, TRAIN, cells, query, skewness
+from riskmart.queries.inputs_sql import IS_OOT, TRAIN, cells, each, query, skewness
 from riskmart.queries.modelling_sql import FITTED, fills
 
 
@@ -22,17 +22,20 @@ def equal_columns(table: str, columns: tuple[str, ...], key: str) -> str:
 
 DUPLICATE_COLUMNS = f"SELECT * FROM {equal_columns('feature_archive', catalog.FEATURES, 'snapshot_date')}"
 
+_NAMES = f"""names AS (SELECT unnest([{each("'@'", catalog.FEATURES)}]) AS feature)"""
 MISSING_VALUE_COUNTS = query(
     TRAIN,
-    f"""SELECT feature, count(*) - count(value) AS n_missing, n_missing / count(*) AS missing_share,
-        (row_number() OVER (ORDER BY count(*) - count(value) DESC, feature))::INTEGER AS ordinal
-    FROM {cells('train', catalog.FEATURES)} GROUP BY feature""",
+    _NAMES,
+    f"""SELECT feature, count(label) - count(value) AS n_missing, n_missing / nullif(count(label), 0) AS missing_share,
+        (row_number() OVER (ORDER BY count(label) - count(value) DESC, feature))::INTEGER AS ordinal
+    FROM names LEFT JOIN {cells('train', catalog.FEATURES, 'label')} USING (feature) GROUP BY feature""",
 )
 
 _FENCED = """fenced AS (
     SELECT *, value < lower_bound OR value > upper_bound AS outside FROM known JOIN (
         SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
-            q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound FROM known GROUP BY feature) USING (feature))"""
+            q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound FROM known
+            GROUP BY feature) USING (feature))"""
 _OUTLIERS = "count(*) AS n_values, count(*) FILTER (outside) AS n_outliers, 100 * n_outliers / n_values AS outlier_pct"
 _EXTREMES = "min(value) FILTER (outside) AS min_outlier, max(value) FILTER (outside) AS max_outlier"
 
@@ -40,8 +43,10 @@ IQR_OUTLIERS = query(
     TRAIN,
     _known(catalog.NUMERIC),
     _FENCED,
-    f"""SELECT feature, {_OUTLIERS}, 100 * n_outliers / (SELECT count(*) FROM train) AS pct_of_rows, lower_bound, upper_bound,
-        {_EXTREMES}, CASE WHEN outlier_pct > 5 THEN 'cap_or_transform' WHEN outlier_pct > 1 THEN 'investigate' ELSE 'ok' END AS advice
+    f"""SELECT feature, {_OUTLIERS}, 100 * n_outliers / (SELECT count(*) FROM train) AS pct_of_rows, lower_bound,
+        upper_bound,
+        {_EXTREMES}, CASE WHEN outlier_pct > 5 THEN 'cap_or_transform' WHEN outlier_pct > 1 THEN 'investigate'
+            ELSE 'ok' END AS advice
     FROM fenced GROUP BY feature, lower_bound, upper_bound""",
 )
 CLICK_FEATURE_SHAPE = query(
@@ -49,14 +54,16 @@ CLICK_FEATURE_SHAPE = query(
     _known(catalog.CLICK_MEANS),
     _FENCED,
     f"""SELECT *, outlier_pct > 5 AS high_outliers FROM {skewness('known')}
-    JOIN (SELECT feature, 100 * count(*) FILTER (outside) / count(*) AS outlier_pct FROM fenced GROUP BY feature) USING (feature)""",
+    JOIN (SELECT feature, 100 * count(*) FILTER (outside) / count(*) AS outlier_pct FROM fenced
+        GROUP BY feature) USING (feature)""",
 )
 ZSCORE_OUTLIERS = query(
     TRAIN,
     _known(catalog.CONTINUOUS),
     f"""SELECT feature, {_OUTLIERS}, avg(value) - 3 * stddev_samp(value) AS lower_bound,
         avg(value) + 3 * stddev_samp(value) AS upper_bound, {_EXTREMES}
-    FROM (SELECT *, min(value) OVER w < max(value) OVER w AND abs(value - avg(value) OVER w) > 3 * stddev_pop(value) OVER w AS outside
+    FROM (SELECT *, min(value) OVER w < max(value) OVER w
+        AND abs(value - avg(value) OVER w) > 3 * stddev_pop(value) OVER w AS outside
         FROM known WINDOW w AS (PARTITION BY feature))
     GROUP BY feature""",
 )
@@ -64,7 +71,8 @@ ZSCORE_OUTLIERS = query(
 DISCRETE_VALUE_COUNTS = query(
     TRAIN,
     _known(catalog.DISCRETE),
-    """SELECT feature, value::INTEGER AS feature_value, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY feature) AS share,
+    """SELECT feature, value::INTEGER AS feature_value, n_rows,
+        n_rows / sum(n_rows) OVER (PARTITION BY feature) AS share,
         share < 0.01 AS rare, (row_number() OVER (PARTITION BY feature ORDER BY value))::INTEGER AS ordinal
     FROM (SELECT *, count(*) AS n_rows FROM known GROUP BY ALL)""",
 )
@@ -75,7 +83,8 @@ DISCRETE_OUTLIERS = query(
         SELECT *, median(value) OVER (PARTITION BY feature) AS middle,
             count(*) OVER (PARTITION BY feature, value) / count(*) OVER (PARTITION BY feature) AS share FROM known)""",
     "scaled AS (SELECT *, median(abs(value - middle)) OVER (PARTITION BY feature) AS mad FROM centered)",
-    """SELECT feature, count(DISTINCT value) AS n_distinct, min(value)::INTEGER AS min_value, max(value)::INTEGER AS max_value,
+    """SELECT feature, count(DISTINCT value) AS n_distinct, min(value)::INTEGER AS min_value,
+        max(value)::INTEGER AS max_value,
         middle AS median, mad, count(DISTINCT value) FILTER (share < 0.01) AS n_rare_values,
         count(*) FILTER (value > CASE feature WHEN 'num_credit_card' THEN 20 WHEN 'num_bank_accounts' THEN 10
             WHEN 'num_of_loan' THEN 15 WHEN 'delay_from_due_date' THEN 180 END) AS n_business_outliers,
@@ -86,17 +95,21 @@ DISCRETE_OUTLIERS = query(
 
 FEATURE_CORRELATIONS = query(
     TRAIN,
+    _NAMES,
     f"raw AS MATERIALIZED {cells('(SELECT row_number() OVER () AS row_id, * FROM train)', catalog.FEATURES, 'row_id')}",
     f"""filled AS (
-        SELECT row_id, feature, coalesce(value, fill_value) AS value FROM raw LEFT JOIN {fills('raw', catalog.DISCRETE)} USING (feature))""",
+        SELECT row_id, feature, coalesce(value, fill_value) AS value FROM raw
+        LEFT JOIN {fills('raw', catalog.DISCRETE)} USING (feature))""",
     """pairs AS (
         SELECT a.feature AS feature_a, b.feature AS feature_b,
             CASE WHEN min(a.value) = max(a.value) OR min(b.value) = max(b.value) THEN NULL
                 WHEN abs(corr(a.value, b.value)) < 1e-12 THEN 0 ELSE corr(a.value, b.value) END AS r
         FROM filled a JOIN filled b ON a.row_id = b.row_id AND a.feature < b.feature GROUP BY a.feature, b.feature)""",
     """SELECT *, coalesce(abs(r) >= 0.8, false) AS high,
-        CASE WHEN abs(r) >= 0.8 THEN (row_number() OVER (ORDER BY round(abs(r), 9) DESC NULLS LAST, feature_a, feature_b))::INTEGER END AS ordinal
-    FROM pairs""",
+        CASE WHEN abs(r) >= 0.8 THEN (row_number() OVER (ORDER BY round(abs(r), 9) DESC NULLS LAST, feature_a,
+            feature_b))::INTEGER END AS ordinal
+    FROM (SELECT a.feature AS feature_a, b.feature AS feature_b FROM names a JOIN names b ON a.feature < b.feature)
+    LEFT JOIN pairs USING (feature_a, feature_b)""",
 )
 
 LOG_SKEW_ROUNDTRIP = query(
@@ -106,8 +119,10 @@ LOG_SKEW_ROUNDTRIP = query(
         SELECT feature, 1 - least(0, min(value)) AS log_shift FROM known JOIN {skewness('known')} USING (feature)
         WHERE abs(skewness) > 0.5 GROUP BY feature)""",
     f"""SELECT customer_id, snapshot_date, feature, log_shift, value AS raw_value,
-        CASE WHEN value + log_shift > 0 THEN ln(value + log_shift) END AS transformed, exp(transformed) - log_shift AS restored
-    FROM {cells('feature_archive', catalog.CONTINUOUS, 'customer_id, snapshot_date')} JOIN shifts USING (feature) WHERE {IS_OOT}""",
+        CASE WHEN value + log_shift > 0 THEN ln(value + log_shift) END AS transformed,
+        exp(transformed) - log_shift AS restored
+    FROM {cells('feature_archive', catalog.CONTINUOUS, 'customer_id, snapshot_date')} JOIN shifts USING (feature)
+    WHERE {IS_OOT}""",
 )
 
 SKEWNESS_CHANGE = query(

@@ -54,7 +54,8 @@ def cells(table: str, columns: Iterable[str], keep: str = "") -> str:
     """One row per cell, as ``feature`` and ``value``."""
     columns = list(columns)
     names, values = each("'@'", columns), each("@::DOUBLE", columns)
-    return f"(SELECT {keep + ', ' if keep else ''}unnest([{names}]) AS feature, unnest([{values}]) AS value FROM {table})"
+    kept = f"{keep}, " if keep else ""
+    return f"(SELECT {kept}unnest([{names}]) AS feature, unnest([{values}]) AS value FROM {table})"
 
 
 def active_flags(flags: Iterable[str]) -> str:
@@ -73,8 +74,10 @@ def ledger_of(table: str, name: str) -> str:
         SELECT *, CASE WHEN overdue_amt > 0 THEN (snapshot_date - first_missed_date)::INTEGER ELSE 0 END AS dpd
         FROM (
             SELECT *, installment_num AS mob,
-                CASE WHEN due_amt = 0 THEN 0 ELSE ceil(overdue_amt::DOUBLE / due_amt::DOUBLE)::INTEGER END AS installments_missed,
-                CASE WHEN installments_missed > 0 THEN (snapshot_date - to_months(installments_missed))::DATE END AS first_missed_date
+                CASE WHEN due_amt = 0 THEN 0 ELSE ceil(overdue_amt::DOUBLE / due_amt::DOUBLE)::INTEGER END
+                    AS installments_missed,
+                CASE WHEN installments_missed > 0 THEN (snapshot_date - to_months(installments_missed))::DATE END
+                    AS first_missed_date
             FROM (
                 SELECT loan_id, customer_id, {day('loan_start_date')} AS loan_start_date,
                     {each(f"coalesce({whole('@')}, 0) AS @", ("tenure", "installment_num"))}, {amounts}, snapshot_date
@@ -113,7 +116,9 @@ CLEANED_NUMBERS = {
     "changed_credit_limit": f"abs({real('changed_credit_limit')})",
     "outstanding_debt": real(_bare("outstanding_debt")),
     "credit_utilization_ratio": real("credit_utilization_ratio"),
-    "total_emi_per_month": f"CASE WHEN {real('total_emi_per_month')} > 1000 THEN 1000 ELSE {real('total_emi_per_month')} END",
+    "total_emi_per_month": (
+        f"CASE WHEN {real('total_emi_per_month')} > 1000 THEN 1000 ELSE {real('total_emi_per_month')} END"
+    ),
     "amount_invested_monthly": real("amount_invested_monthly"),
     "monthly_balance": real("monthly_balance"),
     "num_credit_inquiries": _at_most(whole("num_credit_inquiries"), 30),
@@ -144,7 +149,8 @@ _LOAN_FLAG = flag("list_contains(list_transform(items, lambda item: translate(it
 FINANCIALS = f"""financials AS (
     SELECT customer_id, snapshot_date, {", ".join(f"{value} AS {name}" for name, value in CLEANED_NUMBERS.items())},
         12 * {_history('Years')} + {_history('Months')} AS credit_history_months,
-        {flag("credit_mix IS NULL OR credit_mix = '_'")} AS credit_mix_none, {_one_hot('credit_mix', catalog.CREDIT_MIXES)},
+        {flag("credit_mix IS NULL OR credit_mix = '_'")} AS credit_mix_none,
+        {_one_hot('credit_mix', catalog.CREDIT_MIXES)},
         {_one_hot('payment_of_min_amount', catalog.MINIMUM_PAYMENT_ANSWERS)},
         {flag('payment_of_min_amount IS NULL')} AS payment_of_min_amount_none,
         {_one_hot('payment_behaviour', catalog.PAYMENT_BEHAVIOURS)}, 0 AS payment_behaviour_none,
@@ -159,7 +165,8 @@ IS_MODELLED = "snapshot_date BETWEEN DATE '2023-04-01' AND DATE '2024-05-31'"
 IS_CURRENT = "snapshot_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'"
 SPLIT = f"CASE WHEN {IS_TRAIN} THEN 'train' WHEN {IS_OOT} THEN 'oot' ELSE 'test' END"
 TRAIN = f"train AS (SELECT * FROM feature_archive WHERE {IS_TRAIN})"
-RUNS = "runs AS (SELECT unnest(generate_series(DATE '2024-03-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS run_date)"
+RUNS = """runs AS (
+    SELECT unnest(generate_series(DATE '2024-03-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS run_date)"""
 
 
 def skewness(table: str) -> str:

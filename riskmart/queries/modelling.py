@@ -16,9 +16,12 @@ from riskmart.sources.mart import Mart
 from riskmart.sources.model_bank import ModelBank
 
 
-def rolling_split_summary(spark: SparkSession, data_dir: str, first_run: Day = FIRST_RUN, last_run: Day = LAST_RUN) -> DataFrame:
+def rolling_split_summary(
+    spark: SparkSession, data_dir: str, first_run: Day = FIRST_RUN, last_run: Day = LAST_RUN
+) -> DataFrame:
     """The windows of each monthly model date, with their sizes and default rates."""
-    return splits.window_sizes(archive(spark, data_dir), [ModelCalendar(month) for month in month_range(first_run, last_run)])
+    calendars = [ModelCalendar(month) for month in month_range(first_run, last_run)]
+    return splits.window_sizes(archive(spark, data_dir), calendars)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE, seed: int = 88) -> DataFrame:
@@ -44,7 +47,8 @@ def preprocessed_features(spark: SparkSession, data_dir: str, model_date: Day =
     """The model inputs of all train, test and out-of-time rows, by parameters from the train rows."""
     calendar, rows = ModelCalendar.at(model_date), archive(spark, data_dir)
     inputs = fit_preprocessing(calendar.train.of(rows)).transform(splits.split_by_time(rows, calendar))
-    return readable(inputs.selectExpr("customer_id", "snapshot_date", "split", "label", *catalog.MODEL_INPUTS), catalog.KEPT_FLAGS)
+    kept = inputs.selectExpr("customer_id", "snapshot_date", "split", "label", *catalog.MODEL_INPUTS)
+    return readable(kept, catalog.KEPT_FLAGS)
 
 
 def _training_set(spark: SparkSession, data_dir: str, model_date: Day) -> tuning.TrainingSet:
@@ -97,12 +101,12 @@ def logistic_grid_search(spark: SparkSession, data_dir: str, model_date: Day = R
 
 
 def boosted_trees_search(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
-    """The five-fold AUC of 50 random settings of the boosted trees."""
+    """The five-fold AUC of 50 settings of the boosted trees: ten random draws, each at five numbers of trees."""
     return tuning.search_report(_training_set(spark, data_dir, model_date), classifiers.WIDE_BOOSTED)
 
 
 def random_forest_search(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
-    """The five-fold AUC of 50 random settings of the random forest."""
+    """The five-fold AUC of 50 settings of the random forest: 25 random draws, each at two numbers of trees."""
     return tuning.search_report(_training_set(spark, data_dir, model_date), classifiers.WIDE_FOREST)
 
 
@@ -135,6 +139,8 @@ def monthly_model_run(spark: SparkSession, data_dir: str, run_date: Day = RUN_DA
     return monthly.model_run(Mart.scratch(spark), extracts(spark, data_dir), run_date)
 
 
-def monthly_catchup_runs(spark: SparkSession, data_dir: str, first_run: Day = FIRST_RUN, last_run: Day = LAST_RUN) -> DataFrame:
+def monthly_catchup_runs(
+    spark: SparkSession, data_dir: str, first_run: Day = FIRST_RUN, last_run: Day = LAST_RUN
+) -> DataFrame:
     """A series of monthly runs from the raw extracts; each run's sizes, label drift and out-of-time AUC."""
     return monthly.catch_up(Mart.scratch(spark), extracts(spark, data_dir), first_run, last_run)

@@ -37,7 +37,8 @@ def _cap(tails: tuple[float, float, float], quartile: float, sign: str) -> str:
     high, medium, count = (f"quantile_cont(value, {level})" for level in tails)
     spread = "(quantile_cont(value, 0.75) - quantile_cont(value, 0.25))"
     return f"""CASE treatment_group WHEN 'high' THEN {high} WHEN 'medium' THEN {medium} WHEN 'count' THEN {count}
-        ELSE quantile_cont(value, {quartile}) {sign} CASE treatment_group WHEN 'low' THEN 2 ELSE 2.5 END * {spread} END"""
+        ELSE quantile_cont(value, {quartile}) {sign} CASE treatment_group WHEN 'low' THEN 2
+            ELSE 2.5 END * {spread} END"""
 
 
 _GROUPS = ", ".join(f"('{feature}', '{group}')" for feature, group in catalog.GROUP_OF.items())
@@ -50,10 +51,12 @@ FITTED = (
         SELECT feature, treatment_group, coalesce(value, fill_value) AS value
         FROM raw JOIN fills USING (feature) JOIN treated USING (feature))""",
     f"""caps AS (
-        SELECT feature, {_cap((0.01, 0.02, 0.005), 0.25, '-')} AS cap_low, {_cap((0.99, 0.98, 0.995), 0.75, '+')} AS cap_high
+        SELECT feature, {_cap((0.01, 0.02, 0.005), 0.25, '-')} AS cap_low,
+            {_cap((0.99, 0.98, 0.995), 0.75, '+')} AS cap_high
         FROM filled GROUP BY feature, treatment_group)""",
     """capped AS (
-        SELECT feature, treatment_group, least(greatest(value, cap_low), cap_high) AS value FROM filled JOIN caps USING (feature))""",
+        SELECT feature, treatment_group, least(greatest(value, cap_low), cap_high) AS value
+        FROM filled JOIN caps USING (feature))""",
     f"""shifts AS (
         SELECT feature, CASE WHEN abs(skewness) > CASE treatment_group WHEN 'high' THEN 0.5 WHEN 'medium' THEN 0.5
             WHEN 'low' THEN 0.8 END THEN 1 - least(0, min(value)) END AS log_shift
@@ -76,9 +79,11 @@ PREPROCESSED_FEATURES = query(
     f"numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM feature_archive WHERE {IS_MODELLED})",
     f"""prepared AS (
         SELECT row_id, feature, least(greatest(coalesce(value, fill_value), cap_low), cap_high) AS x,
-            coalesce((CASE WHEN log_shift IS NULL THEN x WHEN x + log_shift > 0 THEN ln(x + log_shift) END - center) / spread, 0) AS input
+            coalesce((CASE WHEN log_shift IS NULL THEN x
+                WHEN x + log_shift > 0 THEN ln(x + log_shift) END - center) / spread, 0) AS input
         FROM {cells('numbered', catalog.TREATED, 'row_id')} JOIN fitted USING (feature))""",
-    f"""wide AS (SELECT row_id, {each("max(input) FILTER (feature = '@') AS @", catalog.TREATED)} FROM prepared GROUP BY row_id)""",
+    f"""wide AS (SELECT row_id, {each("max(input) FILTER (feature = '@') AS @", catalog.TREATED)} FROM prepared
+        GROUP BY row_id)""",
     f"""SELECT customer_id, snapshot_date, {SPLIT} AS split, label, {each('wide.@', catalog.TREATED)},
         {active_flags(catalog.KEPT_FLAGS)} FROM numbered JOIN wide USING (row_id)""",
 )

@@ -10,6 +10,7 @@ from riskmart.operators.comparison import Comparison
 from riskmart.periods import ModelCalendar, as_date, month_range
 from riskmart.plans import monitoring
 from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, MONITORED_MODEL, RUN_DATE, Day, archive, delivered
+from riskmart.session import together
 from riskmart.sources.mart import Mart
 
 
@@ -27,7 +28,9 @@ def _score_sets(spark: SparkSession, data_dir: str, run_date: Day) -> tuple[Data
 
 
 def _drift_of_model(spark: SparkSession, data_dir: str, run_date: Day, model_name: str) -> DataFrame:
-    return drift.score_drift(*(rows.where(F.col("model_name") == model_name) for rows in _score_sets(spark, data_dir, run_date)))
+    is_monitored = F.col("model_name") == model_name
+    reference, current = _score_sets(spark, data_dir, run_date)
+    return drift.score_drift(reference.where(is_monitored), current.where(is_monitored)).drop("n_customers")
 
 
 def monthly_drift_report(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
@@ -35,7 +38,9 @@ def monthly_drift_report(spark: SparkSession, data_dir: str, run_date: Day = RUN
     return monitoring.check_drift(Mart.scratch(spark), run_date, _comparison(spark, data_dir, run_date))
 
 
-def rolling_drift_history(spark: SparkSession, data_dir: str, first_run: Day = FIRST_RUN, last_run: Day = LAST_RUN) -> DataFrame:
+def rolling_drift_history(
+    spark: SparkSession, data_dir: str, first_run: Day = FIRST_RUN, last_run: Day = LAST_RUN
+) -> DataFrame:
     """Every column's stored drift over a series of monthly runs."""
     return monitoring.track_drift(Mart.scratch(spark), archive(spark, data_dir), month_range(first_run, last_run))
 
@@ -55,6 +60,11 @@ def dataset_summary(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE
     return _comparison(spark, data_dir, run_date).dataset_summary()
 
 
+def missing_value_report(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
+    """Every monitored column's nulls in both sets, as a count and as a share."""
+    return _comparison(spark, data_dir, run_date).missing_values()
+
+
 def label_drift_report(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
     """The label's distribution in both sets and its population stability."""
     return drift.label_drift(*_feature_sets(spark, data_dir, run_date))
@@ -94,16 +104,24 @@ def prediction_drift_tests(
     spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = MONITORED_MODEL
 ) -> DataFrame:
     """Tests that a model's current scores match its training scores in distribution, mean, spread and tails."""
-    return suites.verdict_table(spark, suites.prediction_drift(_drift_of_model(spark, data_dir, run_date, model_name), model_name))
+    scores = _drift_of_model(spark, data_dir, run_date, model_name)
+    return suites.verdict_table(spark, suites.prediction_drift(scores, model_name))
 
 
-def performance_tests(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = MONITORED_MODEL) -> DataFrame:
+def performance_tests(
+    spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = MONITORED_MODEL
+) -> DataFrame:
     """Tests of a model's health: its input values, its score drift and the default rate."""
-    scores = _drift_of_model(spark, data_dir, run_date, model_name)
-    return suites.verdict_table(spark, suites.performance(_comparison(spark, data_dir, run_date), scores, model_name))
+    sets = _comparison(spark, data_dir, run_date)
+    scores, _ = together(
+        spark, lambda: _drift_of_model(spark, data_dir, run_date, model_name), lambda: sets.prepare("n_unexpected")
+    )
+    return suites.verdict_table(spark, suites.performance(sets, scores, model_name))
 
 
-def monitoring_run(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = MONITORED_MODEL) -> DataFrame:
+def monitoring_run(
+    spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = MONITORED_MODEL
+) -> DataFrame:
     """Store all reports and test results of a month; passed and failed tests per suite."""
     sets, scores = _comparison(spark, data_dir, run_date), delivered(spark, data_dir, "model_scores")
     return monitoring.monitor(Mart.scratch(spark), run_date, sets, scores, model_name)

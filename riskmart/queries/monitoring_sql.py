@@ -12,14 +12,16 @@ _COMPARABLE = "(SELECT count(DISTINCT dataset) = 2 FROM sets)"
 def _binned(table: str, group: str, by_value: str = "false") -> str:
     return f"""(
         SELECT *, min(value) OVER w AS low, max(value) OVER w AS high, (ceil(log2(count(*) OVER w)) + 1)::INTEGER AS k,
-            CASE WHEN {by_value} THEN value WHEN low = high THEN 0 ELSE least(k - 1, floor(k * (value - low) / (high - low))) END AS bin
+            CASE WHEN {by_value} THEN value WHEN low = high THEN 0
+                ELSE least(k - 1, floor(k * (value - low) / (high - low))) END AS bin
         FROM {table} WHERE value IS NOT NULL WINDOW w AS (PARTITION BY {group}))"""
 
 
 def _psi(table: str, group: str, by_value: str = "false") -> str:
     return f"""(
         SELECT {group}, sum({psi_term('p', 'q')}) AS psi FROM (
-            SELECT *, in_reference / nullif(sum(in_reference) OVER w, 0) AS p, in_current / nullif(sum(in_current) OVER w, 0) AS q
+            SELECT *, in_reference / nullif(sum(in_reference) OVER w, 0) AS p,
+                in_current / nullif(sum(in_current) OVER w, 0) AS q
             FROM (SELECT {group}, bin, count(*) {_IN_REFERENCE} AS in_reference, count(*) {_IN_CURRENT} AS in_current
                 FROM {_binned(table, group, by_value)} GROUP BY ALL)
             WINDOW w AS (PARTITION BY {group}))
@@ -32,32 +34,43 @@ def _histogram(table: str, group: str) -> str:
         SELECT {group}, bin, low + bin * (high - low) / k AS bin_low, low + (bin + 1) * (high - low) / k AS bin_high,
             count(*) {_IN_REFERENCE} AS n_reference, count(*) {_IN_CURRENT} AS n_current
         FROM (SELECT *, unnest(range(k))::INTEGER AS bin FROM (SELECT DISTINCT {group}, low, high, k FROM binned))
-        LEFT JOIN (SELECT {group}, bin::INTEGER AS bin, dataset FROM binned) USING ({group}, bin) GROUP BY {group}, bin, low, high, k)"""
+        LEFT JOIN (SELECT {group}, bin::INTEGER AS bin, dataset FROM binned) USING ({group}, bin)
+        GROUP BY {group}, bin, low, high, k)"""
 
 
 _ALL_COLUMNS = each("@", catalog.MONITORED)
 _SETS = (
     f"""sets AS (
-        SELECT CASE WHEN {IS_TRAIN} THEN 'reference' ELSE 'current' END AS dataset, * FROM feature_archive WHERE {IS_TRAIN} OR {IS_CURRENT})""",
+        SELECT CASE WHEN {IS_TRAIN} THEN 'reference' ELSE 'current' END AS dataset, * FROM feature_archive
+        WHERE {IS_TRAIN} OR {IS_CURRENT})""",
     f"long AS {cells('sets', catalog.MONITORED, 'dataset, label')}",
     """described AS (
-        SELECT dataset, feature, count(value) AS n_values, count(*) - count(value) AS n_missing, count(DISTINCT value) AS n_distinct,
-            CASE WHEN n_distinct = 1 THEN min(value) ELSE avg(value) END AS mean, stddev_samp(value) AS std, min(value) AS min_value,
+        SELECT dataset, feature, count(value) AS n_values, count(*) - count(value) AS n_missing,
+            count(DISTINCT value) AS n_distinct,
+            CASE WHEN n_distinct = 1 THEN min(value) ELSE avg(value) END AS mean, stddev_samp(value) AS std,
+            min(value) AS min_value,
             quantile_cont(value, 0.05) AS q05, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
             quantile_cont(value, 0.75) AS q75, quantile_cont(value, 0.95) AS q95, max(value) AS max_value
         FROM long GROUP BY dataset, feature)""",
     f"""drift AS (
-        SELECT feature AS column_name, count(value) {_IN_REFERENCE} AS n_reference, count(value) {_IN_CURRENT} AS n_current,
+        SELECT feature AS column_name, count(value) {_IN_REFERENCE} AS n_reference,
+            count(value) {_IN_CURRENT} AS n_current,
             psi, coalesce(psi >= 0.3, false) AS drifted
-        FROM long LEFT JOIN {_psi('long', 'feature', _CATEGORICAL)} USING (feature) WHERE {_COMPARABLE} GROUP BY feature, psi)""",
+        FROM long LEFT JOIN {_psi('long', 'feature', _CATEGORICAL)} USING (feature) WHERE {_COMPARABLE}
+        GROUP BY feature, psi)""",
     f"""wholes AS (
         SELECT dataset, count(snapshot_date) AS n_rows, 82 AS n_columns,
-            (SELECT coalesce(sum(n_missing), 0) FROM described d WHERE d.dataset = s.dataset)::BIGINT AS n_missing_cells,
+            (SELECT coalesce(sum(n_missing), 0) FROM described d
+                WHERE d.dataset = s.dataset)::BIGINT AS n_missing_cells,
             count(snapshot_date) FILTER ({each('@ IS NULL', catalog.MONITORED, ' OR ')}) AS n_rows_with_missing,
-            (SELECT count(*) FROM described d WHERE d.dataset = s.dataset AND n_missing > 0)::INTEGER AS n_columns_with_missing,
-            (SELECT sum(n_missing) / sum(n_missing + n_values) FROM described d WHERE d.dataset = s.dataset) AS missing_cell_share,
-            (SELECT count(*) FROM described d WHERE d.dataset = s.dataset AND n_distinct <= 1)::INTEGER AS n_constant_columns,
-            count(snapshot_date) - count(DISTINCT ({_ALL_COLUMNS})) FILTER (snapshot_date IS NOT NULL) AS n_duplicate_rows,
+            (SELECT count(*) FROM described d
+                WHERE d.dataset = s.dataset AND n_missing > 0)::INTEGER AS n_columns_with_missing,
+            (SELECT sum(n_missing) / sum(n_missing + n_values) FROM described d
+                WHERE d.dataset = s.dataset) AS missing_cell_share,
+            (SELECT count(*) FROM described d
+                WHERE d.dataset = s.dataset AND n_distinct <= 1)::INTEGER AS n_constant_columns,
+            count(snapshot_date) - count(DISTINCT ({_ALL_COLUMNS})) FILTER (snapshot_date IS NOT NULL)
+                AS n_duplicate_rows,
             min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
         FROM (VALUES ('reference'), ('current')) s(dataset) LEFT JOIN sets USING (dataset) GROUP BY dataset)""",
 )
@@ -68,12 +81,19 @@ _SCORES = (
         FROM model_scores WHERE data_type = 'training' OR snapshot_date = DATE '2024-06-01')""",
     f"""score_drift AS (
         SELECT model_name, dataset, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers, avg(value) AS mean,
-            stddev_samp(value) AS std, quantile_cont(value, 0.05) AS q05, quantile_cont(value, 0.95) AS q95, psi, psi >= 0.3 AS drifted
-        FROM scores JOIN {_psi('scores', 'model_name')} USING (model_name) WHERE psi IS NOT NULL GROUP BY model_name, dataset, psi)""",
+            stddev_samp(value) AS std, quantile_cont(value, 0.05) AS q05, quantile_cont(value, 0.95) AS q95, psi,
+            psi >= 0.3 AS drifted
+        FROM scores JOIN {_psi('scores', 'model_name')} USING (model_name) WHERE psi IS NOT NULL
+        GROUP BY model_name, dataset, psi)""",
 )
 
 COLUMN_SUMMARIES = query(*_SETS, "SELECT * RENAME (feature AS column_name) FROM described")
 DATASET_SUMMARY = query(*_SETS, "SELECT * FROM wholes")
+MISSING_VALUE_REPORT = query(
+    *_SETS,
+    """SELECT dataset, feature AS column_name, n_missing, n_missing / (n_missing + n_values) AS missing_share
+    FROM described""",
+)
 MONTHLY_DRIFT_REPORT = query(*_SETS, "SELECT *, avg(drifted::INTEGER) OVER () AS drifted_share FROM drift")
 COLUMN_DISTRIBUTIONS = query(
     *_SETS,
@@ -84,8 +104,10 @@ COLUMN_DISTRIBUTIONS = query(
 )
 LABEL_DRIFT_REPORT = query(
     *_SETS,
-    """SELECT dataset, count(*) FILTER (label = 0) AS n_good, count(*) FILTER (label = 1) AS n_bad, avg(label) AS default_rate,
-        quantile_cont(label::DOUBLE, 0.25) AS q25, quantile_cont(label::DOUBLE, 0.5) AS q50, quantile_cont(label::DOUBLE, 0.75) AS q75,
+    """SELECT dataset, count(*) FILTER (label = 0) AS n_good, count(*) FILTER (label = 1) AS n_bad,
+        avg(label) AS default_rate,
+        quantile_cont(label::DOUBLE, 0.25) AS q25, quantile_cont(label::DOUBLE, 0.5) AS q50,
+        quantile_cont(label::DOUBLE, 0.75) AS q75,
         psi, psi >= 0.1 AS drifted
     FROM sets JOIN drift ON column_name = 'label' GROUP BY dataset, psi""",
 )
@@ -95,9 +117,11 @@ PREDICTION_DISTRIBUTION = query(*_SCORES, f"SELECT * FROM {_histogram('scores',
 ROLLING_DRIFT_HISTORY = query(
     RUNS,
     """members AS (
-        SELECT run_date, CASE WHEN snapshot_date = run_date THEN 'current' ELSE 'reference' END AS dataset, feature_archive.*
+        SELECT run_date, CASE WHEN snapshot_date = run_date THEN 'current' ELSE 'reference' END AS dataset,
+            feature_archive.*
         FROM runs JOIN feature_archive
-            ON snapshot_date = run_date OR snapshot_date BETWEEN run_date - INTERVAL 14 MONTH AND run_date - INTERVAL 5 MONTH)""",
+            ON snapshot_date = run_date OR snapshot_date BETWEEN run_date - INTERVAL 14 MONTH
+                AND run_date - INTERVAL 5 MONTH)""",
     f"long AS {cells('members', catalog.MONITORED, 'run_date, dataset')}",
     f"""SELECT run_date, feature AS column_name, psi, coalesce(psi >= 0.3, false) AS drifted
     FROM (SELECT run_date, feature FROM long GROUP BY ALL HAVING count(DISTINCT dataset) = 2)
@@ -111,8 +135,10 @@ _HARDLY_ABOVE = "c <= 1.1 * r * (1 + 1e-12)"
 def _paired(test: str, column: str, measure: str, table: str, rule: str, extra: str = "") -> str:
     """A test that sets the measure in the current set (``c``) against that in the reference set (``r``)."""
     return f"""
-        SELECT '{test}' AS test, column_name, r AS reference_value, c AS current_value, coalesce({rule}, false) AS passed FROM (
-            SELECT {column} AS column_name, (max({measure}) {_IN_REFERENCE})::DOUBLE AS r, (max({measure}) {_IN_CURRENT})::DOUBLE AS c {extra}
+        SELECT '{test}' AS test, column_name, r AS reference_value, c AS current_value,
+            coalesce({rule}, false) AS passed FROM (
+            SELECT {column} AS column_name, (max({measure}) {_IN_REFERENCE})::DOUBLE AS r,
+                (max({measure}) {_IN_CURRENT})::DOUBLE AS c {extra}
             FROM {table} GROUP BY column_name HAVING count(DISTINCT dataset) = 2)"""
 
 
@@ -137,17 +163,25 @@ _MISSING = _suite(
     _whole("missing_cell_share", "missing_cell_share", _HARDLY_ABOVE),
 )
 _MISSING_ROWS = _whole("missing_row_share", "n_rows_with_missing / n_rows", _HARDLY_ABOVE)
-_CURRENT_CELLS = f"""FROM long c JOIN (SELECT feature, min_value, max_value FROM described WHERE dataset = 'reference') USING (feature)
-    LEFT JOIN (SELECT DISTINCT feature, value, true AS listed FROM long WHERE dataset = 'reference') USING (feature, value)
+_CURRENT_CELLS = f"""FROM long c JOIN (SELECT feature, min_value, max_value FROM described
+    WHERE dataset = 'reference') USING (feature)
+    LEFT JOIN (SELECT DISTINCT feature, value, true AS listed FROM long
+        WHERE dataset = 'reference') USING (feature, value)
     WHERE dataset = 'current'"""
 _VALUES = _suite(
     _single(
-        "out_of_range_share", "feature", "count(value) FILTER (min_value IS NULL OR value < min_value OR value > max_value) / count(*)",
-        "c = 0", f"{_CURRENT_CELLS} AND NOT {_CATEGORICAL} GROUP BY feature",
+        "out_of_range_share",
+        "feature",
+        "count(value) FILTER (min_value IS NULL OR value < min_value OR value > max_value) / count(*)",
+        "c = 0",
+        f"{_CURRENT_CELLS} AND NOT {_CATEGORICAL} GROUP BY feature",
     ),
     _single(
-        "out_of_list_share", "feature", "count(value) FILTER (listed IS NULL) / count(*)",
-        "c = 0", f"{_CURRENT_CELLS} AND {_CATEGORICAL} GROUP BY feature",
+        "out_of_list_share",
+        "feature",
+        "count(value) FILTER (listed IS NULL) / count(*)",
+        "c = 0",
+        f"{_CURRENT_CELLS} AND {_CATEGORICAL} GROUP BY feature",
     ),
     _paired(
         "mean_in_2_sigma", "feature", "mean", f"(SELECT * FROM described WHERE NOT {_CATEGORICAL})",
@@ -156,12 +190,16 @@ _VALUES = _suite(
 )
 _LABEL_MEAN = _paired("label_mean", "feature", "mean", "(SELECT * FROM described WHERE feature = 'label')", _NEAR)
 _MONITORED_SCORES = "(SELECT * FROM score_drift WHERE model_name = 'legacy_boost')"
-_SCORE_DRIFT = _single("prediction_drift", "'model_predictions'", "psi", "c < 0.2", f"FROM {_MONITORED_SCORES} WHERE dataset = 'current'")
+_SCORE_DRIFT = _single(
+    "prediction_drift", "'model_predictions'", "psi", "c < 0.2", f"FROM {_MONITORED_SCORES} WHERE dataset = 'current'"
+)
 _MOST_COMMON = """(
     SELECT dataset, feature, max(n) / sum(n_rows) AS share
-    FROM (SELECT dataset, feature, count(value) AS n, count(*) AS n_rows FROM long GROUP BY dataset, feature, value) GROUP BY ALL)"""
+    FROM (SELECT dataset, feature, count(value) AS n, count(*) AS n_rows FROM long GROUP BY dataset, feature, value)
+    GROUP BY ALL)"""
 _EQUAL_PAIRS = f"""(
-    SELECT dataset, count(feature_a) AS n FROM wholes LEFT JOIN {equal_columns('sets', catalog.MONITORED, 'dataset')} USING (dataset) GROUP BY ALL)"""
+    SELECT dataset, count(feature_a) AS n FROM wholes
+    LEFT JOIN {equal_columns('sets', catalog.MONITORED, 'dataset')} USING (dataset) GROUP BY ALL)"""
 _CORRELATIONS = """(
     SELECT dataset, feature, CASE WHEN min(value) < max(value) AND count(DISTINCT label) FILTER (value IS NOT NULL) > 1
         THEN corr(value, label) END AS correlation FROM long WHERE feature <> 'label' GROUP BY dataset, feature)"""
@@ -194,7 +232,8 @@ _SUITES = {
     ),
     "data_stability_tests": _suite(_VALUES, _MISSING, _MISSING_ROWS, _SHAPE),
     "performance_tests": _suite(
-        f"SELECT * FROM ({_suite(_VALUES, _MISSING, _SCORE_DRIFT)}) WHERE column_name <> 'label' AND {_COMPARABLE}", _LABEL_MEAN
+        f"SELECT * FROM ({_suite(_VALUES, _MISSING, _SCORE_DRIFT)}) WHERE column_name <> 'label' AND {_COMPARABLE}",
+        _LABEL_MEAN,
     ),
 }
 DATA_DRIFT_TESTS = query(*_SETS, _SUITES["data_drift_tests"])
@@ -206,7 +245,10 @@ PERFORMANCE_TESTS = query(*_SETS, *_SCORES, _SUITES["performance_tests"])
 MONITORING_RUN = query(
     *_SETS,
     *_SCORES,
-    f"""SELECT suite, count(*)::INTEGER AS n_tests, (count(*) FILTER (passed))::INTEGER AS n_passed, n_tests - n_passed AS n_failed,
-        coalesce(array_to_string(list_sort(list(test || ':' || column_name) FILTER (NOT passed))[1:3], ','), '') AS first_failures
-    FROM ({_suite(*(f"SELECT '{name}' AS suite, * FROM ({tests})" for name, tests in _SUITES.items()))}) GROUP BY suite""",
+    f"""SELECT suite, count(*)::INTEGER AS n_tests, (count(*) FILTER (passed))::INTEGER AS n_passed,
+        n_tests - n_passed AS n_failed,
+        coalesce(array_to_string(list_sort(list(test || ':' || column_name) FILTER (NOT passed))[1:3], ','),
+            '') AS first_failures
+    FROM ({_suite(*(f"SELECT '{name}' AS suite, * FROM ({tests})" for name, tests in _SUITES.items()))})
+    GROUP BY suite""",
 )

@@ -21,7 +21,9 @@ from riskmart.queries.inputs import (
 )
 
 
-def batch_inference(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = SCORECARD) -> DataFrame:
+def batch_inference(
+    spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = SCORECARD
+) -> DataFrame:
     """A stored model's predictions for its training period and for the run date."""
     return inference.score_run(scratch_bank(spark, data_dir), model_name, run_date, archive(spark, data_dir))
 
@@ -38,7 +40,9 @@ def inference_backfill(
     return inference.backfill_scores(bank, model_name, first_month, last_label_month, archive(spark, data_dir))
 
 
-def score_from_extracts(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = SCORECARD) -> DataFrame:
+def score_from_extracts(
+    spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = SCORECARD
+) -> DataFrame:
     """A stored model's prediction for every application, straight from the raw extracts."""
     features = gold.valid_feature_rows(silver_tables(spark, data_dir), run_date)
     return inference.score_months(scratch_bank(spark, data_dir), model_name, features).drop("data_type")

@@ -14,7 +14,8 @@ def scored(table: str, model_name: str) -> str:
             SELECT *, coalesce(value, fill_value) AS filled,
                 CASE WHEN filled < cap_low THEN cap_low ELSE filled END AS raised,
                 CASE WHEN raised > cap_high THEN cap_high ELSE raised END AS capped,
-                CASE WHEN log_shift IS NULL THEN capped WHEN capped + log_shift > 0 THEN ln(capped + log_shift) END AS logged,
+                CASE WHEN log_shift IS NULL THEN capped
+                    WHEN capped + log_shift > 0 THEN ln(capped + log_shift) END AS logged,
                 (logged - coalesce(center, 0)) / nullif(coalesce(spread, 1), 0) * weight AS term
             FROM {cells(numbered, ('intercept', *catalog.MODEL_INPUTS), 'row_id, customer_id, snapshot_date')}
             JOIN model_bank USING (feature) WHERE model_name = '{model_name}')
@@ -31,13 +32,16 @@ SCORE_FROM_EXTRACTS = query(*GOLD, f"SELECT * FROM {scored('features', 'scorecar
 
 _LABELLED = f"""labelled AS (
     SELECT model_name, snapshot_date, {SPLIT} AS split, model_predictions AS score, label FROM model_scores
-    LEFT JOIN (SELECT customer_id, snapshot_date, max(label) AS label FROM feature_archive GROUP BY ALL) USING (customer_id, snapshot_date))"""
+    LEFT JOIN (SELECT customer_id, snapshot_date, max(label) AS label FROM feature_archive
+        GROUP BY ALL) USING (customer_id, snapshot_date))"""
 
 
 def _ranked(group: str, condition: str) -> str:
     return f"""ranked AS (
-        SELECT *, count(*) OVER (PARTITION BY {group}) AS n, row_number() OVER (PARTITION BY {group} ORDER BY score) - 1 AS position,
-            rank() OVER (PARTITION BY {group} ORDER BY score) + (count(*) OVER (PARTITION BY {group}, score) - 1) / 2 AS mid_rank
+        SELECT *, count(*) OVER (PARTITION BY {group}) AS n,
+            row_number() OVER (PARTITION BY {group} ORDER BY score) - 1 AS position,
+            rank() OVER (PARTITION BY {group} ORDER BY score) + (count(*) OVER (PARTITION BY {group}, score) - 1) / 2
+                AS mid_rank
         FROM labelled WHERE label IS NOT NULL AND {condition})"""
 
 
@@ -47,9 +51,11 @@ _EVALUATED = (
     _ranked("model_name, split", IS_MODELLED),
     f"""evaluated AS (
         SELECT model_name, split, count(*) AS n_rows, sum(label)::BIGINT AS n_bad, {_AUC} AS auc, 2 * auc - 1 AS gini,
-            coalesce(2 * count(*) FILTER (score > 0.5 AND label = 1) / nullif(count(*) FILTER (score > 0.5) + n_bad, 0), 0) AS f1,
+            coalesce(2 * count(*) FILTER (score > 0.5 AND label = 1) / nullif(count(*) FILTER (score > 0.5) + n_bad, 0),
+                0) AS f1,
             avg(label) FILTER (score >= cut) AS precision_10, precision_10 / nullif(avg(label), 0) AS lift_10
-        FROM ranked JOIN (SELECT model_name, split, score AS cut FROM ranked WHERE position = ceil(9 * (n - 1) / 10)) USING (model_name, split)
+        FROM ranked JOIN (SELECT model_name, split, score AS cut FROM ranked
+            WHERE position = ceil(9 * (n - 1) / 10)) USING (model_name, split)
         GROUP BY model_name, split)""",
     """aucs AS (
         SELECT model_name, max(auc) FILTER (split = 'train') AS auc_train, max(auc) FILTER (split = 'test') AS auc_test,
@@ -70,10 +76,12 @@ AUC_STABILITY = query(
 )
 MODEL_COMPARISON = query(
     *_EVALUATED,
-    """SELECT model_name, metric, train_value, oot_value, train_value - oot_value AS degradation, stability, recommended FROM (
+    """SELECT model_name, metric, train_value, oot_value, train_value - oot_value AS degradation, stability, recommended
+    FROM (
         SELECT model_name, unnest(['auc', 'gini']) AS metric, unnest([auc_train, 2 * auc_train - 1]) AS train_value,
             unnest([auc_oot, 2 * auc_oot - 1]) AS oot_value,
-            CASE WHEN auc_train - auc_oot < 0.05 THEN 'EXCELLENT' WHEN auc_train - auc_oot < 0.1 THEN 'GOOD' ELSE 'POOR' END AS stability,
+            CASE WHEN auc_train - auc_oot < 0.05 THEN 'EXCELLENT' WHEN auc_train - auc_oot < 0.1 THEN 'GOOD'
+                ELSE 'POOR' END AS stability,
             row_number() OVER (ORDER BY auc_oot DESC, model_name) = 1 AS recommended
         FROM aucs WHERE auc_train IS NOT NULL AND auc_oot IS NOT NULL)""",
 )
@@ -81,7 +89,8 @@ TOP_PERCENT_LIFT = query(
     _LABELLED,
     _ranked("model_name", IS_OOT),
     """cuts AS (
-        SELECT model_name, top_pct, score AS min_score FROM (SELECT *, unnest([1, 5, 10, 20, 30, 50]) AS top_pct FROM ranked)
+        SELECT model_name, top_pct, score AS min_score
+        FROM (SELECT *, unnest([1, 5, 10, 20, 30, 50]) AS top_pct FROM ranked)
         WHERE position = ceil((100 - top_pct) * (n - 1) / 100))""",
     """SELECT model_name, top_pct, min_score, count(*) FILTER (score >= min_score) AS n_selected,
         count(*) FILTER (score >= min_score AND label = 1) AS n_bad, n_bad / n_selected AS top_precision,

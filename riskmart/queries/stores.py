@@ -9,7 +9,7 @@ from riskmart.operators import clicks, features, labels
 from riskmart.operators.features import DATASET_END, StoreSettings
 from riskmart.operators.labels import LabelDefinition
 from riskmart.operators.loan_types import flag_census
-from riskmart.operators.silver import clean_ledger, monthly_rows
+from riskmart.operators.silver import monthly_rows
 from riskmart.periods import as_date
 from riskmart.plans import gold, loading
 from riskmart.plans.loan_columns import read_loan_columns, write_loan_columns
@@ -47,12 +47,14 @@ def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disposable income, debt-to-income, loan count and credit buckets of each credit file."""
     derived = features.with_financial_features(silver_rows(spark, data_dir, catalog.FINANCIALS))
-    return derived.select(*features.CUSTOMER_MONTH, "disposable_income", "dti", "num_active_loans", *catalog.BUCKET_FLAGS)
+    added = ("disposable_income", "dti", "num_active_loans", *catalog.BUCKET_FLAGS)
+    return derived.select(*features.CUSTOMER_MONTH, *added)
 
 
 def preloan_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borrower's mean web measures over the months before their loans began."""
-    return clicks.preloan_features(silver_rows(spark, data_dir, catalog.CLICKSTREAM), silver_rows(spark, data_dir, catalog.LEDGER))
+    ledger = silver_rows(spark, data_dir, catalog.LEDGER)
+    return clicks.preloan_features(silver_rows(spark, data_dir, catalog.CLICKSTREAM), ledger)
 
 
 def point_in_time_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,19 +71,23 @@ def valid_feature_months(spark: SparkSession, data_dir: str, run_date: Day = "20
 
 def label_store(spark: SparkSession, data_dir: str, dpd_cutoff: int = 30, mob_cutoff: int = 6) -> DataFrame:
     """The stored default label of each loan: ``dpd_cutoff`` days past due at ``mob_cutoff`` months on book."""
-    table = Mart.scratch(spark).label_store
-    table.overwrite(labels.row_labels(silver_rows(spark, data_dir, catalog.LEDGER), LabelDefinition(dpd_cutoff, mob_cutoff)))
+    table, ledger = Mart.scratch(spark).label_store, silver_rows(spark, data_dir, catalog.LEDGER)
+    table.overwrite(labels.row_labels(ledger, LabelDefinition(dpd_cutoff, mob_cutoff)))
     return table.read()
 
 
-def feature_store(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, dataset_end: Day = DATASET_END) -> DataFrame:
+def feature_store(
+    spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, dataset_end: Day = DATASET_END
+) -> DataFrame:
     """The stored features of each application in a month that can be labelled."""
     table, settings = Mart.scratch(spark).feature_store, StoreSettings(dataset_end=as_date(dataset_end))
     table.overwrite(gold.valid_feature_rows(silver_tables(spark, data_dir), run_date, settings))
     return readable(table.read())
 
 
-def combined_store(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, dataset_end: Day = DATASET_END) -> DataFrame:
+def combined_store(
+    spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, dataset_end: Day = DATASET_END
+) -> DataFrame:
     """The stored training table: feature rows with the default label observed six months later."""
     table, silver = Mart.scratch(spark).combined_store, silver_tables(spark, data_dir)
     rows = gold.valid_feature_rows(silver, run_date, StoreSettings(dataset_end=as_date(dataset_end)))
@@ -99,7 +105,7 @@ def ledger_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored loan labels that a ledger re-delivery inserts, updates or deletes."""
     mart = Mart.scratch(spark)
-    mart.loan_labels.overwrite(labels.loan_labels(clean_ledger(delivered(spark, data_dir, catalog.LEDGER))))
+    mart.loan_labels.overwrite(labels.loan_labels(silver_rows(spark, data_dir, catalog.LEDGER)))
     return gold.refresh_labels(mart, delivered(spark, data_dir, "ledger_resend"))
 
 

@@ -25,13 +25,15 @@ _DERIVED = f"""derived AS (
 FINANCIAL_FEATURES = query(
     FINANCIALS,
     _DERIVED,
-    f"SELECT customer_id, snapshot_date, disposable_income, dti, num_active_loans, {each('@', catalog.BUCKET_FLAGS)} FROM derived",
+    f"""SELECT customer_id, snapshot_date, disposable_income, dti, num_active_loans, {each('@', catalog.BUCKET_FLAGS)}
+    FROM derived""",
 )
 
 _MEANS = each("avg(@) AS avg_@", catalog.CLICK_MEASURES)
 PRELOAN = f"""preloan AS (
     SELECT customer_id, count(*) AS n_pairs, {_MEANS}
-    FROM clicks JOIN (SELECT DISTINCT customer_id, snapshot_date AS loan_date FROM ledger WHERE mob = 0) USING (customer_id)
+    FROM clicks JOIN (SELECT DISTINCT customer_id, snapshot_date AS loan_date FROM ledger
+        WHERE mob = 0) USING (customer_id)
     WHERE snapshot_date < loan_date GROUP BY customer_id)"""
 PRELOAN_CLICK_FEATURES = query(LEDGER, CLICKS, PRELOAN, "SELECT * EXCLUDE (n_pairs) FROM preloan")
 POINT_IN_TIME_CLICK_FEATURES = query(
@@ -45,12 +47,15 @@ VALID_FEATURE_MONTHS = f"""
     SELECT snapshot_date AS feature_month, (snapshot_date + INTERVAL 6 MONTH)::DATE AS label_month,
         CASE WHEN snapshot_date > DATE '2024-09-01' THEN 'after_run_date'
             WHEN snapshot_date + INTERVAL 6 MONTH > DATE '2024-12-31' THEN 'beyond_dataset'
-            WHEN snapshot_date + INTERVAL 6 MONTH NOT IN (SELECT snapshot_date FROM {monthly('loan_ledger')}) THEN 'no_ledger'
+            WHEN snapshot_date + INTERVAL 6 MONTH NOT IN (SELECT snapshot_date
+                FROM {monthly('loan_ledger')}) THEN 'no_ledger'
             ELSE 'valid' END AS status
-    FROM (SELECT snapshot_date FROM {monthly('customer_attributes')} INTERSECT SELECT snapshot_date FROM {monthly('customer_financials')})"""
+    FROM (SELECT snapshot_date FROM {monthly('customer_attributes')} INTERSECT SELECT snapshot_date
+        FROM {monthly('customer_financials')})"""
 
 _LABELS = f"""row_labels AS (
-    SELECT customer_id, loan_id, {IS_BAD} AS label, snapshot_date, '30dpd_6mob' AS label_def FROM ledger WHERE mob = 6)"""
+    SELECT customer_id, loan_id, {IS_BAD} AS label, snapshot_date, '30dpd_6mob' AS label_def FROM ledger
+    WHERE mob = 6)"""
 _FEATURES = """features AS (
     SELECT * FROM attributes JOIN derived USING (customer_id, snapshot_date) LEFT JOIN preloan USING (customer_id)
     WHERE snapshot_date <= DATE '2024-06-01' AND snapshot_date + INTERVAL 6 MONTH <= DATE '2024-12-31'
@@ -94,7 +99,8 @@ MONTHLY_SCHEMA_MERGE = query(
         SELECT snapshot_date, list_distinct(list_transform(
             {LOAN_ITEMS}, lambda item: 'loan_' || regexp_replace(item, '[^a-z0-9]', '_', 'g'))) AS names
         FROM {monthly('customer_financials')})""",
-    "ones AS (SELECT *, count(*) AS n FROM (SELECT snapshot_date, unnest(names) AS column_name FROM lists) GROUP BY ALL)",
+    """ones AS (
+        SELECT *, count(*) AS n FROM (SELECT snapshot_date, unnest(names) AS column_name FROM lists) GROUP BY ALL)""",
     """SELECT snapshot_date, column_name, coalesce(n, 0) AS n_ones, coalesce(n_rows - n, 0) AS n_zeros,
         CASE WHEN n IS NULL THEN n_rows ELSE 0 END AS n_nulls
     FROM (SELECT snapshot_date, count(*) AS n_rows, unnest((SELECT list(DISTINCT column_name) FROM ones)) AS column_name

@@ -35,8 +35,8 @@ def stream_application_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scoring(spark: SparkSession, data_dir: str, model_name: str = SCORECARD) -> DataFrame:
     """A stored model's prediction for each feature row as it arrives."""
-    bank = scratch_bank(spark, data_dir)
-    scores.stream_scores(bank.mart, arriving(spark, data_dir, "feature_archive"), bank.load(model_name)).awaitTermination()
+    bank, features = scratch_bank(spark, data_dir), arriving(spark, data_dir, "feature_archive")
+    scores.stream_scores(bank.mart, features, bank.load(model_name)).awaitTermination()
     return bank.mart.streamed_scores(model_name).read_or_empty()
 
 

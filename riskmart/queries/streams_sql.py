@@ -20,11 +20,15 @@ STREAM_SCORING = f"SELECT * FROM {scored('feature_archive', 'scorecard_2024_06_0
 STREAM_PREDICTION_DRIFT = query(
     """placed AS (
         SELECT *, unnest(range(10)) AS bin, least(9, floor(10 * model_predictions)) AS own_bin FROM model_scores)""",
-    "expected AS (SELECT model_name, bin, avg((bin = own_bin)::INTEGER) AS p FROM placed WHERE data_type = 'training' GROUP BY ALL)",
+    """expected AS (
+        SELECT model_name, bin, avg((bin = own_bin)::INTEGER) AS p
+        FROM placed WHERE data_type = 'training' GROUP BY ALL)""",
     """observed AS (
-        SELECT model_name, snapshot_date, bin, count(*) AS n_rows, avg(model_predictions) AS mean_score, avg((bin = own_bin)::INTEGER) AS q
+        SELECT model_name, snapshot_date, bin, count(*) AS n_rows, avg(model_predictions) AS mean_score,
+            avg((bin = own_bin)::INTEGER) AS q
         FROM placed WHERE data_type = 'current' GROUP BY ALL)""",
-    f"""SELECT model_name, snapshot_date, max(n_rows) AS n_rows, max(mean_score) AS mean_score, sum({psi_term('p', 'q')}) AS psi,
+    f"""SELECT model_name, snapshot_date, max(n_rows) AS n_rows, max(mean_score) AS mean_score,
+        sum({psi_term('p', 'q')}) AS psi,
         coalesce(psi >= 0.2, false) AS drifted
     FROM observed LEFT JOIN expected USING (model_name, bin) GROUP BY model_name, snapshot_date""",
 )

@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskmart-")
     if context.getCheckpointDir() is None:
@@ -92,3 +94,14 @@ def side_by_side(
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps :func:`side_by_side` and return their results in order."""
     return side_by_side(spark, lambda step: step(), steps)
+
+
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that several others can call side by side: the first call runs it, the rest wait for its result."""
+    lock, cached = Lock(), cache(step)
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared

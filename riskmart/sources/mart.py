@@ -81,7 +81,8 @@ class Mart:
     @property
     def application_parts(self) -> Table:
         """Streamed attribute and financial records, waiting for their partners."""
-        return self.table("silver/application_parts", schemas.APPLICATION_PARTS, partitions=("snapshot_date", "batch_id"))
+        partitions = ("snapshot_date", "batch_id")
+        return self.table("silver/application_parts", schemas.APPLICATION_PARTS, partitions=partitions)
 
     @property
     def applications(self) -> Table:
@@ -110,7 +111,7 @@ class Mart:
     def store_report(self, name: str, run_date: date, rows: DataFrame) -> DataFrame:
         """Keep a report under its run date, replacing only that date's, and return the stored rows."""
         path = f"{self.root}/reports/{name}/run_date={run_date}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.hint("rebalance").write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def report_history(self, name: str) -> DataFrame:

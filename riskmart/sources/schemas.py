@@ -61,7 +61,8 @@ SILVER = {
     catalog.LEDGER: schema_of(
         {"loan_id": "string", "customer_id": "string", "loan_start_date": "date"},
         LEDGER_NUMBERS,
-        {"snapshot_date": "date", "mob": "int", "installments_missed": "int", "first_missed_date": "date", "dpd": "int"},
+        {"snapshot_date": "date"},
+        {"mob": "int", "installments_missed": "int", "first_missed_date": "date", "dpd": "int"},
     ),
     catalog.ATTRIBUTES: schema_of(CUSTOMER_MONTH, PERSONAL, all_of("int", ("age", *catalog.OCCUPATION_FLAGS))),
     catalog.FINANCIALS: schema_of(

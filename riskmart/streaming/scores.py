@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,15 +42,16 @@ def stream_score_drift(
 
     The stream's state is one histogram per model and month, so a late row simply updates its month.
     """
-    expected = pin(reference.groupBy("model_name").agg(F.count("*").alias("n_expected"), _bin_counts().alias("expected")))
+    expected = pin(
+        reference.groupBy("model_name").agg(F.count("*").alias("n_expected"), _bin_counts().alias("expected"))
+    )
     monthly = scores.groupBy("model_name", "snapshot_date").agg(
         F.count("*").alias("n_rows"), F.avg("model_predictions").alias("mean_score"), _bin_counts().alias("observed")
     )
-    terms = (
+    psi = sum(
         stability_term(F.col("expected")[number], F.col("n_expected"), F.col("observed")[number], F.col("n_rows"))
         for number in range(SCORE_BINS)
     )
-    psi = reduce(add, terms)
 
     def upsert(updated: DataFrame, _: int) -> None:
         results = updated.join(expected, "model_name", "left").withColumn("psi", psi)

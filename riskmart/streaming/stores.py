@@ -16,9 +16,9 @@ from riskmart.session import materialize
 from riskmart.sources.mart import Mart
 from riskmart.streaming.files import resumable
 
-_APPLICATION_FIELDS = {
-    catalog.ATTRIBUTES: ("age",),
-    catalog.FINANCIALS: ("annual_income", "outstanding_debt", "interest_rate"),
+_RECORD_FIELDS = {
+    catalog.ATTRIBUTES: (*CUSTOMER_MONTH, "age"),
+    catalog.FINANCIALS: (*CUSTOMER_MONTH, "annual_income", "outstanding_debt", "interest_rate"),
 }
 
 
@@ -44,19 +44,22 @@ def stream_preloan_clicks(
         return summed.selectExpr("*", *clicks.MEANS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        mart.click_totals.merge(with_bucket(clicks.preloan_totals(clean_clickstream(batch), loans), buckets), add_up, batch_id)
+        totals = clicks.preloan_totals(clean_clickstream(batch), loans)
+        mart.click_totals.merge(with_bucket(totals, buckets), add_up, batch_id)
 
     return resumable(clickstream, mart, "click_totals", every).foreachBatch(upsert).start()
 
 
-def stream_applications(mart: Mart, attributes: DataFrame, financials: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_applications(
+    mart: Mart, attributes: DataFrame, financials: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append an application to ``mart.applications`` as soon as both of its records have arrived.
 
     Records wait in a table by month, for as long as it takes. A pair is written by the batch that
     brings its later record, and a replayed batch replaces its own output, so each appears once.
     """
     cleaned = {catalog.ATTRIBUTES: clean_attributes(attributes), catalog.FINANCIALS: clean_financials(financials)}
-    records = stack_named({name: rows.select(*CUSTOMER_MONTH, *_APPLICATION_FIELDS[name]) for name, rows in cleaned.items()})
+    records = stack_named({dataset: rows.select(*_RECORD_FIELDS[dataset]) for dataset, rows in cleaned.items()})
 
     def assemble(batch: DataFrame, batch_id: int) -> None:
         mart.application_parts.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
@@ -65,7 +68,7 @@ def stream_applications(mart: Mart, attributes: DataFrame, financials: DataFrame
 
         def side(dataset: str, arrived: Column) -> DataFrame:
             wanted = (F.col("dataset") == dataset) & F.col("snapshot_date").isin(months) & arrived
-            return parts.where(wanted).select(*CUSTOMER_MONTH, *_APPLICATION_FIELDS[dataset])
+            return parts.where(wanted).select(*_RECORD_FIELDS[dataset])
 
         pairs = stack(
             side(catalog.ATTRIBUTES, first).join(side(catalog.FINANCIALS, second), CUSTOMER_MONTH)

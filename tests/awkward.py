@@ -14,6 +14,7 @@ from pathlib import Path
 from riskmart import catalog
 from riskmart.functions.cleaning import FINANCIAL_RULES
 from riskmart.periods import add_months, month_range
+from riskmart.sources.extracts import DELIVERED
 from tests.support import write_delivery
 
 CUSTOMERS = ["hot"] * 6 + ["a", "A", " a", "", "b", "c", "d", "é", "e", "f"]
@@ -23,6 +24,7 @@ NUMBERS = [
     None, "", "_", "__10000__", "n/a", "NaN", "1,250.00", "1e99", "0", "-0", "3", " 4.0 ", "+7", "-3", "12_", "1_2",
     "15", "16", "-16", "40.9", "51", ".5", "2e1", "1000.5", "3\t", "2147483648", "-2147483648", "٣",
 ]
+HISTORIES = [None, "NA", "3 Years", "11 Months", "2 Years and 11\tMonths", "1 years and 12 Months", "99999999999 Years"]
 LOAN_LISTS = [
     None, "", "Auto Loan", "AUTO LOAN, and auto loan", "Not Specified, Credit-Builder Loan,and Standard Loan",
     " Payday Loan\xa0,,and,", "home_equity-loan", "Prêt 💶", ", ".join(["Student Loan"] * 300),
@@ -83,13 +85,12 @@ def attributes() -> list[dict]:
 
 def financials() -> list[dict]:
     draw = random.Random(3)
-    histories = [None, "NA", "3 Years", "11 Months", "2 Years and 11\tMonths", "1 years and 12 Months", "99999999999 Years"]
     rows = [
         {
             "customer_id": draw.choice(CUSTOMERS),
             **{name: draw.choice(NUMBERS) for name in FINANCIAL_RULES},
             "type_of_loan": draw.choice(LOAN_LISTS),
-            "credit_history_age": draw.choice(histories),
+            "credit_history_age": draw.choice(HISTORIES),
             "credit_mix": draw.choice([None, "_", "Good", "good", "Standard", "Bad"]),
             "payment_of_min_amount": draw.choice([None, "", "Yes", "No", "NM"]),
             "payment_behaviour": draw.choice([None, "None", "!@9", *catalog.PAYMENT_BEHAVIOURS]),
@@ -156,10 +157,8 @@ def scores() -> list[dict]:
         if kind == "current":
             given["newcomer"] = row["interest_rate"] / 30
         customer = draw.choice([row["customer_id"]] * 9 + ["unlabelled"])
-        rows += [
-            {"customer_id": customer, "snapshot_date": month, "model_name": name, "model_predictions": score, "data_type": kind}
-            for name, score in given.items()
-        ]
+        scored = {"customer_id": customer, "snapshot_date": month, "data_type": kind}
+        rows += [{**scored, "model_name": name, "model_predictions": score} for name, score in given.items()]
     return rows
 
 
@@ -177,6 +176,12 @@ def scorecards() -> list[dict]:
     return [{"model_name": name, **term} for name in ("scorecard_2024_03_01", "scorecard_2024_06_01") for term in terms]
 
 
+def write_empty(folder: Path) -> None:
+    """Every table without rows, except for the stored models."""
+    for name in DELIVERED:
+        write_delivery(folder / f"{name}.parquet", name, scorecards() if name == "model_bank" else [])
+
+
 def write_all(folder: Path) -> None:
     tables = {
         catalog.LEDGER: ledger(),

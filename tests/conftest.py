@@ -1,5 +1,6 @@
 import pytest
 
+from riskmart.operators import ranking
 from riskmart.sources.mart import Mart
 from tests import awkward
 from tests.support import local_session
@@ -22,9 +23,17 @@ def awkward_folder(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    awkward.write_empty(folder)
+    return str(folder)
+
+
 @pytest.fixture
-def many_partitions(spark):
-    """Keep shuffles at full width, so that small inputs are spread over several tasks like large ones."""
+def many_partitions(spark, monkeypatch):
+    """Treat small inputs like large ones: keep shuffles at full width and rank by ranges."""
+    monkeypatch.setattr(ranking, "ONE_RANGE_ROWS", 0)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -77,7 +77,8 @@ def _same(actual, expected) -> bool:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order and up to floating-point rounding."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differing = {name: pair for name, *pair in zip(actual.column_names, found, wanted) if not _same(*pair)}

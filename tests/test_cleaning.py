@@ -57,7 +57,8 @@ FINANCIAL_CASES = [
     ({"type_of_loan": "Auto Loan, Auto Loan, Not Specified, and Credit-Builder Loan"}, {"num_active_loans": 2}),
 ]
 LEDGER_CASES = [
-    ({"overdue_amt": "50", "due_amt": "50"}, {"installments_missed": 1, "first_missed_date": date(2024, 2, 1), "dpd": 29}),
+    ({"overdue_amt": "50", "due_amt": "50"}, {"installments_missed": 1, "dpd": 29}),
+    ({"overdue_amt": "50", "due_amt": "50"}, {"first_missed_date": date(2024, 2, 1)}),
     ({"overdue_amt": "51", "due_amt": "50"}, {"installments_missed": 2, "dpd": 60}),
     ({"overdue_amt": "0", "due_amt": "50"}, {"installments_missed": 0, "first_missed_date": None, "dpd": 0}),
     ({"overdue_amt": "50", "due_amt": "0"}, {"installments_missed": 0, "dpd": None}),
@@ -82,7 +83,8 @@ def _extract(spark, dataset, inputs):
     ids=["attributes", "financials", "ledger"],
 )
 def test_cleaning_rules(spark, dataset, clean, cases):
-    cleaned = {int(row.customer_id): row for row in clean(_extract(spark, dataset, [raw for raw, _ in cases])).collect()}
+    extract = _extract(spark, dataset, [raw for raw, _ in cases])
+    cleaned = {int(row.customer_id): row for row in clean(extract).collect()}
     for number, (raw, expected) in enumerate(cases):
         assert {name: cleaned[number][name] for name in expected} == expected, raw
 

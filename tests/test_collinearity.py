@@ -25,7 +25,8 @@ def columns():
 def correlations(spark, columns):
     records = [(*map(float, row), 0.1, None) for row in zip(*columns.values())]
     names = [*columns, "constant", "empty"]
-    return correlate(small_table(spark, records, ", ".join(f"{name} double" for name in names)), names, discrete=["constant"])
+    rows = small_table(spark, records, ", ".join(f"{name} double" for name in names))
+    return correlate(rows, names, discrete=["constant"])
 
 
 def by_regression(columns, feature, others):
@@ -51,10 +52,12 @@ def test_elimination_removes_the_worst_feature_first(columns, correlations):
     found = {row.feature: row for row in correlations.elimination().collect()}
     remaining = [name for name in columns if name != "exact_sum"]
     worst = max(remaining, key=lambda name: by_regression(columns, name, remaining))
-    assert {row.feature: row.removed_in for row in found.values() if row.status == "removed"} == {"exact_sum": 1, worst: 2}
+    removals = {row.feature: row.removed_in for row in found.values() if row.status == "removed"}
+    assert removals == {"exact_sum": 1, worst: 2}
     assert found[worst].vif == pytest.approx(by_regression(columns, worst, remaining))
     remaining.remove(worst)
-    assert [found[name].vif for name in remaining] == pytest.approx([by_regression(columns, name, remaining) for name in remaining])
+    for name in remaining:
+        assert found[name].vif == pytest.approx(by_regression(columns, name, remaining))
 
 
 def test_summary(columns, correlations):

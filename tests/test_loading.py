@@ -29,7 +29,8 @@ def ledger_only(spark):
 
 def test_text_survives_csv_and_bronze(spark, mart, tmp_path):
     # Made-up names that exercise the CSV dialect.
-    names = [' padded ', 'a "quote", a comma', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline", "#hash", "Zoë 💶"]
+    names = [" padded ", 'a "quote", a comma', "back\\slash\\", '\\"', "#hash", "Zoë 💶"]
+    names += ["two\nlines", "dos\r\nline", "mac\rline"]
     rows = [{"customer_id": name, "name": name, "snapshot_date": "2024-06-01"} for name in names]
     extract = delivered(spark, catalog.ATTRIBUTES, [*rows, {"customer_id": "late", "snapshot_date": "2024-06-02"}])
     extract.write.options(**CSV_DIALECT).csv(str(tmp_path / "customer_attributes.csv"))
@@ -46,7 +47,7 @@ def test_csv_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "customer_attributes.csv").write_bytes(
         b"Customer_ID,Name,Age,SSN,Occupation,snapshot_date\r\na,,30,,Writer,2024-06-01\r\n"
     )
-    assert tuple(read_csv(spark, str(tmp_path), catalog.ATTRIBUTES).first()) == ("a", None, "30", None, "Writer", "2024-06-01")
+    assert read_csv(spark, str(tmp_path), catalog.ATTRIBUTES).first() == ("a", None, "30", None, "Writer", "2024-06-01")
 
 
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
@@ -86,7 +87,7 @@ def test_a_failing_month_does_not_stop_the_others(mart, ledger_only, monkeypatch
 
 def test_coverage_of_absent_and_partial_layers(mart, ledger_only):
     loading.ingest_bronze(mart, ledger_only)
-    report = {(row.layer, row.dataset): tuple(row)[2:] for row in loading.verify_coverage(mart, "2024-04-01", JULY).collect()}
+    report = {(row.layer, row.dataset): row[2:] for row in loading.verify_coverage(mart, "2024-04-01", JULY).collect()}
     assert report["bronze", catalog.LEDGER] == (2, 50.0, "2024-04-01,2024-07-01", 2, 12.5, 0, False)
     assert report["silver", catalog.CLICKSTREAM][:2] == (0, 0.0)
 
@@ -97,4 +98,5 @@ def test_reloading_twice_replaces_only_the_delivered_months(spark, mart, ledger_
     for _ in range(2):
         loading.reload_ledger(mart, delivered(spark, catalog.LEDGER, resent))
     kept = {"loan_id": "x", "customer_id": "a", "snapshot_date": str(MAY)}
-    assert_same_table(mart.silver(catalog.LEDGER).read(), clean_ledger(delivered(spark, catalog.LEDGER, [kept, *resent])))
+    expected = clean_ledger(delivered(spark, catalog.LEDGER, [kept, *resent]))
+    assert_same_table(mart.silver(catalog.LEDGER).read(), expected)

@@ -1,4 +1,5 @@
 from datetime import date
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ def labels(spark, n_good, n_bad):
 
 
 def small_set(spark, ages):
-    return small_table(spark, [(JUNE, age, number % 2) for number, age in enumerate(ages)], "snapshot_date date, age int, label int")
+    rows = [(JUNE, age, number % 2) for number, age in enumerate(ages)]
+    return small_table(spark, rows, "snapshot_date date, age int, label int")
 
 
 @pytest.mark.parametrize(
@@ -27,16 +29,17 @@ def small_set(spark, ages):
         ((3532, 1374), (343, 155), 0.004671748507219763),
         ((371, 142), (3544, 1395), 0.00015807171137458158),
         ((5, 0), (50, 0), 0.0),
-        ((5, 5), (4, 0), 4.604318466078895),
+        ((5, 5), (4, 0), (0.5 - 1) * log(0.5 / 1) + (0.5 - 0.0001) * log(0.5 / 0.0001)),
     ],
 )
 def test_known_label_stability(spark, reference, current, psi):
-    assert drift.label_drift(labels(spark, *reference), labels(spark, *current)).first().psi == pytest.approx(psi, rel=1e-12)
+    report = drift.label_drift(labels(spark, *reference), labels(spark, *current))
+    assert report.first().psi == pytest.approx(psi, rel=1e-12)
 
 
 def test_the_number_of_bins_is_exact_at_powers_of_two(spark):
-    rows = [(n, "reference", n, 0.0, 1.0) for n in (1, 2, 3, 2**29, 2**29 + 1)]
-    moments = small_table(spark, rows, "n bigint, dataset string, n_values bigint, min_value double, max_value double")
+    rows = [(n, False, n, 0.0, 1.0) for n in (1, 2, 3, 2**29, 2**29 + 1)]
+    moments = small_table(spark, rows, "n int, is_current boolean, n_values bigint, min_value double, max_value double")
     assert [row.n_bins for row in drift.shared_ranges(moments, ["n"]).orderBy("n").collect()] == [1, 2, 3, 30, 31]
 
 
@@ -47,7 +50,8 @@ def test_a_measure_exactly_at_its_limit_passes(spark):
 
 def test_a_changed_or_missing_column_fails_the_stability_suite(spark):
     rows = small_set(spark, [30, 40])
-    verdicts = suites.data_stability(Comparison(rows, rows.withColumn("age", F.col("age").cast("double")).drop("label")))
+    changed = rows.withColumn("age", F.col("age").cast("double")).drop("label")
+    verdicts = suites.data_stability(Comparison(rows, changed))
     assert {(verdict.test, verdict.column_name) for verdict in verdicts if not verdict.passed} == {
         ("column_type", "age"), ("column_type", "label"), ("column_count", "*"),
     }
@@ -69,7 +73,8 @@ def test_suites_without_data_or_with_an_error_do_not_stop_the_others(spark, mart
     assert {row.suite for row in without_scores.collect()} == {
         "data_drift_tests", "target_drift_tests", "data_stability_tests", "performance_tests",
     }
-    assert [row.step for row in mart.report_history("monitoring_steps").where("status = 'failed'").collect()] == ["data_quality_tests"]
+    failed = mart.report_history("monitoring_steps").where("status = 'failed'")
+    assert [row.step for row in failed.collect()] == ["data_quality_tests"]
 
     scores = read_parquet(spark, awkward_folder, "model_scores")
     without_features = monitoring.monitor(mart, JUNE, monitoring.stored_sets(mart, JUNE), scores, "legacy_boost")

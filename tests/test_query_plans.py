@@ -11,8 +11,10 @@ from riskmart import catalog
 from riskmart.cli import QUERIES
 from riskmart.operators import frames
 from riskmart.operators.evaluation import attach_labels
+from riskmart.operators.joins import join_salted
 from riskmart.queries.inputs import silver_rows
-from riskmart.session import shared_folder
+from riskmart.session import shared_folder, tuned
+from tests.support import assert_same_table
 
 
 def plan_of(rows):
@@ -22,9 +24,15 @@ def plan_of(rows):
 
 
 @pytest.fixture
-def eager_skew_handling(spark):
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def eager_skew_handling(spark, no_broadcasts):
     settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
@@ -49,11 +57,21 @@ def test_a_ledger_report_reads_only_its_columns(spark, awkward_folder):
 
 
 def test_the_train_window_reaches_the_scan(spark, awkward_folder):
-    assert "GreaterThanOrEqual(snapshot_date,2023-04-01)" in plan_of(QUERIES["approx_cap_bounds"](spark, awkward_folder))
+    plan = plan_of(QUERIES["approx_cap_bounds"](spark, awkward_folder))
+    assert "GreaterThanOrEqual(snapshot_date,2023-04-01)" in plan
 
 
 @pytest.mark.parametrize(
-    "name", ["preloan_click_features", "rolling_split_summary", "label_definition_grid", "model_evaluation", "column_summaries"]
+    "name",
+    [
+        "preloan_click_features",
+        "point_in_time_click_features",
+        "click_leakage_audit",
+        "rolling_split_summary",
+        "label_definition_grid",
+        "model_evaluation",
+        "column_summaries",
+    ],
 )
 def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward_folder, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(QUERIES[name](spark, awkward_folder)))
@@ -61,13 +79,30 @@ def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward_folde
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, eager_skew_handling):
     month = F.lit("2024-06-01").cast("date").alias("snapshot_date")
-    scores = spark.range(0, 30_000, numPartitions=6).select(F.expr("IF(id % 5 > 0, 0, id) AS customer_id"), month, F.rand(1))
+    mostly_one_customer = F.expr("IF(id % 5 > 0, 0, id) AS customer_id")
+    scores = spark.range(0, 30_000, numPartitions=6).select(mostly_one_customer, month, F.rand(1))
     labelled = spark.range(30_000).select(F.col("id").alias("customer_id"), month, F.lit(1).alias("label"))
     joined = attach_labels(scores, labelled)
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_join_spreads_a_hot_key_evenly_and_keeps_every_pair(spark, no_broadcasts, many_partitions):
+    rows = spark.range(0, 30_000, numPartitions=6).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 1)) AS key")
+    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS found")
+    joined = join_salted(rows, lookup, "key")
+    assert_same_table(joined, rows.join(lookup, "key"))
+    sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
+
+
+def test_a_setting_of_the_deployment_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "9000")
+    assert tuned(session).conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_only_a_summary_of_checked_size_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "SMALL_ROWS", 10)
     large = spark.range(11)

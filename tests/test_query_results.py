@@ -1,10 +1,11 @@
-"""Every query whose result SQL can state is compared with DuckDB, on realistic and on awkward tables."""
+"""Every query whose result SQL can state is compared with DuckDB, on realistic, awkward and empty tables."""
 
 from importlib import import_module
 
 import pytest
 
 from riskmart.cli import QUERIES
+from riskmart.plans.gold import NoValidMonthError
 from tests.support import assert_same_table, data_folder, run_sql
 
 STATED = {
@@ -12,6 +13,7 @@ STATED = {
     for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+NEED_A_VALID_MONTH = ("feature_store", "combined_store", "score_from_extracts")
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -19,6 +21,15 @@ def test_matches_sql_on_awkward_tables(spark, awkward_folder, name):
     assert_same_table(QUERIES[name](spark, awkward_folder), run_sql(STATED[name], awkward_folder))
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_matches_sql_on_empty_tables(spark, empty_folder, name):
+    if name in NEED_A_VALID_MONTH:
+        with pytest.raises(NoValidMonthError):
+            QUERIES[name](spark, empty_folder)
+    else:
+        assert_same_table(QUERIES[name](spark, empty_folder), run_sql(STATED[name], empty_folder))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_matches_sql_on_realistic_tables(spark, name):
     folder = data_folder("sf0.01")

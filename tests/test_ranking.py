@@ -9,31 +9,51 @@ import pytest
 from riskmart.operators import quantiles
 from riskmart.operators.audit import estimate_customers
 from riskmart.operators.frames import small_table
-from riskmart.operators.ranking import random_positions
+from riskmart.operators.ranking import random_positions, running_totals
 from riskmart.operators.splits import split_at_random
 from riskmart.periods import ModelCalendar
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-def test_exact_quantiles(spark):
+@pytest.mark.parametrize("sketch_steps", [3, 40, quantiles.SKETCH_STEPS])
+def test_quantiles_are_exact_however_coarse_the_sketch(spark, monkeypatch, sketch_steps):
+    monkeypatch.setattr(quantiles, "SKETCH_STEPS", sketch_steps)
     draw = np.random.default_rng(0)
     groups = {
-        "spread": draw.lognormal(size=700).tolist(),
+        "spread": draw.lognormal(size=30_000).tolist(),
+        "sorted": np.arange(5000.0).tolist(),
         "hot": [1.0] * 900 + draw.normal(size=100).tolist(),
-        "single": [4.0],
+        "steps": draw.integers(4, size=1000).astype(float).tolist(),
+        "zeros": [0.0, -0.0] * 5 + [1.0],
         None: [2.0, -1.0],
+        **{f"{size} values": draw.normal(size=size).tolist() for size in range(1, 12)},
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("empty", None)]
-    levels = [0.0, 0.005, 0.25, 0.5, 0.99, 1.0]
-    ranked = quantiles.ranked_values(small_table(spark, rows, "name string, value double"), ["name"])
-    found = {name: rest for name, *rest in ranked.groupBy("name").agg(*map(quantiles.quantile, levels)).collect()}
-    assert found.pop("empty") == [None] * len(levels)
-    assert found == {name: pytest.approx(np.quantile(values, levels).tolist()) for name, values in groups.items()}
+    levels = {"least": 0.0, "tail": 0.005, "quartile": 0.25, "median": 0.5, "top": 0.99, "greatest": 1.0}
+    found = quantiles.exact_quantiles(small_table(spark, rows, "name string, value double"), ["name"], levels)
+    assert {name: rest for name, *rest in found.collect()} == {
+        name: pytest.approx(np.quantile(values, list(levels.values())).tolist(), rel=1e-12)
+        for name, values in groups.items()
+    }
+
+
+def test_only_the_values_near_a_quantile_are_ranked(spark):
+    cells = spark.range(0, 200_000, numPartitions=4).selectExpr("0 AS slot", "randn(1) AS value")
+    assert quantiles.ranked_near(cells, ["slot"], [quantiles.position_of(0.5)]).count() < 200_000 * 0.005
+
+
+def test_running_totals_span_ranges_and_keep_a_null_group(spark):
+    sizes = {"long": 500, "single": 1, None: 40}
+    counts = small_table(spark, [(name, n) for name in sizes for n in range(sizes[name])], "name string, n bigint")
+    assert Counter(map(tuple, running_totals(counts, ["name"], "n", ["n"]).collect())) == Counter(
+        (name, n, sum(range(n)), sum(range(size))) for name, size in sizes.items() for n in range(size)
+    )
 
 
 def test_approximate_quantiles_keep_their_rank_error(spark):
-    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("IF(id % 3 = 0, 7D, exp(randn(1))) AS x", "double(NULL) AS empty")
+    ids = spark.range(0, 60_000, numPartitions=6)
+    rows = ids.selectExpr("IF(id % 3 = 0, 7D, exp(randn(1))) AS x", "double(NULL) AS empty")
     values = np.array([row.x for row in rows.collect()])
     estimates = quantiles.approximate_quantiles(rows, ["x", "empty"]).collect()
     assert [(row.feature, row.per_mille) for row in estimates] == [("x", level) for level in quantiles.CAP_PER_MILLES]
@@ -65,11 +85,13 @@ def test_a_random_split_is_stratified_even_if_one_row_has_many_copies(spark):
 
 
 def test_customer_estimates_are_close_and_ignore_repeats(spark):
-    rows = spark.range(90_000).selectExpr("string(id % 50000) AS customer_id", "add_months(DATE '2024-01-01', int(id DIV 45000)) AS snapshot_date")
+    rows = spark.range(90_000).selectExpr(
+        "string(id % 50000) AS customer_id", "add_months(DATE '2024-01-01', int(id DIV 45000)) AS snapshot_date"
+    )
     rows = rows.union(spark.sql("VALUES (NULL, DATE '2023-11-01'), ('', DATE '2023-12-01')"))
 
     def estimates(extract):
-        return [tuple(row)[3:] for row in estimate_customers({"clickstream": extract}).orderBy("snapshot_date").collect()]
+        return [row[3:] for row in estimate_customers({"clickstream": extract}).orderBy("snapshot_date").collect()]
 
     once = estimates(rows)
     assert once[:2] == [(0, 0), (1, 1)]

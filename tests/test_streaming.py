@@ -39,7 +39,7 @@ def test_labels(mart, feed, awkward_folder):
 
 def test_preloan_clicks(spark, mart, feed, awkward_folder):
     ledger = silver_rows(spark, awkward_folder, catalog.LEDGER)
-    feed(lambda clicks: stores.stream_preloan_clicks(mart, clicks, ledger, buckets=2), clickstream=awkward.clickstream())
+    feed(lambda rows: stores.stream_preloan_clicks(mart, rows, ledger, buckets=2), clickstream=awkward.clickstream())
     averages = mart.click_totals.read().selectExpr("customer_id", "n_click_rows AS n_pairs", *catalog.CLICK_MEANS)
     assert_same_table(averages, run_sql(streams_sql.STREAM_PRELOAN_CLICKS, awkward_folder))
 
@@ -50,7 +50,8 @@ def test_applications(mart, feed, awkward_folder):
         customer_attributes=awkward.attributes(),
         customer_financials=awkward.financials(),
     )
-    assert_same_table(mart.applications.read().drop("batch_id"), run_sql(streams_sql.STREAM_APPLICATION_JOIN, awkward_folder))
+    applications = mart.applications.read().drop("batch_id")
+    assert_same_table(applications, run_sql(streams_sql.STREAM_APPLICATION_JOIN, awkward_folder))
 
 
 def test_scores(spark, mart, feed, awkward_folder):

@@ -6,13 +6,16 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from riskmart import catalog
 from riskmart.operators import classifiers, importance, tuning
-from riskmart.operators.preprocessing import Preprocessing
+from riskmart.operators.preprocessing import Preprocessing, Preprocessor
 from riskmart.periods import ModelCalendar
-from riskmart.plans.training import train_models
+from riskmart.plans.training import compare_registered, train_models
 from riskmart.sources.model_bank import ModelBank
 from tests import awkward
 from tests.support import delivered, pairwise_auc
@@ -20,7 +23,9 @@ from tests.support import delivered, pairwise_auc
 CALENDAR = ModelCalendar.at("2024-06-01")
 SMALL_BOOSTED = replace(classifiers.BOOSTED, space={"maxIter": (3,), "maxDepth": (1, 2), "subsamplingRate": (0.8,)})
 SMALL_LOGISTIC = replace(classifiers.LOGISTIC, space={"C": (0.1,)}, folds=2)
-SMALL_FOREST = replace(classifiers.FOREST, space={"numTrees": (20,), "maxDepth": (4,), "featureSubsetStrategy": ("0.5",)})
+SMALL_FOREST = replace(
+    classifiers.FOREST, space={"numTrees": (20,), "maxDepth": (4,), "featureSubsetStrategy": ("0.5",)}
+)
 
 
 @pytest.fixture(scope="module")
@@ -88,15 +93,18 @@ def test_logistic_weights_reach_the_minimum(training):
 def test_training_registers_models_that_reload_and_generalise(mart, book):
     searches = [SMALL_BOOSTED, SMALL_LOGISTIC, SMALL_FOREST]
     entries = train_models(mart, book, CALENDAR.model_date, searches).collect()
-    assert [entry.model_version for entry in entries] == [f"{name}_model_2024_06_01" for name in ("gbt", "logreg", "rf")]
+    versions = [entry.model_version for entry in entries]
+    assert versions == ["gbt_model_2024_06_01", "logreg_model_2024_06_01", "rf_model_2024_06_01"]
     for entry, search in zip(entries, searches):
         assert entry.reloaded_auc_oot == entry.auc_oot > 0.8
         assert entry.n_test == CALENDAR.test.of(book).count() and entry.train_end == date(2024, 1, 1)
         assert json.loads(entry.best_params) in search.candidates()
 
     bank = ModelBank(mart)
-    scores = bank.load(entries[0].model_version).score(CALENDAR.oot.of(book), "label").collect()
-    assert pairwise_auc([row.model_predictions for row in scores], [row.label for row in scores]) == pytest.approx(entries[0].auc_oot)
+    scores = bank.load(versions[0]).score(CALENDAR.oot.of(book), "label").toArrow()
+    assert pairwise_auc(scores["model_predictions"], scores["label"]) == pytest.approx(entries[0].auc_oot)
+    compared = compare_registered(bank, CALENDAR.model_date).where("recommended AND metric = 'auc'")
+    assert [row.oot_value for row in compared.collect()] == [max(entry.auc_oot for entry in entries)]
 
     # Neither later labels nor the layout of the input may change the model, and a rerun replaces it.
     flipped = book.withColumn("label", F.when(CALENDAR.train.covers(), F.col("label")).otherwise(1 - F.col("label")))
@@ -111,13 +119,39 @@ def test_a_search_reports_every_candidate_and_marks_the_best(training):
     assert all(0.7 < row.mean_auc < 1 and row.n_rows == training.n_rows for row in report)
 
 
-@pytest.mark.parametrize("search", [classifiers.WIDE_BOOSTED, classifiers.WIDE_FOREST], ids=lambda search: search.family)
+@pytest.mark.parametrize("search", [classifiers.WIDE_BOOSTED, classifiers.WIDE_FOREST], ids=["boosted", "forest"])
 def test_wide_searches_draw_fifty_different_valid_settings(spark, search):
     candidates = search.candidates()
     assert candidates == search.candidates()
     assert len({json.dumps(settings) for settings in candidates}) == 50
     for settings in candidates[:5]:
-        search.build(settings, 1000)
+        search.family.build(settings, 1000)
+
+
+def test_candidates_cut_from_one_boosted_fit_equal_their_own_fits(training):
+    space = {"maxDepth": (2,), "subsamplingRate": (0.8,), "featureSubsetStrategy": ("0.5",)}
+    shared = replace(SMALL_BOOSTED, space={"maxIter": (4,), **space}, sizes=2)
+    separate = replace(SMALL_BOOSTED, space={"maxIter": (4, 2), **space}, draws=None)
+    assert tuning.cross_validate(training, shared) == tuning.cross_validate(training, separate)
+
+
+def test_a_cut_forest_averages_its_first_trees(training):
+    forest = training.fit(SMALL_FOREST, {"numTrees": 5, "maxDepth": 3})
+    vector = training.rows.first().features
+    expected = np.mean([tree.predictProbability(vector)[1] for tree in forest.trees[:2]])
+    assert forest.first_trees(2).predictProbability(vector)[1] == pytest.approx(expected)
+
+
+def test_a_search_can_rank_by_hard_predictions(training):
+    model = training.fit(SMALL_LOGISTIC, {"C": 0.1})
+    predicted = model.transform(training.rows).select("prediction", "label").toArrow()
+    auc = training.auc(replace(SMALL_LOGISTIC, ranked_by="prediction"), model)
+    assert auc == pytest.approx(pairwise_auc(predicted["prediction"], predicted["label"]))
+
+
+def test_preprocessing_works_as_a_stage_of_a_standard_pipeline(book):
+    fitted = Pipeline(stages=[Preprocessor(), LogisticRegression(regParam=0.1)]).fit(CALENDAR.train.of(book))
+    assert BinaryClassificationEvaluator().evaluate(fitted.transform(CALENDAR.oot.of(book))) > 0.75
 
 
 def test_learning_curve(training):
@@ -125,7 +159,8 @@ def test_learning_curve(training):
     assert [row.train_pct for row in curve] == [50, 100]
     assert [row.mean_rows_used for row in curve] == pytest.approx([training.n_rows / 4, training.n_rows / 2], abs=1)
     assert curve[-1].train_auc > curve[-1].valid_auc > 0.75
-    assert {row.diagnosis for row in curve} == {"overfit" if curve[-1].train_auc - curve[-1].valid_auc > 0.05 else "balanced"}
+    gap = curve[-1].train_auc - curve[-1].valid_auc
+    assert {row.diagnosis for row in curve} == {"overfit" if gap > 0.05 else "balanced"}
 
 
 def test_importances_find_the_input_that_matters(training):
@@ -141,7 +176,8 @@ def test_importances_find_the_input_that_matters(training):
 def test_shuffling_matters_only_for_inputs_that_the_model_uses(book, training):
     stump = training.fit(SMALL_BOOSTED, {"maxIter": 1, "maxDepth": 1})
     test = CALENDAR.test.of(book)
-    found = {row.feature: row for row in importance.permutation_importance(stump, training.preprocessing, test).collect()}
+    shuffled = importance.permutation_importance(stump, training.preprocessing, test)
+    found = {row.feature: row for row in shuffled.collect()}
 
     predicted = stump.transform(training.preprocessing.pipeline().transform(test)).select("prediction", "label")
     predictions, labels = np.array(predicted.collect()).T
