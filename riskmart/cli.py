@@ -52,6 +52,7 @@ OPTIONS = {
     "--scorecards": {"help": "folder with a model_bank.parquet of hand-set models"},
     "--redo": {"action": "store_true", "help": "also score months that are already finished"},
     "--every": {"help": "run a batch at this interval, such as '5 minutes' (default: catch up and stop)"},
+    "--files-per-batch": {"type": int, "help": "most files in one batch (default: all that have arrived)"},
     "--output": {"help": "write the result here as Parquet instead of showing it; the path must be new"},
     "stream": {"choices": ["labels", "clicks", "applications", "scores", "score-drift"]},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -192,12 +193,12 @@ def _catch_up(mart: Mart, given: Arguments) -> DataFrame:
     return monthly.catch_up(mart, _extracts(mart, given), given.first_month, given.last_month, _settings(given))
 
 
-@command("stream", "stream", "--mart", "--data", "--run-date", *_MODEL, *_LABEL, "--every")
+@command("stream", "stream", "--mart", "--data", "--run-date", *_MODEL, *_LABEL, "--every", "--files-per-batch")
 def _stream(mart: Mart, given: Arguments) -> None:
     """Keep a table current as Parquet files arrive."""
 
     def arriving(name: str) -> DataFrame:
-        return read_stream(mart.spark, given.data, name)
+        return read_stream(mart.spark, given.data, name, given.files_per_batch)
 
     match given.stream:
         case "labels":

@@ -35,7 +35,7 @@ def logistic_regression(settings: Settings, n_rows: int) -> Classifier:
     """Minimises ``C`` times the summed log loss plus half the squared weights, the inputs as they are."""
     # Spark averages the loss over the rows, so the same objective needs a penalty that shrinks with them.
     penalty = 1 / (settings["C"] * n_rows)
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=settings.get("tol", 1e-6))
+    return LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=settings.get("tol", 1e-4))
 
 
 @dataclass(frozen=True)

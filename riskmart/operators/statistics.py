@@ -102,7 +102,10 @@ def duplicate_columns(rows: DataFrame, columns: Sequence[str], key: str) -> Data
         .select(key, "a", F.explode("slots").alias("b"))
         .where("a < b")
     )
-    compared = rows.select(key, as_doubles(columns).alias("cells")).join(broadcast_if_small(candidates), key)
+    # Columns that are in no pair are blanked, so the second scan does not read them.
+    paired = {slot for (slot,) in candidates.select(F.explode(F.array("a", "b"))).distinct().collect()}
+    needed = rows.selectExpr(key, *(f"`{c}`" if slot in paired else f"NULL AS `{c}`" for slot, c in enumerate(columns)))
+    compared = needed.select(key, as_doubles(columns).alias("cells")).join(broadcast_if_small(candidates), key)
     verdicts = compared.groupBy(key, "a", "b").agg(F.expr("bool_and(cells[a] <=> cells[b]) AS equal"))
     return verdicts.where("equal").select(
         key, slot_name(columns, "a").alias("feature_a"), slot_name(columns, "b").alias("feature_b")

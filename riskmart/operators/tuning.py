@@ -32,10 +32,11 @@ MOST_ROWS_PER_TASK = 50_000
 FEWEST_TASKS = 8
 # A fit is a chain of short jobs with pauses in between, so it takes many fits to keep a cluster busy.
 FITS_AT_ONCE = 16
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class OneLabelError(ValueError):
-    """The train rows lack good loans or defaults, so no classifier can be fitted."""
+    """The train rows lack good loans or defaults, so no useful classifier can be fitted."""
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,10 @@ class Sample:
     def has_both_labels(self) -> bool:
         return self.n_good > 0 and self.n_bad > 0
 
+    def require_both_labels(self) -> None:
+        if not self.has_both_labels:
+            raise OneLabelError(f"the rows hold {self.n_good} good and {self.n_bad} defaulted loans; both are needed")
+
     def _rows_for(self, search: Search) -> DataFrame:
         return self.rows.coalesce(math.ceil(self.n_rows / search.family.fewest_rows_per_task))
 
@@ -93,7 +98,7 @@ def training_set(train: DataFrame, seed: int = SEED) -> TrainingSet:
     """Fit the preprocessing on the train rows and lay them out for repeated fitting.
 
     Layout and order follow from the rows' content, so seeded fits are repeatable however the
-    input is stored. Raises :class:`OneLabelError` if a label is absent.
+    input is stored.
     """
     inputs = train.where("label IN (0, 1)").selectExpr(*catalog.MODEL_INPUTS, "label")
     (n_good, n_bad), preprocessing, (positioned, n_rows) = together(
@@ -102,12 +107,11 @@ def training_set(train: DataFrame, seed: int = SEED) -> TrainingSet:
         lambda: fit_preprocessing(inputs),
         lambda: random_positions(inputs, seed, strata=["label"]),
     )
-    if not (n_good and n_bad):
-        raise OneLabelError(f"the train rows hold {n_good} good and {n_bad} defaulted loans; both are needed")
-    # Column metadata would be shipped with every task of every pass.
     vectors = preprocessing.pipeline().transform(positioned).select("position", "features", "label")
+    # The inputs' names would be shipped with every task, while known label values save each fit a scan.
+    vectors = vectors.withMetadata("features", {}).withMetadata("label", _TWO_CLASSES)
     tasks = max(FEWEST_TASKS, math.ceil(n_rows / MOST_ROWS_PER_TASK))
-    laid_out = vectors.withMetadata("features", {}).repartition(tasks, "position").sortWithinPartitions("position")
+    laid_out = vectors.repartition(tasks, "position").sortWithinPartitions("position")
     return TrainingSet(materialize(laid_out), n_good, n_bad, preprocessing)
 
 
@@ -155,6 +159,7 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 def tune(training: TrainingSet, search: Search) -> tuple[PipelineModel, Trial]:
     """Refit the best candidate on all train rows; the pipeline scores raw feature rows."""
+    training.require_both_labels()
     best = best_trial(cross_validate(training, search))
     return PipelineModel([*training.preprocessing.pipeline().stages, training.fit(search, best.settings)]), best
 
@@ -162,7 +167,7 @@ def tune(training: TrainingSet, search: Search) -> tuple[PipelineModel, Trial]:
 def search_report(training: TrainingSet, search: Search) -> DataFrame:
     """Every candidate's settings as JSON and its cross-validated AUC, marking the best."""
     trials = cross_validate(training, search)
-    best = best_trial(trials)
+    best = best_trial(trials) if any(trial.mean_auc is not None for trial in trials) else None
     rows = [
         (number, json.dumps(trial.settings), training.n_rows, trial.mean_auc, trial.std_auc, trial is best)
         for number, trial in enumerate(trials, 1)

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart import catalog
 from riskmart.functions.flags import active_flags
+from riskmart.operators.frames import small_table
 from riskmart.operators.silver import CLEANERS
 from riskmart.periods import ModelCalendar
 from riskmart.session import tuned
-from riskmart.sources.extracts import read_parquet
+from riskmart.sources.extracts import DELIVERED, read_parquet
 from riskmart.sources.mart import Mart
 from riskmart.sources.model_bank import ModelBank
+from riskmart.sources.storage import Storage
 from riskmart.streaming.files import read_stream
 
 Day = date | str
@@ -32,6 +34,13 @@ def delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(tuned(spark), data_dir, name)
 
 
+def delivered_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`delivered`, for the jobs that take a missing table as one without rows."""
+    if Storage(spark).exists(f"{data_dir}/{name}.parquet"):
+        return delivered(spark, data_dir, name)
+    return small_table(spark, [], DELIVERED[name])
+
+
 def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`delivered`, as a stream."""
     return read_stream(tuned(spark), data_dir, name)

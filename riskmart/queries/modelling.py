@@ -86,10 +86,7 @@ def model_training_run(spark: SparkSession, data_dir: str, model_date: Day = RUN
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
     """The weights of a converged logistic model; none if the train rows lack a label."""
-    try:
-        weights = importance.logistic_weights(_training_set(spark, data_dir, model_date))
-    except tuning.OneLabelError:
-        weights = {}
+    weights = importance.logistic_weights(_training_set(spark, data_dir, model_date))
     return small_table(spark, weights.items(), "feature string, weight double")
 
 
@@ -128,10 +125,8 @@ def importance_by_group(spark: SparkSession, data_dir: str, model_date: Day = RU
 
 def permutation_importance(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
     """The test accuracy that a random forest loses when each input is shuffled."""
-    train = _training_set(spark, data_dir, model_date)
-    forest = train.fit(classifiers.FOREST, importance.PLAIN_FOREST)
     test = ModelCalendar.at(model_date).test.of(archive(spark, data_dir))
-    return importance.permutation_importance(forest, train.preprocessing, test)
+    return importance.forest_permutation_importance(_training_set(spark, data_dir, model_date), test)
 
 
 def monthly_model_run(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Drift reports and test suites that compare a run date's month with its training window."""
+"""Drift reports and test suites that compare a run date's month with its training window.
+
+Monitoring must not fail for the very gaps that it watches for, so a missing table counts as empty.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +12,13 @@ from riskmart.operators import drift, suites
 from riskmart.operators.comparison import Comparison
 from riskmart.periods import ModelCalendar, as_date, month_range
 from riskmart.plans import monitoring
-from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, MONITORED_MODEL, RUN_DATE, Day, archive, delivered
+from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, MONITORED_MODEL, RUN_DATE, Day, delivered_or_empty
 from riskmart.session import together
 from riskmart.sources.mart import Mart
 
 
 def _feature_sets(spark: SparkSession, data_dir: str, run_date: Day) -> tuple[DataFrame, DataFrame]:
-    calendar, rows = ModelCalendar.at(run_date), archive(spark, data_dir)
+    calendar, rows = ModelCalendar.at(run_date), delivered_or_empty(spark, data_dir, "feature_archive")
     return calendar.train.of(rows), calendar.current.of(rows)
 
 
@@ -24,7 +27,7 @@ def _comparison(spark: SparkSession, data_dir: str, run_date: Day) -> Comparison
 
 
 def _score_sets(spark: SparkSession, data_dir: str, run_date: Day) -> tuple[DataFrame, DataFrame]:
-    return monitoring.score_sets(delivered(spark, data_dir, "model_scores"), as_date(run_date))
+    return monitoring.score_sets(delivered_or_empty(spark, data_dir, "model_scores"), as_date(run_date))
 
 
 def _drift_of_model(spark: SparkSession, data_dir: str, run_date: Day, model_name: str) -> DataFrame:
@@ -42,7 +45,8 @@ def rolling_drift_history(
     spark: SparkSession, data_dir: str, first_run: Day = FIRST_RUN, last_run: Day = LAST_RUN
 ) -> DataFrame:
     """Every column's stored drift over a series of monthly runs."""
-    return monitoring.track_drift(Mart.scratch(spark), archive(spark, data_dir), month_range(first_run, last_run))
+    rows = delivered_or_empty(spark, data_dir, "feature_archive")
+    return monitoring.track_drift(Mart.scratch(spark), rows, month_range(first_run, last_run))
 
 
 def column_summaries(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
@@ -123,5 +127,5 @@ def monitoring_run(
     spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = MONITORED_MODEL
 ) -> DataFrame:
     """Store all reports and test results of a month; passed and failed tests per suite."""
-    sets, scores = _comparison(spark, data_dir, run_date), delivered(spark, data_dir, "model_scores")
+    sets, scores = _comparison(spark, data_dir, run_date), delivered_or_empty(spark, data_dir, "model_scores")
     return monitoring.monitor(Mart.scratch(spark), run_date, sets, scores, model_name)

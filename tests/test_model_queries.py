@@ -73,7 +73,9 @@ def test_the_monthly_run_ranks_the_current_month(spark, folder, combined):
 
 def test_every_caught_up_run_has_its_own_windows_and_a_sound_model(spark, folder, combined):
     runs = table_of(modelling.monthly_catchup_runs, spark, folder)
-    assert len(runs) == 10 and (runs.auc_oot > 0.7).all()
+    # The out-of-time months of the last runs have no labels yet.
+    assert len(runs) == 10 and runs.auc_oot.isna().equals(runs.n_oot == 0)
+    assert (runs.auc_oot.dropna() > 0.7).all()
     dates = combined.snapshot_date.dt
     for run in runs.itertuples():
         age = (run.run_date.year - dates.year) * 12 + run.run_date.month - dates.month

@@ -8,6 +8,7 @@ from riskmart.operators import drift, suites
 from riskmart.operators.comparison import Comparison
 from riskmart.operators.frames import small_table
 from riskmart.plans import monitoring
+from riskmart.queries.monitoring import monitoring_run
 from riskmart.sources.extracts import read_parquet
 from tests.support import delivered
 
@@ -63,6 +64,10 @@ def test_missing_sets_skip_the_drift_check(mart):
     assert {row.n_rows for row in mart.report_history("dataset_summary").collect()} == {0}
 
 
+def test_missing_tables_count_as_empty(spark, tmp_path):
+    assert monitoring_run(spark, str(tmp_path)).isEmpty()
+
+
 def test_suites_without_data_or_with_an_error_do_not_stop_the_others(spark, mart, awkward_folder, monkeypatch):
     def broken(*_):
         raise RuntimeError("made to fail")

@@ -65,9 +65,21 @@ def test_folds_are_even_in_size_and_default_rate(training):
         assert abs(sample.n_rows - training.n_rows / 3) < 1 and abs(sample.n_bad - training.n_bad / 3) < 1
 
 
-def test_train_rows_with_one_label_are_an_error(book):
+def test_train_rows_with_one_label_are_an_error(mart, book):
     with pytest.raises(tuning.OneLabelError):
-        tuning.training_set(book.where("label = 0"))
+        train_models(mart, book.where("label = 0"), CALENDAR.model_date)
+    assert not ModelBank(mart).registry.exists()
+
+
+def test_studies_of_train_rows_with_one_label_find_nothing(book):
+    only_good, test = tuning.training_set(CALENDAR.train.of(book).where("label = 0")), CALENDAR.test.of(book)
+    with pytest.raises(tuning.OneLabelError):
+        tuning.tune(only_good, SMALL_LOGISTIC)
+    assert importance.logistic_weights(only_good) == {}
+    assert [row.importance for row in importance.compare_importances(only_good).collect()] == [0] * 160
+    assert tuning.search_report(only_good, SMALL_LOGISTIC).select("mean_auc", "best").collect() == [(None, False)]
+    shuffled = importance.forest_permutation_importance(only_good, test).select("baseline_accuracy", "importance")
+    assert shuffled.distinct().collect() == [(pytest.approx(test.where("label = 0").count() / test.count()), 0)]
 
 
 def test_logistic_weights_reach_the_minimum(training):
@@ -101,6 +113,7 @@ def test_training_registers_models_that_reload_and_generalise(mart, book):
         assert json.loads(entry.best_params) in search.candidates()
 
     bank = ModelBank(mart)
+    assert bank.load(versions[1]).settings == {"C": 0.1}
     scores = bank.load(versions[0]).score(CALENDAR.oot.of(book), "label").toArrow()
     assert pairwise_auc(scores["model_predictions"], scores["label"]) == pytest.approx(entries[0].auc_oot)
     compared = compare_registered(bank, CALENDAR.model_date).where("recommended AND metric = 'auc'")
