@@ -65,6 +65,8 @@ _MODEL = ("--model", "--scorecards")
 
 
 class Command(NamedTuple):
+    """A subcommand and the names of the options that it takes."""
+
     run: Callable[[Mart, Arguments], DataFrame | None]
     options: Sequence[str]
 

@@ -22,10 +22,12 @@ MOST_LEAVES = 20_000
 
 
 def boosted_trees(settings: Settings, n_rows: int) -> Classifier:
+    """Gradient-boosted trees with logistic loss."""
     return BoostedTrees(lossType="logistic", seed=SEED, **settings)
 
 
 def random_forest(settings: Settings, n_rows: int) -> Classifier:
+    """A random forest whose trees have at most ``MOST_LEAVES`` leaves."""
     # Without cached node ids, Spark sends the whole forest grown so far to the executors at every level.
     forest = Forest(minWeightFractionPerNode=1 / MOST_LEAVES, cacheNodeIds=True, seed=SEED)
     return forest.setParams(**settings)
@@ -116,6 +118,8 @@ BOOSTED = Search(
         "stepSize": (0.1, 0.2),
         "subsamplingRate": (0.8,),
         "featureSubsetStrategy": ("0.8",),
+        # Spark's boosting has no penalty on leaf values, so single rows must not get leaves of their own.
+        "minInstancesPerNode": (5,),
     },
     folds=2,
     draws=2,

@@ -25,22 +25,30 @@ class _Ensemble:
 
 
 class BoostedTreesModel(_Ensemble, GBTClassificationModel):
+    """A fitted :class:`BoostedTrees`."""
+
     def first_trees(self, count: int) -> BoostedTreesModel:
-        """The model as it was after ``count`` rounds of boosting."""
+        """The model as it was when boosting had added ``count`` trees."""
         return self._of_first_trees(count, self._java_obj.treeWeights()[:count])
 
 
 class ForestModel(_Ensemble, RandomForestClassificationModel):
+    """A fitted :class:`Forest`."""
+
     def first_trees(self, count: int) -> ForestModel:
         """A forest of ``count`` trees; they were grown independently of the others."""
         return self._of_first_trees(count, self.numFeatures, self.numClasses)
 
 
 class BoostedTrees(GBTClassifier):
+    """Spark's gradient-boosted trees, with a model that can be cut."""
+
     def _create_model(self, java_model) -> BoostedTreesModel:
         return BoostedTreesModel(java_model)
 
 
 class Forest(RandomForestClassifier):
+    """Spark's random forest, with a model that can be cut."""
+
     def _create_model(self, java_model) -> ForestModel:
         return ForestModel(java_model)

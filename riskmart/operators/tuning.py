@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean, pstdev
@@ -30,8 +30,6 @@ from riskmart.session import materialize, side_by_side, together
 # A task of a fit holds at most this many rows. Small sets are still cut into a few tasks.
 MOST_ROWS_PER_TASK = 50_000
 FEWEST_TASKS = 8
-# A fit is a chain of short jobs with pauses in between, so it takes many fits to keep a cluster busy.
-FITS_AT_ONCE = 16
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -59,18 +57,28 @@ class Sample:
         if not self.has_both_labels:
             raise OneLabelError(f"the rows hold {self.n_good} good and {self.n_bad} defaulted loans; both are needed")
 
-    def _rows_for(self, search: Search) -> DataFrame:
-        return self.rows.coalesce(math.ceil(self.n_rows / search.family.fewest_rows_per_task))
+    def _tasks(self, search: Search) -> int:
+        return max(1, math.ceil(self.n_rows / search.family.fewest_rows_per_task))
+
+    def fits_at_once(self, search: Search) -> int:
+        """How many fits to run side by side.
+
+        A small fit is a chain of short jobs, and it takes many to keep the cluster busy. A large
+        one fills the cluster alone, and each further one would cache its own copy of the rows.
+        """
+        slots = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(16, max(2, 4 * slots // self._tasks(search)))
 
     def fit(self, search: Search, settings: Settings) -> ClassificationModel:
-        return search.family.build(settings, self.n_rows).fit(self._rows_for(search))
+        """A classifier of the search's family, fitted on these rows."""
+        return search.family.build(settings, self.n_rows).fit(self.rows.coalesce(self._tasks(search)))
 
     def auc(self, search: Search, model: ClassificationModel) -> float | None:
         """The model's exact AUC on these rows; ``None`` without both labels."""
         if not self.has_both_labels:
             return None
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=search.ranked_by, numBins=0)
-        return evaluator.evaluate(model.transform(self._rows_for(search)))
+        return evaluator.evaluate(model.transform(self.rows.coalesce(self._tasks(search))))
 
 
 @dataclass(frozen=True)
@@ -94,17 +102,18 @@ class TrainingSet(Sample):
         return self.every(folds, set(range(folds)) - {fold}), self.every(folds, [fold])
 
 
-def training_set(train: DataFrame, seed: int = SEED) -> TrainingSet:
+def training_set(train: DataFrame, groups: Mapping[str, str] = catalog.GROUP_OF, seed: int = SEED) -> TrainingSet:
     """Fit the preprocessing on the train rows and lay them out for repeated fitting.
 
-    Layout and order follow from the rows' content, so seeded fits are repeatable however the
-    input is stored.
+    ``groups`` names the numeric inputs with their treatment. Layout and order follow from the rows'
+    content, so seeded fits are repeatable however the input is stored.
     """
-    inputs = train.where("label IN (0, 1)").selectExpr(*catalog.MODEL_INPUTS, "label")
+    treated = [name for name in catalog.NUMERIC if name in groups]
+    inputs = train.where("label IN (0, 1)").selectExpr(*treated, *catalog.KEPT_FLAGS, "label")
     (n_good, n_bad), preprocessing, (positioned, n_rows) = together(
         train.sparkSession,
         inputs.selectExpr("count_if(label = 0)", "count_if(label = 1)").first,
-        lambda: fit_preprocessing(inputs),
+        lambda: fit_preprocessing(inputs, groups),
         lambda: random_positions(inputs, seed, strata=["label"]),
     )
     vectors = preprocessing.pipeline().transform(positioned).select("position", "features", "label")
@@ -142,8 +151,9 @@ def cross_validate(training: TrainingSet, search: Search) -> list[Trial]:
 
     # The longest fits start first, so that none is left running alone at the end.
     fits = sorted(product(range(len(drawn)), usable), key=lambda fit: -search.family.n_trees(drawn[fit[0]]))
+    measured = side_by_side(training.rows.sparkSession, held_out_aucs, fits, training.fits_at_once(search))
     aucs_of_candidate = defaultdict(list)
-    for (draw, _), aucs in zip(fits, side_by_side(training.rows.sparkSession, held_out_aucs, fits, FITS_AT_ONCE)):
+    for (draw, _), aucs in zip(fits, measured):
         for candidate, auc in enumerate(aucs, draw * search.sizes):
             aucs_of_candidate[candidate].append(auc)
     return [
@@ -193,7 +203,7 @@ def learning_curve(
 
     spark = training.rows.sparkSession
     fits = list(product(range(1, steps + 1), range(folds)))
-    measured = dict(zip(fits, side_by_side(spark, measure, fits, FITS_AT_ONCE)))
+    measured = dict(zip(fits, side_by_side(spark, measure, fits, training.fits_at_once(search))))
     curve = []
     for step in range(1, steps + 1):
         sizes, on_used, on_held = zip(*(measured[step, fold] for fold in range(folds)))

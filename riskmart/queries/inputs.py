@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart import catalog
 from riskmart.functions.flags import active_flags
 from riskmart.operators.frames import small_table
-from riskmart.operators.silver import CLEANERS
+from riskmart.operators.silver import CLEANERS, clean_extracts
 from riskmart.periods import ModelCalendar
 from riskmart.session import tuned
 from riskmart.sources.extracts import DELIVERED, read_parquet
@@ -19,6 +20,8 @@ from riskmart.sources.model_bank import ModelBank
 from riskmart.sources.storage import Storage
 from riskmart.streaming.files import read_stream
 
+log = logging.getLogger(__name__)
+
 Day = date | str
 
 RUN_DATE = date(2024, 6, 1)
@@ -38,6 +41,7 @@ def delivered_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFra
     """Like :func:`delivered`, for the jobs that take a missing table as one without rows."""
     if Storage(spark).exists(f"{data_dir}/{name}.parquet"):
         return delivered(spark, data_dir, name)
+    log.warning("%s holds no table %s; it counts as empty", data_dir, name)
     return small_table(spark, [], DELIVERED[name])
 
 
@@ -57,7 +61,8 @@ def silver_rows(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {dataset: silver_rows(spark, data_dir, dataset) for dataset in catalog.EXTRACTS}
+    """All four extracts, cleaned as they are read."""
+    return clean_extracts(extracts(spark, data_dir))
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +71,7 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, data_dir: str, model_date: Day) -> DataFrame:
+    """The archive's rows in the train window of a model date."""
     return ModelCalendar.at(model_date).train.of(archive(spark, data_dir))
 
 

@@ -23,6 +23,7 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def day(text: str) -> str:
+    """Text as a date, null unless written ``yyyy-MM-dd``."""
     return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({text} AS DATE) END"
 
 
@@ -33,14 +34,17 @@ def _number(text: str, kind: str) -> str:
 
 
 def whole(text: str) -> str:
+    """Text as an int, null if unreadable."""
     return f"try_cast(trunc({_number(text, 'DOUBLE')}) AS INTEGER)"
 
 
 def real(text: str) -> str:
+    """Text as a 32-bit float, null if unreadable."""
     return _number(text, "FLOAT")
 
 
 def flag(condition: str) -> str:
+    """1 where the condition holds, else 0."""
     return f"CASE WHEN {condition} THEN 1 ELSE 0 END"
 
 
@@ -59,16 +63,19 @@ def cells(table: str, columns: Iterable[str], keep: str = "") -> str:
 
 
 def active_flags(flags: Iterable[str]) -> str:
+    """The sorted names of the flags that are 1."""
     names = each("CASE WHEN @ = 1 THEN '@' END", sorted(flags))
     return f"concat_ws(',', {names}) AS active_flags"
 
 
 def psi_term(p: str, q: str) -> str:
+    """One bin's part of the population stability index, from its two shares."""
     p, q = (f"CASE WHEN {share} = 0 THEN 0.0001 ELSE {share} END" for share in (p, q))
     return f"(({p}) - ({q})) * ln(({p}) / ({q}))"
 
 
 def ledger_of(table: str, name: str) -> str:
+    """A raw ledger ``table`` typed and with days past due, as the expression ``name``."""
     amounts = each(f"coalesce({real('@')}, 0) AS @", ("loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"))
     return f"""{name} AS (
         SELECT *, CASE WHEN overdue_amt > 0 THEN (snapshot_date - first_missed_date)::INTEGER ELSE 0 END AS dpd

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ def read_csv(spark: SparkSession, folder: str, name: str, multi_line: bool = Tru
     return reader.csv(f"{folder}/{name}.csv")
 
 
-READERS = {"parquet": read_parquet, "csv": read_csv}
+READERS = {"parquet": read_parquet, "csv": read_csv, "single-line-csv": partial(read_csv, multi_line=False)}
 
 
 def read_extracts(
