@@ -11,7 +11,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.operators.frames import small_table
+from riskmart.operators.frames import pin, small_table
 from riskmart.operators.loan_types import with_loan_columns
 from riskmart.session import scratch_folder, side_by_side
 from riskmart.sources.schemas import CUSTOMER_MONTH, all_of, schema_of
@@ -30,7 +30,7 @@ def write_loan_columns(financials: DataFrame, path: str) -> None:
     staged.overwrite(lists)
     lists = staged.read()
 
-    names = lists.select("snapshot_date", F.explode_outer("loan_columns").alias("name")).distinct()
+    names = pin(lists.select("snapshot_date", F.explode_outer("loan_columns").alias("name")).distinct())
     if names.select("name").distinct().count() > MOST_COLUMNS:
         raise ValueError(f"the credit files name more than {MOST_COLUMNS} loan types, too many for one column each")
     months_by_columns = defaultdict(list)

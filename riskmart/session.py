@@ -21,6 +21,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fitting trees shuffles JVM objects, and allocates a whole block for each of its many small broadcasts.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
+    "spark.broadcast.blockSize": "1m",
     # Recording a call site for every column expression slows the planning of wide tables severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
