@@ -50,6 +50,16 @@ def test_csv_with_windows_line_ends(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), catalog.ATTRIBUTES).first() == ("a", None, "30", None, "Writer", "2024-06-01")
 
 
+def test_a_csv_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f"c{number},,30,,Writer,2024-06-01\n" for number in range(1000)]
+    header = "customer_id,name,age,ssn,occupation,snapshot_date\n"
+    (tmp_path / "customer_attributes.csv").write_text(header + "".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    (rows,) = read_extracts(session, str(tmp_path), "single-line-csv", [catalog.ATTRIBUTES]).values()
+    assert rows.rdd.getNumPartitions() > 1 and rows.distinct().count() == len(lines)
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "customer_attributes.csv").write_text("name,customer_id,age,ssn,occupation,snapshot_date\nx,a,,,,\n")
     with pytest.raises(Exception, match="header"):
