@@ -37,10 +37,15 @@ class Storage:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str = "") -> None:
+    def write_bytes(self, path: str, content: bytes) -> str:
+        """Write a small file and return its full address."""
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+        return system.makeQualified(location).toUri().toString()
+
+    def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
