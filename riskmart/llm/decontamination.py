@@ -15,13 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.expressions import fields, find_all, indexes, let, or_empty, record, total
+from riskmart.llm.expressions import any_of, fields, find_all, indexes, let, none_of, or_empty, record, total
 from riskmart.llm.frames import document_key, pack, unpack, with_findings
 from riskmart.operators.frames import stack
 from riskmart.session import materialize
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_WORD = f"{none_of(_SEPARATORS)}+"
 _ENTRY_BYTES = 64
 
 
@@ -142,7 +142,7 @@ def _cut(text: Column, spans: Column) -> Column:
         kept = F.zip_with(firsts, ends, lambda first, end: F.slice(pieces, first + 1, end - first))
         return F.concat_ws("", F.flatten(kept))
 
-    return let(find_all(text, f"{_WORD}|[{_SEPARATORS}]+"), keep)
+    return let(find_all(text, f"{_WORD}|{any_of(_SEPARATORS)}+"), keep)
 
 
 def decontaminate(

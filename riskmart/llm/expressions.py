@@ -7,7 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+
+def any_of(characters: str) -> str:
+    """A pattern for one of some ASCII characters. Listed singly they are one table lookup; ranges are much slower."""
+    return "[" + "".join(each if each.isalnum() else rf"\x{ord(each):02X}" for each in characters) + "]"
+
+
+def none_of(characters: str) -> str:
+    """A pattern for any character that :func:`any_of` does not match."""
+    return "[^" + any_of(characters)[1:]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -9,17 +9,20 @@ shuffles one row per bucket and task, and scoring shuffles nothing.
 from __future__ import annotations
 
 import math
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.expressions import WORD, constant_array, fields, find_all, indexes, let, or_empty, record
+from riskmart.llm.expressions import any_of, constant_array, fields, find_all, indexes, let, none_of, or_empty, record
 from riskmart.llm.frames import pack, unpack
 
 # A token is a run of ASCII punctuation, or a run of anything else but white space. Case is kept: shouting is a signal.
-_TOKEN = r"[^\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+|\p{Punct}+"
-_SYMBOL = r"[#*$%&|<>]"
+_TOKEN = f"{none_of(string.whitespace + string.punctuation)}+|{any_of(string.punctuation)}+"
+_WORD = f"{none_of(string.whitespace)}+"
+_SYMBOL = any_of("#*$%&|<>")
 _REPEAT_WINDOW = 5
 # Log ratios are whole numbers of this fraction of a nat, so a document's sum is exact on every machine.
 _UNITS_PER_NAT = 10_000
@@ -47,12 +50,11 @@ class NgramRatios:
 def ngram_buckets(text: Column, buckets: int) -> Column:
     """The hash bucket of each token of a text, then that of each pair of neighbouring tokens."""
 
-    def hashed(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets))
-        bigrams = F.transform(indexes(F.size(tokens) - 1), lambda i: F.pmod(F.hash(tokens[i], tokens[i + 1]), buckets))
-        return F.concat(unigrams, bigrams)
+    def with_pairs(hashes: Column) -> Column:
+        return F.concat(hashes, F.transform(indexes(F.size(hashes) - 1), lambda i: F.hash(hashes[i], hashes[i + 1])))
 
-    return let(find_all(text, _TOKEN), hashed)
+    unigrams = F.transform(find_all(text, _TOKEN), lambda token: F.hash(token))
+    return F.transform(let(unigrams, with_pairs), lambda value: F.pmod(value, buckets))
 
 
 def trusted_sample(
@@ -92,24 +94,35 @@ def _n_repeated(items: Column) -> Column:
     return let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. Entries must sort by their key first."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: key(entry).isin(*(key(F.get(ordered, i + by)) for by in (-1, 1))))
+
+    return let(F.sort_array(entries), beside_a_twin)
+
+
 def _n_repeat_words(words: Column) -> Column:
-    """The words inside windows that occur twice or more. Only texts in which a window's hash repeats are sorted."""
-    starts = indexes(F.size(words) - (_REPEAT_WINDOW - 1))
+    """The words inside windows that occur twice or more. Only windows with equal hashes have their words compared."""
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, _REPEAT_WINDOW)
+    def window_hashes(hashes: Column) -> Column:
+        starts = indexes(F.size(hashes) - (_REPEAT_WINDOW - 1))
+        return F.transform(starts, lambda start: F.hash(*(hashes[start + i] for i in range(_REPEAT_WINDOW))))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return record(window=F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " "), start=start)
 
-        twins = F.filter(ordered, has_twin)["start"]
-        positions = F.transform(twins, lambda start: F.sequence(start, start + (_REPEAT_WINDOW - 1)))
+    def covered(hashes: Column) -> Column:
+        hash_and_start = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
+        suspects = F.transform(_twins(hash_and_start, lambda entry: F.shiftright(entry, 32)), spelled_out)
+        starts = _twins(suspects, lambda entry: entry["window"])["start"]
+        positions = F.transform(starts, lambda start: F.sequence(start, start + (_REPEAT_WINDOW - 1)))
         return F.size(F.array_distinct(F.flatten(positions)))
 
-    suspect = _n_repeated(F.transform(starts, lambda start: F.xxhash64(window(start)))) > 0
-    windows = F.transform(starts, lambda start: record(window=F.array_join(window(start), " "), start=start))
-    return F.when(suspect, let(F.sort_array(windows), covered)).otherwise(0)
+    hashed = let(F.transform(words, lambda word: F.hash(word)), window_hashes)
+    return let(hashed, lambda hashes: F.when(_n_repeated(hashes) > 0, covered(hashes)).otherwise(0))
 
 
 def base_counts(text: Column) -> Column:
@@ -124,12 +137,12 @@ def base_counts(text: Column) -> Column:
             F.size(words),
             F.length(F.concat_ws("", words)),
             F.regexp_count(text, F.lit(_SYMBOL)),
-            _n_repeated(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))),
+            _n_repeated(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))),
             _n_repeat_words(words),
         )
         return record(**{name: value.cast("long") for name, value in zip(BASE_COUNTS, counts, strict=True)})
 
-    return let(find_all(text, WORD), count)
+    return let(find_all(text, _WORD), count)
 
 
 def judge_quality(

@@ -8,6 +8,7 @@ small histogram; the scan itself shuffles nothing.
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Mapping
 from itertools import chain
@@ -15,7 +16,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.expressions import fields, find_all, let, located_matches, or_empty, record
+from riskmart.llm.expressions import any_of, fields, find_all, let, located_matches, or_empty, record
 from riskmart.llm.frames import pack, unpack
 from riskmart.llm.randomness import battery
 
@@ -23,8 +24,8 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _MIN_ASSIGNED = 6
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
-_HEX = r"[0-9a-f]{24,}"
-_CANDIDATE = r"[\w+/-]{16,}"
+_HEX = any_of(string.digits + "abcdef") + "{24,}"
+_CANDIDATE = any_of(string.ascii_letters + string.digits + "+/-_") + "{16,}"
 
 # A candidate that could carry fewer bits, or that fails the battery at this level, is never a finding.
 _MIN_BITS = 64
@@ -77,8 +78,9 @@ def _spans(text: Column, thresholds: Mapping[str, int]) -> Column:
     def named(span: Column) -> Column:
         return record(kind=F.lit(list(KINDS))[span["rank"]], start=span["start"], end=span["end"])
 
+    may_assign = text.contains("=") | text.contains(":")
     by_kind = (
-        F.filter(located_matches(text, _ASSIGNMENT), assigns_enough),
+        F.filter(located_matches(F.when(may_assign, text).otherwise(""), _ASSIGNMENT), assigns_enough),
         located_matches(text, _ACCESS_KEY),
         located_matches(text, _HEX),
         F.filter(located_matches(text, _CANDIDATE), discovered),
