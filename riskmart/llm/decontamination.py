@@ -102,7 +102,7 @@ def _marked(documents: DataFrame, windows: DataFrame, block_bytes: int, id_colum
     # One scan ends before the next begins, so executors hold one block at a time.
     hits = scans[0] if blocks == 1 else _merged(stack(map(materialize, scans)))
     findings = hits.select("key", _runs(F.col("covered")).alias("spans"), "items")
-    counted = packed.select("row", "key", F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long").alias("n_words"))
+    counted = packed.withColumn("n_words", F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long"))
     return with_findings(counted, findings, 32 * F.size("spans") + item_bytes)
 
 
@@ -160,7 +160,7 @@ def decontaminate(
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
     marked = _marked(documents, windows, block_bytes, id_column, text_column)
-    text, spans = F.col("row")[text_column], F.col("spans")
+    text, spans = F.col("text"), F.col("spans")
     if remove == "documents":
         return unpack(marked.where(spans.isNull()))
     return unpack(marked, **{text_column: F.when(spans.isNull(), text).otherwise(_cut(text, spans))})

@@ -12,18 +12,24 @@ from riskmart.session import materialize
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 8 << 20
 _FINDING_BYTES = 64
+_PUT_AWAY = "input_"
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
-    """The working columns beside ``row``, a struct of all input columns, in which no name can clash."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
+    """The working columns, beside the input columns under names with which none of them can clash."""
+    inputs = (_quoted(name).alias(_PUT_AWAY + name) for name in rows.columns)
+    return rows.select(*inputs, *(value.alias(name) for name, value in working.items()))
 
 
 def unpack(packed: DataFrame, *names: str, **added: Column) -> DataFrame:
     """The columns put away by :func:`pack`, then the results. A result replaces an input column of its name."""
-    results = {name.lower(): value.alias(name) for name, value in ({n: F.col(n) for n in names} | added).items()}
-    inputs = [results.pop(name.lower(), F.col("row")[name].alias(name)) for name in packed.schema["row"].dataType.names]
-    return packed.select(*inputs, *results.values())
+    inputs = [(name.removeprefix(_PUT_AWAY), _quoted(name)) for name in packed.columns if name.startswith(_PUT_AWAY)]
+    columns = [*inputs, *((name, F.col(name)) for name in names), *added.items()]
+    return packed.select(*{name.lower(): value.alias(name) for name, value in columns}.values())
 
 
 def document_key(id_column: str, text_column: str) -> Column:

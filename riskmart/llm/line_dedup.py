@@ -79,7 +79,7 @@ def remove_boilerplate(
     lines, cut = F.split("text", "\n"), F.col("cut")
     cleaned = F.when(cut.isNull(), F.col("text")).otherwise(let(lines, lambda bound: _without(bound, cut)))
     return unpack(
-        with_findings(packed.drop("text"), cuts, 4 * F.size(cut)).withColumn("text", F.col("row")[text_column]),
+        with_findings(packed, cuts, 4 * F.size(cut)),
         **{text_column: cleaned},
         n_lines=F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         n_lines_removed=F.coalesce(F.array_size(cut), F.lit(0)).cast("long"),

@@ -97,4 +97,4 @@ def find_secrets(documents: DataFrame, thresholds: Mapping[str, int], text_colum
     A null or empty text has none, and every row is scanned whole and on its own.
     """
     packed = pack(documents, text=or_empty(text_column))
-    return unpack(packed.select("row", fields(record(secrets=_spans(F.col("text"), thresholds)))), "secrets")
+    return unpack(packed.select("*", fields(record(secrets=_spans(F.col("text"), thresholds)))), "secrets")

@@ -80,7 +80,7 @@ def filter_urls(
     reputation = materialize(host_reputation(labelled.union(unlabelled), confidence, suffixes))
 
     packed = pack(pages, id=F.col(id_column), url=F.col(url_column))
-    located = packed.select("row", "id", fields(record(host=host_of("url"), path=path_of("url"))))
+    located = packed.select("*", fields(record(host=host_of("url"), path=path_of("url"))))
     rated = lookup(located, reputation, "host", "pages", spread="id")
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, BLOCK).otherwise(ALLOW)
     return unpack(
