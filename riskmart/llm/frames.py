@@ -48,8 +48,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str
         return rows.join(F.broadcast(table.drop(weight)), key, "left")
     values = [name for name in table.columns if name not in (key, weight)]
     heavy = table.orderBy(F.desc(weight), key).limit(BROADCAST_ROWS).select(key, F.struct(*values).alias("_heavy"))
-    light = table.select(key, F.lit(0).cast("long").alias("_salt"), F.struct(*values).alias("_light"))
-    salt = F.when(F.isnull("_heavy"), 0).otherwise(F.xxhash64(spread))
+    # A constant would not do as the salt of the light keys: Spark would make it a filter, and shuffle by key alone.
+    light = table.select(key, F.xxhash64(key).alias("_salt"), F.struct(*values).alias("_light"))
+    salt = F.when(F.isnull("_heavy"), F.xxhash64(key)).otherwise(F.xxhash64(spread))
     joined = rows.join(F.broadcast(heavy), key, "left").withColumn("_salt", salt).join(light, [key, "_salt"], "left")
     return joined.select(*rows.columns, *(F.coalesce("_heavy", "_light")[name].alias(name) for name in values))
 
