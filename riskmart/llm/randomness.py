@@ -92,7 +92,8 @@ def runs_test(codes: Column) -> Column:
     """The p-value of the number of runs in the lower and the upper half of the alphabet, for codes centred on 0."""
     steps = F.size(codes) - 1
     changes = F.size(F.filter(indexes(steps), lambda i: codes[i] * codes[i + 1] < 0))
-    return _two_sided(F.try_divide(2 * changes - steps, F.sqrt(steps)))
+    with_continuity = F.greatest(F.abs(2 * changes - steps) - 1, F.lit(0))
+    return _two_sided(F.try_divide(with_continuity, F.sqrt(steps)))
 
 
 def serial_test(codes: Column) -> Column:

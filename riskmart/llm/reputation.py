@@ -58,23 +58,23 @@ def beta_lower_bound(a: Column, b: Column, confidence: float) -> Column:
 
 
 def _prior_strength(children: DataFrame, parent: str) -> float:
-    """The a + b of the beta prior under which siblings differ as much as they do, by the method of moments."""
-    n, bad = F.col("n"), F.col("bad")
-    families = (
-        children.where(n > 0)
-        .groupBy(parent)
-        .agg(
-            (F.count("*") - 1).alias("free"),
-            F.sum(n).alias("n"),
-            F.sum(bad).alias("bad"),
-            F.sum(n * n).alias("n_squared"),
-            F.sum(bad * bad / n).alias("bad_squared"),
-        )
+    """The a + b of the beta prior under which siblings differ as much as they do, by Kleinman's weighted moments.
+
+    Weights level off with size, so that one huge sibling does not set the spread of all.
+    """
+    n, rate, weight, rest = F.col("n"), F.col("bad") / F.col("n"), F.col("weight"), F.col("rest")
+    weighted = children.where(n > 0).withColumn("weight", n / (n + _DEFAULT_STRENGTH))
+
+    def around_the_mean(value: Column) -> Column:
+        return F.sum(weight * value) - F.sum(weight * weight * value) / F.sum(weight)
+
+    mean = F.sum(weight * rate) / F.sum(weight)
+    families = weighted.groupBy(parent).agg(
+        (F.sum(weight * rate * rate) - F.sum(weight) * mean * mean).alias("seen"),
+        (mean * (1 - mean) * around_the_mean(1 / n)).alias("by_chance"),
+        (mean * (1 - mean) * around_the_mean(1 - 1 / n)).alias("rest"),
     )
-    variance, free = bad / n * (1 - bad / n), F.col("free")
-    excess = F.col("bad_squared") - bad * bad / n - variance * free
-    possible = variance * (n - F.col("n_squared") / n - free)
-    seen, most = families.where(free > 0).agg(F.sum(excess), F.sum(possible)).first()
+    seen, most = families.agg(F.sum("seen") - F.sum("by_chance"), F.sum(rest)).first()
     if not most or most <= 1e-9:
         return _DEFAULT_STRENGTH
     return min(max(most / seen - 1, _LEAST_STRENGTH), _MOST_STRENGTH) if seen > 0 else _MOST_STRENGTH
