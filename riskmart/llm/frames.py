@@ -40,14 +40,16 @@ def document_key(id_column: str, text_column: str) -> Column:
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str) -> DataFrame:
     """Left-join a materialized ``table`` with one row per key to ``rows``, in which a key may be very frequent.
 
-    The table's ``weight`` column says how many of the rows have the key, and is not returned. The heaviest
-    ``BROADCAST_ROWS`` keys are broadcast, so none of the others holds a noticeable share of the rows. Those are joined
-    by shuffle, in which the rows already served are scattered by their ``spread`` column.
+    The table's ``weight`` column says how many of the rows have the key, and is not returned. A table of up to
+    ``BROADCAST_ROWS`` rows is broadcast. Of a larger one, only the keys that hold more than one in that many rows are,
+    which cannot be more. The others are joined by shuffle, in which the rows already served are scattered by their
+    ``spread`` column.
     """
-    if table.count() <= BROADCAST_ROWS:
+    n_keys, n_rows = table.agg(F.count("*"), F.sum(weight)).first()
+    if n_keys <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table.drop(weight)), key, "left")
     values = [name for name in table.columns if name not in (key, weight)]
-    heavy = table.orderBy(F.desc(weight), key).limit(BROADCAST_ROWS).select(key, F.struct(*values).alias("_heavy"))
+    heavy = table.where(F.col(weight) > n_rows / BROADCAST_ROWS).select(key, F.struct(*values).alias("_heavy"))
     # A constant would not do as the salt of the light keys: Spark would make it a filter, and shuffle by key alone.
     light = table.select(key, F.xxhash64(key).alias("_salt"), F.struct(*values).alias("_light"))
     salt = F.when(F.isnull("_heavy"), F.xxhash64(key)).otherwise(F.xxhash64(spread))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskmart.llm.expressions import any_of, constant_array, fields, find_all, indexes, let, none_of, or_empty, record
 from riskmart.llm.frames import pack, unpack
+from riskmart.session import materialize
 
 # A token is a run of ASCII punctuation, or a run of anything else but white space. Case is kept: shouting is a signal.
 _TOKEN = f"{none_of(string.whitespace + string.punctuation)}+|{any_of(string.punctuation)}+"
@@ -64,7 +65,9 @@ def trusted_sample(
 
     That bound lets the ids be broadcast, so that no text is shuffled to find them.
     """
-    chosen = trusted_ids.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(most)
+    ids, draw = materialize(trusted_ids.select(id_column).distinct()), F.xxhash64(id_column) / 2.0**64 + 0.5
+    # Only ids that have a chance are ranked, which one task does.
+    chosen = ids.where(draw * ids.count() <= 2 * most + 100).orderBy(draw, id_column).limit(most)
     return documents.join(F.broadcast(chosen), id_column, "left_semi")
 
 
