@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from itertools import product
 from typing import Any, Literal
 
-from pyspark.ml.classification import ClassificationModel, Classifier, LogisticRegression
+from pyspark.ml.classification import Classifier, LogisticRegression
 
 from riskmart.operators.ensembles import BoostedTrees, Forest
 
@@ -17,8 +17,23 @@ Settings = Mapping[str, Any]
 SEED = 88
 # The deepest tree that Spark grows; it stands in for "no limit".
 FULL_DEPTH = 30
-# A tree has at most this many leaves, so that a forest stays loadable however many rows it saw.
-MOST_LEAVES = 20_000
+# What reports call each setting.
+SETTING_COLUMNS = {
+    "C": "penalty_c",
+    "maxIter": "n_trees",
+    "numTrees": "n_trees",
+    "maxDepth": "max_depth",
+    "stepSize": "learning_rate",
+    "subsamplingRate": "row_share",
+    "featureSubsetStrategy": "inputs_per_split",
+    "minInstancesPerNode": "min_leaf_rows",
+    "minInfoGain": "min_split_gain",
+}
+
+
+def as_reported(settings: Settings) -> dict[str, Any]:
+    """Settings under the names of their report columns."""
+    return {SETTING_COLUMNS.get(name, name): value for name, value in settings.items()}
 
 
 def boosted_trees(settings: Settings, n_rows: int) -> Classifier:
@@ -27,10 +42,9 @@ def boosted_trees(settings: Settings, n_rows: int) -> Classifier:
 
 
 def random_forest(settings: Settings, n_rows: int) -> Classifier:
-    """A random forest whose trees have at most ``MOST_LEAVES`` leaves."""
+    """A random forest."""
     # Without cached node ids, Spark sends the whole forest grown so far to the executors at every level.
-    forest = Forest(minWeightFractionPerNode=1 / MOST_LEAVES, cacheNodeIds=True, seed=SEED)
-    return forest.setParams(**settings)
+    return Forest(cacheNodeIds=True, seed=SEED, **settings)
 
 
 def logistic_regression(settings: Settings, n_rows: int) -> Classifier:
@@ -44,12 +58,13 @@ def logistic_regression(settings: Settings, n_rows: int) -> Classifier:
 class Family:
     """A kind of classifier.
 
-    ``name`` starts the names of its stored models. ``build`` makes an estimator from settings and
-    the number of rows. Below ``fewest_rows_per_task``, a task of its fit is mostly overhead.
-    ``tree_count`` is the setting that holds the number of trees, if it has any.
+    ``name`` starts the names of its stored models, and ``title`` stands for it in reports. ``build``
+    makes an estimator from settings and the number of rows. Below ``fewest_rows_per_task``, a task of
+    its fit is mostly overhead. ``tree_count`` is the setting that holds the number of trees, if any.
     """
 
     name: str
+    title: str
     build: Callable[[Settings, int], Classifier]
     fewest_rows_per_task: int
     tree_count: str | None = None
@@ -58,17 +73,15 @@ class Family:
         return settings[self.tree_count] if self.tree_count else 0
 
 
-BOOSTED_TREES = Family("gbt", boosted_trees, 12_000, tree_count="maxIter")
-LOGISTIC_REGRESSION = Family("logreg", logistic_regression, 25_000)
-RANDOM_FOREST = Family("rf", random_forest, 2_500, tree_count="numTrees")
+BOOSTED_TREES = Family("gbt", "boosted_trees", boosted_trees, 12_000, tree_count="maxIter")
+LOGISTIC_REGRESSION = Family("logreg", "logistic_regression", logistic_regression, 25_000)
+RANDOM_FOREST = Family("rf", "random_forest", random_forest, 2_500, tree_count="numTrees")
 
 
 @dataclass(frozen=True)
 class Search:
     """A model family with a space of settings, of which ``draws`` (by default all) are fitted on each fold.
 
-    An ensemble contains every smaller one with otherwise equal settings. With ``sizes`` above 1,
-    each draw therefore gives that many candidates, at evenly spaced numbers of trees, for one fit.
     Candidates are compared by the AUC of their ``probability``, or of their 0/1 ``prediction``.
     """
 
@@ -76,35 +89,13 @@ class Search:
     space: Mapping[str, Sequence]
     folds: int
     draws: int | None = None
-    sizes: int = 1
     seed: int = 42
     ranked_by: Literal["probability", "prediction"] = "probability"
 
-    def drawn(self) -> list[Settings]:
-        """The settings that are fitted."""
-        grid = [dict(zip(self.space, values)) for values in product(*self.space.values())]
-        if self.draws is None:
-            return grid
-        distinct = {}
-        for settings in random.Random(self.seed).sample(grid, len(grid)):
-            # Draws that differ in size alone would share some of their candidates.
-            shape = {**settings, self.family.tree_count: None} if self.sizes > 1 else settings
-            distinct.setdefault(tuple(shape.values()), settings)
-        return list(distinct.values())[: self.draws]
-
     def candidates(self) -> list[Settings]:
-        """The settings that are evaluated: each drawn one, followed by its smaller sizes."""
-        candidates = []
-        for settings in self.drawn():
-            candidates += [settings, *({**settings, self.family.tree_count: n} for n in self._fewer_trees(settings))]
-        return candidates
-
-    def models_within(self, settings: Settings, model: ClassificationModel) -> list[ClassificationModel]:
-        """From the fit of drawn settings: the model of each of their candidates, in the same order."""
-        return [model, *(model.first_trees(n) for n in self._fewer_trees(settings))]
-
-    def _fewer_trees(self, settings: Settings) -> list[int]:
-        return [self.family.n_trees(settings) * part // self.sizes for part in range(self.sizes - 1, 0, -1)]
+        """The settings to try, drawn from the whole space without replacement."""
+        grid = [dict(zip(self.space, values)) for values in product(*self.space.values())]
+        return grid if self.draws is None else random.Random(self.seed).sample(grid, len(grid))[: self.draws]
 
 
 PENALTIES = {"C": (0.01, 0.1, 1.0, 10.0, 100.0)}
@@ -138,7 +129,7 @@ FOREST = Search(
 )
 MONTHLY_SEARCHES = (BOOSTED, LOGISTIC, FOREST)
 
-# The thorough searches of model development. Those of the ensembles have 50 candidates each.
+# The thorough searches of model development.
 WIDE_BOOSTED = Search(
     BOOSTED_TREES,
     {
@@ -148,10 +139,11 @@ WIDE_BOOSTED = Search(
         "subsamplingRate": (0.7, 0.8, 0.9),
         "featureSubsetStrategy": ("0.7", "0.8", "0.9"),
         "minInstancesPerNode": (1, 3, 5),
+        # The split penalty. Spark measures a gain per row of the node, hence the small values.
+        "minInfoGain": (0.0, 0.001, 0.002),
     },
     folds=5,
-    draws=10,
-    sizes=5,
+    draws=50,
 )
 WIDE_LOGISTIC = Search(LOGISTIC_REGRESSION, PENALTIES, folds=5)
 WIDE_FOREST = Search(
@@ -164,6 +156,6 @@ WIDE_FOREST = Search(
         "bootstrap": (True, False),
     },
     folds=5,
-    draws=25,
-    sizes=2,
+    draws=50,
 )
+WIDE_SEARCHES = (WIDE_BOOSTED, WIDE_LOGISTIC, WIDE_FOREST)

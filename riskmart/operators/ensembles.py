@@ -1,4 +1,4 @@
-"""Spark ML's tree ensembles, with models that can be cut down to their first trees.
+"""Spark ML's tree ensembles, without the cost of wrapping every tree for Python after each fit.
 
 Fitting, scoring and the saved format are Spark's own, so a saved model loads without this library.
 """
@@ -19,36 +19,24 @@ class _Ensemble:
         """The single trees. As a plain property, PySpark no longer wraps each of them whenever it makes a model."""
         return super().trees
 
-    def _of_first_trees(self, count: int, *arguments):
-        jvm_class = self._java_obj.getClass().getName()
-        return type(self)(self._new_java_obj(jvm_class, self.uid, self._java_obj.trees()[:count], *arguments))
-
 
 class BoostedTreesModel(_Ensemble, GBTClassificationModel):
     """A fitted :class:`BoostedTrees`."""
 
-    def first_trees(self, count: int) -> BoostedTreesModel:
-        """The model as it was when boosting had added ``count`` trees."""
-        return self._of_first_trees(count, self._java_obj.treeWeights()[:count])
-
 
 class ForestModel(_Ensemble, RandomForestClassificationModel):
     """A fitted :class:`Forest`."""
 
-    def first_trees(self, count: int) -> ForestModel:
-        """A forest of ``count`` trees; they were grown independently of the others."""
-        return self._of_first_trees(count, self.numFeatures, self.numClasses)
-
 
 class BoostedTrees(GBTClassifier):
-    """Spark's gradient-boosted trees, with a model that can be cut."""
+    """Spark's gradient-boosted trees."""
 
     def _create_model(self, java_model) -> BoostedTreesModel:
         return BoostedTreesModel(java_model)
 
 
 class Forest(RandomForestClassifier):
-    """Spark's random forest, with a model that can be cut."""
+    """Spark's random forest."""
 
     def _create_model(self, java_model) -> ForestModel:
         return ForestModel(java_model)

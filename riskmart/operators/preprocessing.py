@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from riskmart import catalog
 from riskmart.functions.treatment import Treatment
@@ -17,7 +18,7 @@ from riskmart.operators.cells import by_slot, melt, name_slots
 from riskmart.operators.frames import small_table
 from riskmart.operators.statistics import skewness
 from riskmart.session import together
-from riskmart.sources.schemas import TREATMENTS
+from riskmart.sources.schemas import CAPS_AND_LOGS, TREATMENTS
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,12 @@ class Recipe:
     log_above: float | None = None
     fill_most_frequent: bool = False
 
+    def logs(self, skew: float | None) -> bool:
+        return None not in (self.log_above, skew) and abs(skew) > self.log_above
 
+
+# A pipeline puts each treated feature into a column with this prefix.
+PREPARED = "prepared_"
 RECIPES = {
     "high": Recipe(0.01, 0.99, log_above=0.5),
     "medium": Recipe(0.02, 0.98, log_above=0.5),
@@ -44,6 +50,18 @@ RECIPES = {
 }
 
 
+def in_model_order(names: Iterable[str]) -> list[str]:
+    """The catalog's features in its order, then any other columns by name."""
+    names = set(names)
+    return [*(name for name in catalog.NUMERIC if name in names), *sorted(names.difference(catalog.NUMERIC))]
+
+
+def _require_numbers(rows: DataFrame, names: Iterable[str]) -> None:
+    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    if unusable := sorted(set(names) - numeric):
+        raise ValueError(f"these columns are absent or not numeric: {', '.join(unusable)}")
+
+
 @dataclass(frozen=True)
 class Preprocessing:
     """Fitted treatments, with the flags that pass through beside them."""
@@ -70,7 +88,7 @@ class Preprocessing:
 
     def pipeline(self) -> PipelineModel:
         """Standard Spark ML stages that add the ``features`` vector to raw rows."""
-        prepared = {f"prepared_{name}": sql for name, sql in self._expressions().items()}
+        prepared = {PREPARED + name: sql for name, sql in self._expressions().items()}
         columns = ", ".join(f"{sql} AS `{name}`" for name, sql in prepared.items())
         return PipelineModel(
             [
@@ -87,8 +105,8 @@ class Preprocessing:
     @classmethod
     def from_table(cls, parameters: DataFrame) -> Preprocessing:
         """The inverse of :meth:`to_table`."""
-        rows = parameters.select(*TREATMENTS.names).collect()
-        rows.sort(key=lambda row: catalog.NUMERIC.index(row.feature))
+        by_feature = {row.feature: row for row in parameters.select(*TREATMENTS.names).collect()}
+        rows = [by_feature[feature] for feature in in_model_order(by_feature)]
         treatments = tuple(Treatment(feature, *steps) for feature, _, *steps in rows)
         return cls(treatments, {row.feature: row.treatment_group for row in rows})
 
@@ -107,12 +125,13 @@ class Preprocessor(Estimator):
 def fit_preprocessing(
     train: DataFrame, groups: Mapping[str, str] = catalog.GROUP_OF, recipes: Mapping[str, Recipe] = RECIPES
 ) -> Preprocessing:
-    """Learn the treatment of every feature in ``groups``, a mapping of feature to recipe name.
+    """Learn the treatment of every feature in ``groups``, a mapping of any numeric column to a recipe name.
 
     All features are fitted together: first their fill values and caps, then in one scan the moments
     of the capped values, both as they are and logged. A feature without values gets no parameters.
     """
-    recipe_of = {name: recipes[groups[name]] for name in catalog.NUMERIC if name in groups}
+    _require_numbers(train, groups)
+    recipe_of = {name: recipes[groups[name]] for name in in_model_order(groups)}
     capped = [_capping(row, recipe_of[row.feature]) for row in sorted(_fills_and_caps(train, recipe_of).collect())]
     treatments = {name: Treatment(name) for name in recipe_of}
     for moments in _capped_moments(train, capped).collect():
@@ -171,6 +190,7 @@ def _capped_moments(train: DataFrame, treatments: Sequence[Treatment]) -> DataFr
     filled = F.coalesce("value", parameter("fill_value"))
     return (
         melt(train, [treatment.feature for treatment in treatments])
+        .where(filled.isNotNull())
         .withColumn("value", F.least(F.greatest(filled, parameter("cap_low")), parameter("cap_high")))
         .withColumn("logged", F.ln(F.col("value") + parameter("log_shift")))
         .groupBy("slot")
@@ -188,11 +208,46 @@ def _capped_moments(train: DataFrame, treatments: Sequence[Treatment]) -> DataFr
 def _with_scaling(treatment: Treatment, moments: Row, recipe: Recipe) -> Treatment:
     if moments.skewness is None:
         return replace(treatment, log_shift=None, center=moments.smallest, spread=1.0)
-    if recipe.log_above is not None and abs(moments.skewness) > recipe.log_above:
+    if recipe.logs(moments.skewness):
         return replace(treatment, center=moments.logged_mean, spread=moments.logged_std)
     return replace(treatment, log_shift=None, center=moments.mean, spread=moments.std)
 
 
+def fit_caps_and_logs(rows: DataFrame, recipe_of: Mapping[str, Recipe]) -> DataFrame:
+    """Learn only caps and log shifts, for any numeric columns: a table of parameters for :func:`cap_and_log`.
+
+    Nulls are ignored instead of filled, and a column without values gets null parameters.
+    """
+    _require_numbers(rows, recipe_of)
+    columns, recipes = list(recipe_of), list(recipe_of.values())
+    levels = {edge: by_slot(getattr(recipe, edge) for recipe in recipes) for edge in ("low", "high")}
+    limits = quantiles.exact_quantiles(melt(rows, columns), ["slot"], {**levels, "smallest": 0.0})
+    unfilled = name_slots(limits, columns).withColumn("fill_value", F.lit(None))
+    capped = [_capping(row, recipe_of[row.feature]) for row in unfilled.collect()]
+    treatments = {name: Treatment(name) for name in columns}
+    for moments in _capped_moments(rows, capped).collect():
+        treatment = capped[moments.slot]
+        logged = recipe_of[treatment.feature].logs(moments.skewness)
+        treatments[treatment.feature] = treatment if logged else replace(treatment, log_shift=None)
+    fitted = [[getattr(treatment, name) for name in CAPS_AND_LOGS.names] for treatment in treatments.values()]
+    return small_table(rows.sparkSession, fitted, CAPS_AND_LOGS)
+
+
+def cap_and_log(rows: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Replace each fitted column by its treated value, a double.
+
+    Null stays null. A logarithm is null where it is undefined, and 0 where only rounding sets it apart from 0.
+    """
+
+    def treated(treatment: Treatment) -> Column:
+        value = F.expr(treatment.sql())
+        return value if treatment.log_shift is None else F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
+
+    columns = {row.feature: treated(Treatment(**row.asDict())) for row in parameters.collect()}
+    _require_numbers(rows, columns)
+    return rows.withColumns(columns)
+
+
 def fit_log_shifts(train: DataFrame, features: Sequence[str], threshold: float = 0.5) -> dict[str, float]:
     """The skewed features, each with the shift that lifts its smallest train value to at least 1."""
     shift = 1 - F.least(F.min("value"), F.lit(0.0))

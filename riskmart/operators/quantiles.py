@@ -86,13 +86,13 @@ def interpolate(position: Column, below: Column, above: Column) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def quantile(level: float) -> Column:
+def quantile(level: float | Column) -> Column:
     """Aggregate over ranked counts: the linearly interpolated quantile."""
     position = position_of(level)
     return interpolate(position, value_at(F.floor(position)), value_at(F.ceil(position)))
 
 
-def exact_quantiles(cells: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(cells: DataFrame, keys: Sequence[str], levels: Mapping[str, float | Column]) -> DataFrame:
     """One row per group with values, and one column per named level."""
     ranked = ranked_near(cells, keys, [position_of(level) for level in levels.values()])
     return ranked.groupBy(*keys).agg(*(quantile(level).alias(name) for name, level in levels.items()))

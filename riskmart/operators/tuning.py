@@ -6,13 +6,14 @@ partitioning, and cannot scale a penalty to the rows of a fold; hence the folds
 
 from __future__ import annotations
 
-import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from itertools import product
 from statistics import fmean, pstdev
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ClassificationModel
@@ -21,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart import catalog
-from riskmart.operators.classifiers import SEED, Search, Settings
+from riskmart.operators.classifiers import SEED, Search, Settings, as_reported
 from riskmart.operators.frames import small_table
-from riskmart.operators.preprocessing import Preprocessing, fit_preprocessing
+from riskmart.operators.preprocessing import Preprocessing, fit_preprocessing, in_model_order
 from riskmart.operators.ranking import random_positions
 from riskmart.session import materialize, side_by_side, together
 
@@ -31,6 +32,7 @@ from riskmart.session import materialize, side_by_side, together
 MOST_ROWS_PER_TASK = 50_000
 FEWEST_TASKS = 8
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
 
 class OneLabelError(ValueError):
@@ -86,6 +88,23 @@ class TrainingSet(Sample):
     """Preprocessed train rows, numbered in random order with the good loans first."""
 
     preprocessing: Preprocessing
+    _readers: list[None] = field(default_factory=list, init=False, repr=False, compare=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the rows on the executors while any search needs them. A lost part is read from the checkpoint again."""
+        with self._lock:
+            if not self._readers:
+                self.rows.persist().count()
+            self._readers.append(None)
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._readers.pop()
+                if not self._readers:
+                    self.rows.unpersist()
 
     def every(self, modulus: int, remainders: Iterable[int]) -> Sample:
         """The rows whose number leaves one of the remainders: a stratified random sample of known size."""
@@ -108,8 +127,7 @@ def training_set(train: DataFrame, groups: Mapping[str, str] = catalog.GROUP_OF,
     ``groups`` names the numeric inputs with their treatment. Layout and order follow from the rows'
     content, so seeded fits are repeatable however the input is stored.
     """
-    treated = [name for name in catalog.NUMERIC if name in groups]
-    inputs = train.where("label IN (0, 1)").selectExpr(*treated, *catalog.KEPT_FLAGS, "label")
+    inputs = train.where("label IN (0, 1)").selectExpr(*in_model_order(groups), *catalog.KEPT_FLAGS, "label")
     (n_good, n_bad), preprocessing, (positioned, n_rows) = together(
         train.sparkSession,
         inputs.selectExpr("count_if(label = 0)", "count_if(label = 1)").first,
@@ -139,27 +157,23 @@ class Trial:
 
 
 def cross_validate(training: TrainingSet, search: Search) -> list[Trial]:
-    """Try all candidates on the same folds, several fits at a time; folds without both labels are skipped."""
-    drawn = search.drawn()
+    """Fit every candidate on the same folds, several fits at a time; folds without both labels are skipped."""
+    candidates = search.candidates()
     folds = [training.fold(fold, search.folds) for fold in range(search.folds)]
     usable = [(rest, held) for rest, held in folds if rest.has_both_labels and held.has_both_labels]
 
-    def held_out_aucs(fit: tuple[int, tuple[Sample, Sample]]) -> list[float | None]:
-        draw, (rest, held) = fit
-        models = search.models_within(drawn[draw], rest.fit(search, drawn[draw]))
-        return [held.auc(search, model) for model in models]
+    def held_out_auc(fit: tuple[int, tuple[Sample, Sample]]) -> float | None:
+        candidate, (rest, held) = fit
+        return held.auc(search, rest.fit(search, candidates[candidate]))
 
     # The longest fits start first, so that none is left running alone at the end.
-    fits = sorted(product(range(len(drawn)), usable), key=lambda fit: -search.family.n_trees(drawn[fit[0]]))
-    measured = side_by_side(training.rows.sparkSession, held_out_aucs, fits, training.fits_at_once(search))
-    aucs_of_candidate = defaultdict(list)
-    for (draw, _), aucs in zip(fits, measured):
-        for candidate, auc in enumerate(aucs, draw * search.sizes):
-            aucs_of_candidate[candidate].append(auc)
-    return [
-        Trial(settings, *_mean_and_spread(aucs_of_candidate[candidate]))
-        for candidate, settings in enumerate(search.candidates())
-    ]
+    fits = sorted(product(range(len(candidates)), usable), key=lambda fit: -search.family.n_trees(candidates[fit[0]]))
+    with training.cached():
+        measured = side_by_side(training.rows.sparkSession, held_out_auc, fits, training.fits_at_once(search))
+    aucs = defaultdict(list)
+    for (candidate, _), auc in zip(fits, measured):
+        aucs[candidate].append(auc)
+    return [Trial(settings, *_mean_and_spread(aucs[candidate])) for candidate, settings in enumerate(candidates)]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -170,19 +184,21 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 def tune(training: TrainingSet, search: Search) -> tuple[PipelineModel, Trial]:
     """Refit the best candidate on all train rows; the pipeline scores raw feature rows."""
     training.require_both_labels()
-    best = best_trial(cross_validate(training, search))
-    return PipelineModel([*training.preprocessing.pipeline().stages, training.fit(search, best.settings)]), best
+    with training.cached():
+        best = best_trial(cross_validate(training, search))
+        return PipelineModel([*training.preprocessing.pipeline().stages, training.fit(search, best.settings)]), best
 
 
 def search_report(training: TrainingSet, search: Search) -> DataFrame:
-    """Every candidate's settings as JSON and its cross-validated AUC, marking the best."""
+    """Every candidate with one column per setting and its cross-validated AUC, marking the best."""
     trials = cross_validate(training, search)
     best = best_trial(trials) if any(trial.mean_auc is not None for trial in trials) else None
     rows = [
-        (number, json.dumps(trial.settings), training.n_rows, trial.mean_auc, trial.std_auc, trial is best)
+        (number, *trial.settings.values(), training.n_rows, trial.mean_auc, trial.std_auc, trial is best)
         for number, trial in enumerate(trials, 1)
     ]
-    schema = "candidate int, settings string, n_rows bigint, mean_auc double, std_auc double, best boolean"
+    settings = ", ".join(f"{name} {_SQL_TYPES[type(values[0])]}" for name, values in as_reported(search.space).items())
+    schema = f"candidate int, {settings}, n_rows bigint, mean_auc double, std_auc double, best boolean"
     return small_table(training.rows.sparkSession, rows, schema)
 
 
@@ -203,7 +219,8 @@ def learning_curve(
 
     spark = training.rows.sparkSession
     fits = list(product(range(1, steps + 1), range(folds)))
-    measured = dict(zip(fits, side_by_side(spark, measure, fits, training.fits_at_once(search))))
+    with training.cached():
+        measured = dict(zip(fits, side_by_side(spark, measure, fits, training.fits_at_once(search))))
     curve = []
     for step in range(1, steps + 1):
         sizes, on_used, on_held = zip(*(measured[step, fold] for fold in range(folds)))

@@ -55,6 +55,8 @@ _RAW = {
 }
 RAW = {dataset: schema_of(columns) for dataset, columns in _RAW.items()}
 BRONZE = {dataset: schema_of({**columns, "snapshot_date": "date"}) for dataset, columns in _RAW.items()}
+REJECTS = schema_of({"file": "string", "line": "string", "file_hash": "bigint"})
+LINE_COUNTS = schema_of(all_of("bigint", ("n_monthly", "n_off_grid", "n_rejected")))
 
 PERSONAL = all_of("string", ("name", "ssn"))
 SILVER = {
@@ -87,16 +89,15 @@ LOAN_LABELS = schema_of(
     {"loan_id": "string", "snapshot_date": "date", "label": "int", "n_rows": "bigint", "label_def": "string"}
 )
 CUSTOMER_PROFILES = schema_of(
-    CUSTOMER_MONTH, {"first_seen": "date"}, all_of("string", ("name", "age", "ssn", "occupation")), {"bucket": "int"}
+    CUSTOMER_MONTH, {"first_seen": "date"}, all_of("string", ("name", "age", "ssn", "occupation"))
 )
 CLICK_TOTALS = schema_of(
     {"customer_id": "string", "n_click_rows": "bigint"},
     all_of("bigint", (f"{total}_{measure}" for measure in catalog.CLICK_MEASURES for total in ("sum", "n"))),
     all_of("double", catalog.CLICK_MEANS),
-    {"bucket": "int"},
 )
 _APPLICATION = {"age": "int", "annual_income": "float", "outstanding_debt": "float", "interest_rate": "int"}
-APPLICATION_PARTS = schema_of(CUSTOMER_MONTH, _APPLICATION, {"dataset": "string", "batch_id": "bigint"})
+APPLICATION_PARTS = schema_of(CUSTOMER_MONTH, _APPLICATION, {"dataset": "string"})
 APPLICATIONS = schema_of(CUSTOMER_MONTH, _APPLICATION, {"batch_id": "bigint"})
 
 _SCORE = {"model_name": "string", "model_predictions": "double"}
@@ -104,6 +105,7 @@ SCORES = schema_of(CUSTOMER_MONTH, _SCORE)
 PREDICTIONS = schema_of(CUSTOMER_MONTH, _SCORE, {"data_type": "string"})
 TREATMENT_PARAMETERS = all_of("double", ("fill_value", "cap_low", "cap_high", "log_shift", "center", "spread"))
 TREATMENTS = schema_of({"feature": "string", "treatment_group": "string"}, TREATMENT_PARAMETERS)
+CAPS_AND_LOGS = schema_of({"feature": "string"}, all_of("double", ("cap_low", "cap_high", "log_shift")))
 SCORECARDS = schema_of({"model_name": "string", "feature": "string"}, TREATMENT_PARAMETERS, {"weight": "double"})
 SCORE_DRIFT = schema_of(
     {"model_name": "string", "snapshot_date": "date", "n_rows": "bigint"},
@@ -111,10 +113,11 @@ SCORE_DRIFT = schema_of(
 )
 
 _SPLITS = ("train", "test", "oot")
+RANKING_METRICS = ("auc", "gini", "f1", "precision_10", "lift_10")
 MODEL_REGISTRY = schema_of(
     {"model_version": "string", "model_type": "string", "created_at": "timestamp", "model_date": "date"},
     all_of("date", (f"{split}_{edge}" for split in _SPLITS for edge in ("start", "end"))),
     all_of("bigint", (f"n_{split}" for split in _SPLITS)),
-    all_of("double", (f"{measure}_{split}" for measure in ("rate", "auc", "gini") for split in _SPLITS)),
+    all_of("double", (f"{measure}_{split}" for measure in ("rate", *RANKING_METRICS) for split in _SPLITS)),
     {"reloaded_auc_oot": "double", "cross_validated_auc": "double", "best_params": "string"},
 )
