@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmart import catalog
 from riskmart.functions.cleaning import loan_items, loan_type_key
-from riskmart.operators.cells import melt, name_slots
+from riskmart.operators.cells import as_doubles, name_slots
 from riskmart.operators.silver import monthly_rows
 
 
@@ -40,11 +40,21 @@ def with_loan_columns(financials: DataFrame) -> DataFrame:
 
 
 def flag_census(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Per month and flag: how many rows hold 1, 0 and null."""
-    cells = melt(rows, flags, ["snapshot_date"])
-    counts = cells.groupBy("snapshot_date", "slot").agg(
-        F.count_if(F.col("value") == 1).alias("n_ones"),
-        F.count_if(F.col("value") == 0).alias("n_zeros"),
-        F.count_if(F.isnull("value")).alias("n_nulls"),
+    """Per month and flag: how many rows hold 1, 0 and null.
+
+    A row is expanded only into the few flags that it sets. Nulls are counted per pattern, of which a month has few,
+    and the zeros are what remains.
+    """
+    cells = rows.select("snapshot_date", as_doubles(flags).alias("cells"))
+    set_slots = F.array_compact(F.transform("cells", lambda value, slot: F.when(value == 1, slot)))
+    ones = cells.select("snapshot_date", F.explode(set_slots).alias("slot")).groupBy("snapshot_date", "slot").count()
+    patterns = cells.groupBy("snapshot_date", F.transform("cells", lambda value: value.isNull()).alias("nulls")).count()
+    known = (
+        patterns.select("snapshot_date", "count", F.posexplode("nulls").alias("slot", "absent"))
+        .groupBy("snapshot_date", "slot")
+        .agg(F.expr("sum(IF(absent, 0, count)) AS n_values"), F.expr("sum(IF(absent, count, 0)) AS n_nulls"))
+    )
+    counts = known.join(ones, ["snapshot_date", "slot"], "left").selectExpr(
+        "snapshot_date", "slot", "coalesce(count, 0) AS n_ones", "n_values - n_ones AS n_zeros", "n_nulls"
     )
     return name_slots(counts, flags, "column_name")
