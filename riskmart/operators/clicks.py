@@ -1,9 +1,9 @@
 """Web activity averaged over the time before a loan or an application.
 
-Each customer's loan or application months are one short list, so a click row meets one partner
-however many loans there are. The clickstream is shuffled at most once, with its busiest accounts
-salted, and is reduced to sums right after the join. Sums of integers are exact, so the averages do
-not depend on the order of rows or on how a stream is cut.
+Clicks are first summed by customer and date. Each task does its part of that before anything is
+shuffled, so the busiest account weighs no more in the join than any other. Each customer's loan or
+application months are one short list, so a sum meets one partner however many loans there are. Sums
+of integers are exact: the averages do not depend on the order of rows or on how a stream is cut.
 """
 
 from __future__ import annotations
@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.catalog import CLICK_MEASURES
-from riskmart.operators.joins import join_salted
 
-# What a click row adds to each total, as SQL. A row counts `weight` times.
-_CONTRIBUTIONS = {
-    "n_click_rows": "weight",
-    **{f"sum_{measure}": f"{measure} * weight" for measure in CLICK_MEASURES},
-    **{f"n_{measure}": f"IF({measure} IS NULL, 0, weight)" for measure in CLICK_MEASURES},
+# Each total of a group of click rows, as SQL.
+_AGGREGATES = {
+    "n_click_rows": "count(*)",
+    **{f"sum_{measure}": f"sum({measure})" for measure in CLICK_MEASURES},
+    **{f"n_{measure}": f"count({measure})" for measure in CLICK_MEASURES},
 }
-TOTALS = tuple(_CONTRIBUTIONS)
+TOTALS = tuple(_AGGREGATES)
 # The mean of each measure from its totals, as SQL; null without values.
 MEANS = tuple(f"try_divide(sum_{measure}, n_{measure}) AS avg_{measure}" for measure in CLICK_MEASURES)
 
@@ -36,14 +35,19 @@ def loan_months(ledger: DataFrame) -> DataFrame:
 
 
 def _with_later_months(clicks: DataFrame, months: DataFrame) -> DataFrame:
-    """The click rows that precede one of their customer's ``months``, with all that they precede as ``later``."""
-    day = F.col("snapshot_date")
-    joined = join_salted(clicks.where(F.isnotnull("customer_id")), months, "customer_id")
+    """Totals per customer and date that precede one of their ``months``, with all that they precede as ``later``."""
+    day, totals = F.col("snapshot_date"), (F.expr(f"{sql} AS {total}") for total, sql in _AGGREGATES.items())
+    joined = clicks.groupBy("customer_id", day).agg(*totals).join(months, "customer_id")
     return joined.where(day < F.array_max("months")).withColumn("later", F.filter("months", lambda month: month > day))
 
 
 def _totals(weighted: DataFrame, *keys: str) -> DataFrame:
-    return weighted.groupBy(*keys).agg(*(F.expr(f"sum({part}) AS {total}") for total, part in _CONTRIBUTIONS.items()))
+    return weighted.groupBy(*keys).agg(*(F.expr(f"sum({total} * weight) AS {total}") for total in TOTALS))
+
+
+def add_up_totals(partial: DataFrame) -> DataFrame:
+    """One row per customer from any number of partial totals, with the means that follow from them."""
+    return _totals(partial.withColumn("weight", F.lit(1)), "customer_id").selectExpr("*", *MEANS)
 
 
 def preloan_totals(clicks: DataFrame, loans: DataFrame) -> DataFrame:

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from riskmart import catalog
 from riskmart.operators.cells import melt, name_slots, slot_among
 from riskmart.operators.frames import broadcast_if_small, pin, small_table
-from riskmart.operators.quantiles import exact_quantiles
-from riskmart.operators.statistics import column_moments, extent
+from riskmart.operators.statistics import extent
 from riskmart.periods import ModelCalendar, Period
-from riskmart.session import together
 
 REFERENCE, CURRENT = "reference", "current"
 CATEGORICAL = (*catalog.KEPT_FLAGS, "label")
@@ -89,18 +87,19 @@ def _set_totals() -> list[Column]:
     return [F.max(total).alias(total) for total in ("total_reference", "total_current")]
 
 
-def histogram(cells: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def histogram(cells: DataFrame, ranges: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """Both sets' counts per group and ``bin``, and ``n_outside``: values beyond the reference range.
 
-    Null values form a null bin with counts of 0, so that a group without values still has a row.
+    A cell counts ``weight`` times. Null values form a null bin with counts of 0, so that a group
+    without values still has a row.
     """
     inside = F.coalesce(F.col("value").between(F.col("reference_low"), F.col("reference_high")), F.lit(False))
     return (
         cells.join(broadcast_if_small(ranges), list(keys))
         .groupBy(*keys, _bin())
         .agg(
-            *_sums_per_set("int(value IS NOT NULL)", "n"),
-            F.count(F.when(~inside, F.col("value"))).alias("n_outside"),
+            *_sums_per_set(f"IF(value IS NULL, 0, {weight})", "n"),
+            F.sum(F.when(inside | F.isnull("value"), 0).otherwise(F.expr(weight))).alias("n_outside"),
             *_set_totals(),
         )
     )
@@ -175,8 +174,14 @@ def label_drift(reference: DataFrame, current: DataFrame, threshold: float = LAB
         both_sets(reference.select("label"), current.select("label"))
         .where("label IN (0, 1)")
         .groupBy("is_current")
-        .agg(F.expr("count_if(label = 0) AS n_good"), F.expr("count_if(label = 1) AS n_bad"), F.count("*").alias("n"))
+        .agg(F.expr("count_if(label = 0) AS n_good"), F.expr("count_if(label = 1) AS n_bad"))
     )
+    return drift_of_label_counts(counts, threshold)
+
+
+def drift_of_label_counts(counts: DataFrame, threshold: float = LABEL_DRIFT) -> DataFrame:
+    """:func:`label_drift` from each set's ``n_good`` and ``n_bad``."""
+    counts = counts.selectExpr("is_current", "n_good", "n_bad", "n_good + n_bad AS n").where("n > 0")
     # Two rows at most, the reference first.
     pair = counts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sets")).where("size(sets) = 2")
     before, after = F.col("sets")[0], F.col("sets")[1]
@@ -199,32 +204,7 @@ def label_drift(reference: DataFrame, current: DataFrame, threshold: float = LAB
     )
 
 
-def _score_cells(reference: DataFrame, current: DataFrame) -> DataFrame:
-    return both_sets(reference, current).withColumnRenamed("model_predictions", "value")
-
-
-def score_drift(reference: DataFrame, current: DataFrame, threshold: float = SCORE_DRIFT) -> DataFrame:
-    """For each model with scores in both sets: their summaries, and their stability index."""
-    cells, model, keys = _score_cells(reference, current), ["model_name"], ["model_name", "is_current"]
-
-    def moments_and_stability() -> DataFrame:
-        moments = pin(column_moments(cells, keys))
-        bins = histogram(cells, shared_ranges(moments, model).where("in_both_sets"), model)
-        return moments.join(pin(stability(bins, model, threshold)), model)
-
-    measured, tails = together(
-        cells.sparkSession, moments_and_stability, lambda: exact_quantiles(cells, keys, {"q05": 0.05, "q95": 0.95})
-    )
-    customers = cells.groupBy(*keys).agg(F.count_distinct("customer_id").alias("n_customers"))
-    # Spark drops an outer join to an aggregate whose columns the caller does not read.
-    report = name_sets(measured.join(tails, keys, "left").join(customers, keys, "left"))
-    return report.withColumnRenamed("n_values", "n_rows").select(
-        "model_name", "dataset", "n_rows", "n_customers", "mean", "std", "q05", "q95", "psi", "drifted"
-    )
-
-
-def score_distribution(reference: DataFrame, current: DataFrame) -> DataFrame:
-    """Each model's score histogram in both sets, on bins that they share."""
-    cells, model = _score_cells(reference, current), ["model_name"]
-    ranges = pin(shared_ranges(cells.groupBy(*model, "is_current").agg(*extent()), model))
-    return distribution(histogram(cells, ranges, model), ranges, model)
+def latest_drift(results: DataFrame) -> DataFrame:
+    """Each model's newest result for a month, which is the one with the most rows: a month's count only grows."""
+    newest = F.max(F.struct("n_rows", "mean_score", "psi", "drifted")).alias("newest")
+    return results.groupBy("model_name", "snapshot_date").agg(newest).select("model_name", "snapshot_date", "newest.*")

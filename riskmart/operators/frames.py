@@ -1,4 +1,4 @@
-"""Small tables, and stacking and bucketing of frames: helpers that the other operators share."""
+"""Small tables, and stacking of frames: helpers that the other operators share."""
 
 from __future__ import annotations
 
@@ -24,23 +24,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _if_small(summary: DataFrame) -> DataFrame | None:
-    if summary.isLocal():
-        return summary
-    head = summary.limit(SMALL_ROWS + 1).toArrow()
-    return summary.sparkSession.createDataFrame(head, summary.schema) if head.num_rows <= SMALL_ROWS else None
-
-
 def pin(summary: DataFrame) -> DataFrame:
     """Compute an aggregate once for repeated use: in memory if it is small, else in the shared folder."""
-    held = _if_small(summary)
-    return materialize(summary) if held is None else held
+    if summary.isLocal():
+        return summary
+    stored = materialize(summary)
+    head = stored.limit(SMALL_ROWS + 1).toArrow()
+    return summary.sparkSession.createDataFrame(head, summary.schema) if head.num_rows <= SMALL_ROWS else stored
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Mark an aggregate for broadcast once its size is checked; a larger one is joined by shuffle."""
-    held = _if_small(summary)
-    return summary if held is None else F.broadcast(held)
+    held = pin(summary)
+    return F.broadcast(held) if held.isLocal() else held
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,8 +47,3 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_named(frames: Mapping[str, DataFrame], name: str = "dataset") -> DataFrame:
     """Like :func:`stack`, with a first column that tells which frame a row came from."""
     return stack(rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items())
-
-
-def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add the ``bucket`` that partitions tables keyed by customer. A table keeps its number of buckets."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))

@@ -18,5 +18,5 @@ def newest_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def delivered_profiles(attributes: DataFrame) -> DataFrame:
-    """The profiles that one delivery of raw attributes describes."""
-    return newest_profiles(monthly_rows(attributes).withColumn("first_seen", F.col("snapshot_date")))
+    """Each monthly row of raw attributes as a profile of its own."""
+    return monthly_rows(attributes).withColumn("first_seen", F.col("snapshot_date"))

@@ -15,14 +15,14 @@ def stream_ledger_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per loan and month, kept current as ledger rows arrive."""
     mart = Mart.scratch(spark)
     stores.stream_labels(mart, arriving(spark, data_dir, catalog.LEDGER)).awaitTermination()
-    return mart.loan_labels.read_or_empty()
+    return mart.streamed_labels.read()
 
 
 def stream_preloan_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borrower's pre-loan web averages, kept current as activity arrives."""
     mart, ledger = Mart.scratch(spark), silver_rows(spark, data_dir, catalog.LEDGER)
     stores.stream_preloan_clicks(mart, arriving(spark, data_dir, catalog.CLICKSTREAM), ledger).awaitTermination()
-    return mart.click_totals.read_or_empty().selectExpr("customer_id", "n_click_rows AS n_pairs", *catalog.CLICK_MEANS)
+    return mart.click_totals.read().selectExpr("customer_id", "n_click_rows AS n_pairs", *catalog.CLICK_MEANS)
 
 
 def stream_application_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def stream_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     current = arriving(spark, data_dir, "model_scores").where(kind == "current")
     reference = delivered(spark, data_dir, "model_scores").where(kind == "training")
     scores.stream_score_drift(mart, current, reference).awaitTermination()
-    return mart.score_drift.read_or_empty()
+    return mart.score_drift.read()

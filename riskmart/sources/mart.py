@@ -9,8 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskmart.operators.clicks import add_up_totals
+from riskmart.operators.drift import latest_drift
+from riskmart.operators.labels import combine_labels
+from riskmart.operators.profiles import newest_profiles
 from riskmart.session import scratch_folder
 from riskmart.sources import schemas
+from riskmart.sources.batched import BatchedTable
 from riskmart.sources.run_log import RunLog
 from riskmart.sources.table import Table
 
@@ -39,10 +44,21 @@ class Mart:
     def table(self, name: str, schema: StructType, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
+    def batched(self, name: str, schema: StructType, **layout) -> BatchedTable:
+        return BatchedTable(self.spark, f"{self.root}/{name}", schema, **layout)
+
     def bronze(self, dataset: str) -> Table:
         """An extract as it was delivered, by month."""
         return self.table(f"bronze/{dataset}", schemas.BRONZE[dataset])
 
+    def rejects(self, dataset: str) -> Table:
+        """The malformed lines of CSV extracts, by the file that they came in."""
+        return self.table(f"rejects/{dataset}", schemas.REJECTS, partitions=("file_hash",))
+
+    def line_counts(self, dataset: str) -> Table:
+        """What became of the records of a dataset's latest CSV extract."""
+        return self.table(f"reports/line_counts/{dataset}", schemas.LINE_COUNTS, partitions=())
+
     def silver(self, dataset: str) -> Table:
         """An extract typed and cleaned, by month."""
         return self.table(f"silver/{dataset}", schemas.SILVER[dataset])
@@ -61,28 +77,37 @@ class Mart:
 
     @property
     def loan_labels(self) -> Table:
-        """One label per loan and month, kept current by re-deliveries or by a stream."""
+        """One label per loan and month, kept current by re-deliveries."""
         return self.table("gold/loan_labels", schemas.LOAN_LABELS)
 
     @property
-    def customer_profiles(self) -> Table:
-        return self.table("gold/customer_profiles", schemas.CUSTOMER_PROFILES, partitions=("bucket",))
+    def streamed_labels(self) -> BatchedTable:
+        """One label per loan and month, kept current by a stream."""
+        return self.batched("gold/streamed_labels", schemas.LOAN_LABELS, combine=combine_labels)
+
+    @property
+    def customer_profiles(self) -> BatchedTable:
+        return self.batched("gold/customer_profiles", schemas.CUSTOMER_PROFILES, combine=newest_profiles)
 
     @property
-    def click_totals(self) -> Table:
+    def click_totals(self) -> BatchedTable:
         """Each borrower's pre-loan web averages, with the sums that let a stream update them."""
-        return self.table("gold/click_totals", schemas.CLICK_TOTALS, partitions=("bucket",))
+        return self.batched("gold/click_totals", schemas.CLICK_TOTALS, combine=add_up_totals)
 
     @property
     def predictions(self) -> Table:
         partitions = ("model_name", "data_type", "snapshot_date")
         return self.table("gold/predictions", schemas.PREDICTIONS, partitions=partitions)
 
+    def backtest_scores(self, run_date: date) -> Table:
+        """What every stored model predicted in the backtest of one date."""
+        partitions = ("model_name", "snapshot_date")
+        return self.table(f"gold/backtest_scores/{run_date}", schemas.SCORES, partitions=partitions)
+
     @property
-    def application_parts(self) -> Table:
+    def application_parts(self) -> BatchedTable:
         """Streamed attribute and financial records, waiting for their partners."""
-        partitions = ("snapshot_date", "batch_id")
-        return self.table("silver/application_parts", schemas.APPLICATION_PARTS, partitions=partitions)
+        return self.batched("silver/application_parts", schemas.APPLICATION_PARTS, partition="snapshot_date")
 
     @property
     def applications(self) -> Table:
@@ -93,8 +118,8 @@ class Mart:
         return self.table(f"gold/streamed_scores/{checked_name(model_name)}", schemas.SCORES)
 
     @property
-    def score_drift(self) -> Table:
-        return self.table("reports/score_drift", schemas.SCORE_DRIFT)
+    def score_drift(self) -> BatchedTable:
+        return self.batched("reports/score_drift", schemas.SCORE_DRIFT, combine=latest_drift)
 
     def monitoring_set(self, model_date: date, name: str) -> Table:
         """The ``reference`` or ``production`` rows of one model date."""
@@ -104,14 +129,21 @@ class Mart:
         """The preprocessing parameters fitted for one model date."""
         return self.table(f"models/treatments/{model_date}", schemas.TREATMENTS, partitions=())
 
+    def caps_and_logs(self, name: str) -> Table:
+        """Caps and log shifts that were fitted for freely chosen columns, under a name of the caller's."""
+        return self.table(f"models/caps_and_logs/{checked_name(name)}", schemas.CAPS_AND_LOGS, partitions=())
+
     @property
     def run_log(self) -> RunLog:
         return RunLog(self.spark, f"{self.root}/run_log")
 
-    def store_report(self, name: str, run_date: date, rows: DataFrame) -> DataFrame:
-        """Keep a report under its run date, replacing only that date's, and return the stored rows."""
+    def store_report(self, name: str, run_date: date, rows: DataFrame, compact: bool = True) -> DataFrame:
+        """Keep a report under its run date, replacing only that date's, and return the stored rows.
+
+        It is shuffled into few files, unless ``compact`` is off for a report that grows with the data.
+        """
         path = f"{self.root}/reports/{name}/run_date={run_date}"
-        rows.hint("rebalance").write.mode("overwrite").parquet(path)
+        (rows.hint("rebalance") if compact else rows).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def report_history(self, name: str) -> DataFrame:

@@ -29,12 +29,6 @@ def _bin_counts() -> Column:
     return F.array(*(F.count_if(score_bin == number) for number in range(SCORE_BINS)))
 
 
-def _latest(results: DataFrame) -> DataFrame:
-    """A month's count only grows, so its newest result is the one with the most rows."""
-    newest = F.max(F.struct("n_rows", "mean_score", "psi", "drifted")).alias("newest")
-    return results.groupBy("model_name", "snapshot_date").agg(newest).select("model_name", "snapshot_date", "newest.*")
-
-
 def stream_score_drift(
     mart: Mart, scores: DataFrame, reference: DataFrame, threshold: float = DRIFT_THRESHOLD, every: str | None = None
 ) -> StreamingQuery:
@@ -53,9 +47,9 @@ def stream_score_drift(
         for number in range(SCORE_BINS)
     )
 
-    def upsert(updated: DataFrame, _: int) -> None:
+    def upsert(updated: DataFrame, batch_id: int) -> None:
         results = updated.join(expected, "model_name", "left").withColumn("psi", psi)
         judged = results.withColumn("drifted", F.coalesce(F.col("psi") >= threshold, F.lit(False)))
-        mart.score_drift.merge(judged.select(*mart.score_drift.schema.names), _latest)
+        mart.score_drift.add(judged, batch_id)
 
     return resumable(monthly, mart, "score_drift", every).outputMode("update").foreachBatch(upsert).start()

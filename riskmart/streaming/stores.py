@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmart import catalog
 from riskmart.operators import clicks, labels
 from riskmart.operators.features import CUSTOMER_MONTH
-from riskmart.operators.frames import stack, stack_named, with_bucket
+from riskmart.operators.frames import stack, stack_named
 from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition
 from riskmart.operators.silver import clean_attributes, clean_clickstream, clean_financials, clean_ledger
 from riskmart.session import materialize
@@ -25,27 +25,22 @@ _RECORD_FIELDS = {
 def stream_labels(
     mart: Mart, ledger: DataFrame, definition: LabelDefinition = STANDARD_LABEL, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the labels of streamed raw ledger rows into ``mart.loan_labels``, rewriting only their months."""
+    """Upsert the labels of streamed raw ledger rows into ``mart.streamed_labels``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        mart.loan_labels.merge(labels.loan_labels(clean_ledger(batch), definition), labels.combine_labels, batch_id)
+        mart.streamed_labels.add(labels.loan_labels(clean_ledger(batch), definition), batch_id)
 
-    return resumable(ledger, mart, "loan_labels", every).foreachBatch(upsert).start()
+    return resumable(ledger, mart, "streamed_labels", every).foreachBatch(upsert).start()
 
 
 def stream_preloan_clicks(
-    mart: Mart, clickstream: DataFrame, silver_ledger: DataFrame, buckets: int = 16, every: str | None = None
+    mart: Mart, clickstream: DataFrame, silver_ledger: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Add streamed web activity to each borrower's pre-loan totals and averages in ``mart.click_totals``."""
     loans = materialize(clicks.loan_months(silver_ledger))
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        summed = totals.groupBy("customer_id", "bucket").agg(*(F.sum(total).alias(total) for total in clicks.TOTALS))
-        return summed.selectExpr("*", *clicks.MEANS)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        totals = clicks.preloan_totals(clean_clickstream(batch), loans)
-        mart.click_totals.merge(with_bucket(totals, buckets), add_up, batch_id)
+        mart.click_totals.add(clicks.preloan_totals(clean_clickstream(batch), loans), batch_id)
 
     return resumable(clickstream, mart, "click_totals", every).foreachBatch(upsert).start()
 
@@ -55,25 +50,26 @@ def stream_applications(
 ) -> StreamingQuery:
     """Append an application to ``mart.applications`` as soon as both of its records have arrived.
 
-    Records wait in a table by month, for as long as it takes. A pair is written by the batch that
-    brings its later record, and a replayed batch replaces its own output, so each appears once.
+    Records wait in a table by month, for as long as it takes, and a batch reads only its own months
+    from it. A pair is written by the batch that brings its later record, before that record is stored:
+    a replayed batch either replaces its own output or finds its work done, so each pair appears once.
     """
     cleaned = {catalog.ATTRIBUTES: clean_attributes(attributes), catalog.FINANCIALS: clean_financials(financials)}
     records = stack_named({dataset: rows.select(*_RECORD_FIELDS[dataset]) for dataset, rows in cleaned.items()})
 
-    def assemble(batch: DataFrame, batch_id: int) -> None:
-        mart.application_parts.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        parts, arrival = mart.application_parts.read(), F.col("batch_id")
-        months = [row[0] for row in parts.where(arrival == batch_id).select("snapshot_date").distinct().collect()]
-
-        def side(dataset: str, arrived: Column) -> DataFrame:
-            wanted = (F.col("dataset") == dataset) & F.col("snapshot_date").isin(months) & arrived
-            return parts.where(wanted).select(*_RECORD_FIELDS[dataset])
+    def side(dataset: str, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("dataset") == dataset).select(*_RECORD_FIELDS[dataset])
 
+    def assemble(batch: DataFrame, batch_id: int) -> None:
+        if mart.application_parts.holds(batch_id):
+            return
+        new = materialize(batch)
+        waiting = mart.application_parts.read(month for (month,) in new.select("snapshot_date").distinct().collect())
         pairs = stack(
             side(catalog.ATTRIBUTES, first).join(side(catalog.FINANCIALS, second), CUSTOMER_MONTH)
-            for first, second in ((arrival == batch_id, arrival <= batch_id), (arrival < batch_id, arrival == batch_id))
+            for first, second in ((new, stack([new, waiting])), (waiting, new))
         )
         mart.applications.replace_partitions(pairs.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        mart.application_parts.add(new, batch_id)
 
     return resumable(records, mart, "applications", every).foreachBatch(assemble).start()

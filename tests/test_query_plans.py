@@ -11,10 +11,8 @@ from riskmart import catalog
 from riskmart.cli import QUERIES
 from riskmart.operators import frames
 from riskmart.operators.evaluation import attach_labels
-from riskmart.operators.joins import join_salted
 from riskmart.queries.inputs import silver_rows
 from riskmart.session import shared_folder, tuned
-from tests.support import assert_same_table
 
 
 def plan_of(rows):
@@ -87,13 +85,17 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, eager_skew_handli
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_salted_join_spreads_a_hot_key_evenly_and_keeps_every_pair(spark, no_broadcasts, many_partitions):
-    rows = spark.range(0, 30_000, numPartitions=6).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 1)) AS key")
-    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS found")
-    joined = join_salted(rows, lookup, "key")
-    assert_same_table(joined, rows.join(lookup, "key"))
-    sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
+def test_clicks_are_summed_before_anything_is_shuffled(spark, awkward_folder, no_broadcasts):
+    plan = QUERIES["preloan_click_features"](spark, awkward_folder)._jdf.queryExecution().executedPlan().toString()
+    feeding = re.findall(r"Exchange.*\n\W*(\w+)", plan)
+    assert feeding and set(feeding) <= {"HashAggregate", "ObjectHashAggregate"}
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, awkward_folder):
+    session = spark.newSession()
+    before = session.conf.getAll
+    QUERIES["bad_rate_by_mob"](session, awkward_folder).collect()
+    assert session.conf.getAll == before
 
 
 def test_a_setting_of_the_deployment_is_kept(spark):
@@ -103,10 +105,11 @@ def test_a_setting_of_the_deployment_is_kept(spark):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
-def test_only_a_summary_of_checked_size_is_broadcast(spark, monkeypatch):
+def test_only_a_summary_of_checked_size_is_broadcast(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(frames, "SMALL_ROWS", 10)
     large = spark.range(11)
-    assert frames.broadcast_if_small(large) is large
+    assert "Broadcast" not in plan_of(large.join(frames.broadcast_if_small(large), "id"))
+    assert "Broadcast" in plan_of(large.join(frames.broadcast_if_small(spark.range(10)), "id"))
     assert frames.pin(large).count() == 11 and not frames.pin(large).isLocal()
     assert frames.pin(spark.range(10)).isLocal()
 

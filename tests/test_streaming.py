@@ -34,12 +34,12 @@ def feed(spark, mart, tmp_path):
 
 def test_labels(mart, feed, awkward_folder):
     feed(lambda ledger: stores.stream_labels(mart, ledger), loan_ledger=awkward.ledger())
-    assert_same_table(mart.loan_labels.read(), run_sql(streams_sql.STREAM_LEDGER_LABELS, awkward_folder))
+    assert_same_table(mart.streamed_labels.read(), run_sql(streams_sql.STREAM_LEDGER_LABELS, awkward_folder))
 
 
 def test_preloan_clicks(spark, mart, feed, awkward_folder):
     ledger = silver_rows(spark, awkward_folder, catalog.LEDGER)
-    feed(lambda rows: stores.stream_preloan_clicks(mart, rows, ledger, buckets=2), clickstream=awkward.clickstream())
+    feed(lambda rows: stores.stream_preloan_clicks(mart, rows, ledger), clickstream=awkward.clickstream())
     averages = mart.click_totals.read().selectExpr("customer_id", "n_click_rows AS n_pairs", *catalog.CLICK_MEANS)
     assert_same_table(averages, run_sql(streams_sql.STREAM_PRELOAN_CLICKS, awkward_folder))
 

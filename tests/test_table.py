@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.frames import small_table
 from riskmart.sources.schemas import schema_of
-from riskmart.sources.table import Table
+from riskmart.sources.storage import Storage
 
 SCHEMA = schema_of({"key": "string", "amount": "bigint", "snapshot_date": "date"})
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -55,27 +56,60 @@ def test_overwriting_drops_old_months_and_limits_file_size(mart):
     assert len(files(table, FEBRUARY)) == 3
 
 
-def test_a_replayed_batch_is_merged_once(table):
+@pytest.fixture
+def totals(mart):
+    return mart.batched("totals", SCHEMA, combine=add_up, partition="snapshot_date", fan_in=3)
+
+
+def current(totals, months=None):
+    return sorted(map(tuple, totals.read(months).collect()))
+
+
+def test_a_replayed_batch_is_added_once(totals):
+    assert current(totals) == []
     for batch_id in (0, 1, 1):
-        table.merge(rows(table, ("a", 5, JANUARY)), add_up, batch_id)
-    assert stored(table) == [("a", 10, JANUARY)]
+        totals.add(rows(totals, ("a", 2, JANUARY), ("a", 3, JANUARY)), batch_id)
+    assert current(totals) == [("a", 10, JANUARY)]
+    with pytest.raises(ValueError, match="another stream"):
+        totals.add(rows(totals), 0)
 
 
-def test_a_merge_that_stops_while_swapping_loses_nothing(table, monkeypatch):
-    table.merge(rows(table, ("a", 1, JANUARY), ("b", 1, JANUARY)), add_up, 0)
-    replace_partitions = Table.replace_partitions
+def test_a_small_batch_writes_only_its_own_rows(spark, totals):
+    totals.add(rows(totals, *((str(key), 1, JANUARY) for key in range(1000))))
+    before = {path: path.stat().st_mtime_ns for path in Path(totals.path).rglob("*.parquet")}
+    totals.add(rows(totals, ("7", 1, JANUARY), ("7", 1, FEBRUARY)))
+    added = set(Path(totals.path).rglob("*.parquet")) - set(before)
+    assert {path: path.stat().st_mtime_ns for path in before} == before
+    assert spark.read.parquet(*map(str, added)).count() == 2
+    assert len(current(totals)) == 1001 and ("7", 2, JANUARY) in current(totals)
+    assert current(totals, [FEBRUARY]) == [("7", 1, FEBRUARY)] and len(totals.read([FEBRUARY]).inputFiles()) == 1
 
-    def lose_the_month_and_stop(self, _):
-        replace_partitions(self, rows(self), [(JANUARY,)])
-        raise InterruptedError
+
+@pytest.mark.parametrize("unmarked, visible", [("batches-2-3", 2), ("batches-0-3", 3)], ids=["batch", "compaction"])
+def test_a_stop_while_writing_loses_and_repeats_nothing(totals, monkeypatch, unmarked, visible):
+    write_text, batch = Storage.write_text, rows(totals, ("a", 1, JANUARY))
+
+    def stop_before_the_mark(self, path):
+        if path.endswith(unmarked):
+            raise InterruptedError
+        write_text(self, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", lose_the_month_and_stop)
-        table.merge(rows(table, ("a", 1, JANUARY)), add_up, 1)
-    assert stored(table) == []
+        patch.setattr(Storage, "write_text", stop_before_the_mark)
+        for batch_id in range(3):
+            totals.add(batch, batch_id)
+    assert current(totals) == [("a", visible, JANUARY)]
+
+    for batch_id in (2, 3):
+        totals.add(batch, batch_id)
+    assert current(totals) == [("a", 4, JANUARY)]
+    assert len(totals.read().inputFiles()) == 2 and len(totals.superseded()) == 3
+
 
-    table.merge(rows(table, ("a", 1, JANUARY)), add_up, 1)
-    assert stored(table) == [("a", 2, JANUARY), ("b", 1, JANUARY)]
+def test_a_writer_with_another_layout_cannot_split_a_key(totals):
+    for table in (totals, replace(totals, fan_in=2), totals):
+        table.add(rows(totals, ("a", 1, JANUARY)))
+    assert current(totals) == [("a", 3, JANUARY)]
 
 
 def test_the_run_log_follows_the_latest_event(mart):
