@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from riskmart import catalog
+from riskmart.functions.parsing import read_date
+from riskmart.operators.frames import stack
 from riskmart.sources import schemas
 
+MALFORMED = "malformed"
+
 # Tables that can lie in a delivery folder, each as <name>.parquet or <name>.csv.
 DELIVERED = {
     **schemas.RAW,
@@ -27,6 +37,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
 }
+_PARSING = {**{option: str(value) for option, value in CSV_DIALECT.items()}, "columnNameOfCorruptRecord": "line"}
+_FILE = "_metadata.file_path"
 
 
 def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,17 +46,85 @@ def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(DELIVERED[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, multi_line: bool = True) -> DataFrame:
-    """One delivered CSV table. A header that differs from the declared schema is an error.
+def _as_text(schema: StructType) -> StructType:
+    return schemas.schema_of(schemas.all_of("string", [*schema.names, "line"]))
+
+
+def _ends_inside_quotes(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def _is_header(line: Column, schema: StructType) -> Column:
+    return line.rlike(r"(?i)\A\uFEFF?" + ",".join(f'"?{name}"?' for name in schema.names) + r"\z")
+
+
+def _inspect_files(spark: SparkSession, path: str, schema: StructType) -> dict[str, bool]:
+    """For each file of a table, whether a value in it spans lines."""
+    line, files = F.col("value"), {}
+    found = spark.read.text(path).groupBy(_FILE).agg(F.max(_is_header(line, schema)), F.max(_ends_inside_quotes(line)))
+    for address, has_header, spans_lines in found.collect():
+        if not has_header:
+            raise ValueError(f"{address} lacks the header {','.join(schema.names)}")
+        files[re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(address))] = spans_lines
+    return files
+
+
+def _fields_by_line(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    line = F.col("value")
+    lines = spark.read.text(paths).where((line != "") & ~_is_header(line, schema))
+    fields = F.inline(F.array(F.from_csv(line, _as_text(schema).toDDL(), _PARSING)))
+    parsed = lines.select(line, F.col(_FILE).alias("file")).select("*", fields)
+    return parsed.withColumn("line", F.when(_ends_inside_quotes(line), line).otherwise(F.col("line"))).drop("value")
+
 
-    Values may span lines, which lets Spark read each file with one task only. Deliver a large
-    extract as a folder of files, or turn ``multi_line`` off if no value holds a line break.
+def _fields_by_file(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    reader = spark.read.schema(_as_text(schema)).options(**_PARSING, enforceSchema=False, multiLine=True)
+    return reader.csv(paths).withColumn("file", F.col(_FILE))
+
+
+def scan_csv(spark: SparkSession, folder: str, name: str, multi_line: bool = True) -> DataFrame:
+    """Every record of a delivered CSV table. A header that differs from the declared schema is an error.
+
+    A record with too many or too few fields, or with a value that is not of its column's type, has null in all declared
+    columns, and its ``file`` and ``line`` in the struct ``MALFORMED``.
+
+    Files are split over tasks. The exception is a file in which a first scan finds a value that spans lines: only one
+    task can read that. Without ``multi_line`` it is split too, and the lines of such a record are malformed.
     """
-    reader = spark.read.schema(DELIVERED[name]).options(**CSV_DIALECT, enforceSchema=False, multiLine=multi_line)
-    return reader.csv(f"{folder}/{name}.csv")
+    path, schema = f"{folder}/{name}.csv", DELIVERED[name]
+    files = defaultdict(list)
+    for file, spans_lines in (_inspect_files(spark, path, schema) or {path: False}).items():
+        files[_fields_by_file if spans_lines and multi_line else _fields_by_line].append(file)
+    fields = stack(read(spark, paths, schema) for read, paths in files.items())
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name)
+        return read_date(text) if isinstance(field.dataType, DateType) else text.try_cast(field.dataType)
+
+    lost = (typed(field).isNull() & (F.col(field.name) != "") for field in schema if field.dataType != StringType())
+    rewritten = F.to_csv(F.struct(*schema.names), _PARSING)
+    checked = fields.withColumn("line", F.coalesce("line", F.when(reduce(or_, lost, F.lit(False)), rewritten)))
+    return checked.select(
+        *(F.when(F.isnull("line"), typed(field)).alias(field.name) for field in schema),
+        F.when(F.isnotnull("line"), F.struct("file", "line")).alias(MALFORMED),
+    )
+
+
+def well_formed(rows: DataFrame) -> DataFrame:
+    """Delivered rows for a job that keeps no rejects: reading a malformed record is an error."""
+    if MALFORMED not in rows.columns:
+        return rows
+    refusal = F.raise_error(F.concat_ws(": ", F.lit("malformed record"), f"{MALFORMED}.file", f"{MALFORMED}.line"))
+    checked = {name: F.when(F.isnull(MALFORMED), F.col(name)).otherwise(refusal) for name in rows.columns}
+    return rows.withColumns(checked).drop(MALFORMED)
+
+
+def read_csv(spark: SparkSession, folder: str, name: str, multi_line: bool = True) -> DataFrame:
+    """The :func:`well_formed` rows of a delivered CSV table."""
+    return well_formed(scan_csv(spark, folder, name, multi_line))
 
 
-READERS = {"parquet": read_parquet, "csv": read_csv, "single-line-csv": partial(read_csv, multi_line=False)}
+READERS = {"parquet": read_parquet, "csv": scan_csv, "single-line-csv": partial(scan_csv, multi_line=False)}
 
 
 def read_extracts(

@@ -7,8 +7,9 @@ from riskmart import catalog
 from riskmart.operators.audit import audit_bronze
 from riskmart.operators.silver import clean_ledger
 from riskmart.plans import loading
+from riskmart.queries.stores import monthly_schema_merge
 from riskmart.sources.extracts import CSV_DIALECT, read_csv, read_extracts
-from tests.support import assert_same_table, delivered
+from tests.support import assert_same_table, delivered, write_delivery
 
 MAY, JUNE, JULY = (date(2024, month, 1) for month in (5, 6, 7))
 
@@ -50,16 +51,59 @@ def test_csv_with_windows_line_ends(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), catalog.ATTRIBUTES).first() == ("a", None, "30", None, "Writer", "2024-06-01")
 
 
-def test_a_csv_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize("file_format", ["csv", "single-line-csv"])
+def test_a_csv_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path, file_format):
     lines = [f"c{number},,30,,Writer,2024-06-01\n" for number in range(1000)]
     header = "customer_id,name,age,ssn,occupation,snapshot_date\n"
     (tmp_path / "customer_attributes.csv").write_text(header + "".join(lines))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
-    (rows,) = read_extracts(session, str(tmp_path), "single-line-csv", [catalog.ATTRIBUTES]).values()
+    (rows,) = read_extracts(session, str(tmp_path), file_format, [catalog.ATTRIBUTES]).values()
     assert rows.rdd.getNumPartitions() > 1 and rows.distinct().count() == len(lines)
 
 
+@pytest.mark.parametrize("file_format, whole", [("csv", True), ("single-line-csv", False)])
+def test_every_csv_record_is_stored_off_the_grid_or_rejected(spark, mart, tmp_path, file_format, whole):
+    # Made-up lines: an unquoted comma, a field too many, one too few, a fraction in an integer and an impossible day.
+    rest, folder = ",1" * 19, tmp_path / "a delivery"
+    broken = [f"Doe, J,2024-06-01,1{rest}", f"a,2024-06-01,1{rest},9", f"b,2024-06-01{rest}"]
+    broken += [f"c,2024-06-01,4.0{rest}", f"d,2024-02-30,1{rest}"]
+    sound = [f"e,2024-06-01,{rest}", f"f,2024-06-15,1{rest}", f"g,,1{rest}", f'"two\nlines",2024-06-01,1{rest}']
+    folder.mkdir()
+    header = ",".join(["customer_id", "snapshot_date", *catalog.CLICK_MEASURES])
+    (folder / "clickstream.csv").write_text("\n".join([header, *broken, *sound]))
+    for _ in range(2):
+        loading.ingest_bronze(mart, read_extracts(spark, str(folder), file_format, [catalog.CLICKSTREAM]))
+
+    stored = sorted(row.customer_id for row in mart.bronze(catalog.CLICKSTREAM).read().collect())
+    rejected = [row.line for row in mart.rejects(catalog.CLICKSTREAM).read().collect()]
+    assert stored == (["e", "two\nlines"] if whole else ["e"])
+    assert sorted(rejected) == sorted(broken if whole else broken + sound[-1].split("\n"))
+    assert mart.line_counts(catalog.CLICKSTREAM).read().collect() == [(len(stored), 2, len(rejected))]
+    with pytest.raises(Exception, match="malformed record"):
+        read_csv(spark, str(folder), catalog.CLICKSTREAM).select("customer_id").collect()
+
+
+def test_a_backfill_gives_up_at_once_if_no_month_can_load(spark, mart, tmp_path, monkeypatch):
+    # A file that is corrupted on purpose.
+    (tmp_path / "loan_ledger.parquet").write_text("not parquet")
+    attempts, load_months = [], loading.load_months
+    monkeypatch.setattr(loading, "load_months", lambda *given: attempts.append(given) or load_months(*given))
+    report = loading.backfill(mart, read_extracts(spark, str(tmp_path), datasets=[catalog.LEDGER]), MAY, JULY)
+    assert statuses(report) == ["failed"] * 3 and len(attempts) == 1
+
+
+def test_thousands_of_loan_types_each_get_a_column(spark, tmp_path):
+    # A made-up junk list.
+    lists = [(MAY, ",".join(f"x{number}" for number in range(5001))), (MAY, "x1"), (JUNE, "x1, Auto Loan"), (JUNE, None)]
+    rows = [{"customer_id": "a", "snapshot_date": str(month), "type_of_loan": items} for month, items in lists]
+    write_delivery(tmp_path / "customer_financials.parquet", catalog.FINANCIALS, rows)
+    census = {row[:2]: row[2:] for row in monthly_schema_merge(spark, str(tmp_path)).collect()}
+    assert len(census) == 2 * 5002
+    assert [census[MAY, f"loan_{name}"] for name in ("x1", "x5000", "auto_loan")] == [(2, 0, 0), (1, 1, 0), (0, 0, 2)]
+    assert [census[JUNE, f"loan_{name}"] for name in ("x1", "x5000")] == [(1, 1, 0), (0, 0, 2)]
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "customer_attributes.csv").write_text("name,customer_id,age,ssn,occupation,snapshot_date\nx,a,,,,\n")
     with pytest.raises(Exception, match="header"):
