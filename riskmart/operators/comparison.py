@@ -1,4 +1,4 @@
-"""A reference and a current set of feature rows, measured once for all reports and tests."""
+"""A reference and a current set of feature rows or of scores, measured once for all reports and tests."""
 
 from __future__ import annotations
 
@@ -15,11 +15,13 @@ from riskmart.operators import drift, statistics
 from riskmart.operators.cells import melt, name_slots, slot_among
 from riskmart.operators.drift import CURRENT, REFERENCE
 from riskmart.operators.frames import pin, small_table
-from riskmart.operators.quantiles import exact_quantiles
-from riskmart.session import once, side_by_side
+from riskmart.operators.quantiles import quantile
+from riskmart.operators.ranking import running_totals
+from riskmart.session import once, side_by_side, together
 
 SUMMARY_QUANTILES = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
 _SET_COLUMN = ["is_current", "slot"]
+_MODEL, _MODEL_SET = ["model_name"], ["model_name", "is_current"]
 
 
 class Pair(NamedTuple):
@@ -36,16 +38,23 @@ class Pair(NamedTuple):
         return Pair(*(part / total if total else None for part, total in zip(self, totals)))
 
 
-def _measured_once(measure: Callable[[Comparison], Any]) -> property:
+def _measured_once(measure: Callable[[Any], Any]) -> property:
     """A cached property that threads can share without running its Spark job twice."""
 
     @wraps(measure)
-    def cached(self: Comparison):
+    def cached(self):
         return self._measures.setdefault(measure, once(lambda: measure(self)))()
 
     return property(cached)
 
 
+def _ranked_counts(cells: DataFrame, keys: Sequence[str], **amounts: Column) -> DataFrame:
+    """Each distinct value, null included, with running totals of its non-null cells ``n`` and of other amounts."""
+    counted = {"n": F.count("value"), **amounts}
+    counts = cells.groupBy(*keys, "value").agg(*(amount.alias(name) for name, amount in counted.items()))
+    return running_totals(counts, keys, "value", list(counted))
+
+
 def _types(rows: DataFrame, columns: Sequence[str]) -> dict[str, DataType]:
     return {field.name: field.dataType for field in rows.schema if field.name in columns}
 
@@ -54,7 +63,10 @@ class Comparison:
     """Statistics of two sets over the monitored columns that both hold as numbers.
 
     Each measure is a distributed aggregate that runs when it is first needed. What is kept is a few
-    numbers per column, whatever the size of the sets.
+    numbers per column, whatever the size of the sets. All measures together take four scans: for
+    the moments, for the count of each value, for duplicate rows, and to confirm duplicate columns.
+    Histograms come from those counts if ``thorough`` says that they will be needed anyway, and
+    otherwise from a scan of their own, which shuffles far less.
     """
 
     def __init__(
@@ -63,7 +75,9 @@ class Comparison:
         current: DataFrame,
         monitored: Sequence[str] = catalog.MONITORED,
         categorical: Sequence[str] = drift.CATEGORICAL,
+        thorough: bool = False,
     ):
+        self.thorough = thorough
         self.spark = reference.sparkSession
         self.sets = Pair(reference, current)
         self.types = self.sets.map(lambda rows: _types(rows, monitored))
@@ -99,7 +113,29 @@ class Comparison:
 
     @_measured_once
     def _moments(self) -> DataFrame:
-        return pin(statistics.column_moments(self._cells, _SET_COLUMN))
+        """All that one scan can tell of each column, and with each column the same few measures of whole rows."""
+        of_row = {"has_null": statistics.has_null(self.columns), "row_hash": statistics.row_hash(self.columns)}
+        of_row["label"] = F.col("label") if "label" in self.columns else F.lit(None).cast("int")
+        cells = melt(self._rows.withColumns(of_row), self.columns, ["is_current", "snapshot_date", *of_row])
+        measured = cells.groupBy(*_SET_COLUMN).agg(
+            *statistics.moments(),
+            statistics.label_correlation().alias("correlation"),
+            statistics.fingerprint().alias("fingerprint"),
+            F.expr("count_if(label = 0) AS n_good"),
+            F.expr("count_if(label = 1) AS n_bad"),
+            F.count_if("has_null").alias("n_rows_with_missing"),
+            F.min("snapshot_date").alias("first_date"),
+            F.max("snapshot_date").alias("last_date"),
+        )
+        return pin(measured)
+
+    @property
+    def _whole_rows(self) -> DataFrame:
+        return self._moments.where("slot = 0")
+
+    @_measured_once
+    def _counts(self) -> DataFrame:
+        return _ranked_counts(self._cells, _SET_COLUMN)
 
     @_measured_once
     def _ranges(self) -> DataFrame:
@@ -107,23 +143,17 @@ class Comparison:
 
     @_measured_once
     def _bins(self) -> DataFrame:
-        return pin(drift.histogram(self._cells, self._ranges, ["slot"]))
+        cells, weight = (self._counts, "n") if self.thorough else (self._cells, "1")
+        return pin(drift.histogram(cells, self._ranges, ["slot"], weight))
 
     @_measured_once
     def _frequencies(self) -> DataFrame:
-        return pin(statistics.value_frequencies(self._cells, _SET_COLUMN))
-
-    @_measured_once
-    def _quantiles(self) -> DataFrame:
-        return pin(exact_quantiles(self._cells, _SET_COLUMN, SUMMARY_QUANTILES))
-
-    @_measured_once
-    def _completeness(self) -> DataFrame:
-        return pin(statistics.row_completeness(self._rows, self.columns, "is_current"))
+        frequencies = F.count("value").alias("n_distinct"), F.max("n").alias("n_most_common")
+        return pin(self._counts.groupBy(*_SET_COLUMN).agg(*frequencies))
 
     @_measured_once
     def moments(self) -> dict[str, Pair]:
-        """Each column's rows of :func:`riskmart.operators.statistics.column_moments`; ``None`` for an empty set."""
+        """Each column's rows with the :func:`riskmart.operators.statistics.moments`; ``None`` for an empty set."""
         return self._per_column(self._moments)
 
     @property
@@ -149,7 +179,7 @@ class Comparison:
 
     @property
     def n_rows_with_missing(self) -> Pair:
-        return self._per_set(self._completeness, "n_rows_with_missing")
+        return self._per_set(self._whole_rows, "n_rows_with_missing")
 
     @property
     def n_most_common(self) -> dict[str, Pair]:
@@ -163,13 +193,12 @@ class Comparison:
 
     @_measured_once
     def n_duplicate_columns(self) -> Pair:
-        pairs = statistics.duplicate_columns(self._rows, self.columns, "is_current")
+        pairs = statistics.duplicate_columns(self._rows, self.columns, "is_current", self._moments)
         return self._per_set(pairs.groupBy("is_current").count(), "count")
 
     @_measured_once
     def label_correlations(self) -> dict[str, Pair]:
-        cells = melt(self._rows, self.columns, ["is_current", "label"])
-        return self._per_column(statistics.label_correlations(cells, _SET_COLUMN), "correlation")
+        return self._per_column(self._moments, "correlation")
 
     @_measured_once
     def n_unexpected(self) -> dict[str, int]:
@@ -187,13 +216,14 @@ class Comparison:
 
     @_measured_once
     def label_drift(self) -> DataFrame:
-        return pin(drift.label_drift(*self.sets))
+        return pin(drift.drift_of_label_counts(self._whole_rows))
 
     def column_summaries(self) -> DataFrame:
         """Counts, moments and exact quantiles of each column in each set."""
-        self.prepare("_moments", "_frequencies", "_quantiles")
-        joined = self._moments.join(self._frequencies, _SET_COLUMN, "left").join(self._quantiles, _SET_COLUMN, "left")
-        counts = ("n_values", "n_missing", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"))
+        self.prepare("_moments", "_counts")
+        quantiles = (quantile(level).alias(name) for name, level in SUMMARY_QUANTILES.items())
+        ranked = self._counts.groupBy(*_SET_COLUMN).agg(F.count("value").alias("n_distinct"), *quantiles)
+        joined, counts = ranked.join(F.broadcast(self._moments), _SET_COLUMN), ("n_values", "n_missing", "n_distinct")
         return drift.name_sets(self._named(joined)).select(
             "dataset", "column_name", *counts, "mean", "std", "min_value", *SUMMARY_QUANTILES, "max_value"
         )
@@ -224,7 +254,97 @@ class Comparison:
             "missing_cell_share double": self.missing_cell_share,
             "n_constant_columns int": self.n_constant_columns,
             "n_duplicate_rows bigint": self.n_duplicate_rows,
-            "first_date date": self._per_set(self._completeness, "first_date", None),
-            "last_date date": self._per_set(self._completeness, "last_date", None),
+            "first_date date": self._per_set(self._whole_rows, "first_date", None),
+            "last_date date": self._per_set(self._whole_rows, "last_date", None),
         }
         return small_table(self.spark, zip(*measures.values()), ", ".join(measures))
+
+
+class ScoreComparison:
+    """Each model's reference and current scores. One scan counts each score, and a second the customers behind them."""
+
+    def __init__(self, reference: DataFrame, current: DataFrame):
+        self._cells = drift.both_sets(reference, current).withColumnRenamed("model_predictions", "value")
+        self._measures: dict[Callable, Callable] = {}
+
+    @_measured_once
+    def _counts(self) -> DataFrame:
+        return _ranked_counts(self._cells, _MODEL_SET, sum=F.coalesce(F.sum("value"), F.lit(0.0)))
+
+    @_measured_once
+    def _summaries(self) -> DataFrame:
+        n, mean = F.col("n"), F.try_divide("sum_total", "n_total")
+        variance = F.try_divide(F.sum(n * F.pow(F.col("value") - mean, 2)), F.sum(n) - 1)
+        summaries = self._counts.groupBy(*_MODEL_SET).agg(
+            F.sum(n).alias("n_values"),
+            F.count("value").alias("n_distinct"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.when(statistics.varies(), F.max(mean)).otherwise(F.min("value")).alias("mean"),
+            F.when(statistics.varies(), F.sqrt(variance)).when(F.sum(n) > 1, 0.0).alias("std"),
+            *(quantile(level).alias(name) for name, level in SUMMARY_QUANTILES.items()),
+            F.min_by("value", F.struct(-n, "value")).alias("most_common"),
+            F.max(n).alias("n_most_common"),
+        )
+        return pin(summaries)
+
+    @_measured_once
+    def _ranges(self) -> DataFrame:
+        return pin(drift.shared_ranges(self._summaries, _MODEL))
+
+    @_measured_once
+    def _bins(self) -> DataFrame:
+        return pin(drift.histogram(self._counts, self._ranges, _MODEL, "n"))
+
+    @_measured_once
+    def _customers(self) -> DataFrame:
+        nulls = "int(customer_id IS NULL) + int(value IS NULL)"
+        pairs = self._cells.groupBy(*_MODEL_SET, "customer_id", "value").count()
+        counted = pairs.groupBy(*_MODEL_SET).agg(
+            F.sum("count").alias("n_rows"),
+            F.count_distinct("customer_id").alias("n_customers"),
+            F.expr(f"sum(count * ({nulls})) AS n_missing_cells"),
+            F.expr(f"sum(IF({nulls} > 0, count, 0)) AS n_rows_with_missing"),
+            F.expr("sum(count - 1) AS n_duplicate_rows"),
+        )
+        return pin(counted)
+
+    @_measured_once
+    def stability(self) -> DataFrame:
+        """For each model with scores in both sets: the measures of each ``dataset``, and their stability index."""
+        indexes = drift.stability(self._bins, _MODEL, drift.SCORE_DRIFT).where("n_reference > 0 AND n_current > 0")
+        return pin(drift.name_sets(self._summaries.join(indexes, _MODEL)))
+
+    def _with_customers(self) -> DataFrame:
+        measured, customers = together(self._cells.sparkSession, lambda: self.stability, lambda: self._customers)
+        return measured.join(drift.name_sets(customers), ["model_name", "dataset"])
+
+    def drift_report(self) -> DataFrame:
+        """Counts, mean, spread and tails of each set beside the :attr:`stability` index."""
+        return self._with_customers().select(
+            "model_name", "dataset", "n_rows", "n_customers", "mean", "std", "q05", "q95", "psi", "drifted"
+        )
+
+    def summary(self) -> DataFrame:
+        """Range, quartiles and dominant score of each set, and the quality of its pairs of customer and score."""
+        return self._with_customers().selectExpr(
+            "model_name",
+            "dataset",
+            "n_rows",
+            "n_distinct",
+            "min_value",
+            "q25",
+            "q50",
+            "q75",
+            "max_value",
+            "most_common",
+            "n_most_common / n_rows AS most_common_share",
+            "n_missing_cells",
+            "n_rows_with_missing",
+            "int(n_customers <= 1) + int(n_distinct <= 1) AS n_constant_columns",
+            "n_duplicate_rows",
+        )
+
+    def distribution(self) -> DataFrame:
+        """Each model's score histogram in both sets, on bins that they share."""
+        return drift.distribution(self._bins, self._ranges, _MODEL)

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.operators.cells import as_doubles, melt, slot_name
-from riskmart.operators.frames import broadcast_if_small, pin
-from riskmart.operators.quantiles import value_counts
+from riskmart.operators.frames import broadcast_if_small, pin, stack
 
 
 def varies(value: Column | str = "value") -> Column:
@@ -30,27 +29,21 @@ def extent() -> list[Column]:
     return [F.count("value").alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
 
 
-def column_moments(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts, extremes, mean and sample standard deviation. Only partial results are shuffled."""
-    return cells.groupBy(*keys).agg(
+def moments() -> list[Column]:
+    """Aggregates: counts, extremes, mean and sample standard deviation."""
+    return [
         *extent(),
         (F.count("*") - F.count("value")).alias("n_missing"),
         F.when(varies(), F.avg("value")).otherwise(F.min("value")).alias("mean"),
         F.when(varies(), F.stddev_samp("value")).when(F.count("value") > 1, 0.0).alias("std"),
-    )
-
-
-def value_frequencies(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group with values: ``n_distinct`` of them, and ``n_most_common`` cells with the most frequent one."""
-    counts = value_counts(cells, keys)
-    return counts.groupBy(*keys).agg(F.count("*").alias("n_distinct"), F.max("n").alias("n_most_common"))
+    ]
 
 
-def label_correlations(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pearson ``correlation`` of the non-null values with ``label``; null if either is constant there."""
-    correlation = F.try_divide(F.covar_pop("value", "label"), F.stddev_pop("value") * F.stddev_pop("label"))
-    known = cells.where(F.isnotnull("value"))
-    return known.groupBy(*keys).agg(F.when(varies("value") & varies("label"), correlation).alias("correlation"))
+def label_correlation() -> Column:
+    """Aggregate: Pearson correlation of the non-null values with ``label``; null if either is constant there."""
+    label = F.when(F.isnotnull("value"), F.col("label"))
+    correlation = F.try_divide(F.covar_pop("value", label), F.stddev_pop("value") * F.stddev_pop(label))
+    return F.when(varies("value") & varies(label), correlation)
 
 
 def missing_value_ranking(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -66,47 +59,62 @@ def missing_value_ranking(rows: DataFrame, features: Sequence[str]) -> DataFrame
     )
 
 
-def _has_null(columns: Sequence[str]) -> Column:
+def has_null(columns: Sequence[str]) -> Column:
+    """Whether a row has a null in any of the columns."""
     return F.expr(f"array_contains(array({', '.join(f'`{column}` IS NULL' for column in columns)}), true)")
 
 
-def row_completeness(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """Per group: the rows with a null in any of ``columns``, and the range of dates."""
-    return rows.groupBy(key).agg(
-        F.count_if(_has_null(columns)).alias("n_rows_with_missing"),
-        F.min("snapshot_date").alias("first_date"),
-        F.max("snapshot_date").alias("last_date"),
-    )
-
-
 def duplicate_row_counts(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Per group: its rows minus its distinct rows, null equalling null."""
     copies = rows.groupBy(key, *columns).count()
     return copies.groupBy(key).agg(F.sum(F.col("count") - 1).alias("n_duplicate_rows"))
 
 
-def duplicate_columns(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+def row_hash(columns: Sequence[str]) -> Column:
+    """What :func:`fingerprint` needs beside each cell."""
+    return F.expr(f"xxhash64({', '.join(f'`{column}`' for column in columns)})")
+
+
+def fingerprint() -> Column:
+    """Aggregate: a hash of which ``value`` stands beside which ``row_hash``, equal for equal columns."""
+    # Adding zero turns -0.0 into 0.0. Repeated rows cancel out in the xor, but not in the sum of 16-bit hashes.
+    cell = "xxhash64(row_hash, value + 0D)"
+    return F.expr(f"xxhash64(bit_xor({cell}), sum(shiftright({cell}, 48)))")
+
+
+def duplicate_columns(rows: DataFrame, columns: Sequence[str], key: str, prints: DataFrame | None = None) -> DataFrame:
     """Per group: the pairs of columns that are both null or numerically equal in every row.
 
-    A first scan fingerprints each column's values; equal columns always share a fingerprint. A
-    second compares the pairs that do row by row, so no false pair remains. Pairs are formed among
-    column names, whose number the schema bounds, never among rows.
+    A first scan takes each slot's :func:`fingerprint`, unless the caller has these ``prints``. A second compares each
+    column row by row with the first that shares its fingerprint, so no false pair remains; any that differ from it are
+    then compared among themselves. Pairs are formed among column names, whose number the schema bounds.
     """
-    columns = sorted(columns)
-    # Adding zero turns -0.0 into 0.0. Sums of 16-bit hashes cannot overflow below 2 ** 48 rows.
-    fingerprint = F.expr("sum(shiftright(xxhash64(value + 0D), 48)) AS fingerprint")
-    prints = melt(rows, columns, [key]).groupBy(key, "slot").agg(fingerprint)
-    alike = prints.groupBy(key, "fingerprint").agg(F.collect_list("slot").alias("slots"))
-    candidates = pin(
-        alike.select(key, "slots", F.explode("slots").alias("a"))
-        .select(key, "a", F.explode("slots").alias("b"))
-        .where("a < b")
-    )
-    # Columns that are in no pair are blanked, so the second scan does not read them.
-    paired = {slot for (slot,) in candidates.select(F.explode(F.array("a", "b"))).distinct().collect()}
-    needed = rows.selectExpr(key, *(f"`{c}`" if slot in paired else f"NULL AS `{c}`" for slot, c in enumerate(columns)))
-    compared = needed.select(key, as_doubles(columns).alias("cells")).join(broadcast_if_small(candidates), key)
-    verdicts = compared.groupBy(key, "a", "b").agg(F.expr("bool_and(cells[a] <=> cells[b]) AS equal"))
-    return verdicts.where("equal").select(
-        key, slot_name(columns, "a").alias("feature_a"), slot_name(columns, "b").alias("feature_b")
+    if prints is None:
+        cells = melt(rows.withColumn("row_hash", row_hash(columns)), columns, [key, "row_hash"])
+        prints = cells.groupBy(key, "slot").agg(fingerprint().alias("fingerprint"))
+    alike = prints.groupBy(key, "fingerprint").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    suspects, equal = pin(alike.where("size(slots) > 1").select(key, "slots")), []
+    while not equal or not suspects.isEmpty():
+        compared = _compared_with_first(rows, columns, key, suspects)
+        equal.append(compared.select(key, F.array_except("slots", "differing").alias("slots")))
+        suspects = compared.select(key, F.array_intersect("slots", "differing").alias("slots")).where("size(slots) > 1")
+    pairs = stack(equal).select(key, "slots", F.explode("slots").alias("a")).withColumn("b", F.explode("slots"))
+    named = pairs.select(key, slot_name(columns, "a").alias("feature_a"), slot_name(columns, "b").alias("feature_b"))
+    return named.where("feature_a < feature_b")
+
+
+def _compared_with_first(rows: DataFrame, columns: Sequence[str], key: str, suspects: DataFrame) -> DataFrame:
+    """Each list of ``slots``, with those of its group that are ``differing`` from the first of their list."""
+    # Columns that are in no list are blanked, so the scan does not read them.
+    listed = {slot for (slot,) in suspects.select(F.explode("slots")).distinct().collect()}
+    needed = rows.selectExpr(key, *(f"`{c}`" if slot in listed else f"NULL AS `{c}`" for slot, c in enumerate(columns)))
+    lists = broadcast_if_small(suspects.groupBy(key).agg(F.collect_list("slots").alias("lists")))
+    differing = "flatten(transform(lists, slots -> filter(slots, slot -> NOT cells[slot] <=> cells[slots[0]])))"
+    found = (
+        needed.select(key, as_doubles(columns).alias("cells"))
+        .join(lists, key)
+        .select(key, F.explode_outer(F.expr(differing)).alias("slot"))
+        .groupBy(key)
+        .agg(F.collect_set("slot").alias("differing"))
     )
+    return pin(found.join(lists, key).select(key, F.explode("lists").alias("slots"), "differing"))

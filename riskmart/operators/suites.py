@@ -157,7 +157,7 @@ def target_drift(sets: Comparison, limits: Limits = STANDARD_LIMITS) -> list[Ver
 
 
 def prediction_drift(score_drift: DataFrame, model_name: str, limits: Limits = STANDARD_LIMITS) -> list[Verdict]:
-    """Distribution, mean, spread and tails of one model's scores, from :func:`riskmart.operators.drift.score_drift`."""
+    """Distribution, mean, spread and tails of one model's scores, from the ``stability`` of a score comparison."""
     found = {row.dataset: row for row in score_drift.where(F.col("model_name") == model_name).collect()}
     if not found:
         return []

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.operators import drift, suites
-from riskmart.operators.comparison import Comparison
-from riskmart.operators.frames import pin, small_table, stack_named
+from riskmart.operators.comparison import Comparison, ScoreComparison
+from riskmart.operators.frames import small_table, stack_named
 from riskmart.operators.suites import STANDARD_LIMITS, Limits
 from riskmart.periods import ModelCalendar, as_date
-from riskmart.session import once, side_by_side
+from riskmart.session import side_by_side
 from riskmart.sources.mart import Mart
 
 log = logging.getLogger(__name__)
@@ -23,16 +23,16 @@ log = logging.getLogger(__name__)
 _OUTCOMES = "step string, status string, detail string"
 
 
-def stored_sets(mart: Mart, run_date: date | str) -> Comparison:
+def stored_sets(mart: Mart, run_date: date | str, thorough: bool = False) -> Comparison:
     """The monitoring sets that training wrote for a date; a missing one counts as empty."""
-    names = ("reference", "production")
-    return Comparison(*(mart.monitoring_set(as_date(run_date), name).read_or_empty() for name in names))
+    sets = (mart.monitoring_set(as_date(run_date), name).read_or_empty() for name in ("reference", "production"))
+    return Comparison(*sets, thorough=thorough)
 
 
-def score_sets(predictions: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
+def score_sets(predictions: DataFrame, run_date: date) -> ScoreComparison:
     """The training predictions, and the current ones of the run date."""
     current = predictions.where("data_type = 'current'").where(F.col("snapshot_date") == run_date)
-    return predictions.where("data_type = 'training'"), current
+    return ScoreComparison(predictions.where("data_type = 'training'"), current)
 
 
 def _store(mart: Mart, run_date: date, reports: Mapping[str, Callable[[], DataFrame]], name: str) -> DataFrame:
@@ -58,6 +58,12 @@ def check_drift(mart: Mart, run_date: date | str, sets: Comparison) -> DataFrame
     return column_drift
 
 
+def report_predictions(mart: Mart, run_date: date | str, scores: ScoreComparison) -> DataFrame:
+    """Store the prediction drift report and the summary that completes it; return the summary."""
+    reports = {"prediction_summary": scores.summary, "prediction_drift": scores.drift_report}
+    return side_by_side(mart.spark, partial(_store, mart, as_date(run_date), reports), reports)[0]
+
+
 def track_drift(mart: Mart, labelled: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Store every column's drift at many run dates, each against its own training window, and return it."""
     history = drift.drift_history(labelled, [ModelCalendar(run_date) for run_date in run_dates])
@@ -96,10 +102,10 @@ def monitor(
     """
     run_date = as_date(run_date)
     scores = score_sets(predictions, run_date)
-    score_drift = once(lambda: pin(drift.score_drift(*scores)))
     reports = {
-        "prediction_drift": score_drift,
-        "prediction_distribution": lambda: drift.score_distribution(*scores),
+        "prediction_drift": scores.drift_report,
+        "prediction_summary": scores.summary,
+        "prediction_distribution": scores.distribution,
         "column_drift": lambda: sets.column_drift,
         "column_summaries": sets.column_summaries,
         "column_distributions": sets.column_distributions,
@@ -111,12 +117,18 @@ def monitor(
         "data_drift_tests": lambda: suites.data_drift(sets, limits),
         "data_quality_tests": lambda: suites.data_quality(sets, limits),
         "target_drift_tests": lambda: suites.target_drift(sets, limits),
-        "prediction_drift_tests": lambda: suites.prediction_drift(score_drift(), model_name, limits),
+        "prediction_drift_tests": lambda: suites.prediction_drift(scores.stability, model_name, limits),
         "data_stability_tests": lambda: suites.data_stability(sets, limits),
-        "performance_tests": lambda: suites.performance(sets, score_drift(), model_name, limits),
+        "performance_tests": lambda: suites.performance(sets, scores.stability, model_name, limits),
     }
     stores = {name: partial(_store, mart, run_date, reports, name) for name in reports}
     results, outcomes = _attempt_all(mart, stores | tests)
     mart.store_report("monitoring_steps", run_date, small_table(mart.spark, outcomes, _OUTCOMES))
     verdicts = {suite: suites.verdict_table(mart.spark, results.get(suite, ())) for suite in tests}
     return suites.summarize(mart.store_report("test_results", run_date, stack_named(verdicts, "suite")))
+
+
+def failed_steps(mart: Mart, run_date: date | str) -> list[str]:
+    """The reports and suites that crashed when a date was last monitored."""
+    steps = mart.report_history("monitoring_steps").where(F.col("run_date") == as_date(run_date))
+    return [row.step for row in steps.where("status = 'failed'").collect()]

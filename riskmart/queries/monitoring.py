@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators import drift, suites
-from riskmart.operators.comparison import Comparison
+from riskmart.operators.comparison import Comparison, ScoreComparison
 from riskmart.periods import ModelCalendar, as_date, month_range
 from riskmart.plans import monitoring
 from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, MONITORED_MODEL, RUN_DATE, Day, delivered_or_empty
@@ -22,18 +22,17 @@ def _feature_sets(spark: SparkSession, data_dir: str, run_date: Day) -> tuple[Da
     return calendar.train.of(rows), calendar.current.of(rows)
 
 
-def _comparison(spark: SparkSession, data_dir: str, run_date: Day) -> Comparison:
-    return Comparison(*_feature_sets(spark, data_dir, run_date))
+def _comparison(spark: SparkSession, data_dir: str, run_date: Day, thorough: bool = False) -> Comparison:
+    return Comparison(*_feature_sets(spark, data_dir, run_date), thorough=thorough)
 
 
-def _score_sets(spark: SparkSession, data_dir: str, run_date: Day) -> tuple[DataFrame, DataFrame]:
+def _score_sets(spark: SparkSession, data_dir: str, run_date: Day) -> ScoreComparison:
     return monitoring.score_sets(delivered_or_empty(spark, data_dir, "model_scores"), as_date(run_date))
 
 
 def _drift_of_model(spark: SparkSession, data_dir: str, run_date: Day, model_name: str) -> DataFrame:
-    is_monitored = F.col("model_name") == model_name
-    reference, current = _score_sets(spark, data_dir, run_date)
-    return drift.score_drift(reference.where(is_monitored), current.where(is_monitored)).drop("n_customers")
+    scores = delivered_or_empty(spark, data_dir, "model_scores").where(F.col("model_name") == model_name)
+    return monitoring.score_sets(scores, as_date(run_date)).stability
 
 
 def monthly_drift_report(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
@@ -76,12 +75,17 @@ def label_drift_report(spark: SparkSession, data_dir: str, run_date: Day = RUN_D
 
 def prediction_drift_report(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
     """Each model's training and current scores, summarised and compared."""
-    return drift.score_drift(*_score_sets(spark, data_dir, run_date))
+    return _score_sets(spark, data_dir, run_date).drift_report()
+
+
+def prediction_summary(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
+    """The stored range, quartiles, dominant value, gaps and duplicates of each model's training and current scores."""
+    return monitoring.report_predictions(Mart.scratch(spark), run_date, _score_sets(spark, data_dir, run_date))
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
     """Each model's histogram of training and current scores."""
-    return drift.score_distribution(*_score_sets(spark, data_dir, run_date))
+    return _score_sets(spark, data_dir, run_date).distribution()
 
 
 def data_drift_tests(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
@@ -127,5 +131,6 @@ def monitoring_run(
     spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = MONITORED_MODEL
 ) -> DataFrame:
     """Store all reports and test results of a month; passed and failed tests per suite."""
-    sets, scores = _comparison(spark, data_dir, run_date), delivered_or_empty(spark, data_dir, "model_scores")
+    sets = _comparison(spark, data_dir, run_date, thorough=True)
+    scores = delivered_or_empty(spark, data_dir, "model_scores")
     return monitoring.monitor(Mart.scratch(spark), run_date, sets, scores, model_name)

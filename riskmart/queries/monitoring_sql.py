@@ -252,3 +252,19 @@ MONITORING_RUN = query(
     FROM ({_suite(*(f"SELECT '{name}' AS suite, * FROM ({tests})" for name, tests in _SUITES.items()))})
     GROUP BY suite""",
 )
+
+PREDICTION_SUMMARY = query(
+    """scores AS (
+        SELECT model_name, CASE WHEN data_type = 'training' THEN 'reference' ELSE 'current' END AS dataset,
+            customer_id, model_predictions AS x, count(*) OVER (PARTITION BY model_name, data_type, x) AS ties
+        FROM model_scores WHERE data_type = 'training' OR snapshot_date = DATE '2024-06-01'
+        QUALIFY count(DISTINCT data_type) OVER (PARTITION BY model_name) = 2)""",
+    """SELECT model_name, dataset, count(*) AS n_rows, count(DISTINCT x) AS n_distinct, min(x) AS min_value,
+        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max_value,
+        first(x ORDER BY ties DESC, x) AS most_common, max(ties) / count(*) AS most_common_share,
+        2 * count(*) - count(x) - count(customer_id) AS n_missing_cells,
+        count(*) FILTER (x IS NULL OR customer_id IS NULL) AS n_rows_with_missing,
+        (count(DISTINCT x) <= 1)::INTEGER + (count(DISTINCT customer_id) <= 1)::INTEGER AS n_constant_columns,
+        count(*) - count(DISTINCT (customer_id, x)) AS n_duplicate_rows
+    FROM scores GROUP BY model_name, dataset""",
+)

@@ -85,3 +85,18 @@ def test_suites_without_data_or_with_an_error_do_not_stop_the_others(spark, mart
     without_features = monitoring.monitor(mart, JUNE, monitoring.stored_sets(mart, JUNE), scores, "legacy_boost")
     assert [row.suite for row in without_features.collect()] == ["prediction_drift_tests"]
     assert {row.run_date for row in mart.report_history("test_results").collect()} == {JUNE, JULY}
+
+
+def test_a_full_run_scans_the_features_four_times_and_the_scores_twice(spark, mart):
+    def counted(rows):
+        reads = spark.sparkContext.accumulator(0)
+        return spark.createDataFrame(rows.coalesce(1).rdd.map(lambda row: reads.add(1) or row), rows.schema), reads
+
+    features, feature_reads = counted(small_set(spark, [0, 1, 0, 1, 0]))
+    scored = [{"model_name": "m", "model_predictions": 0.5, "snapshot_date": JUNE, "data_type": "training"}]
+    scores, score_reads = counted(delivered(spark, "model_scores", scored))
+    both = scores.withColumn("data_type", F.lit("training")).union(scores.withColumn("data_type", F.lit("current")))
+    sets = Comparison(features, small_set(spark, [30, 40]), thorough=True)
+    assert monitoring.monitor(mart, JUNE, sets, both, "m").count() == 6
+    assert monitoring.failed_steps(mart, JUNE) == []
+    assert (feature_reads.value, score_reads.value) == (4 * 5, 2 * 2)
