@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart import catalog
+from riskmart.operators.classifiers import MONTHLY_SEARCHES, WIDE_SEARCHES
 from riskmart.operators.features import DATASET_END, StoreSettings
 from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition
 from riskmart.periods import ModelCalendar, as_date, as_month
-from riskmart.plans import gold, inference, loading, monitoring, monthly, training
+from riskmart.plans import backtest, gold, inference, loading, monitoring, monthly, selection, training
 from riskmart.queries import audits, exploration, modelling, scores, stores, streams
 from riskmart.queries import monitoring as monitoring_queries
 from riskmart.session import build_session
-from riskmart.sources.extracts import READERS, read_extracts
+from riskmart.sources.extracts import READERS, read_extracts, well_formed
 from riskmart.sources.mart import Mart
 from riskmart.sources.model_bank import ModelBank
 from riskmart.streaming import scores as score_streams
@@ -50,6 +51,7 @@ OPTIONS = {
     "--drop-personal-data": {"action": "store_true", "help": "keep name and identity number out of the gold stores"},
     "--model": {"help": "model name (default: the boosted model of the run date)"},
     "--scorecards": {"help": "folder with a model_bank.parquet of hand-set models"},
+    "--wide": {"action": "store_true", "help": "try 50 settings of each ensemble on five folds, not two on two"},
     "--redo": {"action": "store_true", "help": "also score months that are already finished"},
     "--every": {"help": "run a batch at this interval, such as '5 minutes' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "help": "most files in one batch (default: all that have arrived)"},
@@ -64,21 +66,30 @@ _STORES = (*_LABEL, "--dataset-end", "--point-in-time-clicks", "--drop-personal-
 _MODEL = ("--model", "--scorecards")
 
 
+def _is_ready(mart: Mart, given: Arguments, report: DataFrame) -> bool:
+    return "ready" not in report.columns or report.where("NOT ready").isEmpty()
+
+
+def _no_step_failed(mart: Mart, given: Arguments, report: DataFrame) -> bool:
+    return not monitoring.failed_steps(mart, given.run_date)
+
+
 class Command(NamedTuple):
-    """A subcommand and the names of the options that it takes."""
+    """A subcommand, the names of the options that it takes, and how to tell that it ``succeeded``."""
 
     run: Callable[[Mart, Arguments], DataFrame | None]
     options: Sequence[str]
+    succeeded: Callable[[Mart, Arguments, DataFrame], bool]
 
 
 COMMANDS: dict[str, Command] = {}
 
 
-def command(name: str, *options: str) -> Callable:
+def command(name: str, *options: str, succeeded: Callable = _is_ready) -> Callable:
     """Register a function as a subcommand; its docstring is the help text."""
 
     def register(run: Callable[[Mart, Arguments], DataFrame | None]):
-        COMMANDS[name] = Command(run, (*options, "--output"))
+        COMMANDS[name] = Command(run, (*options, "--output"), succeeded)
         return run
 
     return register
@@ -89,7 +100,7 @@ def _extracts(mart: Mart, given: Arguments) -> dict[str, DataFrame]:
 
 
 def _delivered(mart: Mart, given: Arguments, name: str) -> DataFrame:
-    return READERS[given.format](mart.spark, given.data, name)
+    return well_formed(READERS[given.format](mart.spark, given.data, name))
 
 
 def _label(given: Arguments) -> LabelDefinition:
@@ -144,10 +155,35 @@ def _upsert_profiles(mart: Mart, given: Arguments) -> None:
     gold.upsert_profiles(mart, _delivered(mart, given, catalog.ATTRIBUTES))
 
 
-@command("train", "--mart", "--run-date")
+@command("train", "--mart", "--run-date", "--wide")
 def _train(mart: Mart, given: Arguments) -> DataFrame:
     """Train, evaluate and register three models on the combined store."""
-    return training.train_models(mart, mart.combined_store.read(), given.run_date)
+    searches = WIDE_SEARCHES if given.wide else MONTHLY_SEARCHES
+    return training.train_models(mart, mart.combined_store.read(), given.run_date, searches)
+
+
+@command("select-model", "--mart", "--run-date")
+def _select_model(mart: Mart, given: Arguments) -> DataFrame:
+    """Search three families widely on a random split, study the winners and recommend one."""
+    return selection.select_model(mart, mart.combined_store.read(), given.run_date)
+
+
+@command("evaluate-models", "--mart", "--run-date")
+def _evaluate_models(mart: Mart, given: Arguments) -> DataFrame:
+    """Show AUC, F1, precision, lift and stability of the registered models of a date."""
+    return training.evaluate_registered(ModelBank(mart), given.run_date)
+
+
+@command("backtest", "--mart", "--run-date", "--scorecards", *_STORES)
+def _backtest(mart: Mart, given: Arguments) -> DataFrame:
+    """Score past applicants with every stored model, and evaluate that against their labels."""
+    return backtest.backtest(_bank(mart, given), gold.stored_silver(mart), given.run_date, _settings(given))
+
+
+@command("explain", "--mart", "--run-date", "--model")
+def _explain(mart: Mart, given: Arguments) -> DataFrame:
+    """Store what each input contributes to a boosted model's scores of the run date."""
+    return inference.explain_run(ModelBank(mart), _model_name(given), given.run_date)
 
 
 @command("compare-models", "--mart", "--run-date")
@@ -175,10 +211,10 @@ def _check_drift(mart: Mart, given: Arguments) -> DataFrame:
     return monitoring.check_drift(mart, given.run_date, monitoring.stored_sets(mart, given.run_date))
 
 
-@command("monitor", "--mart", "--run-date", "--model")
+@command("monitor", "--mart", "--run-date", "--model", succeeded=_no_step_failed)
 def _monitor(mart: Mart, given: Arguments) -> DataFrame:
     """Store all monitoring reports and run the six test suites."""
-    name, sets = _model_name(given), monitoring.stored_sets(mart, given.run_date)
+    name, sets = _model_name(given), monitoring.stored_sets(mart, given.run_date, thorough=True)
     predictions = inference.stored_predictions(mart, name, given.run_date)
     return monitoring.monitor(mart, given.run_date, sets, predictions, name)
 
@@ -230,7 +266,7 @@ def _query(mart: Mart, given: Arguments) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskmart", description="Credit-risk tables, models and monitoring on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (run, options) in COMMANDS.items():
+    for name, (run, options, _) in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options:
             subcommand.add_argument(option, **OPTIONS[option])
@@ -238,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if its report says that the data is not ``ready``."""
+    """Run one job. The exit status is 1 if the data is not ``ready``, or if a step that the job passed over failed."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskmart").setLevel(logging.INFO)
@@ -251,4 +287,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(given.output)
     else:
         result.show(100, truncate=60)
-    return 1 if "ready" in result.columns and not result.where("NOT ready").isEmpty() else 0
+    return 0 if COMMANDS[given.command].succeeded(mart, given, result) else 1

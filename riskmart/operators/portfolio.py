@@ -51,6 +51,28 @@ def vintage_curves(ledger: DataFrame, definition: LabelDefinition = STANDARD_LAB
     )
 
 
+def roll_rates(ledger: DataFrame, worst_state: int = 10_000) -> DataFrame:
+    """Per month: the share of loans that move from one number of missed installments to another by the next month.
+
+    A loan's state is that of its worst row in the month, and ``worst_state`` stands for that many or more. A loan
+    without a row in the very next month makes no move.
+    """
+    month, owes = F.col("snapshot_date"), (F.col("overdue_amt") > 0) & (F.col("due_amt") > 0)
+    missed = F.when(owes, F.least("installments_missed", F.lit(worst_state))).otherwise(0)
+    states = ledger.groupBy("loan_id", month).agg(F.max(missed).alias("from_missed"))
+    # Repeats are merged by now, so a window holds one row per month of one loan.
+    history = Window.partitionBy("loan_id").orderBy(month)
+    following = F.when(F.lead(month).over(history) == F.add_months(month, 1), F.lead("from_missed").over(history))
+    moves = (
+        states.withColumn("to_missed", following)
+        .where(F.isnotnull("to_missed"))
+        .groupBy(month, "from_missed", "to_missed")
+        .agg(F.count("*").alias("n_loans"))
+    )
+    n_from = F.sum("n_loans").over(Window.partitionBy(month, "from_missed"))
+    return moves.withColumn("n_from", n_from).withColumn("roll_rate", F.col("n_loans") / F.col("n_from"))
+
+
 def compare_definitions(
     ledger: DataFrame,
     definitions: Sequence[LabelDefinition] = CANDIDATE_DEFINITIONS,

@@ -66,3 +66,8 @@ def vintage_bad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_definition_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate default definitions with their bad rate and the loans bad at maturity that they catch."""
     return portfolio.compare_definitions(silver_rows(spark, data_dir, catalog.LEDGER))
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of loans that move between numbers of missed installments from one month to the next."""
+    return portfolio.roll_rates(silver_rows(spark, data_dir, catalog.LEDGER))

@@ -120,3 +120,17 @@ LABEL_DEFINITION_GRID = query(
         count(DISTINCT loan_id) FILTER (mature_bad AND dpd >= dpd_cutoff) AS n_caught
     FROM grid LEFT JOIN states ON mob = mob_cutoff GROUP BY mob_cutoff, dpd_cutoff""",
 )
+
+DELINQUENCY_ROLL_RATES = query(
+    LEDGER,
+    """states AS (
+        SELECT loan_id, snapshot_date, max(CASE WHEN overdue_amt > 0 AND due_amt > 0
+            THEN least(ceil(overdue_amt::DOUBLE / due_amt::DOUBLE), 10000) ELSE 0 END)::INTEGER AS missed
+        FROM ledger GROUP BY ALL)""",
+    """moves AS (
+        SELECT a.snapshot_date, a.missed AS from_missed, b.missed AS to_missed, count(*) AS n_loans
+        FROM states a JOIN states b ON a.loan_id = b.loan_id AND b.snapshot_date = a.snapshot_date + INTERVAL 1 MONTH
+        GROUP BY ALL)""",
+    """SELECT *, (sum(n_loans) OVER (PARTITION BY snapshot_date, from_missed))::BIGINT AS n_from,
+        n_loans / n_from AS roll_rate FROM moves""",
+)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart import catalog
-from riskmart.operators import outliers, preprocessing, statistics
+from riskmart.operators import evidence, outliers, preprocessing, statistics
 from riskmart.operators.collinearity import correlate
+from riskmart.operators.preprocessing import Recipe
 from riskmart.operators.quantiles import approximate_quantiles
 from riskmart.periods import ModelCalendar
-from riskmart.queries.inputs import RUN_DATE, Day, archive, train_rows
+from riskmart.queries.inputs import RUN_DATE, Day, archive, silver_rows, train_rows
+from riskmart.sources.mart import Mart
 
+LEDGER_RECIPES = {
+    **dict.fromkeys(("loan_amt", "due_amt"), Recipe(0.25, 0.75, widen=1.5, log_above=0.5)),
+    **dict.fromkeys(("paid_amt", "overdue_amt", "balance"), Recipe(0.01, 0.99, log_above=0.5)),
+}
 _OUTLIER_COUNTS = ("feature", "n_values", "n_outliers", "outlier_pct")
 _OUTLIER_BOUNDS = ("lower_bound", "upper_bound", "min_outlier", "max_outlier")
 
@@ -89,3 +97,18 @@ def skewness_change(spark: SparkSession, data_dir: str, model_date: Day = RUN_DA
     """How much preprocessing reduces the skewness of each treated feature."""
     train = train_rows(spark, data_dir, model_date)
     return preprocessing.skewness_change(train, preprocessing.fit_preprocessing(train))
+
+
+def weight_of_evidence(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
+    """Each feature's weight of evidence per bin, and its information value."""
+    return evidence.weight_of_evidence(train_rows(spark, data_dir, model_date), catalog.NUMERIC, catalog.FLAGS)
+
+
+def custom_column_treatment(
+    spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE, recipes: Mapping[str, Recipe] = LEDGER_RECIPES
+) -> DataFrame:
+    """All ledger rows with their amounts capped and logged, by stored parameters from the train months."""
+    ledger, parameters = silver_rows(spark, data_dir, catalog.LEDGER), Mart.scratch(spark).caps_and_logs("ledger")
+    parameters.overwrite(preprocessing.fit_caps_and_logs(ModelCalendar.at(model_date).train.of(ledger), recipes))
+    treated = preprocessing.cap_and_log(ledger, parameters.read())
+    return treated.select("loan_id", "snapshot_date", "installment_num", *recipes)

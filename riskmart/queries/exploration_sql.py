@@ -1,7 +1,7 @@
 """What the queries of :mod:`riskmart.queries.exploration` return, in DuckDB SQL."""
 
 from riskmart import catalog
-from riskmart.queries.inputs_sql import IS_OOT, TRAIN, cells, each, query, skewness
+from riskmart.queries.inputs_sql import IS_OOT, IS_TRAIN, LEDGER, TRAIN, cells, each, query, skewness
 from riskmart.queries.modelling_sql import FITTED, fills
 
 
@@ -137,3 +137,50 @@ SKEWNESS_CHANGE = query(
             ELSE 'low' END AS remaining
     FROM changes""",
 )
+
+WEIGHT_OF_EVIDENCE = query(
+    TRAIN,
+    _known(catalog.NUMERIC),
+    """cuts AS (
+        SELECT feature, list_distinct([sorted[1 + (j * (len(sorted) - 1) + 9) // 10] FOR j IN range(1, 10)]) AS cuts
+        FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM known GROUP BY feature))""",
+    f"""bins AS (
+        SELECT feature,
+            (CASE WHEN value IS NULL THEN -1 ELSE coalesce(len([c FOR c IN cuts IF c < value]), value) END)::INTEGER
+                AS bin,
+            min(value) AS min_value, max(value) AS max_value,
+            count(*) FILTER (label = 0) AS n_good, count(*) FILTER (label = 1) AS n_bad
+        FROM {cells('train', catalog.FEATURES, 'label')} LEFT JOIN cuts USING (feature) GROUP BY 1, 2)""",
+    """shares AS (
+        SELECT *, coalesce(nullif(n_good, 0) / sum(n_good) OVER whole, 0.0001) AS g,
+            coalesce(nullif(n_bad, 0) / sum(n_bad) OVER whole, 0.0001) AS b
+        FROM bins WHERE (SELECT count(DISTINCT label) FROM train) = 2 WINDOW whole AS (PARTITION BY feature))""",
+    """SELECT * EXCLUDE (g, b), ln(g / b) AS woe,
+        sum((g - b) * ln(g / b)) OVER (PARTITION BY feature) AS information_value FROM shares""",
+)
+
+
+def _amount_treatment(amount: str, low: float, high: float, widen: float) -> tuple[str, str]:
+    """The named subquery that fits one amount, and the expression that treats it."""
+    fitting = f"(SELECT '{amount}' AS feature, {amount}::DOUBLE AS x FROM ledger WHERE {IS_TRAIN})"
+    fitted = f"""fitted_{amount} AS (
+        WITH caps AS (
+            SELECT feature, quantile_cont(x, {low}::DOUBLE) AS a, quantile_cont(x, {high}::DOUBLE) AS b,
+                a - {widen} * (b - a) AS low, b + {widen} * (b - a) AS high, greatest(min(x), low) AS smallest
+            FROM {fitting} GROUP BY feature
+        ), clipped AS (SELECT feature, least(greatest(x, low), high) AS value FROM {fitting} JOIN caps USING (feature))
+        SELECT low, high, CASE WHEN abs(skewness) > 0.5 THEN 1 - least(smallest, 0) END AS shift
+        FROM caps JOIN {skewness('clipped')} USING (feature))"""
+    low, high, shift = (f"(SELECT {name} FROM fitted_{amount})" for name in ("low", "high", "shift"))
+    clipped = f"least(greatest({amount}::DOUBLE, {low}), {high})"
+    return fitted, f"""CASE WHEN {shift} IS NULL THEN {clipped} WHEN {clipped} + {shift} <= 0 THEN NULL
+        WHEN abs(ln({clipped} + {shift})) < 1e-9 THEN 0 ELSE ln({clipped} + {shift}) END AS {amount}"""
+
+
+_AMOUNT_FITS, _TREATED_AMOUNTS = zip(
+    *(_amount_treatment(amount, 0.25, 0.75, 1.5) for amount in ("loan_amt", "due_amt")),
+    *(_amount_treatment(amount, 0.01, 0.99, 0) for amount in ("paid_amt", "overdue_amt", "balance")),
+)
+CUSTOM_COLUMN_TREATMENT = query(
+    LEDGER, *_AMOUNT_FITS, f"SELECT loan_id, snapshot_date, installment_num, {', '.join(_TREATED_AMOUNTS)} FROM ledger"
+)

@@ -13,7 +13,6 @@ from riskmart.functions.flags import active_flags
 from riskmart.operators.frames import small_table
 from riskmart.operators.silver import CLEANERS, clean_extracts
 from riskmart.periods import ModelCalendar
-from riskmart.session import tuned
 from riskmart.sources.extracts import DELIVERED, read_parquet
 from riskmart.sources.mart import Mart
 from riskmart.sources.model_bank import ModelBank
@@ -33,8 +32,8 @@ MONITORED_MODEL = "legacy_boost"
 
 
 def delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One delivered table. Queries accept any session, so this is where it gets the planning settings."""
-    return read_parquet(tuned(spark), data_dir, name)
+    """One delivered table."""
+    return read_parquet(spark, data_dir, name)
 
 
 def delivered_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,7 +46,7 @@ def delivered_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`delivered`, as a stream."""
-    return read_stream(tuned(spark), data_dir, name)
+    return read_stream(spark, data_dir, name)
 
 
 def extracts(spark: SparkSession, data_dir: str, datasets: Iterable[str] = catalog.EXTRACTS) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from riskmart.operators import classifiers, importance, splits, tuning
 from riskmart.operators.frames import small_table, stack_named
 from riskmart.operators.preprocessing import fit_preprocessing
 from riskmart.periods import ModelCalendar, month_range
-from riskmart.plans import monthly, training
+from riskmart.plans import inference, monthly, selection, training
 from riskmart.queries.inputs import FIRST_RUN, LAST_RUN, RUN_DATE, Day, archive, extracts, readable, train_rows
 from riskmart.sources.mart import Mart
 from riskmart.sources.model_bank import ModelBank
@@ -84,6 +84,18 @@ def model_training_run(spark: SparkSession, data_dir: str, model_date: Day = RUN
     return registered.select("model_version", *measures, "reloaded_auc_oot", "best_params")
 
 
+def model_selection_run(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
+    """Search all three families widely; each winner's settings and metrics, with one recommended for production."""
+    return selection.select_model(Mart.scratch(spark), archive(spark, data_dir), model_date)
+
+
+def score_explanations(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
+    """What each model input contributes to the boosted model's score of each current applicant."""
+    calendar, bank = ModelCalendar.at(model_date), ModelBank(Mart.scratch(spark))
+    model, _ = training.train_and_save(bank, _training_set(spark, data_dir, model_date), calendar, classifiers.BOOSTED)
+    return inference.explain_run(bank, model.name, model_date, archive(spark, data_dir))
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
     """The weights of a converged logistic model; none if the train rows lack a label."""
     weights = importance.logistic_weights(_training_set(spark, data_dir, model_date))
@@ -92,18 +104,16 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, model_date: Day =
 
 def logistic_grid_search(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
     """The five-fold AUC of each penalty strength of the logistic model."""
-    report = tuning.search_report(_training_set(spark, data_dir, model_date), classifiers.WIDE_LOGISTIC)
-    penalty = F.get_json_object("settings", "$.C").cast("double").alias("penalty_c")
-    return report.select(penalty, "n_rows", "mean_auc", "std_auc", "best")
+    return tuning.search_report(_training_set(spark, data_dir, model_date), classifiers.WIDE_LOGISTIC).drop("candidate")
 
 
 def boosted_trees_search(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
-    """The five-fold AUC of 50 settings of the boosted trees: ten random draws, each at five numbers of trees."""
+    """The five-fold AUC of 50 random settings of the boosted trees."""
     return tuning.search_report(_training_set(spark, data_dir, model_date), classifiers.WIDE_BOOSTED)
 
 
 def random_forest_search(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
-    """The five-fold AUC of 50 settings of the random forest: 25 random draws, each at two numbers of trees."""
+    """The five-fold AUC of 50 random settings of the random forest."""
     return tuning.search_report(_training_set(spark, data_dir, model_date), classifiers.WIDE_FOREST)
 
 

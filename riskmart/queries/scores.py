@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart.operators import evaluation
 from riskmart.operators.splits import split_by_time
 from riskmart.periods import ModelCalendar
-from riskmart.plans import gold, inference
+from riskmart.plans import backtest, gold, inference
 from riskmart.queries.inputs import (
     FIRST_MONTH,
     LAST_MONTH,
@@ -21,13 +21,6 @@ from riskmart.queries.inputs import (
 )
 
 
-def batch_inference(
-    spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, model_name: str = SCORECARD
-) -> DataFrame:
-    """A stored model's predictions for its training period and for the run date."""
-    return inference.score_run(scratch_bank(spark, data_dir), model_name, run_date, archive(spark, data_dir))
-
-
 def inference_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +41,11 @@ def score_from_extracts(
     return inference.score_months(scratch_bank(spark, data_dir), model_name, features).drop("data_type")
 
 
+def stored_model_backtest(spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE) -> DataFrame:
+    """Every stored model's performance and stability on the applicants of the raw extracts."""
+    return backtest.backtest(scratch_bank(spark, data_dir), silver_tables(spark, data_dir), run_date)
+
+
 def _labelled_scores(spark: SparkSession, data_dir: str, model_date: Day) -> DataFrame:
     scores = split_by_time(delivered(spark, data_dir, "model_scores"), ModelCalendar.at(model_date))
     return evaluation.attach_labels(scores, archive(spark, data_dir))
@@ -58,6 +56,11 @@ def model_evaluation(spark: SparkSession, data_dir: str, model_date: Day = RUN_D
     return evaluation.ranking_metrics(_labelled_scores(spark, data_dir, model_date))
 
 
+def score_calibration(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
+    """Each model's mean score against the observed default rate, by split and band of scores."""
+    return evaluation.calibration(_labelled_scores(spark, data_dir, model_date))
+
+
 def approx_auc(spark: SparkSession, data_dir: str, model_date: Day = RUN_DATE) -> DataFrame:
     """Each model's AUC and Gini per split within 0.002 and 0.004, without ranking the scores."""
     return evaluation.approximate_auc(_labelled_scores(spark, data_dir, model_date))

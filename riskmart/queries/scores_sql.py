@@ -5,11 +5,13 @@ from riskmart.queries.inputs_sql import IS_MODELLED, IS_OOT, IS_TRAIN, SPLIT, ce
 from riskmart.queries.stores_sql import GOLD
 
 
-def scored(table: str, model_name: str) -> str:
-    """A scorecard's prediction for each row of a table."""
+def scored(table: str, model_name: str | None = None) -> str:
+    """The prediction of one scorecard, or of each, for each row of a table."""
+    chosen = f"model_name = '{model_name}'" if model_name else "true"
     numbered = f"(SELECT row_number() OVER () AS row_id, 1 AS intercept, * FROM {table})"
     return f"""(
-        SELECT customer_id, snapshot_date, model_name, 1 / (1 + exp(-coalesce(sum(term), 0))) AS model_predictions
+        SELECT customer_id, snapshot_date, model_name,
+            1 / (1 + exp(-coalesce(sum(term ORDER BY feature), 0))) AS model_predictions
         FROM (
             SELECT *, coalesce(value, fill_value) AS filled,
                 CASE WHEN filled < cap_low THEN cap_low ELSE filled END AS raised,
@@ -18,13 +20,10 @@ def scored(table: str, model_name: str) -> str:
                     WHEN capped + log_shift > 0 THEN ln(capped + log_shift) END AS logged,
                 (logged - coalesce(center, 0)) / nullif(coalesce(spread, 1), 0) * weight AS term
             FROM {cells(numbered, ('intercept', *catalog.MODEL_INPUTS), 'row_id, customer_id, snapshot_date')}
-            JOIN model_bank USING (feature) WHERE model_name = '{model_name}')
+            JOIN model_bank USING (feature) WHERE {chosen})
         GROUP BY row_id, customer_id, snapshot_date, model_name)"""
 
 
-BATCH_INFERENCE = f"""
-    SELECT *, CASE WHEN {IS_TRAIN} THEN 'training' ELSE 'current' END AS data_type
-    FROM {scored('feature_archive', 'scorecard_2024_06_01')} WHERE {IS_TRAIN} OR snapshot_date = DATE '2024-06-01'"""
 INFERENCE_BACKFILL = f"""
     SELECT *, 'current' AS data_type FROM {scored('feature_archive', 'scorecard_2024_03_01')}
     WHERE snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-06-01'"""
@@ -62,9 +61,7 @@ _EVALUATED = (
             max(auc) FILTER (split = 'oot') AS auc_oot FROM evaluated GROUP BY model_name)""",
 )
 MODEL_EVALUATION = query(*_EVALUATED, "SELECT * FROM evaluated")
-AUC_STABILITY = query(
-    *_EVALUATED,
-    """SELECT *, 100 * (auc_train - auc_test) / nullif(auc_train, 0) AS train_test_drop_pct,
+_STABILITY = """SELECT *, 100 * (auc_train - auc_test) / nullif(auc_train, 0) AS train_test_drop_pct,
         100 * (auc_test - auc_oot) / nullif(auc_test, 0) AS test_oot_drop_pct,
         100 * (auc_train - auc_oot) / nullif(auc_train, 0) AS train_oot_drop_pct,
         CASE WHEN train_test_drop_pct > 5 THEN 'overfit' WHEN train_test_drop_pct < 1 THEN 'good'
@@ -72,7 +69,28 @@ AUC_STABILITY = query(
         CASE WHEN test_oot_drop_pct > 10 THEN 'degraded' WHEN test_oot_drop_pct < 5 THEN 'stable'
             WHEN test_oot_drop_pct IS NOT NULL THEN 'fair' END AS time_stability,
         auc_train - auc_test > 0.05 AS overfit_gap, auc_test - auc_oot > 0.1 AS temporal_gap, auc_oot < 0.65 AS weak_oot
-    FROM aucs""",
+    FROM aucs"""
+AUC_STABILITY = query(*_EVALUATED, _STABILITY)
+STORED_MODEL_BACKTEST = query(
+    *GOLD,
+    f"predicted AS (SELECT *, row_number() OVER () AS prediction FROM {scored('features')} WHERE {IS_MODELLED})",
+    f"""labelled AS (
+        SELECT *, {SPLIT} AS split, model_predictions AS score FROM predicted
+        LEFT JOIN (SELECT customer_id, (snapshot_date - INTERVAL 6 MONTH)::DATE AS snapshot_date, label FROM row_labels)
+            USING (customer_id, snapshot_date))""",
+    *_EVALUATED[1:],
+    f"""SELECT model_name, split, n_scored, n_unlabelled, coalesce(n_rows, 0) AS n_rows, coalesce(n_bad, 0) AS n_bad,
+        auc, gini, f1, precision_10, lift_10, generalisation, time_stability
+    FROM (SELECT model_name, split, count(DISTINCT prediction) AS n_scored, count(*) - count(label) AS n_unlabelled
+        FROM labelled GROUP BY ALL)
+    LEFT JOIN evaluated USING (model_name, split) LEFT JOIN ({_STABILITY}) USING (model_name)""",
+)
+SCORE_CALIBRATION = query(
+    _LABELLED,
+    f"""SELECT model_name, split, least(9, floor(10 * score))::INTEGER AS band, count(*) AS n_rows,
+        sum(label)::BIGINT AS n_bad, avg(score) AS mean_score, avg(label) AS default_rate,
+        CASE WHEN abs(mean_score - default_rate) < 1e-9 THEN 0 ELSE mean_score - default_rate END AS gap
+    FROM labelled WHERE label IS NOT NULL AND {IS_MODELLED} GROUP BY 1, 2, 3""",
 )
 MODEL_COMPARISON = query(
     *_EVALUATED,

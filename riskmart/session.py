@@ -35,8 +35,6 @@ PLANNING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting the large side wherever each partition of the other is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A task writes its months' files one after the other, so even a small table should use all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The JVM only interprets longer methods, and one fused stage over 85 columns easily is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

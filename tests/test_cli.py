@@ -1,6 +1,7 @@
 import pytest
 
 from riskmart import cli
+from riskmart.operators import suites
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)
@@ -23,6 +24,12 @@ def test_the_exit_status_tells_whether_the_data_is_ready(mart, awkward_folder):
     assert cli.main(["coverage", *months]) == 1
 
 
+def test_the_exit_status_tells_a_crashed_suite_from_one_without_data(mart, monkeypatch):
+    assert cli.main(["monitor", "--mart", mart.root]) == 0
+    monkeypatch.setattr(suites, "data_quality", lambda *_: 1 / 0)
+    assert cli.main(["monitor", "--mart", mart.root]) == 1
+
+
 def test_a_query_can_be_written_out(spark, awkward_folder, tmp_path):
     assert cli.main(["query", "source_row_audit", "--data", awkward_folder, "--output", str(tmp_path / "audit")]) == 0
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 4

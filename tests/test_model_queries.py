@@ -1,7 +1,5 @@
 """The model queries with their real settings, judged on rows that they were not fitted on."""
 
-import json
-
 import pytest
 
 from riskmart.queries import modelling, stores_sql
@@ -61,7 +59,8 @@ def test_shuffling_the_best_input_costs_accuracy(spark, folder):
 @pytest.mark.parametrize("query", [modelling.boosted_trees_search, modelling.random_forest_search])
 def test_a_wide_search_reports_fifty_candidates(spark, query):
     report = table_of(query, spark, data_folder("sf0.01"))
-    assert report.settings.nunique() == len(report) == 50 and all(map(json.loads, report.settings))
+    settings = report.drop(columns=["candidate", "n_rows", "mean_auc", "std_auc", "best"])
+    assert len(settings.drop_duplicates()) == len(report) == 50
     assert report.mean_auc[report.best].tolist() == [report.mean_auc.max()] and report.mean_auc.max() > 0.74
 
 

@@ -1,6 +1,7 @@
 """Model fitting on a small book in which only the interest rate drives defaults."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -15,7 +16,7 @@ from riskmart import catalog
 from riskmart.operators import classifiers, importance, tuning
 from riskmart.operators.preprocessing import Preprocessing, Preprocessor
 from riskmart.periods import ModelCalendar
-from riskmart.plans.training import compare_registered, train_models
+from riskmart.plans.training import compare_registered, evaluate_registered, train_models
 from riskmart.sources.model_bank import ModelBank
 from tests import awkward
 from tests.support import delivered, pairwise_auc
@@ -116,6 +117,11 @@ def test_training_registers_models_that_reload_and_generalise(mart, book):
     assert bank.load(versions[1]).settings == {"C": 0.1}
     scores = bank.load(versions[0]).score(CALENDAR.oot.of(book), "label").toArrow()
     assert pairwise_auc(scores["model_predictions"], scores["label"]) == pytest.approx(entries[0].auc_oot)
+    flagged, is_bad = scores["model_predictions"].to_numpy() > 0.5, scores["label"].to_numpy() == 1
+    assert entries[0].f1_oot == pytest.approx(2 * (flagged & is_bad).sum() / (flagged.sum() + is_bad.sum()))
+    assert entries[0].lift_10_oot == pytest.approx(entries[0].precision_10_oot / is_bad.mean())
+    evaluated = evaluate_registered(bank, CALENDAR.model_date).collect()
+    assert len(evaluated) == 9 and all(None not in row for row in evaluated)
     compared = compare_registered(bank, CALENDAR.model_date).where("recommended AND metric = 'auc'")
     assert [row.oot_value for row in compared.collect()] == [max(entry.auc_oot for entry in entries)]
 
@@ -133,26 +139,25 @@ def test_a_search_reports_every_candidate_and_marks_the_best(training):
 
 
 @pytest.mark.parametrize("search", [classifiers.WIDE_BOOSTED, classifiers.WIDE_FOREST], ids=["boosted", "forest"])
-def test_wide_searches_draw_fifty_different_valid_settings(spark, search):
-    candidates = search.candidates()
-    assert candidates == search.candidates()
-    assert len({json.dumps(settings) for settings in candidates}) == 50
-    for settings in candidates[:5]:
-        search.family.build(settings, 1000)
-
-
-def test_candidates_cut_from_one_boosted_fit_equal_their_own_fits(training):
-    space = {"maxDepth": (2,), "subsamplingRate": (0.8,), "featureSubsetStrategy": ("0.5",)}
-    shared = replace(SMALL_BOOSTED, space={"maxIter": (4,), **space}, sizes=2)
-    separate = replace(SMALL_BOOSTED, space={"maxIter": (4, 2), **space}, draws=None)
-    assert tuning.cross_validate(training, shared) == tuning.cross_validate(training, separate)
-
-
-def test_a_cut_forest_averages_its_first_trees(training):
-    forest = training.fit(SMALL_FOREST, {"numTrees": 5, "maxDepth": 3})
-    vector = training.rows.first().features
-    expected = np.mean([tree.predictProbability(vector)[1] for tree in forest.trees[:2]])
-    assert forest.first_trees(2).predictProbability(vector)[1] == pytest.approx(expected)
+def test_a_wide_search_fits_fifty_draws_from_its_space_on_five_folds_each(training, search, monkeypatch):
+    fits = []
+    monkeypatch.setattr(tuning.Sample, "fit", lambda sample, search, settings: fits.append(json.dumps(settings)))
+    monkeypatch.setattr(tuning.Sample, "auc", lambda *_: 0.5)
+    report = tuning.search_report(training, search)
+    assert Counter(fits) == dict.fromkeys(map(json.dumps, search.candidates()), 5) and len(fits) == 250
+    for name, values in classifiers.as_reported(search.space).items():
+        assert {row[name] for row in report.collect()} == set(values)
+    assert not training.rows.is_cached
+
+
+@pytest.mark.parametrize("n_rows", [100, 10**10])
+def test_an_ensemble_gets_the_reported_settings_and_no_other_limit_at_any_size(spark, n_rows):
+    searches = (classifiers.FOREST, classifiers.WIDE_FOREST, classifiers.WIDE_BOOSTED)
+    cases = [(search.family, settings) for search in searches for settings in search.candidates()[:5]]
+    for family, settings in [*cases, (classifiers.RANDOM_FOREST, importance.PLAIN_FOREST)]:
+        estimator = family.build(settings, n_rows)
+        assert {name: estimator.getOrDefault(name) for name in settings} == settings
+        assert estimator.getMinWeightFractionPerNode() == 0
 
 
 def test_a_search_can_rank_by_hard_predictions(training):
