@@ -8,22 +8,26 @@ far from its target. The rounds read only keys and sizes; the documents are exch
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
 
 from riskmart.llm.expressions import constant_array, or_empty
 from riskmart.llm.frames import pack, unpack
+from riskmart.operators.frames import small_table
 from riskmart.session import materialize
 
 RECORD_OVERHEAD = 8
 # A round makes about this many probes in all, but at least 16 around each open splitter.
 PROBES = 4096
+# Bounds the splitters that the application holds. Beyond it, tasks get larger instead of more.
+MOST_TASKS = 50_000
 # Sort keys consist of hexadecimal digits and of separators that sort before them.
 _NULL, _VALUE, _END, _AFTER_ALL = "-", "0", ".", "~"
 
@@ -63,7 +67,8 @@ def _sort_key(rows: DataFrame, columns: Sequence[Column]) -> Column:
 def _histogram(sizes: DataFrame, starts: Sequence[Splitter], shared: int, depth: int) -> list[_Interval]:
     """Cut intervals, whose keys agree in their first ``shared`` characters, at each distinct prefix of ``depth``."""
     reached = {start.key[:shared]: start for start in starts}
-    inside = sizes.where(F.substring("key", 1, shared).isin(list(reached)))
+    prefixes = F.broadcast(small_table(sizes.sparkSession, zip(reached), "prefix string"))
+    inside = sizes.withColumn("prefix", F.substring("key", 1, shared)).join(prefixes, "prefix", "left_semi")
     counted = inside.groupBy(F.substring("key", 1, depth)).agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"))
     intervals = []
     for _, first, last, n_rows, n_bytes in sorted(counted.collect()):
@@ -73,11 +78,9 @@ def _histogram(sizes: DataFrame, starts: Sequence[Splitter], shared: int, depth:
     return intervals
 
 
-def _find_splitters(sizes: DataFrame, whole: _Interval, ranges: int, slack: float) -> list[Splitter]:
-    """The start of each of ``ranges`` ranges, within ``slack`` bytes of its target or else at the nearest row."""
-    found = [whole.start]
-    targets = [whole.end.bytes_below * number / ranges for number in range(1, ranges)]
-    intervals = [whole]
+def _find_splitters(sizes: DataFrame, whole: _Interval, targets: Sequence[float], slack: float) -> list[Splitter]:
+    """For each target, a splitter with that many bytes below it: within ``slack``, or else at the nearest row."""
+    found, intervals = [], [whole]
     while targets:
         crowded, unmet = {}, []
         for target in targets:
@@ -99,7 +102,13 @@ def _range_of(key: Column, splitters: Sequence[Splitter]) -> Column:
     """The number of the last splitter that is not above the key, by binary search."""
     keys = constant_array([splitter.key for splitter in splitters], "string")
     strides = F.lit([1 << level for level in reversed(range(len(splitters).bit_length()))])
-    return F.aggregate(strides, F.lit(0), lambda at, step: F.when(F.get(keys, at + step) <= key, at + step).otherwise(at))
+    return F.aggregate(strides, F.lit(0), lambda at, by: F.when(F.get(keys, at + by) <= key, at + by).otherwise(at))
+
+
+def _advisory_bytes(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
 def assign_shards(
@@ -107,7 +116,7 @@ def assign_shards(
     shards: int,
     order: Sequence[Column] | None = None,
     tolerance: float = 0.002,
-    task_bytes: int = 128 << 20,
+    task_bytes: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -119,7 +128,8 @@ def assign_shards(
 
     Each boundary lies within ``tolerance`` times the mean shard size of its ideal place, or at the nearest end of a
     document that is too long for that. Rows equal in both order and id stay together, and with very few documents some
-    shards stay empty. A large shard is sorted by several tasks of about ``task_bytes`` each.
+    shards stay empty. A large shard is sorted by several tasks of about ``task_bytes`` each, by default the session's
+    advisory partition size; that does not change the result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -129,17 +139,21 @@ def assign_shards(
 
     nothing = Splitter(0, 0, _AFTER_ALL)
     [whole] = _histogram(sizes, [nothing], 0, 0) or [_Interval(nothing, nothing, _AFTER_ALL)]
-    shard_bytes = whole.end.bytes_below / shards
-    parts = max(1, math.ceil(shard_bytes / task_bytes))
-    splitters = _find_splitters(sizes, whole, shards * parts, min(tolerance * shard_bytes, task_bytes / 8))
+    n_bytes = whole.end.bytes_below
+    tasks = min(n_bytes // (task_bytes or _advisory_bytes(documents.sparkSession)), MOST_TASKS)
+    ranges = shards * max(1, tasks // shards)
+    starts = _find_splitters(sizes, whole, [n_bytes * i / shards for i in range(shards)], tolerance * n_bytes / shards)
+    inside = [n_bytes * i / ranges for i in range(ranges) if i * shards % ranges]
+    splitters = sorted({*starts, *_find_splitters(sizes, whole, inside, n_bytes / ranges / 4)})
 
     # The histogram has counted the rows before each range, so no task needs to see a whole shard to number it.
-    first_slots = [each.rows_below - splitters[i - i % parts].rows_below for i, each in enumerate(splitters)]
+    shard_of = [bisect_right(starts, each.rows_below, key=lambda start: start.rows_below) - 1 for each in splitters]
+    first_slots = [each.rows_below - starts[shard].rows_below for each, shard in zip(splitters, shard_of)]
     number = F.col("range")
     exchanged = packed.withColumn("range", _range_of(F.col("key"), splitters)).repartitionById(len(splitters), number)
     rank = F.row_number().over(Window.partitionBy(number).orderBy("key"))
     slot = constant_array(first_slots, "bigint")[number] + rank - 1
-    return unpack(exchanged, "size", shard=F.floor(number / parts).cast("int"), slot=slot)
+    return unpack(exchanged, "size", shard=constant_array(shard_of, "int")[number], slot=slot)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -55,9 +55,10 @@ def test_odd_repeated_and_very_long_rows_all_get_a_place(spark):
     assert all(0 <= row.shard < 24 for row in placed)
 
 
-def test_the_layout_does_not_depend_on_partitioning_and_can_be_written(spark, tmp_path):
+def test_the_layout_depends_on_neither_partitioning_nor_task_size_and_can_be_written(spark, tmp_path):
     corpus = documents(spark, map(str, range(300)))
-    sharding.write_shards(sharding.assign_shards(corpus.repartition(5), 3), str(tmp_path / "shards"))
+    sharded = sharding.assign_shards(corpus.repartition(5), 3, task_bytes=200)
+    sharding.write_shards(sharded, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).select(*corpus.columns, "size", "shard", "slot")
     assert by_id(written) == by_id(sharding.assign_shards(corpus, 3))
 
