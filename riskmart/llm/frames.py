@@ -54,7 +54,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str
     light = table.select(key, F.xxhash64(key).alias("_salt"), F.struct(*values).alias("_light"))
     salt = F.when(F.isnull("_heavy"), F.xxhash64(key)).otherwise(F.xxhash64(spread))
     joined = rows.join(F.broadcast(heavy), key, "left").withColumn("_salt", salt).join(light, [key, "_salt"], "left")
-    return joined.select(*rows.columns, *(F.coalesce("_heavy", "_light")[name].alias(name) for name in values))
+    found = {name: F.coalesce("_heavy", "_light")[name] for name in values}
+    return joined.withColumns(found).drop("_heavy", "_light", "_salt")
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:

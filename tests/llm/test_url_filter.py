@@ -38,11 +38,11 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_hosts_are_shrunk_towards_their_relatives(spark, either_join):
-    outcomes = [*labelled("unlucky.good0.test", 2, 0), *labelled("hacked.good1.test", 900, 100), (None, None)]
+    outcomes = [*labelled("unlucky.good0.co.uk", 2, 0), *labelled("hacked.good1.co.uk", 900, 100), (None, None)]
     for n in range(12):
         outcomes += labelled(f"h{n}.spam.co.uk", 45, 5)
-        outcomes += [page for domain in range(6) for page in labelled(f"h{n}.good{domain}.test", 5, 95)]
-    hosts = ["unlucky.good0.test", "hacked.good1.test", "new.good1.test", "me@new.spam.co.uk.:80", "other.co.uk"]
+        outcomes += [page for domain in range(6) for page in labelled(f"h{n}.good{domain}.co.uk", 5, 95)]
+    hosts = ["unlucky.good0.co.uk", "hacked.good1.co.uk", "new.good1.co.uk", "me@new.spam.co.uk.:80", "other.co.uk"]
     urls = [f"https://{host}/page" for host in (*hosts, "h0.spam.co.uk", hosts[1])]
     rows = judged(spark, urls, outcomes, [Rule(ALLOW, "h0.spam.co.uk")])
     assert [row.verdict for row in rows[1:]] == [BLOCK, ALLOW, BLOCK, ALLOW, ALLOW, BLOCK]
