@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from riskmart.llm.expressions import any_of, constant_array, fields, find_all, indexes, let, none_of, or_empty, record
 from riskmart.llm.frames import pack, unpack
-from riskmart.session import materialize
+from riskmart.session import materialize, side_by_side
 
 # A token is a run of ASCII punctuation, or a run of anything else but white space. Case is kept: shouting is a signal.
 _TOKEN = f"{none_of(string.whitespace + string.punctuation)}+|{any_of(string.punctuation)}+"
 _WORD = f"{none_of(string.whitespace)}+"
 _SYMBOL = any_of("#*$%&|<>")
 _REPEAT_WINDOW = 5
+# No more texts than the inverse of this share can exceed it, which bounds their broadcast.
+_FLOOD_SHARE = 1e-5
 # Log ratios are whole numbers of this fraction of a nat, so a document's sum is exact on every machine.
 _UNITS_PER_NAT = 10_000
 
@@ -67,27 +69,32 @@ def trusted_sample(
     """
     ids, draw = materialize(trusted_ids.select(id_column).distinct()), F.xxhash64(id_column) / 2.0**64 + 0.5
     # Only ids that have a chance are ranked, which one task does.
-    chosen = ids.where(draw * ids.count() <= 2 * most + 100).orderBy(draw, id_column).limit(most)
+    chosen = materialize(ids.where(draw * ids.count() <= 2 * most + 100).orderBy(draw, id_column).limit(most))
     return documents.join(F.broadcast(chosen), id_column, "left_semi")
 
 
+def _bucket_counts(texts: DataFrame, buckets: int) -> list[int]:
+    hashed = texts.withColumn("digest", F.xxhash64("text"))
+    copies = materialize(hashed.groupBy("digest").count().where("count > 1"))
+    floods = F.broadcast(copies.where(F.col("count") > _FLOOD_SHARE * texts.count()))
+    weighted = hashed.join(floods, "digest", "left").withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
+    ngrams = weighted.select("weight", F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+    counts = dict(ngrams.groupBy("bucket").sum("weight").collect())
+    return [round(counts.get(bucket, 0)) for bucket in range(buckets)]
+
+
 def fit_ratios(
     corpus: DataFrame, trusted: DataFrame, buckets: int = 16_384, smoothing: float = 4.0, text_column: str = "text"
 ) -> NgramRatios:
-    """Count both multinomials over all given rows; a repeated row counts each time, a null text not at all.
+    """Count both multinomials over all given rows. A null text has no n-grams.
 
-    The trusted one is drawn towards the raw one by ``smoothing`` pseudo-counts per bucket. Few trusted texts thus give
-    ratios near 0 instead of noise, and none give exactly 0.
+    A text whose copies are over a hundred-thousandth of the rows counts once. Otherwise it would make its own n-grams
+    typical of the raw corpus, and be rejected for being popular. The trusted multinomial is drawn towards the raw one
+    by ``smoothing`` pseudo-counts per bucket: few trusted texts give ratios near 0 instead of noise, and none give 0.
     """
-
-    def ngrams(texts: DataFrame, is_trusted: bool) -> DataFrame:
-        bucket = F.explode(ngram_buckets(F.col(text_column), buckets))
-        return texts.select(F.lit(is_trusted).alias("trusted"), bucket.alias("bucket"))
-
-    raw, target = [1] * buckets, [0] * buckets
-    counted = ngrams(corpus, False).union(ngrams(trusted, True)).groupBy("trusted", "bucket").count()
-    for is_trusted, bucket, count in counted.collect():
-        (target if is_trusted else raw)[bucket] += count
+    both = (texts.select(F.col(text_column).alias("text")) for texts in (corpus, trusted))
+    counted, target = side_by_side(corpus.sparkSession, lambda texts: _bucket_counts(texts, buckets), both)
+    raw = [count + 1 for count in counted]
     n_raw, n_target, prior = sum(raw), sum(target), smoothing * buckets
     ratios = ((seen * n_raw / overall + prior) / (n_target + prior) for seen, overall in zip(target, raw))
     return NgramRatios(tuple(round(math.log(ratio) * _UNITS_PER_NAT) for ratio in ratios))

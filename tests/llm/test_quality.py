@@ -59,6 +59,13 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
         assert row.log_ratio == pytest.approx(sum(map(log_ratio, row.ngrams)) / len(row.ngrams), abs=1e-4)
 
 
+def test_a_flood_of_copies_does_not_move_the_model(spark):
+    texts = [prose(seed, 40) for seed in range(5)]
+    trusted = documents(spark, texts[:3])
+    calm, flooded = (quality.fit_ratios(documents(spark, raw), trusted) for raw in (texts, texts + texts[4:] * 999))
+    assert calm == flooded
+
+
 def test_without_trusted_texts_only_the_base_rules_reject(spark):
     corpus = documents(spark, [prose(1, 40), "short"])
     ratios = quality.fit_ratios(corpus, corpus.limit(0))
