@@ -27,14 +27,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that many sources share, and recount ``n_chars``. Every row stays, and a null text stays null.
+    """Cut lines that many sources share, recount ``n_chars``, and drop the documents that held nothing else.
 
-    The first document with such a line keeps it. Otherwise a text mirrored by many sources would vanish altogether,
-    before the next stage could choose one copy.
+    The first document with such a line keeps it; otherwise a text mirrored by many sources would vanish altogether.
+    A text that was null or blank to begin with stays as it is.
     """
     working = pack(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
     cleaned = line_dedup.remove_boilerplate(working, keep_first=True)
-    return unpack(cleaned, "text", n_chars=F.length("text").cast("long"))
+    emptied = (F.col("n_lines_removed") > 0) & ~F.col("text").rlike(r"\S")
+    return unpack(cleaned.where(~emptied), "text", n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
