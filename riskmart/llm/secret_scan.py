@@ -41,7 +41,8 @@ def _assess(value: Column) -> Column:
         steps = F.floor(-F.log10(F.greatest(result["p_ordinary"], F.lit(10.0**-_DECADES))) * _STEPS_PER_DECADE)
         plausible = (result["bits"] >= _MIN_BITS) & (result["p_random"] >= _NOT_RANDOM)
         band = F.ceil(F.pow(2, F.floor(2 * F.log2(F.length(value))) / 2))
-        return record(stratum=F.concat_ws(":", result["encoding"], band), evidence=F.when(plausible, steps).otherwise(0))
+        stratum = F.concat_ws(":", result["encoding"], band)
+        return record(stratum=stratum, evidence=F.when(plausible, steps).otherwise(0))
 
     return let(battery(value), graded)
 

@@ -49,7 +49,8 @@ def test_any_order_of_merges_is_followed_even_with_unreachable_tokens(seed):
 
 
 def test_dropping_the_arcs_in_the_middle_of_pieces_changes_nothing(vocabulary):
-    assert_encodes_like_the_library(vocabulary.tokens, [*TEXTS, prose(2, 300), prose(3, 99).replace(" ", "")], most_arcs=32)
+    texts = [*TEXTS, prose(2, 300), prose(3, 99).replace(" ", "")]
+    assert_encodes_like_the_library(vocabulary.tokens, texts, most_arcs=32)
 
 
 @examples

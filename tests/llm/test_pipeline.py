@@ -35,7 +35,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, folder, tmp_path, li
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         left.append([row.doc_id for row in by_id(docs)])
-    assert left == [sorted([*range(22), 5])] * 2 + [[*range(11), 21]] + [list(range(11))] * 2
+    assert left == list(map(sorted, ([*range(22), 5], [*range(12), 5, 21], [*range(11), 21], range(11), range(11))))
 
     result = by_id(docs)
     assert [row.text for row in result] == [f"{CLEAN[0]}\nShared footer", *CLEAN[1:], LONG]

@@ -88,6 +88,7 @@ def test_groups_of_delivered_documents_match_all_pairs(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other, third = prose(1, 3000), prose(2, 50), prose(3, 50)
-    rows = [(5, text), (3, f"{text.upper()} end"), (None, text), (7, other), (7, other), (8, None), (9, " "), (None, third)]
+    rows = [(5, text), (3, f"{text.upper()} end"), (None, text), (7, other), (7, other)]
+    rows += [(8, None), (9, " "), (None, third)]
     kept = simhash.drop_near_duplicates(small_table(spark, [(*row, "s") for row in rows], DOCUMENTS))
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[1], rows[3], rows[5], rows[7]])

@@ -67,4 +67,5 @@ def test_the_lines_of_delivered_documents_add_up(spark, library_encoding):
     totals = Counter()
     for line in queries.line_token_counts(spark, data_folder("sf0.001")).collect():
         totals[line.doc_id] += line.n_tokens
-    assert totals == {row["doc_id"]: len(library_encoding.encode_ordinary(row["text"])) for row in delivered("documents")}
+    encode = library_encoding.encode_ordinary
+    assert totals == {row["doc_id"]: len(encode(row["text"])) for row in delivered("documents")}
