@@ -156,7 +156,8 @@ def test_vintages_and_label_definitions(spark):
     ledger = small_table(spark, rows * 2, "loan_id string, loan_start_date date, mob int, dpd int")
     curves = keyed(portfolio.vintage_curves(ledger), "mob", "n_loans", "n_bad", "n_ever_bad")
     assert curves == {1: (3, 1, 1), 2: (3, 1, 2), 10: (3, 1, 2)}
-    grid = portfolio.compare_definitions(ledger, [LabelDefinition(*rule) for rule in ((30, 1), (60, 2), (61, 2), (1, 3))])
+    definitions = [LabelDefinition(*cutoffs) for cutoffs in ((30, 1), (60, 2), (61, 2), (1, 3))]
+    grid = portfolio.compare_definitions(ledger, definitions)
     assert keyed(grid, "label_def", "n_loans", "n_bad", "n_mature_bad", "n_caught") == {
         "30dpd_1mob": (3, 1, 1, 0),
         "60dpd_2mob": (3, 1, 1, 1),
@@ -168,7 +169,8 @@ def test_vintages_and_label_definitions(spark):
 def test_cleaning_audit(spark):
     ages = [None, "121", "n/a", "30_", "-30", "120"]
     attributes = delivered(spark, catalog.ATTRIBUTES, [{"age": age, "snapshot_date": "2024-01-01"} for age in ages])
-    report = audit.audit_cleaning({catalog.ATTRIBUTES: attributes, catalog.FINANCIALS: delivered(spark, catalog.FINANCIALS, [])})
+    no_financials = delivered(spark, catalog.FINANCIALS, [])
+    report = audit.audit_cleaning({catalog.ATTRIBUTES: attributes, catalog.FINANCIALS: no_financials})
     assert report.collect() == [("age", JANUARY, 6, 1, 2, 2, 1)]
 
 

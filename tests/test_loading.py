@@ -95,7 +95,8 @@ def test_a_backfill_gives_up_at_once_if_no_month_can_load(spark, mart, tmp_path,
 
 def test_thousands_of_loan_types_each_get_a_column(spark, tmp_path):
     # A made-up junk list.
-    lists = [(MAY, ",".join(f"x{number}" for number in range(5001))), (MAY, "x1"), (JUNE, "x1, Auto Loan"), (JUNE, None)]
+    junk = ",".join(f"x{number}" for number in range(5001))
+    lists = [(MAY, junk), (MAY, "x1"), (JUNE, "x1, Auto Loan"), (JUNE, None)]
     rows = [{"customer_id": "a", "snapshot_date": str(month), "type_of_loan": items} for month, items in lists]
     write_delivery(tmp_path / "customer_financials.parquet", catalog.FINANCIALS, rows)
     census = {row[:2]: row[2:] for row in monthly_schema_merge(spark, str(tmp_path)).collect()}

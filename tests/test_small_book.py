@@ -97,12 +97,13 @@ def is_near_the_exact_count(result, folder):
 @checks("approx_cap_bounds")
 def is_near_the_exact_median(result, folder):
     exact = run_sql(f"SELECT median(interest_rate) FROM feature_archive WHERE {IS_TRAIN}", folder)[0][0].as_py()
-    assert result.query("feature == 'interest_rate' and per_mille == 500").estimate.item() == pytest.approx(exact, abs=1)
+    assert abs(result.query("feature == 'interest_rate' and per_mille == 500").estimate.item() - exact) <= 1
 
 
 @checks("variance_inflation")
 def flags_a_copied_column(result, folder):
-    assert result.set_index("feature").status[["age", "avg_fe_5", "avg_fe_2"]].tolist() == [*["infinite"] * 2, "constant"]
+    status = result.set_index("feature").status
+    assert (status.age, status.avg_fe_5, status.avg_fe_2) == ("infinite", "infinite", "constant")
 
 
 @checks("vif_elimination")
@@ -135,10 +136,12 @@ def test_selection_keeps_studies_and_recommends_its_winners(spark, mart, awkward
     assert list(json.loads(oot.best_params["logistic_regression"])) == ["penalty_c"]
 
     leading = mart.report_history("leading_inputs").orderBy("ordinal").collect()
-    assert len(leading) == importance.TOP_INPUTS and leading[0].feature == "interest_rate" and leading[0].permutation > 0
+    assert len(leading) == importance.TOP_INPUTS
+    assert leading[0].feature == "interest_rate" and leading[0].permutation > 0
     assert mart.report_history("learning_curve").count() == 10
-    assert ModelBank(mart).registry.read().count() == 3
-    assert not inference.score_run(ModelBank(mart), "rf_model_2024_06_01", JUNE, archive(spark, awkward_folder)).isEmpty()
+    bank = ModelBank(mart)
+    assert bank.registry.read().count() == 3
+    assert not inference.score_run(bank, "rf_model_2024_06_01", JUNE, archive(spark, awkward_folder)).isEmpty()
 
 
 def test_the_train_command_registers_the_winners_of_wide_searches(spark, mart, awkward_folder):
