@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.expressions import fields, let, or_empty, record, running_sums, total
+from riskmart.llm.expressions import fields, find_all, let, or_empty, record, running_sums, total
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 PART_FIELDS = {
@@ -28,6 +28,7 @@ PART_FIELDS = {
     "pages": "int",
     "tokens": "bigint",
 }
+_PAGE = 256
 
 
 def part(kind: str, **values: Column) -> Column:
@@ -167,5 +168,12 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, spans: Column) -> Column:
     """All text under a loss mask, unescaped and with nothing between the spans."""
-    covered = F.transform(spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
-    return unescape(F.array_join(covered, ""))
+
+    def covered(pages: Column, span: Column) -> Column:
+        first, length = (span["start"] / _PAGE).cast("int"), span["end"] - span["start"]
+        around = F.array_join(F.slice(pages, first + 1, (length / _PAGE).cast("int") + 2), "")
+        return F.substring(around, span["start"] % _PAGE + 1, length)
+
+    # Spark finds a code point by counting from the start, which is slow for many spans in one long text.
+    paged = find_all(formatted, f"(?s).{{1,{_PAGE}}}")
+    return unescape(F.array_join(let(paged, lambda pages: F.transform(spans, lambda span: covered(pages, span))), ""))

@@ -78,3 +78,9 @@ def test_turns_and_the_loss_mask_read_back(spark):
     transcript, learned = "".join(f"{role}\n{text or ''}\n" for role, text in turns), "".join(filter(None, texts))
     assert report.first()[:5] == (7, len(turns), sha256(transcript), len(learned), sha256(learned))
     assert plan_of(report).count("Exchange") == 1 and "Python" not in plan_of(report)
+
+
+def test_a_conversation_of_very_many_turns_reads_back(spark):
+    turns = spark.range(30_000).selectExpr("1L AS conv_id", "id AS turn", "'assistant' AS role")
+    report = queries.chat_read_back(turns.withColumn("text", F.repeat(F.concat("turn", F.lit("😀\n")), 20))).first()
+    assert report.loss_sha256 == sha256("".join(f"{turn}😀\n" * 20 for turn in range(30_000)))
