@@ -25,7 +25,7 @@ from riskmart.llm.workers import ship_library
 
 # The split pattern that belongs to the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ENCODE_STEP = 1 << 20
+_ENCODE_STEP = 1 << 19
 _DECODE_STEP = 4096
 
 
@@ -65,6 +65,8 @@ def encode_batch(transducer: Transducer, texts: pa.Array) -> Iterator[pa.ListArr
             block, size = [], 0
     if block:
         yield transducer.encode(block)
+    # Arrow would keep what the largest block needed for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def _decoded(decoder: StreamDecoder, rows: pa.ListArray) -> pa.Array:

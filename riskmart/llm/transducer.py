@@ -1,10 +1,10 @@
 """The two state machines of byte-level BPE: one from bytes to tokens, and one from tokens to text.
 
-A row of tokens is the BPE encoding of its bytes exactly if each two neighbours are the encoding of theirs (Berglund,
-Martens and van der Merwe, "Constructing a BPE Tokenization DFA", 2024). So a nondeterministic transducer can encode by
-walking the vocabulary's trie, guessing where tokens end and refusing neighbours that do not fit. Its deterministic form
-follows all guesses at once and emits a token as soon as they agree on it, which takes a lookahead that the vocabulary
-bounds. That form is far too large to build, so each of its arcs is built when a text first needs it.
+No merge crosses the end of a token, so the bytes on either side are encoded as if they stood alone (Berglund and van
+der Merwe, "Formalizing BPE Tokenization", 2023). A nondeterministic transducer can thus encode by guessing where the
+token in progress began, and following it through the vocabulary's trie. Its deterministic form follows all guesses at
+once and emits a token as soon as they agree on it, which takes a lookahead that the vocabulary bounds. That form is far
+too large to build, so the merges are compiled into an arc only when a text first needs it.
 """
 
 from __future__ import annotations
@@ -21,21 +21,19 @@ import regex
 _END = 256
 _NO_MERGE = 1 << 62
 _BYTES = [bytes([byte]) for byte in range(256)]
-# A guess cuts the bytes held back into finished tokens and, last, the beginning of another.
-_Guess = tuple[bytes, ...]
 
 
 class Transducer:
     """Reads the bytes of a piece of text and an end mark, and emits token ids. The id of a token is its merge rank.
 
-    What follows a settled token is encoded as if it stood alone, so a state is known by the bytes that it holds back.
-    Once ``most_arcs`` are built, all are dropped and built anew as needed.
+    A state is known by the bytes that it holds back. Once ``most_arcs`` are built, which take about 200 bytes each, all
+    are dropped and built anew as needed.
     """
 
-    def __init__(self, tokens: Sequence[bytes], pattern: str, most_arcs: int = 1 << 20):
+    def __init__(self, tokens: Sequence[bytes], pattern: str, most_arcs: int = 750_000):
         self._ranks = {token: rank for rank, token in enumerate(tokens) if token}
-        prefixes = (token[: n + 1] for token in self._ranks for n in range(len(token)))
-        self._trie = {prefix: prefix for prefix in prefixes}
+        self._trie = {token[: n + 1] for token in tokens for n in range(len(token))}
+        self._tokens = tokens
         self._listed = pa.array(tokens, pa.binary())
         self._split = regex.compile(pattern).findall
         self._most_arcs = most_arcs
@@ -83,16 +81,15 @@ class Transducer:
         self._n_leaves = self._n_arcs = 0
         self._emitted = array("i")
         self._numbers = {b"": 0}
-        self._guesses: list[tuple[_Guess, ...]] = [()]
-        self._endings: list[_Guess] = [()]
-        self._fitting: dict[_Guess, bool] = {}
+        self._held = [b""]
+        self._guesses: dict[bytes, tuple[int, ...]] = {}
 
     def _follow(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The arc for each state and symbol: its target, and the start and length of its output in ``_emitted``."""
         if max(self._n_arcs, len(self._guesses)) + len(states) >= self._most_arcs:
-            current = [self._guesses[state] for state in states.tolist()]
+            current = [self._held[state] for state in states.tolist()]
             self._forget()
-            states = np.array([self._state(guesses) for guesses in current])
+            states = np.array([self._state(held) for held in current])
         arcs = self._leaves[self._branches[states, symbols >> 4], symbols & 15]
         if not arcs.all():
             missing = np.flatnonzero(arcs == 0)
@@ -101,46 +98,40 @@ class Transducer:
         return self._arcs[arcs]
 
     def _add_arc(self, state: int, symbol: int) -> int:
-        guesses, settled = ((), self._endings[state]) if symbol == _END else self._advance(state, _BYTES[symbol])
+        held = self._held[state]
+        settled, held = (self._merged(held), b"") if symbol == _END else self._settle(held + _BYTES[symbol])
         if not self._branches[state, symbol >> 4]:
             self._branches[state, symbol >> 4] = self._n_leaves = self._n_leaves + 1
         self._leaves[self._branches[state, symbol >> 4], symbol & 15] = self._n_arcs = self._n_arcs + 1
-        self._arcs[self._n_arcs] = self._state(guesses), len(self._emitted), len(settled)
-        self._emitted.extend(self._ranks[token] for token in settled)
+        self._arcs[self._n_arcs] = self._state(held), len(self._emitted), len(settled)
+        self._emitted.extend(settled)
         return self._n_arcs
 
-    def _advance(self, state: int, byte: bytes) -> tuple[tuple[_Guess, ...], _Guess]:
-        """One step of the subset construction: the guesses after a byte, and the tokens on which they now agree."""
-        trie = self._trie
-        guesses = [(*guess[:-1], longer) for guess in self._guesses[state] if (longer := trie.get(guess[-1] + byte))]
-        ending = settled = self._endings[state]
-        for guess in guesses:
+    def _state(self, held: bytes) -> int:
+        number = self._numbers.setdefault(held, len(self._held))
+        if number == len(self._held):
+            self._held.append(held)
+        return number
+
+    def _settle(self, held: bytes) -> tuple[tuple[int, ...], bytes]:
+        """One step of the subset construction: the tokens on which all live guesses agree, and the bytes after them."""
+        settled, *others = (self._merged(held[:begun]) for begun in range(len(held)) if held[begun:] in self._trie)
+        for guess in others:
             while guess[: len(settled)] != settled:
                 settled = settled[:-1]
-        return tuple(guess[len(settled) :] for guess in (*guesses, (*ending, byte))), settled
-
-    def _state(self, guesses: tuple[_Guess, ...]) -> int:
-        number = self._numbers.setdefault(b"".join(guesses[0]) if guesses else b"", len(self._guesses))
-        if number == len(self._guesses):
-            self._guesses.append(guesses)
-            # The held bytes have one encoding, so exactly one guess may end its token here.
-            self._endings.append(next(guess for guess in guesses if self._fit(guess[-2:])))
-        return number
+        return settled, held[sum(len(self._tokens[token]) for token in settled) :]
 
-    def _fit(self, neighbours: _Guess) -> bool:
-        """Whether the merges turn the bytes of one token, or of two neighbours, into just these tokens."""
-        if neighbours[-1] not in self._ranks:
-            return False
-        fits = self._fitting.get(neighbours)
-        if fits is None:
-            parts = [_BYTES[byte] for byte in b"".join(neighbours)]
+    def _merged(self, held: bytes) -> tuple[int, ...]:
+        """The tokens of a few bytes, on the guess that a token ends after them."""
+        if held not in self._guesses:
+            parts = [_BYTES[byte] for byte in held]
             while ranks := [self._ranks.get(left + right, _NO_MERGE) for left, right in pairwise(parts)]:
                 if (lowest := min(ranks)) == _NO_MERGE:
                     break
                 at = ranks.index(lowest)
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            fits = self._fitting[neighbours] = tuple(parts) == neighbours
-        return fits
+            self._guesses[held] = tuple(self._ranks[part] for part in parts)
+        return self._guesses[held]
 
 
 def _regrouped(lists: pa.ListArray, bounds: Sequence[int]) -> pa.ListArray:
