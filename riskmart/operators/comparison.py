@@ -14,7 +14,7 @@ from riskmart import catalog
 from riskmart.operators import drift, statistics
 from riskmart.operators.cells import melt, name_slots, slot_among
 from riskmart.operators.drift import CURRENT, REFERENCE
-from riskmart.operators.frames import pin, small_table
+from riskmart.operators.frames import hold, pin, small_table
 from riskmart.operators.quantiles import quantile
 from riskmart.operators.ranking import running_totals
 from riskmart.session import once, side_by_side, together
@@ -127,7 +127,7 @@ class Comparison:
             F.min("snapshot_date").alias("first_date"),
             F.max("snapshot_date").alias("last_date"),
         )
-        return pin(measured)
+        return hold(measured)
 
     @property
     def _whole_rows(self) -> DataFrame:
@@ -139,7 +139,7 @@ class Comparison:
 
     @_measured_once
     def _ranges(self) -> DataFrame:
-        return pin(drift.shared_ranges(self._moments, ["slot"], self._is_categorical).where("in_both_sets"))
+        return hold(drift.shared_ranges(self._moments, ["slot"], self._is_categorical).where("in_both_sets"))
 
     @_measured_once
     def _bins(self) -> DataFrame:
@@ -149,7 +149,7 @@ class Comparison:
     @_measured_once
     def _frequencies(self) -> DataFrame:
         frequencies = F.count("value").alias("n_distinct"), F.max("n").alias("n_most_common")
-        return pin(self._counts.groupBy(*_SET_COLUMN).agg(*frequencies))
+        return hold(self._counts.groupBy(*_SET_COLUMN).agg(*frequencies))
 
     @_measured_once
     def moments(self) -> dict[str, Pair]:
@@ -210,13 +210,13 @@ class Comparison:
     @_measured_once
     def column_drift(self) -> DataFrame:
         """Each column's stability index, with the share of columns that have drifted."""
-        columns = pin(self._named(drift.stability(self._bins, ["slot"], drift.COLUMN_DRIFT)))
+        columns = hold(self._named(drift.stability(self._bins, ["slot"], drift.COLUMN_DRIFT)))
         n_drifted = sum(row.drifted for row in columns.collect())
         return columns.withColumn("drifted_share", F.lit(n_drifted / len(self.columns)))
 
     @_measured_once
     def label_drift(self) -> DataFrame:
-        return pin(drift.drift_of_label_counts(self._whole_rows))
+        return hold(drift.drift_of_label_counts(self._whole_rows))
 
     def column_summaries(self) -> DataFrame:
         """Counts, moments and exact quantiles of each column in each set."""

@@ -24,8 +24,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def hold(summary: DataFrame) -> DataFrame:
+    """Compute an aggregate once and keep it in memory. The schema must bound its rows, such as a few per column."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 def pin(summary: DataFrame) -> DataFrame:
-    """Compute an aggregate once for repeated use: in memory if it is small, else in the shared folder."""
+    """Like :func:`hold` for an aggregate of unknown size: a large one stays in the shared folder."""
     if summary.isLocal():
         return summary
     stored = materialize(summary)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.operators.cells import by_slot, melt, name_slots
-from riskmart.operators.frames import broadcast_if_small
+from riskmart.operators.frames import hold
 from riskmart.operators.quantiles import exact_quantiles, quantile, value_counts
 from riskmart.operators.ranking import running_totals
 from riskmart.operators.statistics import skewness, varies
@@ -40,7 +40,7 @@ def interquartile_screen(rows: DataFrame, features: Sequence[str], factor: float
     )
     outside = ~F.col("value").between(F.col("lower_bound"), F.col("upper_bound"))
     screened = (
-        cells.join(broadcast_if_small(fences), "slot")
+        cells.join(F.broadcast(hold(fences)), "slot")
         .groupBy("slot")
         .agg(
             *_outlier_counts(outside),
@@ -69,7 +69,7 @@ def standard_score_screen(rows: DataFrame, features: Sequence[str], limit: float
     )
     mean, reach = F.col("mean"), limit * F.col("sample_spread")
     screened = (
-        cells.join(broadcast_if_small(moments), "slot")
+        cells.join(F.broadcast(hold(moments)), "slot")
         .groupBy("slot")
         .agg(
             *_outlier_counts(F.abs(F.col("value") - mean) > limit * F.col("spread")),
@@ -104,7 +104,7 @@ def count_screen(
     value, n = F.col("value"), F.col("n")
     ranked = running_totals(value_counts(melt(rows, features), ["slot"]), ["slot"], "value", ["n"])
     medians = ranked.groupBy("slot").agg(quantile(0.5).alias("median"))
-    counts = ranked.join(broadcast_if_small(medians), "slot").withColumn("deviation", F.abs(value - F.col("median")))
+    counts = ranked.join(F.broadcast(hold(medians)), "slot").withColumn("deviation", F.abs(value - F.col("median")))
 
     deviations = counts.select("slot", F.col("deviation").alias("value"), "n")
     spreads = running_totals(deviations, ["slot"], "value", ["n"]).groupBy("slot").agg(quantile(0.5).alias("mad"))
@@ -114,7 +114,7 @@ def count_screen(
 
     robust_score = F.try_divide(_MAD_TO_Z * F.col("deviation"), "mad")
     screened = (
-        counts.join(broadcast_if_small(spreads), "slot")
+        counts.join(F.broadcast(hold(spreads)), "slot")
         .groupBy("slot")
         .agg(
             F.count("*").alias("n_distinct"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.literals import double_array
 from riskmart.operators.cells import melt, name_slots
-from riskmart.operators.frames import broadcast_if_small, pin
+from riskmart.operators.frames import hold
 from riskmart.operators.ranking import running_totals
 
 # The medians, quartiles and tail percentiles that imputation and capping use, in thousandths.
@@ -53,15 +53,16 @@ def ranked_near(cells: DataFrame, keys: Sequence[str], positions: Sequence[Colum
 
     A position counts from 0 through a group's ascending values. It may be fractional, and may
     depend on the keys, on the number of values ``n_total`` and on the number of nulls ``n_null``.
+    The groups must be few, like the columns of a table.
     """
-    # Pinned, since a sketch that is computed again may place its marks a little differently.
-    brackets = pin(_brackets(cells, keys, positions).withColumnsRenamed({key: f"_{key}" for key in keys}))
+    # Held, since a sketch that is computed again may place its marks a little differently.
+    brackets = hold(_brackets(cells, keys, positions).withColumnsRenamed({key: f"_{key}" for key in keys}))
     numbers = range(len(positions))
     brackets_passed = " + ".join(f"int(value > high_{number})" for number in numbers)
     in_a_bracket = " OR ".join(f"value >= low_{number} AND value <= high_{number}" for number in numbers)
     stretches = (
         cells.where(F.isnotnull("value"))
-        .join(broadcast_if_small(brackets), [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+        .join(F.broadcast(brackets), [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
         .groupBy(*keys, "n_null", F.expr(brackets_passed), F.expr(f"IF({in_a_bracket}, value, double('NaN'))"))
         .agg(F.min("value").alias("first"), F.max("value").alias("last"), F.count("*").alias("size"))
     )
