@@ -1,7 +1,7 @@
 """What the queries of :mod:`riskmart.queries.scores` return, in DuckDB SQL."""
 
 from riskmart import catalog
-from riskmart.queries.inputs_sql import IS_MODELLED, IS_OOT, IS_TRAIN, SPLIT, cells, query
+from riskmart.queries.inputs_sql import IS_MODELLED, IS_OOT, SPLIT, cells, query
 from riskmart.queries.stores_sql import GOLD
 
 
