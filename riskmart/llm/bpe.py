@@ -13,7 +13,6 @@ from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from riskmart.llm.expressions import or_empty
 from riskmart.llm.frames import pack, unpack
 from riskmart.llm.transducer import StreamDecoder, Transducer
-from riskmart.llm.workers import ship_library
+from riskmart.llm.workers import prepare_workers
 
 # The split pattern that belongs to the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,7 +84,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "tex
     A null or empty text has none. There are no special tokens: their strings are ordinary text. Bytes that are not
     UTF-8 are read as U+FFFD. Every row is encoded on its own, however long it is or often it is repeated.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -100,7 +99,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 
     A null array gives the empty text. Null or unknown ids, and bytes that form no character, become U+FFFD.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -112,7 +111,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """:func:`encode`, then :func:`decode`, in one visit to the Python workers."""
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskmart.llm import golay
 from riskmart.llm.frames import lookup
-from riskmart.llm.workers import ship_library
+from riskmart.llm.workers import prepare_workers
 from riskmart.operators.frames import stack
 from riskmart.session import materialize
 
@@ -108,7 +108,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, bucket_rows: int)
         raise ValueError(f"Golay keys find all pairs only up to a distance of {golay.MAX_DISTANCE} bits")
     if bucket_rows < 2**max_distance:
         raise ValueError(f"{2**max_distance} fingerprints can all be close, so no smaller bucket size can be reached")
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     keyed = partial(_keyed, max_distance=max_distance)
     entries = distinct.select("fingerprint").mapInArrow(keyed, "bucket bigint, fingerprint bigint")
     met = _split_crowded(entries, max_distance + 1, bucket_rows).repartition("bucket").sortWithinPartitions("bucket")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskmart.llm.components import connected_components
 from riskmart.llm.frames import document_key, lookup, pack, unpack, with_findings
 from riskmart.llm.hamming import link_fingerprints
-from riskmart.llm.workers import ship_library
+from riskmart.llm.workers import prepare_workers
 from riskmart.session import materialize
 
 _SEED = 42
@@ -46,7 +46,7 @@ def _grouped(
     """Per row its ``key`` and ``fingerprint``, and in a group of two or more its ``first`` key and ``size``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskmart.llm.bpe import Vocabulary, encode_batch, transducer_of
 from riskmart.llm.expressions import let, or_empty, record, running_sums
 from riskmart.llm.frames import pack, unpack
-from riskmart.llm.workers import ship_library
+from riskmart.llm.workers import prepare_workers
 
 # How much of a token that crosses a boundary is counted before it, given the share of its characters that lie before.
 CROSSING_RULES: dict[str, Callable[[np.ndarray], np.ndarray]] = {
@@ -100,7 +100,7 @@ def attribute_tokens(
     """
     if rule not in CROSSING_RULES:
         raise ValueError(f"the rule must be one of {', '.join(CROSSING_RULES)}, not {rule!r}")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("struct<total: bigint, counts: array<struct<tokens: double, crossing: int>>>")
     def attributed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -26,7 +26,7 @@ _BYTES = [bytes([byte]) for byte in range(256)]
 class Transducer:
     """Reads the bytes of a piece of text and an end mark, and emits token ids. The id of a token is its merge rank.
 
-    A state is known by the bytes that it holds back. Once ``most_arcs`` are built, which take about 200 bytes each, all
+    A state is known by the bytes that it holds back. Once ``most_arcs`` are built, which take about 150 bytes each, all
     are dropped and built anew as needed.
     """
 
@@ -67,7 +67,7 @@ class Transducer:
             states, first, count = self._follow(states, read).T
             for i in range(count.max()):
                 emitting = count > i
-                output[writing[emitting] + i] = np.frombuffer(self._emitted, np.int32)[first[emitting] + i]
+                output[writing[emitting] + i] = np.frombuffer(self._ids, np.int32)[first[emitting] + i]
             going = read != _END
             reading, writing, states = reading[going] + 1, (writing + count)[going], states[going]
         used = np.flatnonzero(output >= 0)
@@ -79,14 +79,13 @@ class Transducer:
         self._leaves = np.zeros((self._most_arcs, 16), np.int32)
         self._arcs = np.zeros((self._most_arcs, 3), np.int32)
         self._n_leaves = self._n_arcs = 0
-        self._emitted = array("i")
         self._numbers = {b"": 0}
         self._held = [b""]
-        self._guesses: dict[bytes, tuple[int, ...]] = {}
+        self._ids, self._first_id = array("i"), array("i", [0, 0])
 
     def _follow(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The arc for each state and symbol: its target, and the start and length of its output in ``_emitted``."""
-        if max(self._n_arcs, len(self._guesses)) + len(states) >= self._most_arcs:
+        """The arc for each state and symbol: its target, and the start and length of its output in ``_ids``."""
+        if max(self._n_arcs, len(self._held)) + len(states) >= self._most_arcs:
             current = [self._held[state] for state in states.tolist()]
             self._forget()
             states = np.array([self._state(held) for held in current])
@@ -99,39 +98,45 @@ class Transducer:
 
     def _add_arc(self, state: int, symbol: int) -> int:
         held = self._held[state]
-        settled, held = (self._merged(held), b"") if symbol == _END else self._settle(held + _BYTES[symbol])
+        settled, held = (self._guess(held), b"") if symbol == _END else self._settle(held + _BYTES[symbol])
         if not self._branches[state, symbol >> 4]:
             self._branches[state, symbol >> 4] = self._n_leaves = self._n_leaves + 1
         self._leaves[self._branches[state, symbol >> 4], symbol & 15] = self._n_arcs = self._n_arcs + 1
-        self._arcs[self._n_arcs] = self._state(held), len(self._emitted), len(settled)
-        self._emitted.extend(settled)
+        # One guess is always that a token begins at this byte, so the output is the start of the state's own tokens.
+        self._arcs[self._n_arcs] = self._state(held), self._first_id[state], len(settled)
         return self._n_arcs
 
+    def _settle(self, held: bytes) -> tuple[array, bytes]:
+        """One step of the subset construction: the tokens on which all live guesses agree, and the bytes after them."""
+        settled, *others = (self._guess(held[:begun]) for begun in range(len(held)) if held[begun:] in self._trie)
+        for guess in others:
+            while guess[: len(settled)] != settled:
+                settled.pop()
+        return settled, held[sum(len(self._tokens[token]) for token in settled) :]
+
+    def _guess(self, held: bytes) -> array:
+        """The tokens of some held bytes, on the guess that a token ends after them."""
+        state = self._state(held)
+        return self._ids[self._first_id[state] : self._first_id[state + 1]]
+
     def _state(self, held: bytes) -> int:
         number = self._numbers.setdefault(held, len(self._held))
         if number == len(self._held):
             self._held.append(held)
+            self._ids.extend(self._merged(held))
+            self._first_id.append(len(self._ids))
+            if number == len(self._branches):
+                self._branches = np.vstack([self._branches, np.zeros_like(self._branches)])
         return number
 
-    def _settle(self, held: bytes) -> tuple[tuple[int, ...], bytes]:
-        """One step of the subset construction: the tokens on which all live guesses agree, and the bytes after them."""
-        settled, *others = (self._merged(held[:begun]) for begun in range(len(held)) if held[begun:] in self._trie)
-        for guess in others:
-            while guess[: len(settled)] != settled:
-                settled = settled[:-1]
-        return settled, held[sum(len(self._tokens[token]) for token in settled) :]
-
-    def _merged(self, held: bytes) -> tuple[int, ...]:
-        """The tokens of a few bytes, on the guess that a token ends after them."""
-        if held not in self._guesses:
-            parts = [_BYTES[byte] for byte in held]
-            while ranks := [self._ranks.get(left + right, _NO_MERGE) for left, right in pairwise(parts)]:
-                if (lowest := min(ranks)) == _NO_MERGE:
-                    break
-                at = ranks.index(lowest)
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._guesses[held] = tuple(self._ranks[part] for part in parts)
-        return self._guesses[held]
+    def _merged(self, held: bytes) -> list[int]:
+        parts = [_BYTES[byte] for byte in held]
+        while ranks := [self._ranks.get(left + right, _NO_MERGE) for left, right in pairwise(parts)]:
+            if (lowest := min(ranks)) == _NO_MERGE:
+                break
+            at = ranks.index(lowest)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [self._ranks[part] for part in parts]
 
 
 def _regrouped(lists: pa.ListArray, bounds: Sequence[int]) -> pa.ListArray:

@@ -1,4 +1,4 @@
-"""Making the library importable in the Python workers of a cluster on which it is not installed."""
+"""Getting the Python workers of a cluster ready for the operators that run there."""
 
 from __future__ import annotations
 
@@ -14,11 +14,18 @@ from riskmart.session import scratch_folder
 from riskmart.sources.storage import Storage
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _served: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's sources to all present and future executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library's sources to all present and future executors, and bound the batches that workers receive.
+
+    The bound is a setting of the session, made only if it has none. At Spark's default, the copies of one batch of
+    documents on its way to Python take hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
     if spark.sparkContext in _served:
         return
     content = io.BytesIO()
