@@ -43,21 +43,21 @@ class NgramRatios:
         """The mean log ratio over a text's n-grams, in nats; null for a text without any."""
         weights = constant_array(self.weights, "bigint")
 
-        def mean(buckets: Column) -> Column:
-            summed = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, bucket: so_far + weights[bucket])
-            return F.try_divide(summed / _UNITS_PER_NAT, F.size(buckets))
+        def mean(hashes: Column) -> Column:
+            def add_weights(so_far: Column, i: Column) -> Column:
+                unigram, bigram = ngram_buckets(hashes[i], F.get(hashes, i + 1), len(self.weights))
+                return so_far + weights[unigram] + weights[bigram]
 
-        return let(ngram_buckets(text, len(self.weights)), mean)
+            summed = F.aggregate(indexes(F.size(hashes)), F.lit(0).cast("long"), add_weights)
+            return F.try_divide(summed / _UNITS_PER_NAT, 2 * F.size(hashes))
 
+        return let(F.transform(find_all(text, _TOKEN), lambda token: F.hash(token)), mean)
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The hash bucket of each token of a text, then that of each pair of neighbouring tokens."""
 
-    def with_pairs(hashes: Column) -> Column:
-        return F.concat(hashes, F.transform(indexes(F.size(hashes) - 1), lambda i: F.hash(hashes[i], hashes[i + 1])))
-
-    unigrams = F.transform(find_all(text, _TOKEN), lambda token: F.hash(token))
-    return F.transform(let(unigrams, with_pairs), lambda value: F.pmod(value, buckets))
+def ngram_buckets(token_hash: Column, next_hash: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token, and of its pair with the next one; after the last token of a text, that is null."""
+    pair = F.shiftrightunsigned(token_hash, 9).bitwiseXOR(F.coalesce(next_hash, F.lit(0)))
+    return F.pmod(token_hash, buckets), F.pmod(pair, buckets)
 
 
 def trusted_sample(
@@ -78,7 +78,10 @@ def _bucket_counts(texts: DataFrame, buckets: int) -> list[int]:
     copies = materialize(hashed.groupBy("digest").count().where("count > 1"))
     floods = F.broadcast(copies.where(F.col("count") > _FLOOD_SHARE * texts.count()))
     weighted = hashed.join(floods, "digest", "left").withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
-    ngrams = weighted.select("weight", F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+    split = weighted.select("weight", fields(record(tokens=find_all(F.col("text"), _TOKEN))))
+    tokens, following = split.select("*", F.posexplode("tokens").alias("i", "token")), F.get("tokens", F.col("i") + 1)
+    both = ngram_buckets(F.hash("token"), F.when(following.isNotNull(), F.hash(following)), buckets)
+    ngrams = tokens.select("weight", F.explode(F.array(*both)).alias("bucket"))
     counts = dict(ngrams.groupBy("bucket").sum("weight").collect())
     return [round(counts.get(bucket, 0)) for bucket in range(buckets)]
 

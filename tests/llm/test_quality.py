@@ -1,10 +1,13 @@
 import math
+import re
 from collections import Counter
+from itertools import chain, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskmart.llm import quality, queries
+from riskmart.operators.frames import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, delivered, documents, plan_of, prose
 from tests.support import data_folder
 
@@ -44,19 +47,22 @@ def test_base_rules_on_both_sides_of_their_limits(spark):
 
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
-    corpus = documents(spark, [prose(1, 40), prose(2, 60), "BUY!! NOW!! " * 9, "one, two", None])
-    ratios = quality.fit_ratios(corpus, corpus.where("doc_id < 2"), buckets=64, smoothing=0.5)
-    rows = by_id(quality.judge_quality(corpus, ratios).withColumn("ngrams", quality.ngram_buckets(F.col("text"), 64)))
-    raw = Counter([*range(64), *(bucket for row in rows[:4] for bucket in row.ngrams)])
-    target = Counter(rows[0].ngrams + rows[1].ngrams)
+    texts = [prose(1, 40), prose(2, 60), "BUY!! NOW!! " * 9, "one, two"]
+    pairs = [(n, *pair) for n, text in enumerate(texts) for pair in pairwise([*re.findall(r"\w+|[!,]+", text), None])]
+    both = quality.ngram_buckets(F.hash("a"), F.when(F.isnotnull("b"), F.hash("b")), 64)
+    ngrams = [[] for _ in texts]
+    for n, *buckets in small_table(spark, pairs, "n int, a string, b string").select("n", *both).collect():
+        ngrams[n] += buckets
+    raw, target = Counter(chain(range(64), *ngrams)), Counter(chain(*ngrams[:2]))
 
     def log_ratio(bucket):
         p_raw = raw[bucket] / raw.total()
         return math.log((target[bucket] + 32 * p_raw) / (target.total() + 32) / p_raw)
 
-    assert len(rows[3].ngrams) == 3 + 2
-    for row in rows[:4]:
-        assert row.log_ratio == pytest.approx(sum(map(log_ratio, row.ngrams)) / len(row.ngrams), abs=1e-4)
+    corpus = documents(spark, [*texts, None])
+    ratios = quality.fit_ratios(corpus, corpus.where("doc_id < 2"), buckets=64, smoothing=0.5)
+    scores = [row.log_ratio for row in by_id(quality.judge_quality(corpus, ratios))]
+    assert scores[:4] == pytest.approx([sum(map(log_ratio, each)) / len(each) for each in ngrams], abs=1e-4)
 
 
 def test_a_flood_of_copies_does_not_move_the_model(spark):
