@@ -17,7 +17,7 @@ from riskmart.operators.drift import CURRENT, REFERENCE
 from riskmart.operators.frames import hold, pin, small_table
 from riskmart.operators.quantiles import quantile
 from riskmart.operators.ranking import running_totals
-from riskmart.session import once, side_by_side, together
+from riskmart.session import materialize, once, side_by_side, together
 
 SUMMARY_QUANTILES = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
 _SET_COLUMN = ["is_current", "slot"]
@@ -48,13 +48,6 @@ def _measured_once(measure: Callable[[Any], Any]) -> property:
     return property(cached)
 
 
-def _ranked_counts(cells: DataFrame, keys: Sequence[str], **amounts: Column) -> DataFrame:
-    """Each distinct value, null included, with running totals of its non-null cells ``n`` and of other amounts."""
-    counted = {"n": F.count("value"), **amounts}
-    counts = cells.groupBy(*keys, "value").agg(*(amount.alias(name) for name, amount in counted.items()))
-    return running_totals(counts, keys, "value", list(counted))
-
-
 def _types(rows: DataFrame, columns: Sequence[str]) -> dict[str, DataType]:
     return {field.name: field.dataType for field in rows.schema if field.name in columns}
 
@@ -135,7 +128,8 @@ class Comparison:
 
     @_measured_once
     def _counts(self) -> DataFrame:
-        return _ranked_counts(self._cells, _SET_COLUMN)
+        """Each distinct value, null included, with the number ``n`` of its non-null cells."""
+        return materialize(self._cells.groupBy(*_SET_COLUMN, "value").agg(F.count("value").alias("n")))
 
     @_measured_once
     def _ranges(self) -> DataFrame:
@@ -222,7 +216,8 @@ class Comparison:
         """Counts, moments and exact quantiles of each column in each set."""
         self.prepare("_moments", "_counts")
         quantiles = (quantile(level).alias(name) for name, level in SUMMARY_QUANTILES.items())
-        ranked = self._counts.groupBy(*_SET_COLUMN).agg(F.count("value").alias("n_distinct"), *quantiles)
+        totals = running_totals(self._counts, _SET_COLUMN, "value", ["n"])
+        ranked = totals.groupBy(*_SET_COLUMN).agg(F.count("value").alias("n_distinct"), *quantiles)
         joined, counts = ranked.join(F.broadcast(self._moments), _SET_COLUMN), ("n_values", "n_missing", "n_distinct")
         return drift.name_sets(self._named(joined)).select(
             "dataset", "column_name", *counts, "mean", "std", "min_value", *SUMMARY_QUANTILES, "max_value"
@@ -269,7 +264,9 @@ class ScoreComparison:
 
     @_measured_once
     def _counts(self) -> DataFrame:
-        return _ranked_counts(self._cells, _MODEL_SET, sum=F.coalesce(F.sum("value"), F.lit(0.0)))
+        amounts = F.count("value").alias("n"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("sum")
+        counts = self._cells.groupBy(*_MODEL_SET, "value").agg(*amounts)
+        return running_totals(counts, _MODEL_SET, "value", ["n", "sum"])
 
     @_measured_once
     def _summaries(self) -> DataFrame:
