@@ -20,6 +20,8 @@ import regex
 
 _END = 256
 _NO_MERGE = 1 << 62
+# A step of all pieces abreast costs about as much as this many single steps.
+_FEWEST_ABREAST = 32
 _BYTES = [bytes([byte]) for byte in range(256)]
 
 
@@ -54,7 +56,7 @@ class Transducer:
         return _regrouped(ids.take(coded.indices), bounds)
 
     def _run(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        """Take all pieces through the transducer abreast, one byte at a time."""
+        """Take all pieces through the transducer abreast, one byte at a time; the few longest finish alone."""
         ends = np.cumsum(pc.binary_length(pieces).to_numpy())
         data = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"")[0].as_buffer()
         symbols = np.insert(np.frombuffer(data, np.uint8).astype(np.int16), ends, _END)
@@ -62,7 +64,7 @@ class Transducer:
         # A piece has no more tokens than bytes, so its output fits the places of its input.
         output = np.full(len(symbols), -1, np.int32)
         reading, writing, states = bounds[:-1], bounds[:-1], np.zeros(len(pieces), np.int64)
-        while len(reading):
+        while len(reading) >= _FEWEST_ABREAST:
             read = symbols[reading]
             states, first, count = self._follow(states, read).T
             for i in range(count.max()):
@@ -70,9 +72,25 @@ class Transducer:
                 output[writing[emitting] + i] = np.frombuffer(self._ids, np.int32)[first[emitting] + i]
             going = read != _END
             reading, writing, states = reading[going] + 1, (writing + count)[going], states[going]
+        stops = bounds[np.searchsorted(bounds, reading, side="right")]
+        for held, start, stop, at in zip([self._held[state] for state in states], reading, stops, writing):
+            ids = self._walk(held, memoryview(symbols[start:stop]))
+            output[at : at + len(ids)] = ids
         used = np.flatnonzero(output >= 0)
         return pa.ListArray.from_arrays(np.searchsorted(used, bounds), output[used])
 
+    def _walk(self, held: bytes, symbols: Iterable[int]) -> array:
+        """The ids emitted for the rest of one piece, from the state that holds the given bytes."""
+        state, ids = self._state(held), array("i")
+        for symbol in symbols:
+            arc = self._leaves.item(self._branches.item(state, symbol >> 4), symbol & 15)
+            if not arc:
+                [state] = self._make_room(np.array([state])).tolist()
+                arc = self._add_arc(state, symbol)
+            state, first, count = self._arcs[arc].tolist()
+            ids += self._ids[first : first + count]
+        return ids
+
     def _forget(self) -> None:
         # Few symbols ever follow a state, so arcs are found in two steps of half a byte. Number 0 means "not built".
         self._branches = np.zeros((self._most_arcs, 17), np.int32)
@@ -83,12 +101,17 @@ class Transducer:
         self._held = [b""]
         self._ids, self._first_id = array("i"), array("i", [0, 0])
 
+    def _make_room(self, states: np.ndarray) -> np.ndarray:
+        """Drop all arcs unless each of the states can get one more; return the numbers that these then have."""
+        if max(self._n_arcs, len(self._held)) + len(states) < self._most_arcs:
+            return states
+        current = [self._held[state] for state in states.tolist()]
+        self._forget()
+        return np.array([self._state(held) for held in current])
+
     def _follow(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The arc for each state and symbol: its target, and the start and length of its output in ``_ids``."""
-        if max(self._n_arcs, len(self._held)) + len(states) >= self._most_arcs:
-            current = [self._held[state] for state in states.tolist()]
-            self._forget()
-            states = np.array([self._state(held) for held in current])
+        states = self._make_room(states)
         arcs = self._leaves[self._branches[states, symbols >> 4], symbols & 15]
         if not arcs.all():
             missing = np.flatnonzero(arcs == 0)

@@ -48,9 +48,15 @@ def test_any_order_of_merges_is_followed_even_with_unreachable_tokens(seed):
     assert_encodes_like_the_library(BYTES + merged, texts)
 
 
-def test_dropping_the_arcs_in_the_middle_of_pieces_changes_nothing(vocabulary):
+@pytest.mark.parametrize("most_arcs", [32, 512], ids=["alone", "abreast"])
+def test_dropping_the_arcs_in_the_middle_of_pieces_changes_nothing(vocabulary, most_arcs):
     texts = [*TEXTS, prose(2, 300), prose(3, 99).replace(" ", "")]
-    assert_encodes_like_the_library(vocabulary.tokens, texts, most_arcs=32)
+    assert_encodes_like_the_library(vocabulary.tokens, texts, most_arcs=most_arcs)
+
+
+def test_enormous_words_among_ordinary_ones_get_the_ids_of_the_library(vocabulary):
+    words = ["".join(random.Random(1).choices("ACGT", k=200_000)), "é" * 50_000, "7" * 50_001]
+    assert_encodes_like_the_library(vocabulary.tokens, [f"{prose(5, 100)} {word} {prose(6, 9)}" for word in words])
 
 
 @examples
