@@ -12,6 +12,9 @@ from riskmart.session import materialize
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 8 << 20
 _FINDING_BYTES = 64
+# A Bloom filter has at most this many 64-bit words. With 4 keys a word it passes 1% of other keys, and with 16, 15%.
+FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
 _PUT_AWAY = "input_"
 
 
@@ -58,12 +61,31 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str
     return joined.withColumns(found).drop("_heavy", "_light", "_salt")
 
 
+def _sifted(documents: DataFrame, findings: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a finding and those that cannot, by a Bloom filter with three bits in one word."""
+    word, draw = F.pmod(F.xxhash64("key"), F.lit(words)), F.hash("key")
+    # A shift heeds only the last six bits of its distance.
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(draw, by)) for by in (0, 6, 12))
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    bloom = findings.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = documents.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(*bloom.columns), probed.where(~passes).drop(*bloom.columns)
+
+
 def with_findings(documents: DataFrame, findings: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
-    """Left-join findings, at most one row per ``key``, to their documents.
+    """Left-join findings, at most one row per ``key``, to their documents, moving as few texts as possible.
 
-    Findings measured to be small are broadcast, so that the texts stay where they are; beyond that the texts are
-    shuffled once. ``extra_bytes`` is the size of a finding's arrays.
+    Findings measured to be small are broadcast; ``extra_bytes`` is the size of a finding's arrays. Of larger ones only
+    a Bloom filter is, and only the documents that pass it are shuffled, for the price of a second scan. If half the
+    documents have a finding, or the filter would be too full to stop the others, all texts are shuffled once.
     """
     findings = materialize(findings)
-    size = findings.agg(F.sum(F.lit(_FINDING_BYTES) + extra_bytes)).first()[0] or 0
-    return documents.join(findings.hint("broadcast" if size <= BROADCAST_BYTES else "shuffle_hash"), "key", "left")
+    n_found, size = findings.agg(F.count("*"), F.sum(F.lit(_FINDING_BYTES) + extra_bytes)).first()
+    if (size or 0) <= BROADCAST_BYTES:
+        return documents.join(F.broadcast(findings), "key", "left")
+    shuffled = findings.hint("shuffle_hash")
+    if n_found > FILTER_WORDS * _MOST_KEYS_PER_WORD or 2 * n_found >= documents.count():
+        return documents.join(shuffled, "key", "left")
+    suspects, clean = _sifted(documents, findings, min(n_found // _KEYS_PER_WORD + 1, FILTER_WORDS))
+    return suspects.join(shuffled, "key", "left").unionByName(clean, allowMissingColumns=True)

@@ -60,6 +60,12 @@ def test_spans_or_documents_are_removed(spark, either_join):
         decontaminate(corpus, windows, "lines")
 
 
+def test_a_rare_hit_is_removed_and_the_many_clean_documents_stay(spark, either_join):
+    clean = [None, *(prose(seed, 20) for seed in range(50))]
+    left = by_id(decontaminate(documents(spark, [*clean, f"Keep: {COUNTING}"]), windows_of(spark), "spans"))
+    assert [row.text for row in left] == [*clean, "Keep: "]
+
+
 def test_null_and_repeated_ids_are_judged_by_their_own_text(spark):
     rows = [(None, "Éa b", "s"), (None, "clean", "s"), (1, "Éa b", "s"), (1, "Éa b", "s"), (1, "clean", "s")]
     found = find_contamination(small_table(spark, rows, DOCUMENTS), windows_of(spark)).select("doc_id", "n_hit")

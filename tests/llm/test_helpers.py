@@ -1,12 +1,13 @@
 import re
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskmart.llm import frames
 from riskmart.llm.expressions import located_matches, running_sums
 from riskmart.operators.frames import small_table
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, plan_of
 
 
 def test_running_sums_of_every_small_length(spark):
@@ -36,3 +37,29 @@ def test_a_lookup_spreads_a_hot_key_and_loses_no_row(spark, many_partitions, mon
     assert sorted(joined.id) == list(range(4000))
     assert (joined.doubled == 2 * joined.k).sum() == joined.doubled.count() == 3500
     assert joined.task.value_counts().max() < 700
+
+
+def keyed(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id AS n", "nullif(id % 1000, 0) AS doc_id", "string(nullif(id, 0)) AS text")
+    return rows.withColumn("key", frames.document_key("doc_id", "text"))
+
+
+@pytest.mark.parametrize(
+    "every, words, sifted", [(20, 1000, True), (20, 2, False), (1, 1000, False)], ids=["rare", "filter full", "common"]
+)
+def test_findings_too_large_to_broadcast_reach_their_documents(spark, monkeypatch, every, words, sifted):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "FILTER_WORDS", words)
+    rows = keyed(spark, 4000)
+    joined = frames.with_findings(rows.union(rows), rows.where(f"n % {every} = 0").selectExpr("key", "-n AS found"))
+    assert joined.columns == ["key", "n", "doc_id", "text", "found"]
+    assert ("bit_or" in plan_of(joined)) == sifted
+    expected = [(n, None if n % every else -n) for n in range(4000) for _ in range(2)]
+    assert by_id(joined.select("n", "found"), "n") == expected
+
+
+def test_few_documents_without_a_finding_pass_the_bloom_filter(spark):
+    rows = keyed(spark, 40_000)
+    suspects, clean = frames._sifted(rows, rows.where("n < 2000"), words=500)
+    assert 2000 <= suspects.count() < 2000 + 0.02 * 38_000
+    assert clean.where("n < 2000").isEmpty()
