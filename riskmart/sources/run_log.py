@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-import json
 import time
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from riskmart.periods import add_months, as_month, month_range
 from riskmart.sources.storage import Storage
 
 
+def _stretches(months: Iterable[date]) -> Iterator[tuple[date, date]]:
+    """The first and last month of each run of consecutive months."""
+    months = set(map(as_month, months))
+    firsts, lasts = (sorted(month for month in months if add_months(month, by) not in months) for by in (-1, 1))
+    return zip(firsts, lasts)
+
+
 class RunLog:
-    """An append-only log with one small JSON file per event.
+    """An append-only log with one file per event, whose name tells the time, the months and their new state.
 
     Data files cannot tell a finished month from a half-written or an empty one; the log can. A
-    month's state is that of its latest event.
+    month's state is that of its latest event. One listing reads a step's whole history, and a stop
+    cannot cut an event short. The file of a failure holds the error.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,24 +39,22 @@ class RunLog:
         try:
             yield
         except Exception as error:
-            self._record(step, months, "failed", error=str(error))
+            self._record(step, months, "failed", str(error))
             raise
         self._record(step, months, "finished")
 
     def states(self, step: str) -> dict[date, str]:
         """The latest state of every month that the step has touched."""
         states = {}
-        for name in self._storage.names(f"{self._folder}/{step}", "*.json"):
-            # An event cut short by a stop never took effect.
-            with suppress(json.JSONDecodeError):
-                event = json.loads(self._storage.read_text(f"{self._folder}/{step}/{name}"))
-                states.update(dict.fromkeys(map(date.fromisoformat, event["months"]), event["state"]))
+        for name in self._storage.names(f"{self._folder}/{step}", "*.event"):
+            _, first, last, state = name.removesuffix(".event").split("_")
+            states.update(dict.fromkeys(month_range(first, last), state))
         return states
 
     def finished(self, step: str) -> set[date]:
         return {month for month, state in self.states(step).items() if state == "finished"}
 
-    def _record(self, step: str, months: Sequence[date], state: str, **details: str) -> None:
-        event = {"months": [month.isoformat() for month in months], "state": state, **details}
-        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
-        self._storage.write_text(f"{self._folder}/{step}/{name}", json.dumps(event))
+    def _record(self, step: str, months: Sequence[date], state: str, detail: str = "") -> None:
+        for first, last in _stretches(months):
+            name = f"{time.time_ns():020d}_{first}_{last}_{state}.event"
+            self._storage.write_text(f"{self._folder}/{step}/{name}", detail)

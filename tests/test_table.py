@@ -119,3 +119,12 @@ def test_the_run_log_follows_the_latest_event(mart):
         raise InterruptedError
     Path(mart.root, "run_log", "load", "99999999999999999999-cut.json").write_text('{"months": ["2024-')
     assert mart.run_log.states("load") == {JANUARY: "finished", FEBRUARY: "failed"}
+
+
+def test_the_run_log_skips_gaps_and_is_read_without_opening_a_file(mart, monkeypatch):
+    months = [date(2024, 5, 1), JANUARY, date(2023, 12, 1), FEBRUARY]
+    with pytest.raises(OSError), mart.run_log.step("load", months):
+        raise OSError("disk full")
+    monkeypatch.delattr(Storage, "read_text")
+    assert mart.run_log.states("load") == dict.fromkeys(months, "failed")
+    assert [path.read_text() for path in Path(mart.root, "run_log", "load").glob("*failed.event")] == ["disk full"] * 2
