@@ -15,7 +15,7 @@ from riskmart.operators import drift, statistics
 from riskmart.operators.cells import melt, name_slots, slot_among
 from riskmart.operators.drift import CURRENT, REFERENCE
 from riskmart.operators.frames import hold, pin, small_table
-from riskmart.operators.quantiles import quantile
+from riskmart.operators.quantiles import position_of, quantile, ranked_near, sketch
 from riskmart.operators.ranking import running_totals
 from riskmart.session import materialize, once, side_by_side, together
 
@@ -58,8 +58,8 @@ class Comparison:
     Each measure is a distributed aggregate that runs when it is first needed. What is kept is a few
     numbers per column, whatever the size of the sets. All measures together take four scans: for
     the moments, for the count of each value, for duplicate rows, and to confirm duplicate columns.
-    Histograms come from those counts if ``thorough`` says that they will be needed anyway, and
-    otherwise from a scan of their own, which shuffles far less.
+    If ``thorough`` says that all will be needed, the first scan also sketches the quantiles and
+    histograms come from the counts. Otherwise each has a scan of its own, which is cheaper alone.
     """
 
     def __init__(
@@ -105,7 +105,7 @@ class Comparison:
         return Pair(*(sum(measure(row) for row in rows if row) for rows in zip(*self.moments.values())))
 
     @_measured_once
-    def _moments(self) -> DataFrame:
+    def _first_scan(self) -> DataFrame:
         """All that one scan can tell of each column, and with each column the same few measures of whole rows."""
         of_row = {"has_null": statistics.has_null(self.columns), "row_hash": statistics.row_hash(self.columns)}
         of_row["label"] = F.col("label") if "label" in self.columns else F.lit(None).cast("int")
@@ -119,9 +119,14 @@ class Comparison:
             F.count_if("has_null").alias("n_rows_with_missing"),
             F.min("snapshot_date").alias("first_date"),
             F.max("snapshot_date").alias("last_date"),
+            *(sketch() if self.thorough else ()),
         )
         return hold(measured)
 
+    @property
+    def _moments(self) -> DataFrame:
+        return self._first_scan.drop("marks")
+
     @property
     def _whole_rows(self) -> DataFrame:
         return self._moments.where("slot = 0")
@@ -213,12 +218,14 @@ class Comparison:
         return hold(drift.drift_of_label_counts(self._whole_rows))
 
     def column_summaries(self) -> DataFrame:
-        """Counts, moments and exact quantiles of each column in each set."""
-        self.prepare("_moments", "_counts")
+        """Counts, moments and exact quantiles of each column in each set. Only values near a quantile are ranked."""
+        self.prepare("_moments", "_frequencies")
+        sketched = self._first_scan if self.thorough else self._cells.groupBy(*_SET_COLUMN).agg(*sketch())
+        positions = [position_of(level) for level in SUMMARY_QUANTILES.values()]
         quantiles = (quantile(level).alias(name) for name, level in SUMMARY_QUANTILES.items())
-        totals = running_totals(self._counts, _SET_COLUMN, "value", ["n"])
-        ranked = totals.groupBy(*_SET_COLUMN).agg(F.count("value").alias("n_distinct"), *quantiles)
-        joined, counts = ranked.join(F.broadcast(self._moments), _SET_COLUMN), ("n_values", "n_missing", "n_distinct")
+        ranked = ranked_near(self._counts, _SET_COLUMN, positions, sketched, "n").groupBy(*_SET_COLUMN).agg(*quantiles)
+        joined = self._moments.join(self._frequencies, _SET_COLUMN).join(ranked, _SET_COLUMN, "left")
+        counts = ("n_values", "n_missing", "n_distinct")
         return drift.name_sets(self._named(joined)).select(
             "dataset", "column_name", *counts, "mean", "std", "min_value", *SUMMARY_QUANTILES, "max_value"
         )

@@ -30,14 +30,18 @@ def value_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.where(F.isnotnull("value")).groupBy(*keys, "value").agg(F.count("*").alias("n"))
 
 
-def _brackets(cells: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
-    """Per group: its ``n_null`` nulls, and for the i-th position two values ``low_i`` and ``high_i`` around it."""
+def sketch() -> list[Column]:
+    """Aggregates: the numbers of values and of nulls, and the ``marks`` that cut the values into equal steps."""
     levels = double_array(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
-    sketched = cells.groupBy(*keys).agg(
+    return [
         F.count("value").alias("n_total"),
         F.count_if(F.isnull("value")).alias("n_null"),
         F.percentile_approx("value", levels, 2 * SKETCH_STEPS).alias("marks"),
-    )
+    ]
+
+
+def _brackets(sketched: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
+    """Per group: its ``n_null`` nulls, and for the i-th position two values ``low_i`` and ``high_i`` around it."""
     steps = F.array(*(F.floor(F.try_divide(position * SKETCH_STEPS, "n_total")) for position in positions))
     # Each bracket reaches one whole step beyond the step that its position falls in.
     edges = [
@@ -48,15 +52,24 @@ def _brackets(cells: DataFrame, keys: Sequence[str], positions: Sequence[Column]
     return sketched.withColumn("steps", steps).selectExpr(*keys, "n_null", *edges)
 
 
-def ranked_near(cells: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
+def ranked_near(
+    cells: DataFrame,
+    keys: Sequence[str],
+    positions: Sequence[Column],
+    sketched: DataFrame | None = None,
+    weight: str = "1",
+) -> DataFrame:
     """Counts with running totals, on which :func:`value_at` is exact on both sides of each position.
 
     A position counts from 0 through a group's ascending values. It may be fractional, and may
     depend on the keys, on the number of values ``n_total`` and on the number of nulls ``n_null``.
-    The groups must be few, like the columns of a table.
+    The groups must be few, like the columns of a table. A caller who has ``sketched`` them with
+    :func:`sketch` saves a scan, and may pass distinct values with their count as ``weight``.
     """
+    if sketched is None:
+        sketched = cells.groupBy(*keys).agg(*sketch())
     # Held, since a sketch that is computed again may place its marks a little differently.
-    brackets = hold(_brackets(cells, keys, positions).withColumnsRenamed({key: f"_{key}" for key in keys}))
+    brackets = hold(_brackets(sketched, keys, positions).withColumnsRenamed({key: f"_{key}" for key in keys}))
     numbers = range(len(positions))
     brackets_passed = " + ".join(f"int(value > high_{number})" for number in numbers)
     in_a_bracket = " OR ".join(f"value >= low_{number} AND value <= high_{number}" for number in numbers)
@@ -64,7 +77,7 @@ def ranked_near(cells: DataFrame, keys: Sequence[str], positions: Sequence[Colum
         cells.where(F.isnotnull("value"))
         .join(F.broadcast(brackets), [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
         .groupBy(*keys, "n_null", F.expr(brackets_passed), F.expr(f"IF({in_a_bracket}, value, double('NaN'))"))
-        .agg(F.min("value").alias("first"), F.max("value").alias("last"), F.count("*").alias("size"))
+        .agg(F.min("value").alias("first"), F.max("value").alias("last"), F.expr(f"sum({weight}) AS size"))
     )
     # Of a stretch between two brackets, only the ends can be next to a position.
     ends = "inline(array(named_struct('value', first, 'n', 1L), named_struct('value', last, 'n', size - 1)))"

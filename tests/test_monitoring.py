@@ -1,11 +1,12 @@
 from datetime import date
 from math import log
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskmart.operators import drift, suites
-from riskmart.operators.comparison import Comparison
+from riskmart.operators.comparison import SUMMARY_QUANTILES, Comparison
 from riskmart.operators.frames import small_table
 from riskmart.plans import monitoring
 from riskmart.queries.monitoring import monitoring_run
@@ -100,3 +101,13 @@ def test_a_full_run_scans_the_features_four_times_and_the_scores_twice(spark, ma
     assert monitoring.monitor(mart, JUNE, sets, both, "m").count() == 6
     assert monitoring.failed_steps(mart, JUNE) == []
     assert (feature_reads.value, score_reads.value) == (4 * 5, 2 * 2)
+
+
+def test_quantiles_from_the_sketch_of_the_first_scan_are_exact(spark):
+    ages = [*np.random.default_rng(1).integers(0, 9000, 20_000).tolist(), *[4000] * 10_000]
+    sets = Comparison(small_set(spark, [*ages, None]), small_set(spark, [None]), thorough=True)
+    found = {row.dataset: row for row in sets.column_summaries().where("column_name = 'age'").collect()}
+    expected = np.quantile(ages, list(SUMMARY_QUANTILES.values()))
+    assert [found["reference"][name] for name in SUMMARY_QUANTILES] == pytest.approx(expected)
+    assert (found["reference"].n_distinct, found["reference"].n_missing) == (len(set(ages)), 1)
+    assert (found["current"].n_distinct, found["current"].q50) == (0, None)
