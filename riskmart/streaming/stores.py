@@ -10,6 +10,7 @@ from riskmart import catalog
 from riskmart.operators import clicks, labels
 from riskmart.operators.features import CUSTOMER_MONTH
 from riskmart.operators.frames import stack, stack_named
+from riskmart.operators.joins import join_pairs
 from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition
 from riskmart.operators.silver import clean_attributes, clean_clickstream, clean_financials, clean_ledger
 from riskmart.session import materialize
@@ -66,7 +67,7 @@ def stream_applications(
         new = materialize(batch)
         waiting = mart.application_parts.read(month for (month,) in new.select("snapshot_date").distinct().collect())
         pairs = stack(
-            side(catalog.ATTRIBUTES, first).join(side(catalog.FINANCIALS, second), CUSTOMER_MONTH)
+            join_pairs(side(catalog.ATTRIBUTES, first), side(catalog.FINANCIALS, second), CUSTOMER_MONTH)
             for first, second in ((new, stack([new, waiting])), (waiting, new))
         )
         mart.applications.replace_partitions(pairs.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
