@@ -89,9 +89,8 @@ def combined_store(
     spark: SparkSession, data_dir: str, run_date: Day = RUN_DATE, dataset_end: Day = DATASET_END
 ) -> DataFrame:
     """The stored training table: feature rows with the default label observed six months later."""
-    table, silver = Mart.scratch(spark).combined_store, silver_tables(spark, data_dir)
-    rows = gold.valid_feature_rows(silver, run_date, StoreSettings(dataset_end=as_date(dataset_end)))
-    table.overwrite(features.labelled_rows(rows, labels.row_labels(silver[catalog.LEDGER])))
+    table, settings = Mart.scratch(spark).combined_store, StoreSettings(dataset_end=as_date(dataset_end))
+    table.overwrite(gold.valid_labelled_rows(silver_tables(spark, data_dir), run_date, settings))
     return readable(table.read())
 
 
