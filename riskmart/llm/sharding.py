@@ -50,6 +50,15 @@ class _Interval:
     last: str
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """Where each shard and each task's range starts, and the repeated keys that stood in the way of a boundary."""
+
+    shard_starts: list[Splitter]
+    range_starts: list[Splitter]
+    tied: set[str]
+
+
 def _sort_key(rows: DataFrame, columns: Sequence[Column]) -> Column:
     """One text that sorts like the given integer, string or binary columns, nulls first."""
     parts = []
@@ -78,9 +87,14 @@ def _histogram(sizes: DataFrame, starts: Sequence[Splitter], shared: int, depth:
     return intervals
 
 
-def _find_splitters(sizes: DataFrame, whole: _Interval, targets: Sequence[float], slack: float) -> list[Splitter]:
-    """For each target, a splitter with that many bytes below it: within ``slack``, or else at the nearest row."""
-    found, intervals = [], [whole]
+def _find_splitters(
+    sizes: DataFrame, whole: _Interval, targets: Sequence[float], slack: float
+) -> tuple[list[Splitter], set[str]]:
+    """For each target, a splitter with that many bytes below it: within ``slack``, or else at the nearest key.
+
+    Also returns the keys at which a target was missed because several rows share them.
+    """
+    found, tied, intervals = [], set(), [whole]
     while targets:
         crowded, unmet = {}, []
         for target in targets:
@@ -88,6 +102,8 @@ def _find_splitters(sizes: DataFrame, whole: _Interval, targets: Sequence[float]
             miss, nearest = min((abs(edge.bytes_below - target), edge) for edge in (around.start, around.end))
             if miss <= slack or around.start.key == around.last:
                 found.append(nearest)
+                if miss > slack and around.end.rows_below - around.start.rows_below > 1:
+                    tied.add(around.last)
             else:
                 crowded[around.start] = len(commonprefix([around.start.key, around.last]))
                 unmet.append(target)
@@ -95,7 +111,31 @@ def _find_splitters(sizes: DataFrame, whole: _Interval, targets: Sequence[float]
         if crowded:
             shared, digits = min(crowded.values()), max(1, int(math.log2(PROBES / len(crowded))) // 4)
             intervals = _histogram(sizes, list(crowded), shared, shared + digits)
-    return sorted(found)
+    return sorted(found), tied
+
+
+def _cut(sizes: DataFrame, shards: int, tolerance: float, task_bytes: int) -> _Layout:
+    nothing = Splitter(0, 0, _AFTER_ALL)
+    [whole] = _histogram(sizes, [nothing], 0, 0) or [_Interval(nothing, nothing, _AFTER_ALL)]
+    n_bytes = whole.end.bytes_below
+    ranges = shards * max(1, min(n_bytes // task_bytes, MOST_TASKS) // shards)
+    between = [n_bytes * i / shards for i in range(shards)]
+    inside = [n_bytes * i / ranges for i in range(ranges) if i * shards % ranges]
+    starts, tied_between = _find_splitters(sizes, whole, between, tolerance * n_bytes / shards)
+    further, tied_inside = _find_splitters(sizes, whole, inside, n_bytes / ranges / 4)
+    return _Layout(starts, sorted({*starts, *further}), tied_between | tied_inside)
+
+
+def _untied(packed: DataFrame, sizes: DataFrame, tied: set[str]) -> tuple[DataFrame, DataFrame]:
+    """The documents and their sizes, with a serial number added to each ``tied`` key.
+
+    Nothing in those rows tells them apart, so they are stored with their numbers: every later task sees the same ones.
+    """
+    is_tied = F.col("key").isin(sorted(tied))
+    numbered = packed.where(is_tied).withColumn("serial", F.monotonically_increasing_id())
+    longer_key = F.concat("key", _sort_key(numbered, [F.col("serial")]))
+    apart = materialize(numbered.withColumn("key", longer_key).drop("serial"))
+    return packed.where(~is_tied).union(apart), sizes.where(~is_tied).union(apart.select(sizes.columns))
 
 
 def _range_of(key: Column, splitters: Sequence[Splitter]) -> Column:
@@ -123,28 +163,28 @@ def assign_shards(
     """Sort the documents into shards of nearly equal bytes, adding ``size``, ``shard`` and ``slot``.
 
     A document's size is the UTF-8 length of its text (null: 0) plus ``RECORD_OVERHEAD``. Shards follow ``order``, by
-    default a hash of the text, which mixes the corpus and keeps equal texts side by side. Nulls sort first and ties
-    are ordered by id, so a key that holds much of the corpus is split over shards. Slots count from 0 in each shard.
+    default a hash of the text, which mixes the corpus and keeps equal texts side by side. Nulls sort first. Ties are
+    ordered by id, then by that hash, and rows equal in all these in any order; so a key or a repeated row that holds
+    much of the corpus is split over shards. Slots count from 0 in each shard.
 
     Each boundary lies within ``tolerance`` times the mean shard size of its ideal place, or at the nearest end of a
-    document that is too long for that. Rows equal in both order and id stay together, and with very few documents some
-    shards stay empty. A large shard is sorted by several tasks of about ``task_bytes`` each, by default the session's
-    advisory partition size; that does not change the result.
+    document that is too long for that. With very few documents some shards stay empty. A large shard is sorted by
+    several tasks of about ``task_bytes`` each, by default the session's advisory partition size; that does not change
+    the result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key = _sort_key(documents, [*(order or [F.xxhash64(text_column)]), F.col(id_column)])
+    by_id, by_text = F.col(id_column), F.xxhash64(text_column)
+    key = _sort_key(documents, [*order, by_id, by_text] if order else [by_text, by_id])
     packed = pack(documents, key=key, size=F.octet_length(or_empty(text_column)).cast("long") + RECORD_OVERHEAD)
     sizes = materialize(packed.select("key", "size"))
 
-    nothing = Splitter(0, 0, _AFTER_ALL)
-    [whole] = _histogram(sizes, [nothing], 0, 0) or [_Interval(nothing, nothing, _AFTER_ALL)]
-    n_bytes = whole.end.bytes_below
-    tasks = min(n_bytes // (task_bytes or _advisory_bytes(documents.sparkSession)), MOST_TASKS)
-    ranges = shards * max(1, tasks // shards)
-    starts = _find_splitters(sizes, whole, [n_bytes * i / shards for i in range(shards)], tolerance * n_bytes / shards)
-    inside = [n_bytes * i / ranges for i in range(ranges) if i * shards % ranges]
-    splitters = sorted({*starts, *_find_splitters(sizes, whole, inside, n_bytes / ranges / 4)})
+    task_bytes = task_bytes or _advisory_bytes(documents.sparkSession)
+    layout = _cut(sizes, shards, tolerance, task_bytes)
+    if layout.tied:
+        packed, sizes = _untied(packed, sizes, layout.tied)
+        layout = _cut(sizes, shards, tolerance, task_bytes)
+    starts, splitters = layout.shard_starts, layout.range_starts
 
     # The histogram has counted the rows before each range, so no task needs to see a whole shard to number it.
     shard_of = [bisect_right(starts, each.rows_below, key=lambda start: start.rows_below) - 1 for each in splitters]

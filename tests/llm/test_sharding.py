@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
@@ -36,6 +37,22 @@ def test_splitters_meet_the_tolerance_although_one_text_is_half_of_the_corpus(sp
     assert plan_of(sharded.select("*")).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("repeated", [(7, "copy" * 5, "a"), (None, None, None)])
+def test_a_row_repeated_throughout_the_corpus_is_split_over_shards(spark, repeated):
+    rows = [(number, f"{number:020}", "b") for number in range(300)] + [repeated] * 900
+    shards = shards_of(sharding.assign_shards(small_table(spark, rows, DOCUMENTS).repartition(3), 6))
+    assert Counter(row[:3] for members in shards for row in members) == Counter(rows)
+    assert_balanced(shards, 6, 14)
+
+
+def test_different_texts_of_one_key_and_without_ids_are_ordered_repeatably(spark):
+    corpus = small_table(spark, [(None, f"{number:04}", "a") for number in range(200)], DOCUMENTS)
+    order = [F.col("source")]
+    first, second = (shards_of(sharding.assign_shards(rows, 4, order)) for rows in (corpus, corpus.repartition(5)))
+    assert first == second
+    assert_balanced(first, 4, 0)
+
+
 def test_shards_follow_a_given_order_with_nulls_first_and_ties_by_id(spark):
     ids = [-(2**63), -1, 0, 1, 16, 2**63 - 1]
     rows = [(doc_id, "x", source) for source in (None, "", "a", "a\x00", "ab", "é") for doc_id in (None, *ids)]
