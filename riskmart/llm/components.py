@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = levels.pop().select("node", F.col("parent").alias("component"))
     for level in reversed(levels):
         children = level.groupBy("parent").count()
-        known = materialize(labels.withColumnRenamed("node", "parent").join(children, "parent"))
+        known = materialize(children.join(labels.withColumnRenamed("node", "parent"), "parent", "left"))
         joined = lookup(level, known, "parent", "count", spread="node")
         labels = joined.select("node", F.coalesce("component", "parent").alias("component"))
     return labels

@@ -46,7 +46,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str
     The table's ``weight`` column says how many of the rows have the key, and is not returned. A table of up to
     ``BROADCAST_ROWS`` rows is broadcast. Of a larger one, only the keys that hold more than one in that many rows are,
     which cannot be more. The others are joined by shuffle, in which the rows already served are scattered by their
-    ``spread`` column.
+    ``spread`` column. So the table must list every frequent key, also one for which it has only nulls.
     """
     n_keys, n_rows = table.agg(F.count("*"), F.sum(weight)).first()
     if n_keys <= BROADCAST_ROWS:

@@ -19,6 +19,8 @@ from riskmart.session import materialize
 _PADDING = " \t\v\f\r"
 # Estimates within this many standard errors of the threshold are recounted.
 _DOUBT = 6
+# A line used this often is looked up even if one site has it alone, so that its uses do not gather in one task.
+FREQUENT_USES = 100_000
 
 
 def _occurrences(packed: DataFrame) -> DataFrame:
@@ -37,8 +39,9 @@ def _boilerplate(occurrences: DataFrame, min_sites: int, precision: int) -> Data
         F.min("key.id").alias("first_id"),
         F.count("*").alias("uses"),
     )
-    suspects = materialize(spread.where((F.col("estimate") >= min_sites - margin) & (F.col("uses") >= min_sites)))
-    found = materialize(lookup(occurrences, suspects, "line", "uses", spread="key").where(F.isnotnull("estimate")))
+    suspect, uses = F.col("estimate") >= min_sites - margin, F.col("uses")
+    listed = materialize(spread.where((suspect & (uses >= min_sites)) | (uses >= FREQUENT_USES)))
+    found = materialize(lookup(occurrences, listed, "line", "uses", spread="key").where(suspect))
 
     doubtful = F.col("estimate") < min_sites + margin
     per_site = found.where(doubtful).groupBy("line", "site").count()
