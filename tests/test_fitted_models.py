@@ -20,3 +20,8 @@ def observed(spark):
 def test_a_forest_scores_in_a_session_that_has_observed_metrics(observed):
     model = observed.fit(classifiers.FOREST, {"numTrees": 3})
     assert observed.auc(classifiers.FOREST, model) == 1
+
+
+def test_a_logistic_model_scores_in_a_session_that_has_observed_metrics(observed):
+    model = observed.fit(classifiers.LOGISTIC, {"C": 1.0})
+    assert observed.auc(classifiers.LOGISTIC, model) == 1
