@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 
 from riskmart.operators import classifiers, tuning
 from tests import trees
@@ -24,3 +25,19 @@ def assert_same_trials(training, monkeypatch, search, settings):
 @pytest.mark.parametrize("ranked_by", ["probability", "prediction"])
 def test_a_boosted_search_shares_its_jobs(training, monkeypatch, ranked_by):
     assert_same_trials(training, monkeypatch, replace(classifiers.BOOSTED, ranked_by=ranked_by), trees.FIXED_BOOSTING)
+
+
+def assert_same_model(training, monkeypatch, folder, search, settings, kind):
+    expected = training.fit(search, settings)
+    trees.treat_as_large(monkeypatch)
+    training.fit(search, settings).save(str(folder / "model"))
+    loaded = kind.load(str(folder / "model"))
+    assert trees.scores(loaded, training) == pytest.approx(trees.scores(expected, training), abs=1e-5)
+    assert loaded.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray(), abs=1e-5)
+    assert loaded.totalNumNodes == expected.totalNumNodes
+    assert {name: loaded.getOrDefault(name) for name in settings} == settings
+
+
+def test_grown_boosted_trees_are_a_plain_spark_model(training, monkeypatch, tmp_path):
+    settings = trees.FIXED_BOOSTING
+    assert_same_model(training, monkeypatch, tmp_path, classifiers.BOOSTED, settings, GBTClassificationModel)
