@@ -3,9 +3,9 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 
-from riskmart.operators import classifiers, tuning
+from riskmart.operators import classifiers, forests, tuning
 from tests import trees
 
 
@@ -41,3 +41,13 @@ def assert_same_model(training, monkeypatch, folder, search, settings, kind):
 def test_grown_boosted_trees_are_a_plain_spark_model(training, monkeypatch, tmp_path):
     settings = trees.FIXED_BOOSTING
     assert_same_model(training, monkeypatch, tmp_path, classifiers.BOOSTED, settings, GBTClassificationModel)
+
+
+def test_a_grown_forest_is_a_plain_spark_model(training, monkeypatch, tmp_path):
+    monkeypatch.setattr(forests, "BRANCH_ROWS", 400)
+    settings = trees.FIXED_FOREST
+    assert_same_model(training, monkeypatch, tmp_path, classifiers.FOREST, settings, RandomForestClassificationModel)
+
+
+def test_a_forest_search_judges_its_trees_on_the_executors(training, monkeypatch):
+    assert_same_trials(training, monkeypatch, classifiers.FOREST, trees.FIXED_FOREST)
