@@ -40,3 +40,10 @@ def test_rows_and_inputs_are_drawn_evenly(training):
     inputs = rules.drawn_inputs(0, np.arange(1, 60_001))
     assert inputs.shape[1] == 3 and (np.diff(np.sort(inputs)) > 0).all()
     assert np.bincount(inputs[:, 0]) == pytest.approx([10_000] * 6, rel=0.05)
+
+
+def test_group_importances_of_a_large_set_need_no_forest_in_the_application(training, monkeypatch):
+    treat_as_large(monkeypatch)
+    (flags,) = importance.importance_by_group(training).collect()
+    assert flags.top_feature == "a" and flags.n_features * flags.mean_importance == pytest.approx(1)
+    assert not training.rows.is_cached
