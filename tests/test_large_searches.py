@@ -1,6 +1,7 @@
 """Searches and refits over a large set give the models that Spark ML gives, where nothing is left to chance."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -51,3 +52,18 @@ def test_a_grown_forest_is_a_plain_spark_model(training, monkeypatch, tmp_path):
 
 def test_a_forest_search_judges_its_trees_on_the_executors(training, monkeypatch):
     assert_same_trials(training, monkeypatch, classifiers.FOREST, trees.FIXED_FOREST)
+
+
+@pytest.mark.parametrize("branch_rows", [300, 10_000])
+def test_forest_candidates_grow_equal_trees_once_and_keep_their_own_aucs(training, monkeypatch, branch_rows):
+    trees.treat_as_large(monkeypatch)
+    monkeypatch.setattr(forests, "BRANCH_ROWS", branch_rows)
+    space = {"numTrees": (2, 5), "maxDepth": (3, 30), "bootstrap": (True, False)}
+    search = replace(classifiers.FOREST, space=space, draws=5)
+    alone = [replace(search, space={name: (each[name],) for name in space}) for each in search.candidates()]
+    with training.cached():
+        expected = [trial for each in alone for trial in tuning.cross_validate(training, each)]
+        monkeypatch.setattr(forests, "held", Mock(wraps=forests.held))
+        assert tuning.cross_validate(training, search) == expected
+    assert len({trial.mean_auc for trial in expected}) == 5
+    assert forests.held.call_count == len(space["bootstrap"]) * search.folds
