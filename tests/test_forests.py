@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from riskmart.operators import forests, importance
+from riskmart.operators.binning import Block
 from riskmart.operators.classifiers import FOREST
 from tests.trees import FIXED_FOREST, made_up_training, treat_as_large
 
@@ -47,3 +48,21 @@ def test_group_importances_of_a_large_set_need_no_forest_in_the_application(trai
     (flags,) = importance.importance_by_group(training).collect()
     assert flags.top_feature == "a" and flags.n_features * flags.mean_importance == pytest.approx(1)
     assert not training.rows.is_cached
+
+
+@pytest.mark.parametrize("n_columns", [1, 5])
+def test_rows_travel_to_their_branch_as_plain_records(n_columns):
+    draw, rows = np.random.default_rng(5), np.array([0, 3, 4, 19])
+    codes = draw.integers(0, 32, (n_columns, 20), np.uint8)
+    block = Block(draw.integers(0, 2**40, 20), draw.integers(0, 2, 20, np.int8), codes)
+    arrived = Block.from_records(block.records().take(rows, axis=0).tobytes(), n_columns)
+    assert all(map(np.array_equal, arrived, block.take(rows)))
+
+
+def test_every_row_reaches_the_leaf_that_counted_it(training, monkeypatch):
+    monkeypatch.setattr(forests, "BRANCH_ROWS", 400)
+    with training.cached():
+        trees = training.forest(FOREST, {**importance.PLAIN_FOREST, "numTrees": 3, "bootstrap": False}).collect()
+        bins = training.binned().bins.unpack(Block.joined(training.binned().blocks.collect()).codes)
+    for _, tree in trees:
+        assert np.array_equal(np.bincount(tree.leaves(bins)), tree.size * (tree.left == 0))
