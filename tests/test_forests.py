@@ -1,7 +1,11 @@
 """Forests that stay on the executors, against Spark ML's own and against themselves in another layout."""
 
+from itertools import chain
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from riskmart.operators import forests, importance
 from riskmart.operators.binning import Block
@@ -66,3 +70,21 @@ def test_every_row_reaches_the_leaf_that_counted_it(training, monkeypatch):
         bins = training.binned().bins.unpack(Block.joined(training.binned().blocks.collect()).codes)
     for _, tree in trees:
         assert np.array_equal(np.bincount(tree.leaves(bins)), tree.size * (tree.left == 0))
+
+
+def test_a_shallow_forest_shuffles_no_rows_and_one_histogram_for_many_blocks(spark, training, monkeypatch):
+    def nodes(binned):
+        trees = forests.grow_forest(binned, rules, training.selection, training.n_rows).collect()
+        return {number: sorted(zip(tree.path, tree.cut, tree.input, tree.size, tree.total)) for number, tree in trees}
+
+    def cut_up(block):
+        return map(block.take, np.array_split(np.arange(len(block.labels)), slots))
+
+    rules, slots = training.rules(FOREST, {"numTrees": 3, "maxDepth": 6}), spark.sparkContext.defaultParallelism
+    with training.cached():
+        whole, pieces = nodes(training.binned()), list(chain(*map(cut_up, training.binned().blocks.collect())))
+        monkeypatch.setattr(forests, "BRANCH_ROWS", 400)
+        monkeypatch.setattr(forests, "_split_level", Mock(wraps=forests._split_level))
+        monkeypatch.delattr(RDD, "groupByKey")
+        assert nodes(training.binned()._replace(blocks=spark.sparkContext.parallelize(pieces, len(pieces)))) == whole
+    assert {call.args[0].getNumPartitions() for call in forests._split_level.call_args_list} == {slots}
