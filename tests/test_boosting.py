@@ -1,5 +1,7 @@
 """Models that are boosted in shared jobs, against Spark ML's fits of one model at a time."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -29,3 +31,15 @@ def test_the_auc_of_blocks_counts_every_pair(spark):
     blocks = [(0, scores[part], labels[part]) for part in np.split(np.arange(600), [0, 100, 350])]
     aucs = block_aucs(spark.sparkContext.parallelize([*blocks, (1, scores, labels * 0)], 2))
     assert aucs == {0: pytest.approx(pairwise_auc(scores, labels))}
+
+
+@pytest.mark.parametrize("n_columns", [1, 4, 5])
+def test_large_nodes_get_their_exact_histograms_in_half_the_passes(n_columns, monkeypatch):
+    draw, rows = np.random.default_rng(4), np.arange(0, 9000, 2)
+    codes, slots = draw.integers(0, 32, (n_columns, 9000), np.uint8), draw.integers(0, 3, len(rows))
+    weights, expected = boosting._ROW + draw.integers(-(2**18), 2**18, len(rows)), np.zeros((n_columns, 3, 32))
+    for column, sums in zip(codes, expected):
+        np.add.at(sums, (slots, column[rows]), weights)
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    assert np.array_equal(boosting._histograms(codes, boosting._paired(codes), rows, slots, weights, 3), expected)
+    assert np.bincount.call_count == (n_columns + 1) // 2
