@@ -1,5 +1,7 @@
 """Models that are boosted in shared jobs, against Spark ML's fits of one model at a time."""
 
+import gc
+from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,7 +12,7 @@ from riskmart.operators.block_auc import block_aucs
 from riskmart.operators.classifiers import BOOSTED
 from riskmart.shipping import ship_library
 from tests.support import pairwise_auc
-from tests.trees import FIXED_BOOSTING, made_up_training, treat_as_large
+from tests.trees import FIXED_BOOSTING, made_up_training, scores, treat_as_large
 
 
 def test_the_learning_curve_of_a_large_set_is_that_of_separate_fits(spark, monkeypatch):
@@ -43,3 +45,29 @@ def test_large_nodes_get_their_exact_histograms_in_half_the_passes(n_columns, mo
     monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
     assert np.array_equal(boosting._histograms(codes, boosting._paired(codes), rows, slots, weights, 3), expected)
     assert np.bincount.call_count == (n_columns + 1) // 2
+
+
+def test_workers_that_boost_stop_collecting_their_imports(spark, monkeypatch):
+    treat_as_large(monkeypatch)
+    training = made_up_training(spark)
+    frozen = spark.sparkContext.accumulator(0)
+
+    def watched(blocks):
+        yield from blocks
+        frozen.add(gc.get_freeze_count())
+
+    with training.cached():
+        binned = training.binned().gathered()
+        fit = training.rules(BOOSTED, FIXED_BOOSTING), training.selection
+        with boosting.boost(binned._replace(blocks=binned.blocks.mapPartitions(watched)), [fit]):
+            assert frozen.value > 10_000
+
+
+def test_a_quick_search_refits_its_winner_in_the_jobs_of_its_folds(spark, monkeypatch):
+    treat_as_large(monkeypatch)
+    training = made_up_training(spark)
+    search = replace(BOOSTED, space={**BOOSTED.space, "maxIter": (2,), "maxDepth": (2,)})
+    monkeypatch.setattr(boosting, "_sum_level", Mock(wraps=boosting._sum_level))
+    pipeline, best = tuning.tune(training, search)
+    assert boosting._sum_level.call_count == 2 * 2
+    assert np.array_equal(scores(pipeline.stages[-1], training), scores(training.fit(search, best.settings), training))
